@@ -22,7 +22,7 @@ Ages = Mapping[str, timedelta | None]
 
 def history_tables(spark: SparkSession, root: str) -> list[DayTable]:
     """The five time-series tables under a folder, created if absent."""
-    return [DayTable(spark, f"{root}/{spec.name}", spec).create() for spec in HISTORY_TABLES]
+    return [DayTable.under(spark, root, spec) for spec in HISTORY_TABLES]
 
 
 def load_history(spark: SparkSession, data_dir: str, root: str) -> list[DayTable]:

@@ -7,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyline.operators.rows import once
-from rallyline.operators.serve_stats import SERVE_INPUTS, current_revisions, rolling_serve_stats
+from rallyline.operators.serve_stats import current_revisions, recounted_serve_stats
 from rallyline.schemas import PROCESSED_STATS, SERVE_MEASURE_COLUMNS, WINDOW_KEY
 from rallyline.sources.day_table import DayTable
 
@@ -52,9 +51,8 @@ def repair(table: DayTable, events: DataFrame) -> None:
 
     ``events`` must hold all events of the windows that they touch, such as whole matches.
     """
-    recomputed = rolling_serve_stats(once(events, "event_time", "player", "match_id", *SERVE_INPUTS))
     table.upsert(
-        recomputed.withColumn("action", F.lit("inserted")),
+        recounted_serve_stats(events).withColumn("action", F.lit("inserted")),
         WINDOW_KEY,
         when_matched={"action": F.lit("replaced")},
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rallyline.functions.numbers import finite
 from rallyline.functions.text import json_text
-from rallyline.functions.times import floor_time, utc_text
+from rallyline.functions.times import floor_time, seconds_between, utc_text
 from rallyline.operators.rows import first_per_group, matching, top_per_group, trailing_range
 from rallyline.operators.serve_stats import current_revisions
 
@@ -40,18 +41,21 @@ def as_snapshot(stats: DataFrame) -> DataFrame:
 def stats_history(
     revisions: DataFrame,
     as_of: datetime,
-    span: timedelta = timedelta(seconds=60),
+    range_seconds: Collection[int] = (60,),
     bucket: timedelta = timedelta(seconds=5),
 ) -> DataFrame:
-    """Mean speed and aces per time bucket and player over a trailing range, oldest first.
+    """Mean speed and aces per time bucket and player, oldest first, for some trailing ranges.
 
     Windows overlap, so one ace shows in several buckets; take totals from the events instead.
     """
+    widest = trailing_range(revisions, "window_start", as_of, timedelta(seconds=max(range_seconds)))
     return (
-        current_revisions(trailing_range(revisions, "window_start", as_of, span))
-        .groupBy(floor_time("window_start", bucket).alias("bucket"), "player")
+        current_revisions(widest)
+        .withColumn("range_seconds", F.explode(F.lit(sorted(set(range_seconds)))))
+        .where(seconds_between("window_start", F.lit(as_of)) < F.col("range_seconds"))
+        .groupBy("range_seconds", floor_time("window_start", bucket).alias("bucket"), "player")
         .agg(F.avg(finite("avg_serve_speed")).alias("avg_speed"), F.sum("ace_count").alias("aces"))
-        .orderBy("bucket", "player")
+        .orderBy("range_seconds", "bucket", "player")
     )
 
 

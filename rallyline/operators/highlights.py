@@ -35,7 +35,7 @@ def significant_events(events: DataFrame, rule: Significance = SIGNIFICANCE) ->
 
 def notable_aces(events: DataFrame, rule: Significance = SIGNIFICANCE) -> DataFrame:
     """Each milestone or fast ace of the event log once, with the fields that a prompt shows."""
-    return events.where(rule.holds()).select(*TENNIS_FEED.columns).dropDuplicates(["event_id"])
+    return events.where(rule.holds()).select(*TENNIS_FEED.columns).distinct()
 
 
 def notable_moments(events: DataFrame, rule: Significance = SIGNIFICANCE) -> DataFrame:

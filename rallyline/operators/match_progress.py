@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyline.functions.numbers import finite
 from rallyline.functions.tennis import is_ace, is_serve, point_winner
-from rallyline.functions.times import micros_between
+from rallyline.functions.times import micros_between, time_step
 from rallyline.operators import ordered
 from rallyline.operators.rows import once
 from rallyline.schemas import TENNIS_FEED
@@ -18,9 +18,13 @@ PLAY_ORDER = ("event_time", "event_id")
 
 def running_ace_count(events: DataFrame) -> DataFrame:
     """Each event with its player's aces so far in the match, its own included."""
-    return _with_running_aces(events).select(
-        "event_id", *PLAYER_IN_MATCH, "event_time", "running_aces"
+    counted = ordered.with_running(
+        once(events, *PLAYER_IN_MATCH, "event_time", is_ace().alias("is_ace")),
+        PLAYER_IN_MATCH,
+        PLAY_ORDER,
+        {"running_aces": ordered.count(F.col("is_ace"))},
     )
+    return counted.select("event_id", *PLAYER_IN_MATCH, "event_time", "running_aces")
 
 
 def ace_counter_audit(events: DataFrame) -> DataFrame:
@@ -29,23 +33,35 @@ def ace_counter_audit(events: DataFrame) -> DataFrame:
     The ``finding`` is ``reset`` if the counter fell, ``jump`` if it ran ahead and ``stall`` if it
     lagged.
     """
-    reading = F.col("ace_count")
+    reading, aces = F.col("ace_count"), F.col("aces")
+    has_reading = reading.isNotNull()
+    telling = events.where(has_reading | is_ace())
+    scored = F.when(is_ace(), 1).otherwise(0).alias("aces")
     compared = ordered.with_running(
-        _with_running_aces(events, "ace_count").where(reading.isNotNull()),
+        once(telling, *PLAYER_IN_MATCH, "event_time", reading, scored),
         PLAYER_IN_MATCH,
         PLAY_ORDER,
-        {"previous": ordered.latest(F.struct(reading, "running_aces")).before()},
-    )
-    previous = F.coalesce("previous.ace_count", F.lit(0))
-    expected = previous + F.col("running_aces") - F.coalesce("previous.running_aces", F.lit(0))
-    finding = F.when(reading < previous, "reset").when(reading > expected, "jump")
-    return compared.where(reading != expected).select(
-        "event_id",
-        *PLAYER_IN_MATCH,
-        reading,
-        previous.alias("previous_count"),
-        expected.alias("expected_count"),
-        finding.otherwise("stall").alias("finding"),
+        {
+            "previous_count": ordered.latest(reading).before(),
+            "readings_before": ordered.count(has_reading).before(),
+            "follows_reading": ordered.latest(has_reading).before(),
+        },
+    ).fillna({"previous_count": 0, "follows_reading": True})
+    previous, expected = F.col("previous_count"), F.col("expected_count")
+    # Most readings follow another and agree with it. The few others are grouped with the aces that
+    # came without a reading just before them.
+    plainly_agrees = has_reading & F.col("follows_reading") & (reading == previous + aces)
+    finding = F.when(reading < previous, "reset").when(reading > expected, "jump").otherwise("stall")
+    return (
+        compared.where(~plainly_agrees)
+        .groupBy(*PLAYER_IN_MATCH, "readings_before", previous)
+        .agg(
+            F.max(F.when(has_reading, F.col("event_id"))).alias("event_id"),
+            F.max(reading).alias("ace_count"),
+            (previous + F.sum(aces)).alias("expected_count"),
+        )
+        .where(reading != expected)
+        .select("event_id", *PLAYER_IN_MATCH, reading, previous, expected, finding.alias("finding"))
     )
 
 
@@ -74,39 +90,34 @@ def recent_serve_speed(events: DataFrame, serves: int = 10) -> DataFrame:
 
 
 def point_streaks(events: DataFrame) -> DataFrame:
-    """Per match and winner: points won, the longest run of them, and the run still going."""
-    points = once(events, "match_id", "event_time", point_winner().alias("winner"))
-    in_match = ordered.with_running(
-        points.where(F.col("winner").isNotNull()),
-        ["match_id"],
-        PLAY_ORDER,
-        {"point_number": ordered.count()},
-    )
-    numbered = ordered.with_running(
-        in_match, ["match_id", "winner"], PLAY_ORDER, {"own_number": ordered.count()}
-    )
-    # The points that others have won stay the same along a streak, and so name it.
-    conceded = F.col("point_number") - F.col("own_number")
-    winners = (
-        numbered.groupBy("match_id", "winner", conceded)
-        .agg(F.count("*").alias("length"), F.max("point_number").alias("last_point"))
-        .groupBy("match_id", "winner")
+    """Per match and winner: points won, the longest run of them, and the run still going.
+
+    Runs are found within time slices. Only the two at the ends of a slice can go on across it, so
+    the pass over a whole match sees a few rows per slice instead of every point.
+    """
+    winner = F.col("winner")
+    deciding = events.where(point_winner().isNotNull())
+    runs = _runs_within_slices(once(deciding, "match_id", "event_time", point_winner().alias("winner")))
+    # Inner runs sort first, which puts the end runs of neighbouring slices next to each other.
+    in_match = Window.partitionBy("match_id").orderBy(F.asc_nulls_first("end_run"), winner)
+    is_continued = F.lag(F.when(F.col("end_run").isNotNull(), winner)).over(in_match) == winner
+    begins = F.when(is_continued & (F.col("end_run.run") == 0), 0).otherwise(1)
+    return (
+        runs.withColumns({"begins": begins, "is_last": F.lead(winner).over(in_match).isNull()})
+        .withColumn("streak", F.sum("begins").over(in_match))
+        .groupBy("match_id", winner, "streak")
         .agg(
-            F.sum("length").alias("points_won"),
+            F.sum("points").alias("points"),
+            F.sum("longest").alias("length"),
+            F.bool_or("is_last").alias("is_last"),
+        )
+        .groupBy("match_id", winner)
+        .agg(
+            F.sum("points").alias("points_won"),
             F.max("length").alias("longest_streak"),
-            F.max_by("length", "last_point").alias("last_streak"),
-            F.max("last_point").alias("last_point"),
+            F.max(F.when(F.col("is_last"), F.col("length")).otherwise(0)).alias("current_streak"),
         )
     )
-    played = points.where(F.col("winner").isNotNull()).groupBy("match_id").count()
-    is_running = F.col("last_point") == F.col("count")
-    return winners.join(played, "match_id").select(
-        "match_id",
-        "winner",
-        "points_won",
-        "longest_streak",
-        F.when(is_running, F.col("last_streak")).otherwise(0).alias("current_streak"),
-    )
 
 
 def in_play_order(events: DataFrame) -> DataFrame:
@@ -120,10 +131,25 @@ def in_play_order(events: DataFrame) -> DataFrame:
     return numbered.withColumn("elapsed_us", micros_between("began", "event_time")).drop("began")
 
 
-def _with_running_aces(events: DataFrame, *carried: str) -> DataFrame:
-    return ordered.with_running(
-        once(events, *PLAYER_IN_MATCH, "event_time", is_ace().alias("is_ace"), *carried),
-        PLAYER_IN_MATCH,
-        PLAY_ORDER,
-        {"running_aces": ordered.count(F.col("is_ace"))},
+def _runs_within_slices(points: DataFrame) -> DataFrame:
+    """One row for each run at an end of a slice, and one per match and winner for all inner runs."""
+    in_slice = Window.partitionBy("match_id", "slice").orderBy(*PLAY_ORDER)
+    winner, run = F.col("winner"), F.col("run")
+    is_at_an_end = (run == 0) | F.bool_or("ends_slice")
+    return (
+        points.withColumn("slice", time_step("event_time", ordered.SLICE_WIDTH))
+        .withColumns(
+            {
+                "turned": winner != F.lag(winner).over(in_slice),
+                "ends_slice": F.lead(winner).over(in_slice).isNull(),
+            }
+        )
+        .withColumn("run", F.count_if("turned").over(in_slice))
+        .groupBy("match_id", "slice", run, winner)
+        .agg(
+            F.count("*").alias("length"),
+            F.when(is_at_an_end, F.struct("slice", run)).alias("end_run"),
+        )
+        .groupBy("match_id", winner, "end_run")
+        .agg(F.sum("length").alias("points"), F.max("length").alias("longest"))
     )

@@ -179,16 +179,33 @@ def with_trailing(
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
-    """Each key's median of its non-null finite values, without holding them in one task.
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each key's median of a column of finite numbers and nulls, without gathering its values.
 
-    Equal values are counted first, and the counts are ranked in slices one unit of value wide.
+    A histogram with bins one unit wide shows where the middle lies. Only the one or two bins that
+    hold it are then ranked, with equal values counted together.
     """
     keys = list(keys)
-    values = rows.select(*keys, as_column(value).alias("_value"))
-    counted = values.groupBy(*keys, "_value").agg(F.count("_value").alias("_copies"))
-    sizes = counted.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
-    ranked = with_running(counted, keys, ["_value"], {"_upto": total("_copies")}, F.rint("_value"))
-    upto, size = F.col("_upto"), F.col("_size")
-    is_middle = (2 * upto >= size) & (2 * (upto - F.col("_copies")) <= size)
-    return ranked.join(sizes, keys).where(is_middle).groupBy(*keys).agg(F.avg("_value").alias(name))
+    binned = rows.select(*keys, value, F.rint(value).alias("_bin"))
+    size, upto, copies = F.col("_size"), F.col("_upto"), F.col("_copies")
+    holds_middle = (2 * upto >= size) & (2 * (upto - copies) <= size)
+
+    by_bin = Window.partitionBy(*keys).orderBy("_bin")
+    all_bins = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle_bins = (
+        binned.groupBy(*keys, "_bin")
+        .agg(F.count(value).alias("_copies"))
+        .withColumns({"_upto": F.sum(copies).over(by_bin), "_size": F.sum(copies).over(all_bins)})
+        .where(holds_middle)
+        .select(*keys, "_bin", size, (upto - copies).alias("_below"))
+    )
+    by_value = Window.partitionBy(*keys, "_bin").orderBy(value)
+    return (
+        binned.join(middle_bins, [*keys, "_bin"])
+        .groupBy(*keys, "_bin", size, "_below", value)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_upto", F.col("_below") + F.sum(copies).over(by_value))
+        .where(holds_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias(name))
+    )

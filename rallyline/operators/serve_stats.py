@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rallyline.functions.numbers import finite, percentage
 from rallyline.functions.tennis import is_ace, momentum_worth
 from rallyline.functions.times import interval_text, micros, micros_between, time_step
-from rallyline.operators.ordered import with_trailing
+from rallyline.operators.ordered import SLICE_WIDTH, with_trailing
 from rallyline.operators.rows import once
 from rallyline.schemas import SERVE_MEASURE_COLUMNS, WINDOW_KEY
 
@@ -75,6 +75,12 @@ def rolling_serve_stats(events: DataFrame, windows: Windows = SERVE_WINDOWS) ->
     return flatten_window(grouped.agg(*serve_measures()))
 
 
+def recounted_serve_stats(events: DataFrame, windows: Windows = SERVE_WINDOWS) -> DataFrame:
+    """Like ``rolling_serve_stats`` over the event log, with repeated rows counted once."""
+    distinct = once(events, "event_time", "player", "match_id", *SERVE_INPUTS)
+    return _per_window(distinct, windows, *serve_measures())
+
+
 def match_totals(events: DataFrame) -> DataFrame:
     """Serve measures per match and player, of a table or a stream. Every row counts."""
     return events.groupBy("match_id", "player").agg(*serve_measures())
@@ -88,16 +94,12 @@ def momentum_scores(
     An event's weight halves with every ``half_life`` that it lies back from the window's end.
     """
     weight = F.pow(0.5, micros_between("event_time", "window.end") / micros(half_life))
-    score = F.sum(F.col("worth") * F.col("weight")) / F.sum("weight")
-    return flatten_window(
-        once(events, "event_time", "player", "match_id", momentum_worth().alias("worth"))
-        .withColumn("window", windows.of("event_time"))
-        .withColumn("weight", weight)
-        .groupBy("window", "player", "match_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.when(F.abs(score) < _MOMENTUM_NOISE, 0.0).otherwise(score).alias("momentum_score"),
-        )
+    score = F.sum(F.col("worth") * weight) / F.sum(weight)
+    return _per_window(
+        once(events, "event_time", "player", "match_id", momentum_worth().alias("worth")),
+        windows,
+        F.count("*").alias("event_count"),
+        F.when(F.abs(score) < _MOMENTUM_NOISE, 0.0).otherwise(score).alias("momentum_score"),
     )
 
 
@@ -131,3 +133,23 @@ def current_revisions(revisions: DataFrame, *extra: Column) -> DataFrame:
         *(F.max_by(name, "batch_id").alias(name) for name in measures),
         *extra,
     )
+
+
+def _per_window(events: DataFrame, windows: Windows, *aggregates: Column) -> DataFrame:
+    """Aggregate events that an earlier shuffle has scattered per window, player and match.
+
+    Scattered events do not combine before a shuffle, so expanding them into their windows first
+    would send each four times. Instead an event goes to the time slices in which its windows
+    start, usually one, and is expanded there.
+    """
+    earliest_start = F.timestamp_micros(F.unix_micros("event_time") - micros(windows.length) + 1)
+    slices = F.sequence(time_step(earliest_start, SLICE_WIDTH), time_step("event_time", SLICE_WIDTH))
+    return flatten_window(
+        events.withColumn("slice", F.explode(slices))
+        .repartition("player", "match_id", "slice")
+        .withColumn("window", windows.of("event_time"))
+        .where(time_step("window.start", SLICE_WIDTH) == F.col("slice"))
+        .groupBy("window", "player", "match_id", "slice")
+        .agg(*aggregates)
+        .drop("slice")
+    )

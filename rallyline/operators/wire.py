@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +99,16 @@ def timed_events(messages: DataFrame, optional: Collection[str] | None = None) -
     return decode_events(messages, TENNIS_FEED, ("event_time", "player", "match_id"), optional)
 
 
+def mentioning(messages: DataFrame, word: str) -> DataFrame:
+    """The messages that can hold a plain ASCII word as a JSON string, found without parsing them.
+
+    Such a string is either spelled out or has an escape for one of its letters.
+    """
+    value = F.col("msg_value")
+    escapes = sorted({f"\\u{ord(letter) >> 4:03x}" for letter in word})
+    return messages.where(reduce(or_, map(value.contains, [f'"{word}"', *escapes])))
+
+
 def conform(messages: DataFrame, feed: Feed) -> DataFrame:
     """Judge each message by the rules of the feed's table; see ``accepted`` and ``refused``.
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rallyline.jobs.snapshot import SnapshotStore
 from rallyline.operators import dashboard
@@ -15,6 +13,8 @@ from rallyline.schemas import AI_COMMENTARY, PROCESSED_STATS
 from rallyline.sources.folders import Workspace
 from rallyline.sources.tables import read_table
 
+_SECONDS_KEPT = int(PROCESSED_STATS.max_age.total_seconds())
+
 
 def live_stats_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest window of any player, stored as the live panel's snapshot and read back."""
@@ -27,17 +27,11 @@ def stats_history(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = AS_OF,
-    spans: tuple[timedelta, ...] = (timedelta(seconds=60), PROCESSED_STATS.max_age),
+    range_seconds: tuple[int, ...] = (60, _SECONDS_KEPT),
 ) -> DataFrame:
-    """Chart history per time bucket and player: by default the last minute, and all that is kept."""
+    """Chart history per time bucket and player: the last minute, and all that is kept."""
     revisions = read_table(spark, data_dir, PROCESSED_STATS)
-    ranges = (
-        dashboard.stats_history(revisions, as_of, span).select(
-            F.lit(int(span.total_seconds())).alias("range_seconds"), "*"
-        )
-        for span in spans
-    )
-    return reduce(DataFrame.union, ranges).orderBy("range_seconds", "bucket", "player")
+    return dashboard.stats_history(revisions, as_of, range_seconds)
 
 
 def player_history(

@@ -138,7 +138,7 @@ def _decoded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def _rejects(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     run = Workspace(spark, "conformed")
-    table = DayTable(spark, run.path(feed.table.name), feed.table)
+    table = DayTable.under(spark, run.root, feed.table)
     quarantine = BatchLog(spark, run.path("rejects"), wire.REJECT_COLUMNS)
     publishing.split_messages(read_table(spark, data_dir, feed.recording), feed, table, quarantine)
     return quarantine.read()

@@ -105,7 +105,7 @@ def player_recent_events(
     data_dir: str,
     player: str | None = None,
     as_of: datetime = AS_OF,
-    span: timedelta = timedelta(days=30),
+    range_seconds: int = 30 * 24 * 3600,
     columns: tuple[str, ...] = _RECENT_EVENT_COLUMNS,
 ) -> DataFrame:
     """One player's events over a trailing range; by default the player with the most events."""
@@ -114,7 +114,8 @@ def player_recent_events(
         busiest = events.groupBy("player").count().orderBy(F.desc("count"), "player").first()
         player = busiest and busiest.player
     own = rows.matching(events, player=player)
-    return rows.trailing_range(own, "event_time", as_of, span).select(*columns)
+    recent = rows.trailing_range(own, "event_time", as_of, timedelta(seconds=range_seconds))
+    return recent.select(*columns)
 
 
 def player_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

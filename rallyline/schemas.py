@@ -268,4 +268,6 @@ LAP_FEED = Feed(
     ),
 )
 
+FEEDS = {"tennis": TENNIS_FEED, "laps": LAP_FEED}
+
 SIGNIFICANT_EVENTS_TOPIC = "ai-events"

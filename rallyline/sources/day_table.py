@@ -13,7 +13,7 @@ from rallyline.schemas import TableSpec, ddl
 from rallyline.session import task_count
 from rallyline.sources import folders
 from rallyline.sources.folders import Workspace
-from rallyline.sources.tables import as_declared, no_rows
+from rallyline.sources.tables import as_declared, no_rows, table_path
 
 _LOOKUP_VALUES_PER_ROW_GROUP = 20_000
 
@@ -32,6 +32,11 @@ class DayTable:
         self._columns = spec.columns | {"day": "date"}
         self._staging = f"{path}/_staged"
 
+    @classmethod
+    def under(cls, spark: SparkSession, data_dir: str, spec: TableSpec) -> DayTable:
+        """The table in a data folder, where the named queries find it; created if absent."""
+        return cls(spark, table_path(data_dir, spec), spec).create()
+
     def create(self) -> DayTable:
         """Create the table if it is absent. Until rows come it reads as empty, with its types."""
         folders.make_folder(self.spark, self.path)

@@ -153,6 +153,14 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def open_topic(address: str, name: str, per_batch: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port][/other-name]``, or in the folder ``address``."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(name, address, files_per_batch=per_batch)
+    brokers, _, other_name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(other_name or name, brokers, messages_per_batch=per_batch)
+
+
 def paced_copy(spark: SparkSession, topic: FolderTopic, path: str, batches: int) -> FolderTopic:
     """Copy a recorded topic so that a stream gets it in arrival order, in about ``batches`` parts.
 

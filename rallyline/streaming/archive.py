@@ -32,12 +32,12 @@ class ArchiveJob(StreamJob):
         self.name = f"archive_{feed.table.name}"
         self.feed = feed
         self.same_day_ids = same_day_ids
-        self.table = DayTable(spark, f"{target}/{feed.table.name}", feed.table).create()
+        self.table = DayTable.under(spark, target, feed.table)
         self.quarantine = BatchLog(spark, f"{target}/{feed.table.name}_rejects", wire.REJECT_COLUMNS)
 
     def seed(self, events: DataFrame) -> None:
         """Add events that are stored elsewhere, unchanged and each once."""
-        self._insert_new(events.dropDuplicates(["event_id"]))
+        self._insert_new(events.distinct())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return wire.conform(stream, self.feed)

@@ -31,7 +31,8 @@ def start_routing(
 ) -> StreamingQuery:
     """Forward the notable aces of a tennis stream to another topic, unchanged and keyed by event."""
     notable = (
-        wire.decode(messages, TENNIS_FEED, ["event_id", "outcome", "ace_count", "speed_kmh"])
+        wire.mentioning(messages, "ace")
+        .transform(wire.decode, TENNIS_FEED, ["event_id", "outcome", "ace_count", "speed_kmh"])
         .where(rule.holds())
         .withColumn("msg_key", F.col("event_id"))
         .select(*MESSAGE_COLUMNS)
@@ -65,7 +66,8 @@ class CommentaryJob(StreamJob):
         self.outbox = BatchLog(spark, f"{target}/commentary_outbox", notifications.OUTBOX_COLUMNS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        notable = wire.decode_events(stream).where(self.rule.holds() & is_uuid("event_id"))
+        events = wire.decode_events(wire.mentioning(stream, "ace"))
+        notable = events.where(self.rule.holds() & is_uuid("event_id"))
         return notable.withColumn("event_id", F.lower("event_id"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -93,7 +95,7 @@ class MatchCommentaryJob(CommentaryJob):
     name = "match_commentary"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return wire.timed_events(stream).where(self.rule.holds())
+        return wire.timed_events(wire.mentioning(stream, "ace")).where(self.rule.holds())
 
 
 class CommentaryDelayJob(StreamJob):
