@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rallyline.operators import wire
 from rallyline.operators.match_progress import PLAY_ORDER, in_play_order
-from rallyline.operators.rows import matching
+from rallyline.operators.rows import matching, time_range
 from rallyline.schemas import TENNIS_FEED, Feed
 from rallyline.sources.batch_tables import BatchLog
 from rallyline.sources.day_table import DayTable
@@ -35,10 +35,8 @@ def replay(
 
     The replay can be limited to a match, and to times from ``start`` up to but excluding ``end``.
     """
-    events = matching(events, match_id=match_id)
-    events = events.where(F.col("event_time") >= start) if start else events
-    events = events.where(F.col("event_time") < end) if end else events
-    played = in_play_order(events).orderBy(*PLAY_ORDER)
+    chosen = time_range(matching(events, match_id=match_id), "event_time", start, end)
+    played = in_play_order(chosen).orderBy(*PLAY_ORDER)
     topic.send(wire.encode(played, TENNIS_FEED, REPLAY_HEADERS))
 
 

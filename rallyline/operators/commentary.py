@@ -118,9 +118,13 @@ class Commentator:
         """Add each event's ``query_text`` and the ``hits`` that it finds."""
         return self._search.with_hits(events.withColumn("query_text", retrieval_query()), "query_text")
 
+    def with_context(self, events: DataFrame) -> DataFrame:
+        """Add each event's ``query_text``, and the ``context`` and ``docs_used`` that it finds."""
+        return with_context(self.with_hits(events), self._documents)
+
     def with_lines(self, events: DataFrame) -> DataFrame:
         """Add ``LINE_COLUMNS`` to every event. Filter first: each row costs two model calls."""
-        prompts = with_prompts(with_context(self.with_hits(events), self._documents))
+        prompts = with_prompts(self.with_context(events))
         return (
             with_completion(prompts, self._narrator)
             .withColumnRenamed("docs_used", "rag_docs_used")

@@ -76,6 +76,20 @@ def rule_audit(commentary: DataFrame, events: DataFrame, max_words: int = MAX_WO
     )
 
 
+def knowledge_gaps(grounded: DataFrame) -> DataFrame:
+    """The players who go unnamed in the ``context`` of some of their events, and how often."""
+    is_unnamed = ~F.col("context").contains(F.col("player"))
+    return (
+        grounded.groupBy("player")
+        .agg(
+            F.count("*").alias("notable_aces"),
+            F.count_if(is_unnamed).alias("ungrounded"),
+            F.max(F.when(is_unnamed, F.col("event_time"))).alias("last_ungrounded_at"),
+        )
+        .where(F.col("ungrounded") > 0)
+    )
+
+
 def latency_histogram(commentary: DataFrame, bounds: Sequence[int] = LATENCY_BOUNDS) -> DataFrame:
     """Each model's daily cumulative histogram of writing time. Repeated rows count once."""
     lines = commentary.where(F.col("latency_ms").isNotNull()).distinct()

@@ -101,6 +101,35 @@ def late_events(
     )
 
 
+def lateness_tradeoff(
+    messages: DataFrame,
+    limits_seconds: Collection[int],
+    windows: Windows = SERVE_WINDOWS,
+    interval: timedelta = BATCH_INTERVAL,
+) -> DataFrame:
+    """For each candidate lateness limit, how many of the events' window contributions it loses.
+
+    A longer limit loses fewer but keeps more windows in state. All limits share one pass.
+    """
+    overdue = micros_between("window.end", "watermark_time")
+    outcomes = (
+        F.struct(
+            F.lit(limit).alias("lateness_seconds"),
+            F.count("*").alias("contributions"),
+            F.count_if(overdue >= limit * micros(SECOND)).alias("lost"),
+        )
+        for limit in limits_seconds
+    )
+    return (
+        _with_watermarks(wire.timed_events(messages, []), ["event_time"], timedelta(0), interval)
+        .withColumn("window", windows.of("event_time"))
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .where(F.col("contributions") > 0)
+        .withColumn("lost_share", F.col("lost") / F.col("contributions"))
+    )
+
+
 def replayed_revisions(
     messages: DataFrame, windows: Windows = SERVE_WINDOWS, interval: timedelta = BATCH_INTERVAL
 ) -> DataFrame:

@@ -31,6 +31,16 @@ def usable(vector: ColumnOrName, dimension: int) -> Column:
     return F.when((F.size(vector) == dimension) & F.forall(vector, is_finite), as_column(vector))
 
 
+def unit_length(rows: DataFrame) -> DataFrame:
+    """Scale each ``embedding`` to length 1; one of all zeros becomes unusable.
+
+    Done to both sides, this makes a search rank by cosine, with twice the cosine distance.
+    """
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    scaled = F.transform("embedding", lambda x: F.try_divide(x, "_length").cast("float"))
+    return rows.withColumn("_length", F.sqrt(squares)).withColumn("embedding", scaled).drop("_length")
+
+
 def ranked_hits(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per hit, with its ``hit_rank`` from 1, ``doc_id`` and ``distance``."""
     return rows.select(*carried, F.posexplode("hits").alias("place", "hit")).select(

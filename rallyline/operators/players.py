@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallyline.functions.numbers import finite, is_finite, share
+from rallyline.functions.numbers import finite, is_finite, percentage, share
 from rallyline.functions.tennis import (
     SIGNIFICANCE,
     Significance,
     is_ace,
+    is_double_fault,
     is_fault,
     is_game_end,
     is_serve,
     is_set_end,
 )
+from rallyline.operators import ordered
+from rallyline.operators.match_progress import PLAY_ORDER
 from rallyline.operators.rows import once
 from rallyline.operators.serve_stats import SERVE_INPUTS, serve_measures
 
@@ -74,6 +77,56 @@ def serve_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def serve_accuracy(events: DataFrame) -> DataFrame:
+    """Per match and player, the first serves that landed and the second serves that did not.
+
+    This is the first-serve percentage of a scoreboard. Serves of unknown outcome are left out.
+    """
+    is_first = F.col("is_first_serve")
+    judged = events.where(is_serve() & is_first.isNotNull() & F.col("outcome").isNotNull())
+    return (
+        once(judged, "match_id", "player", is_first, "outcome")
+        .groupBy("match_id", "player")
+        .agg(
+            F.count_if(is_first).alias("first_serves"),
+            F.count_if(is_first & ~is_fault()).alias("first_serves_in"),
+            F.count_if(~is_first).alias("second_serves"),
+            F.count_if(is_double_fault()).alias("double_faults"),
+        )
+        .withColumn("first_in_pct", percentage("first_serves_in", "first_serves"))
+        .withColumn("double_fault_pct", percentage("double_faults", "second_serves"))
+    )
+
+
+def holds_and_breaks(events: DataFrame) -> DataFrame:
+    """Each player's service games held and return games won.
+
+    A game's server is whoever served last before it ended. A game with no recorded serve since the
+    one before is left out.
+    """
+    player, opponent, server = F.col("player"), F.col("opponent"), F.col("previous.player")
+    play = events.where((is_serve() | is_game_end()) & (player != opponent))
+    followed = ordered.with_running(
+        once(play, "match_id", "event_time", "event_type", player, opponent),
+        ["match_id"],
+        PLAY_ORDER,
+        {"previous": ordered.latest(F.struct(is_serve().alias("is_serve"), player)).before()},
+    )
+    games = followed.where(is_game_end() & F.col("previous.is_serve") & server.isin(player, opponent))
+    served, won = F.col("side") == server, F.col("side") == player
+    return (
+        games.withColumn("side", F.explode(F.array(player, opponent)))
+        .groupBy("side")
+        .agg(
+            F.count_if(served).alias("service_games"),
+            F.count_if(served & won).alias("holds"),
+            F.count_if(~served).alias("return_games"),
+            F.count_if(~served & won).alias("breaks"),
+        )
+        .withColumnRenamed("side", "player")
+    )
+
+
 def head_to_head(events: DataFrame) -> DataFrame:
     """Matches, sets, games and aces between every two players who have met."""
     player, opponent = F.col("player"), F.col("opponent")

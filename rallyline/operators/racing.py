@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from rallyline.functions.numbers import finite, is_finite, positive
 from rallyline.operators import ordered
 from rallyline.operators.rows import first_per_group, matching, once, top_per_group
+from rallyline.sources.folders import materialise
 
 DRIVER_IN_RACE = ("race_id", "driver")
 LAP_ORDER = ("event_time", "event_id")
 
+PIT_LAP_RATIO = 1.15
+
 
 def lap_numbers(laps: DataFrame) -> DataFrame:
     """Number each driver's recorded laps in a race from 1, beside the feed's own counter."""
@@ -84,3 +87,35 @@ def race_summary(laps: DataFrame) -> DataFrame:
         "max_tyre_temp",
         "final_battery_pct",
     )
+
+
+def stints(laps: DataFrame, pit_ratio: float = PIT_LAP_RATIO) -> DataFrame:
+    """Each driver's race cut at pit stops, with the pace and tyre heat of every stint.
+
+    The feed does not mark stops, so a lap slower than ``pit_ratio`` times the driver's median in
+    the race is taken for one. It ends its stint and does not count towards the pace. Laps without
+    a usable time are left out.
+    """
+    seconds, is_pit = F.col("lap_time_seconds"), F.col("is_pit")
+    timed = once(
+        laps.where(positive(seconds).isNotNull()),
+        *DRIVER_IN_RACE,
+        "event_time",
+        seconds,
+        "tyre_temp_celsius",
+    )
+    medians = ordered.exact_median(timed, DRIVER_IN_RACE, "lap_time_seconds", "median")
+    judged = timed.join(materialise(medians, "median-laps"), list(DRIVER_IN_RACE))
+    numbered = ordered.with_running(
+        judged.withColumn("is_pit", seconds > pit_ratio * F.col("median")),
+        DRIVER_IN_RACE,
+        LAP_ORDER,
+        {"stops_before": ordered.count(is_pit).before()},
+    )
+    return numbered.groupBy(*DRIVER_IN_RACE, (F.col("stops_before") + 1).alias("stint")).agg(
+        F.min("event_time").alias("first_lap_at"),
+        F.count("*").alias("laps"),
+        F.avg(F.when(~is_pit, seconds)).alias("pace_seconds"),
+        F.max(finite("tyre_temp_celsius")).alias("max_tyre_temp"),
+        F.max(F.when(is_pit, seconds - F.col("median"))).alias("pit_loss_seconds"),
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,15 +46,24 @@ def matching(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows
 
 
-def trailing_range(rows: DataFrame, time: str, as_of: datetime, span: timedelta) -> DataFrame:
-    """Rows strictly later than ``as_of - span``, with no upper bound.
+def time_range(
+    rows: DataFrame, time: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Rows from ``start``, inclusive, to ``end``, exclusive.
 
-    Rows read from a day-split table carry a ``day``, which is used to skip older days unread.
+    Rows read from a day-split table carry a ``day``, which is used to skip other days unread.
     """
-    start = as_of.astimezone(UTC) - span
     if "day" in rows.columns:
-        rows = rows.where(F.col("day") >= start.date())
-    return rows.where(F.col(time) > start)
+        first = start.astimezone(UTC).date() if start else date.min
+        last = end.astimezone(UTC).date() if end else date.max
+        rows = rows.where(F.col("day").between(first, last))
+    rows = rows.where(F.col(time) >= start) if start else rows
+    return rows.where(F.col(time) < end) if end else rows
+
+
+def trailing_range(rows: DataFrame, time: str, as_of: datetime, span: timedelta) -> DataFrame:
+    """Rows strictly later than ``as_of - span``, with no upper bound."""
+    return time_range(rows, time, as_of.astimezone(UTC) - span + timedelta.resolution)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

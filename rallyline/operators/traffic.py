@@ -43,6 +43,27 @@ def latency_histogram(requests: DataFrame, bounds: Sequence[float] = LATENCY_BOU
     )
 
 
+def metric_samples(requests: DataFrame) -> DataFrame:
+    """The request counters and latency histograms as ``series`` and ``value``.
+
+    Joined by a space, the two are a line of the text format that monitoring systems scrape.
+    """
+    counters = request_counts(once(requests, "http_method", "endpoint", key="request_id")).select(
+        _series(F.col("metric"), method="http_method", endpoint="endpoint"),
+        F.col("total").cast("double").alias("value"),
+    )
+
+    def sample(suffix: str, value: str, **labels: str) -> Column:
+        name = F.lit(f"api_request_latency_seconds_{suffix}")
+        return F.struct(_series(name, **labels), F.col(value).cast("double").alias("value"))
+
+    bucket = sample("bucket", "bucket_count", endpoint="endpoint", le="le")
+    count = sample("count", "total_count", endpoint="endpoint")
+    seconds = sample("sum", "sum_seconds", endpoint="endpoint")
+    samples = F.when(F.col("le") == "+Inf", F.array(bucket, count, seconds)).otherwise(F.array(bucket))
+    return counters.union(latency_histogram(requests).select(F.inline(samples)))
+
+
 def traffic_estimates(requests: DataFrame) -> DataFrame:
     """Per day and endpoint: requests, and sketched distinct viewers and latency percentiles."""
     latencies = F.percentile_approx(finite("latency_seconds"), [0.5, 0.99])
@@ -87,3 +108,12 @@ def concurrent_viewers(requests: DataFrame) -> DataFrame:
         F.max(F.greatest(level, level_before)).alias("peak_open"),
         F.max_by(level, "time").alias("open_at_end"),
     )
+
+
+def _series(name: Column, **labels: str) -> Column:
+    """``name{label="value",...}``, with values escaped and a null value empty."""
+    pairs = []
+    for label, column in labels.items():
+        value = F.regexp_replace(F.coalesce(column, F.lit("")), r'[\\"]', r"\\$0")
+        pairs.append(F.format_string(f'{label}="%s"', F.replace(value, F.lit("\n"), F.lit(r"\n"))))
+    return F.format_string("%s{%s}", name, F.concat_ws(",", *pairs)).alias("series")

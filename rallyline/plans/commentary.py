@@ -87,6 +87,12 @@ def retrieve_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("event_id", "hit_rank", "query_text", "doc_id", "distance")
 
 
+def knowledge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to write articles about: players whose notable aces find no document that names them."""
+    aces = highlights.notable_aces(read_table(spark, data_dir, TENNIS_EVENTS))
+    return commentary_audit.knowledge_gaps(offline_commentator(spark, data_dir).with_context(aces))
+
+
 def generate_commentary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One grounded sentence for each notable ace, with how long the model took over it."""
     aces = highlights.notable_aces(read_table(spark, data_dir, TENNIS_EVENTS))

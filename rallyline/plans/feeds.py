@@ -120,6 +120,15 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.late_events(read_table(spark, data_dir, TENNIS_MESSAGES))
 
 
+def lateness_tradeoff(
+    spark: SparkSession,
+    data_dir: str,
+    limits_seconds: tuple[int, ...] = (0, 10, 30, 60, 300, 1800, 3600, 10800),
+) -> DataFrame:
+    """What each of several lateness limits would cost the live statistics, to help choose one."""
+    return feed_audit.lateness_tradeoff(read_table(spark, data_dir, TENNIS_MESSAGES), limits_seconds)
+
+
 def stats_revision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics revisions that a live run would have written, rebuilt from the topic."""
     return feed_audit.replayed_revisions(read_table(spark, data_dir, TENNIS_MESSAGES))

@@ -140,6 +140,16 @@ SELECT msg_partition, msg_offset, event_id, match_id, event_time, watermark_time
 FROM {windowed(_WATERMARKED)} WHERE event_time < watermark_time GROUP BY ALL
 """
 
+LATENESS_TRADEOFF = f"""
+SELECT lateness_seconds, count(*) AS contributions,
+    count(*) FILTER (window_end <= watermark_time + to_seconds(30 - lateness_seconds)) AS lost,
+    lost / contributions AS lost_share
+FROM (
+    SELECT *, unnest([0, 10, 30, 60, 300, 1800, 3600, 10800]) AS lateness_seconds
+    FROM {windowed(_WATERMARKED)})
+GROUP BY lateness_seconds
+"""
+
 STATS_REVISION_REPLAY = f"""
 SELECT DISTINCT batch_start, window_start, player, match_id, count(*) OVER so_far AS total_serves,
     {ACES} OVER so_far AS ace_count, {MEAN_SPEED} OVER so_far AS avg_serve_speed

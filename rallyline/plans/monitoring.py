@@ -46,6 +46,11 @@ def api_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.latency_histogram(read_table(spark, data_dir, API_REQUESTS))
 
 
+def api_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving layer's counters and latency histograms, as a monitoring system scrapes them."""
+    return traffic.metric_samples(read_table(spark, data_dir, API_REQUESTS))
+
+
 def api_traffic_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's daily requests, with estimates of its audience and its tail latency."""
     return traffic.traffic_estimates(read_table(spark, data_dir, API_REQUESTS))

@@ -96,6 +96,25 @@ SELECT if(http_method = 'WS', 'ws_connections_total', 'api_requests_total') AS m
 FROM {REQUESTS} GROUP BY ALL
 """
 
+API_METRIC_SAMPLES = rf"""
+WITH samples AS (
+    SELECT metric, http_method, endpoint, NULL AS le, total::DOUBLE AS value
+    FROM ({API_REQUEST_COUNTS})
+    UNION ALL
+    SELECT DISTINCT 'api_request_latency_seconds_' || suffix, NULL, endpoint, bound, figure
+    FROM ({API_LATENCY_HISTOGRAM}), LATERAL (VALUES
+        ('bucket', le, bucket_count), ('count', NULL, total_count), ('sum', NULL, sum_seconds)
+    ) parts (suffix, bound, figure)
+), escaped AS (
+    SELECT metric, le, value,
+        replace(replace(replace(COLUMNS('http_method|endpoint'), '\', '\\'), '"', '\"'), chr(10), '\n')
+    FROM samples
+)
+SELECT concat(metric, '{{', 'method="' || method || '",', 'endpoint="', endpoint, '"',
+    ',le="' || le || '"', '}}') AS series, value
+FROM escaped named (metric, le, value, method, endpoint)
+"""
+
 STREAM_HEALTH_ALERTS = f"""
 SELECT component, beat_time, status, {_SEVERITY} AS severity,
     lag(severity) OVER ({_BEAT_ORDER}) AS previous_severity

@@ -37,6 +37,13 @@ def race_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return racing.race_summary(read_table(spark, data_dir, F1_TELEMETRY))
 
 
+def race_stints(
+    spark: SparkSession, data_dir: str, pit_ratio: float = racing.PIT_LAP_RATIO
+) -> DataFrame:
+    """Each driver's stints between pit stops: their length, pace, tyre heat and the stop's cost."""
+    return racing.stints(read_table(spark, data_dir, F1_TELEMETRY), pit_ratio)
+
+
 def lap_time_model(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:

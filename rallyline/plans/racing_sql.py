@@ -49,3 +49,21 @@ SELECT race_id, driver, laps, best_lap_seconds, median_lap_seconds,
     max_tyre_temp, final_battery_pct
 FROM totals
 """
+
+RACE_STINTS = f"""
+WITH timed AS (
+    SELECT *, median(lap_time_seconds) OVER (PARTITION BY race_id, driver) AS usual,
+        lap_time_seconds > 1.15 * usual AS is_pit
+    FROM {LAPS} WHERE isfinite(lap_time_seconds) AND lap_time_seconds > 0
+), numbered AS (
+    SELECT *, 1 + count(*) FILTER (is_pit) OVER (
+        PARTITION BY race_id, driver ORDER BY event_time, event_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stint
+    FROM timed
+)
+SELECT race_id, driver, stint, min(event_time) AS first_lap_at, count(*) AS laps,
+    avg(lap_time_seconds) FILTER (NOT is_pit) AS pace_seconds,
+    max(tyre_temp_celsius) FILTER (isfinite(tyre_temp_celsius)) AS max_tyre_temp,
+    max(lap_time_seconds - usual) FILTER (is_pit) AS pit_loss_seconds
+FROM numbered GROUP BY ALL
+"""

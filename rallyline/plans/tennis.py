@@ -90,6 +90,16 @@ def player_serve_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.serve_profile(read_table(spark, data_dir, TENNIS_EVENTS))
 
 
+def serve_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many first serves each player landed in a match, and how often the second failed too."""
+    return players.serve_accuracy(read_table(spark, data_dir, TENNIS_EVENTS))
+
+
+def holds_and_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each player holds serve, and how often they break the opponent's."""
+    return players.holds_and_breaks(read_table(spark, data_dir, TENNIS_EVENTS))
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record between every two players who have met."""
     return players.head_to_head(read_table(spark, data_dir, TENNIS_EVENTS))

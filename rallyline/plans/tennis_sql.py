@@ -154,6 +154,31 @@ SELECT player, is_first_serve, court_position, count(*) AS serves,
 FROM {EVENTS} WHERE event_type = 'serve' GROUP BY ALL
 """
 
+SERVE_ACCURACY = f"""
+SELECT match_id, player, count(*) FILTER (is_first_serve) AS first_serves,
+    count(*) FILTER (is_first_serve AND outcome <> 'fault') AS first_serves_in,
+    count(*) FILTER (NOT is_first_serve) AS second_serves,
+    count(*) FILTER (NOT is_first_serve AND outcome = 'fault') AS double_faults,
+    round(1000 * first_serves_in / nullif(first_serves, 0)) / 10 AS first_in_pct,
+    round(1000 * double_faults / nullif(second_serves, 0)) / 10 AS double_fault_pct
+FROM {EVENTS} WHERE event_type = 'serve' AND is_first_serve IS NOT NULL AND outcome IS NOT NULL
+GROUP BY match_id, player
+"""
+
+HOLDS_AND_BREAKS = f"""
+WITH games AS (
+    SELECT player AS winner, opponent AS loser, lag(if(event_type = 'serve', player, NULL)) OVER (
+        PARTITION BY match_id ORDER BY event_time, event_id) AS server
+    FROM {EVENTS} WHERE event_type IN ('serve', 'game_end') AND player <> opponent
+    QUALIFY event_type = 'game_end' AND server IN (player, opponent)
+)
+SELECT player, count(*) FILTER (player = server) AS service_games,
+    count(*) FILTER (player = server AND player = winner) AS holds,
+    count(*) FILTER (player <> server) AS return_games,
+    count(*) FILTER (player <> server AND player = winner) AS breaks
+FROM (SELECT *, unnest([winner, loser]) AS player FROM games) GROUP BY player
+"""
+
 HEAD_TO_HEAD = f"""
 SELECT least(player, opponent) AS player_a, greatest(player, opponent) AS player_b,
     count(DISTINCT match_id) AS matches, max(event_time) AS last_played,

@@ -15,9 +15,8 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table of a data folder."""
-    rows = spark.read.schema(ddl(spec.columns)).parquet(table_path(data_dir, spec))
-    return rows.select(*spec.columns)
+    """A table of a data folder. If it is split by day, it also has its ``day`` column."""
+    return spark.read.schema(ddl(spec.columns)).parquet(table_path(data_dir, spec))
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
