@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rallyline.operators import wire
 from rallyline.operators.match_progress import PLAY_ORDER, in_play_order

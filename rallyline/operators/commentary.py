@@ -12,12 +12,7 @@ from rallyline.functions.tennis import retrieval_query
 from rallyline.models import narration
 from rallyline.models.embedding import Embedder, HashingEmbedder
 from rallyline.models.narration import Narrator, TemplateNarrator
-from rallyline.operators.retrieval import (
-    CONTEXT_DOCUMENTS,
-    TextSearch,
-    search_by_vector,
-    with_context,
-)
+from rallyline.operators.retrieval import TextSearch, search_by_vector, with_context
 from rallyline.operators.rows import look_up
 from rallyline.operators.wire import event_json
 from rallyline.schemas import TENNIS_FEED

@@ -88,7 +88,7 @@ def speed_series(revisions: DataFrame, points: int = 30) -> DataFrame:
 def latest_commentary(commentary: DataFrame, limit: int = 10) -> DataFrame:
     """The newest lines, ranked from 1. Each task sends on only its own best ``limit``."""
     order = [F.desc("created_at"), "event_id", "commentary_text", F.asc_nulls_last("latency_ms")]
-    ranked = top_per_group(commentary, [], order, limit, rank="feed_rank")
+    ranked = top_per_group(commentary.orderBy(*order).limit(limit), [], order, limit, rank="feed_rank")
     return ranked.select("feed_rank", "created_at", "event_id", "commentary_text", "latency_ms")
 
 

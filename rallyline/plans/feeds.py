@@ -11,18 +11,11 @@ from rallyline.jobs import publishing
 from rallyline.operators import feed_audit, wire
 from rallyline.plans import AS_OF
 from rallyline.plans.inputs import recorded_topic
-from rallyline.schemas import (
-    LAP_FEED,
-    SIGNIFICANT_EVENTS_TOPIC,
-    TENNIS_EVENTS,
-    TENNIS_FEED,
-    TENNIS_MESSAGES,
-    Feed,
-)
+from rallyline.schemas import LAP_FEED, SIGNIFICANT_EVENTS_TOPIC, TENNIS_EVENTS, TENNIS_FEED, Feed
 from rallyline.sources.batch_tables import BatchLog
 from rallyline.sources.day_table import DayTable
 from rallyline.sources.folders import Workspace
-from rallyline.sources.tables import read_table
+from rallyline.sources.tables import read_table, spread_if_small, table_path
 from rallyline.sources.topics import FolderTopic
 from rallyline.streaming.archive import ArchiveJob
 from rallyline.streaming.commentary import start_routing
@@ -100,7 +93,7 @@ def route_significant_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, damage, redeliveries and delay on both topics, hour by hour."""
     tennis, laps = (
-        feed_audit.feed_quality(read_table(spark, data_dir, feed.recording), feed)
+        feed_audit.feed_quality(recorded_topic(data_dir, feed).read(spark), feed)
         for feed in (TENNIS_FEED, LAP_FEED)
     )
     return tennis.union(laps)
@@ -117,7 +110,7 @@ def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tennis events that a live run would have found late, and what that cost them."""
-    return feed_audit.late_events(read_table(spark, data_dir, TENNIS_MESSAGES))
+    return feed_audit.late_events(recorded_topic(data_dir, TENNIS_FEED).read(spark))
 
 
 def lateness_tradeoff(
@@ -126,22 +119,26 @@ def lateness_tradeoff(
     limits_seconds: tuple[int, ...] = (0, 10, 30, 60, 300, 1800, 3600, 10800),
 ) -> DataFrame:
     """What each of several lateness limits would cost the live statistics, to help choose one."""
-    return feed_audit.lateness_tradeoff(read_table(spark, data_dir, TENNIS_MESSAGES), limits_seconds)
+    messages = recorded_topic(data_dir, TENNIS_FEED).read(spark)
+    return feed_audit.lateness_tradeoff(messages, limits_seconds)
 
 
 def stats_revision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics revisions that a live run would have written, rebuilt from the topic."""
-    return feed_audit.replayed_revisions(read_table(spark, data_dir, TENNIS_MESSAGES))
+    return feed_audit.replayed_revisions(recorded_topic(data_dir, TENNIS_FEED).read(spark))
 
 
 def _published(spark: SparkSession, data_dir: str, feed: Feed, shown: list[str]) -> DataFrame:
     topic = FolderTopic(feed.topic, Workspace(spark, feed.topic).root)
-    publishing.publish(read_table(spark, data_dir, feed.table), feed, topic)
-    return wire.decode(topic.read(spark), feed, shown).select("topic", "msg_key", "msg_value", *shown)
+    events = read_table(spark, data_dir, feed.table)
+    events = spread_if_small(events, table_path(data_dir, feed.table))
+    publishing.publish(events, feed, topic)
+    received = wire.decode(topic.read(spark), feed, shown)
+    return received.select("topic", "msg_key", "msg_value", *shown)
 
 
 def _decoded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    events = wire.decode(read_table(spark, data_dir, feed.recording), feed)
+    events = wire.decode(recorded_topic(data_dir, feed).read(spark), feed)
     return events.select("msg_partition", "msg_offset", *feed.columns, "is_corrupt")
 
 
@@ -149,7 +146,7 @@ def _rejects(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     run = Workspace(spark, "conformed")
     table = DayTable.under(spark, run.root, feed.table)
     quarantine = BatchLog(spark, run.path("rejects"), wire.REJECT_COLUMNS)
-    publishing.split_messages(read_table(spark, data_dir, feed.recording), feed, table, quarantine)
+    publishing.split_messages(recorded_topic(data_dir, feed).read(spark), feed, table, quarantine)
     return quarantine.read()
 
 

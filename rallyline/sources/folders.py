@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+from rallyline.session import is_single_machine
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -28,6 +27,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under a path, and their total size."""
+    file_system, hadoop_path = _resolve(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write into a folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -62,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _LOCAL_MASTER.fullmatch(context.master):
+    if not is_single_machine(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rallyline-"))
     return context.getCheckpointDir()

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.schemas import TableSpec, ddl
+from rallyline.session import task_count
 from rallyline.sources import folders
 
+# Parquet is seldom split finer than the first size, and less than the second is not worth a task.
+_LEAST_SPLIT_BYTES = 8 << 20
+_LEAST_TASK_BYTES = 128 << 10
+
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     """Where a data folder keeps a table: ``<name>.parquet``, a file or a folder of files."""
@@ -38,6 +43,19 @@ def stream_parquet(
     return reader.parquet(path).select(*columns)
 
 
+def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if it is too small to give each core a split.
+
+    This pays ahead of parsing or writing JSON, which costs many times more than the shuffle. Rows
+    go by the hash of the ``by`` columns, or else in turn.
+    """
+    tasks = task_count(rows.sparkSession)
+    files, size = folders.files_and_bytes(rows.sparkSession, path)
+    is_small = files < tasks and size < tasks * _LEAST_SPLIT_BYTES
+    wanted = min(tasks, size // _LEAST_TASK_BYTES)
+    return rows.repartition(wanted, *by) if is_small and wanted > files else rows
+
+
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     """An empty table, which the optimiser knows to be empty."""
     nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in columns.items())

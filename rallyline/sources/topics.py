@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rallyline.schemas import MESSAGE_COLUMNS, ddl
 from rallyline.session import task_count
 from rallyline.sources import folders
-from rallyline.sources.tables import no_rows, stream_parquet
+from rallyline.sources.tables import no_rows, spread_if_small, stream_parquet
 
 # Producer settings: every replica acknowledges, three retries, 10 ms of batching, gzip.
 DELIVERY_OPTIONS = {
@@ -27,7 +27,9 @@ DELIVERY_OPTIONS = {
 
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
 _IDS_PER_TASK = 1 << 33
-_MIN_MESSAGES_PER_FILE = 2_500
+
+_MIN_MESSAGES_PER_FILE = 1_000
+_PLACE = ("msg_partition", "msg_offset")
 
 
 @dataclass(frozen=True)
@@ -121,13 +123,15 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its first record."""
-        return stream_parquet(spark, self.path, MESSAGE_COLUMNS, self.files_per_batch)
+        records = stream_parquet(spark, self.path, MESSAGE_COLUMNS, self.files_per_batch)
+        return spread_if_small(records, self.path, *_PLACE)
 
     def read(self, spark: SparkSession, headers: dict[str, str] | None = None) -> DataFrame:
         """Every record with its ``topic``, and the named extra columns that were sent with it."""
         columns = MESSAGE_COLUMNS | (headers or {})
         if folders.exists(spark, self.path):
             records = spark.read.schema(ddl(columns)).parquet(self.path)
+            records = spread_if_small(records, self.path, *_PLACE)
         else:
             records = no_rows(spark, columns)
         return records.withColumn("topic", F.lit(self.name))
@@ -180,5 +184,5 @@ def paced_copy(spark: SparkSession, topic: FolderTopic, path: str, batches: int)
             part = part.where(F.col("broker_time") > F.timestamp_micros(F.lit(after)))
         if until is not None:
             part = part.where(F.col("broker_time") <= F.timestamp_micros(F.lit(until)))
-        part.repartition(files, "msg_partition", "msg_offset").write.mode("append").parquet(path)
+        part.repartition(files, *_PLACE).write.mode("append").parquet(path)
     return FolderTopic(topic.name, path, files_per_batch=files)

@@ -58,14 +58,16 @@ class StreamJob(ABC):
     def start(
         self, stream: DataFrame, checkpoint: str, interval: timedelta | None = BATCH_INTERVAL
     ) -> StreamingQuery:
-        """Start or resume the job; see ``start_query``."""
-        is_new = not folders.exists(stream.sparkSession, f"{checkpoint}/{self.name}/offsets")
+        """Start or resume the job; see ``start_query``. On a cluster its state is in RocksDB."""
+        spark = stream.sparkSession
+        is_new = not folders.exists(spark, f"{checkpoint}/{self.name}/offsets")
         for table in self.outputs():
             if is_new and table.batches():
                 # Batches would be numbered from 0 again, and be taken for ones already written.
                 raise ValueError(f"{table.path} was written under another checkpoint.")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        return start_query(writer.foreachBatch(self._on_batch), self.name, checkpoint, interval)
+        with default_settings(spark, {} if is_single_machine(spark) else ROCKSDB_SETTINGS):
+            return start_query(writer.foreachBatch(self._on_batch), self.name, checkpoint, interval)
 
     def drain(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         """Work off what is waiting, and return the finished query."""

@@ -24,7 +24,7 @@ _ALERT_COLUMNS = _HEARTBEAT_COLUMNS | {"previous_severity": "string"}
 class RequestCountsJob(StreamJob):
     """The request log to totals per method and endpoint. A request counts once, however late.
 
-    That takes one state entry per request for ever, so run it on the RocksDB state store.
+    That takes one state entry per request, which is never dropped.
     """
 
     name = "request_counts"
