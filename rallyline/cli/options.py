@@ -51,12 +51,16 @@ def clock(parser: argparse.ArgumentParser) -> None:
 
 
 def embedder(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--embedder", type=model, default=HashingEmbedder(), metavar="MODULE:FACTORY")
+    parser.add_argument(
+        "--embedder", type=model, default=HashingEmbedder(), metavar="MODULE:FACTORY"
+    )
 
 
 def commentary(parser: argparse.ArgumentParser) -> None:
     background = parser.add_mutually_exclusive_group(required=True)
-    background.add_argument("--documents", help="Parquet doc_id and doc_text, embedded at the start")
+    background.add_argument(
+        "--documents", help="Parquet doc_id and doc_text, embedded at the start"
+    )
     background.add_argument("--collection", help="a collection that was built with --embedder")
     embedder(parser)
     parser.add_argument("--narrator", type=model, metavar="MODULE:FACTORY")

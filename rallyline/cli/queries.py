@@ -28,7 +28,9 @@ def add_commands(commands) -> None:
     for name, query in named_queries().items():
         parser = options.add_command(commands, query, name)
         options.data(parser)
-        parser.add_argument("--output", help="new Parquet folder for the result; default: show some")
+        parser.add_argument(
+            "--output", help="new Parquet folder for the result; default: show some"
+        )
         parameters = list(inspect.signature(query).parameters.values())[2:]
         for parameter in parameters:
             parser.add_argument(
@@ -41,7 +43,10 @@ def add_commands(commands) -> None:
 
 
 def _run(
-    query: Callable[..., DataFrame], parameters: list[str], spark: SparkSession, arguments: Namespace
+    query: Callable[..., DataFrame],
+    parameters: list[str],
+    spark: SparkSession,
+    arguments: Namespace,
 ) -> None:
     result = query(spark, arguments.data, **{name: getattr(arguments, name) for name in parameters})
     if arguments.output:

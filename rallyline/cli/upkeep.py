@@ -43,7 +43,8 @@ def list_expired(spark: SparkSession, arguments: Namespace) -> None:
 
 def compact_stats(spark: SparkSession, arguments: Namespace) -> None:
     """Write the current revision of every statistics window to a day-split table."""
-    stats_upkeep.compact(read_table(spark, arguments.data, schemas.PROCESSED_STATS), arguments.target)
+    revisions = read_table(spark, arguments.data, schemas.PROCESSED_STATS)
+    stats_upkeep.compact(revisions, arguments.target)
 
 
 def repair_stats(spark: SparkSession, arguments: Namespace) -> None:
@@ -56,7 +57,9 @@ def repair_stats(spark: SparkSession, arguments: Namespace) -> None:
 def build_collection(spark: SparkSession, arguments: Namespace) -> None:
     """Embed the current text of every article into a collection."""
     articles = read_table(spark, arguments.data, schemas.KNOWLEDGE_ARTICLES)
-    knowledge.build(knowledge.open_collection(spark, arguments.target), articles, arguments.embedder)
+    knowledge.build(
+        knowledge.open_collection(spark, arguments.target), articles, arguments.embedder
+    )
 
 
 def refresh_collection(spark: SparkSession, arguments: Namespace) -> None:
@@ -72,7 +75,9 @@ def backfill_commentary(spark: SparkSession, arguments: Namespace) -> None:
         DayTable.under(spark, arguments.target, spec)
         for spec in (schemas.AI_COMMENTARY, schemas.TENNIS_EVENTS)
     )
-    commentary.backfill(lines, events.read(), options.commentator(spark, arguments), arguments.as_of)
+    commentary.backfill(
+        lines, events.read(), options.commentator(spark, arguments), arguments.as_of
+    )
 
 
 def announce_commentary(spark: SparkSession, arguments: Namespace) -> None:

@@ -40,4 +40,5 @@ def open_outbox(spark: SparkSession, path: str) -> BatchLog:
 def announce(outbox: BatchLog, commentary: DataFrame, events: DataFrame) -> None:
     """Append an announcement for every distinct line that the outbox does not have yet."""
     fresh = commentary.select(*_LINE_KEY).distinct().join(outbox.read(), _LINE_KEY, "left_anti")
-    outbox.append(with_announcement(look_up(fresh, events.select("event_id", "player"), "event_id")))
+    attributed = look_up(fresh, events.select("event_id", "player"), "event_id")
+    outbox.append(with_announcement(attributed))

@@ -119,8 +119,10 @@ def _trim_day(table: DayTable, oldest: datetime, remove: Callable[[str], None])
 
 
 def _side_by_side(work: Callable[[DayTable], None], tables: Sequence[DayTable]) -> None:
-    """Submit the tables' jobs together, so that small tables fill the cores that large ones leave."""
+    """Submit the tables' jobs together, so that small ones use the cores that others leave."""
     with ThreadPoolExecutor(len(tables)) as pool:
-        runs = [pool.submit(inheritable_thread_target(table.spark)(work), table) for table in tables]
+        runs = [
+            pool.submit(inheritable_thread_target(table.spark)(work), table) for table in tables
+        ]
     for run in runs:
         run.result()

@@ -25,7 +25,7 @@ class SnapshotStore:
         self._versions = BatchLog(spark, path, REVISION_COLUMNS)
 
     def offer(self, revisions: DataFrame, batch: int | None = None) -> None:
-        """Overwrite the snapshot with the newest of these and itself, so that it never goes back."""
+        """Overwrite the snapshot with the newest of these and itself, so it never goes back."""
         candidates = as_declared(revisions, REVISION_COLUMNS).unionByName(self._stored())
         self._versions.append(latest_window(candidates), batch)
 

@@ -16,7 +16,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class HostedNarrator:
-    """The language model ``name`` at ``base_url``. A failed call fails the task, which is retried."""
+    """The language model ``name`` at ``base_url``. Spark retries the task of a failed call."""
 
     base_url: str
     name: str
@@ -55,7 +55,9 @@ class HostedEmbedder:
         for part in batched(texts, self.texts_per_call):
             request = {"model": self.name, "input": part}
             reply = _post(f"{self.base_url}/embeddings", request, self.timeout_seconds)
-            rows += [row["embedding"] for row in sorted(reply["data"], key=lambda row: row["index"])]
+            rows += [
+                row["embedding"] for row in sorted(reply["data"], key=lambda row: row["index"])
+            ]
         return np.array(rows)
 
 

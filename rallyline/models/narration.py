@@ -74,6 +74,8 @@ class TemplateNarrator:
             line += f" in the {event['tournament']}"
         if is_named:
             facts = (fact for fact in _SENTENCE_END.split(context) if player in fact)
-            longer = (f"{line}, and the notes add: {fact}" for fact in facts if re.search(r"\d", fact))
+            longer = (
+                f"{line}, and the notes add: {fact}" for fact in facts if re.search(r"\d", fact)
+            )
             line = next(filter(fits, longer), line)
         return " ".join(line.split()) + "."

@@ -51,7 +51,7 @@ def _pairings(events: DataFrame) -> DataFrame:
 
 
 def _next_strength[T](strength: T, won: T, exposure: T) -> T:
-    """One update, of columns or of arrays. Exposure sums 1 / (own + other's strength) over games."""
+    """One update, of columns or arrays. Exposure sums 1 / (own + other's strength) over games."""
     return (won + 1) / (2 / (strength + 1) + exposure)
 
 
@@ -76,10 +76,14 @@ def _rate_by_broadcast(pairings: DataFrame, records: DataFrame, iterations: int)
     return spark.createDataFrame(players.append_column("strength", pa.array(strengths)))
 
 
-def _exposures(strengths: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _exposures(
+    strengths: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own, theirs, games = (column.to_numpy() for column in batch.columns)
-        yield pa.record_batch({"own": own, "exposure": games / (strengths[own] + strengths[theirs])})
+        yield pa.record_batch(
+            {"own": own, "exposure": games / (strengths[own] + strengths[theirs])}
+        )
 
 
 def _rate_by_joins(pairings: DataFrame, records: DataFrame, iterations: int) -> DataFrame:

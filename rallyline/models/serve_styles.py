@@ -66,13 +66,10 @@ def _standardised(trait: str, spread: tuple[float, ...]) -> tuple[Column, Column
 
 def _nearest(scores: tuple[Column, ...], centres: list[list[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and that centre's number as ``style``."""
-    options = (
-        F.struct(
-            sum((score - at) ** 2 for score, at in zip(scores, centre, strict=True)).alias("distance"),
-            F.lit(style).alias("style"),
-        )
-        for style, centre in enumerate(centres)
-    )
+    options = []
+    for style, centre in enumerate(centres):
+        distance = sum((score - at) ** 2 for score, at in zip(scores, centre, strict=True))
+        options.append(F.struct(distance.alias("distance"), F.lit(style).alias("style")))
     return F.array_min(F.array(*options))
 
 

@@ -111,7 +111,8 @@ class Commentator:
 
     def with_hits(self, events: DataFrame) -> DataFrame:
         """Add each event's ``query_text`` and the ``hits`` that it finds."""
-        return self._search.with_hits(events.withColumn("query_text", retrieval_query()), "query_text")
+        asking = events.withColumn("query_text", retrieval_query())
+        return self._search.with_hits(asking, "query_text")
 
     def with_context(self, events: DataFrame) -> DataFrame:
         """Add each event's ``query_text``, and the ``context`` and ``docs_used`` that it finds."""

@@ -88,7 +88,8 @@ def speed_series(revisions: DataFrame, points: int = 30) -> DataFrame:
 def latest_commentary(commentary: DataFrame, limit: int = 10) -> DataFrame:
     """The newest lines, ranked from 1. Each task sends on only its own best ``limit``."""
     order = [F.desc("created_at"), "event_id", "commentary_text", F.asc_nulls_last("latency_ms")]
-    ranked = top_per_group(commentary.orderBy(*order).limit(limit), [], order, limit, rank="feed_rank")
+    newest = commentary.orderBy(*order).limit(limit)
+    ranked = top_per_group(newest, [], order, limit, rank="feed_rank")
     return ranked.select("feed_rank", "created_at", "event_id", "commentary_text", "latency_ms")
 
 
@@ -129,7 +130,7 @@ def update_as_columns(update: DataFrame, lines: int = 3) -> DataFrame:
 
 
 def update_as_json(update: DataFrame) -> DataFrame:
-    """A live update as the JSON ``payload`` that is sent. Missing statistics are an empty object."""
+    """A live update as its JSON ``payload``. Missing statistics are an empty object."""
     stats = F.parse_json(F.coalesce(json_text(F.col("stats")), F.lit("{}"))).alias("stats")
     message = F.struct("type", stats, "commentary", "server_time")
     return update.select(json_text(message).alias("payload"))

@@ -178,4 +178,5 @@ def _with_watermarks(
         {"newest_before": ordered.highest("newest").before()},
     )
     watermark = F.timestamp_micros(F.unix_micros("newest_before") - micros(lateness))
-    return batched.join(batches.select("batch_start", watermark.alias("watermark_time")), "batch_start")
+    watermarks = batches.select("batch_start", watermark.alias("watermark_time"))
+    return batched.join(watermarks, "batch_start")

@@ -19,7 +19,10 @@ def cumulative_histogram(
     counts = {str(bound): F.count_if(F.col(value) <= bound) for bound in bounds}
     counts["+Inf"] = F.count(value)
     buckets = F.array(
-        *(F.struct(F.lit(le).alias("le"), count.alias("bucket_count")) for le, count in counts.items())
+        *(
+            F.struct(F.lit(le).alias("le"), count.alias("bucket_count"))
+            for le, count in counts.items()
+        )
     )
     return (
         rows.groupBy(*labels)

@@ -51,7 +51,9 @@ def ace_counter_audit(events: DataFrame) -> DataFrame:
     # Most readings follow another and agree with it. The few others are grouped with the aces that
     # came without a reading just before them.
     plainly_agrees = has_reading & F.col("follows_reading") & (reading == previous + aces)
-    finding = F.when(reading < previous, "reset").when(reading > expected, "jump").otherwise("stall")
+    finding = (
+        F.when(reading < previous, "reset").when(reading > expected, "jump").otherwise("stall")
+    )
     return (
         compared.where(~plainly_agrees)
         .groupBy(*PLAYER_IN_MATCH, "readings_before", previous)
@@ -97,7 +99,9 @@ def point_streaks(events: DataFrame) -> DataFrame:
     """
     winner = F.col("winner")
     deciding = events.where(point_winner().isNotNull())
-    runs = _runs_within_slices(once(deciding, "match_id", "event_time", point_winner().alias("winner")))
+    runs = _runs_within_slices(
+        once(deciding, "match_id", "event_time", point_winner().alias("winner"))
+    )
     # Inner runs sort first, which puts the end runs of neighbouring slices next to each other.
     in_match = Window.partitionBy("match_id").orderBy(F.asc_nulls_first("end_run"), winner)
     is_continued = F.lag(F.when(F.col("end_run").isNotNull(), winner)).over(in_match) == winner
@@ -132,7 +136,7 @@ def in_play_order(events: DataFrame) -> DataFrame:
 
 
 def _runs_within_slices(points: DataFrame) -> DataFrame:
-    """One row for each run at an end of a slice, and one per match and winner for all inner runs."""
+    """A row for each run at an end of a slice, and one per match and winner for the inner runs."""
     in_slice = Window.partitionBy("match_id", "slice").orderBy(*PLAY_ORDER)
     winner, run = F.col("winner"), F.col("run")
     is_at_an_end = (run == 0) | F.bool_or("ends_slice")

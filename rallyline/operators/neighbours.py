@@ -38,7 +38,8 @@ def unit_length(rows: DataFrame) -> DataFrame:
     """
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     scaled = F.transform("embedding", lambda x: F.try_divide(x, "_length").cast("float"))
-    return rows.withColumn("_length", F.sqrt(squares)).withColumn("embedding", scaled).drop("_length")
+    measured = rows.withColumn("_length", F.sqrt(squares))
+    return measured.withColumn("embedding", scaled).drop("_length")
 
 
 def ranked_hits(rows: DataFrame, *carried: str) -> DataFrame:
@@ -97,7 +98,9 @@ class NeighbourSearch:
         table = documents.toArrow()
         cells, doc_ids = table["cell"].to_numpy(), table["doc_id"].to_numpy()
         matrix = vectors.to_matrix(table["embedding"], self.dimension)
-        by_cell = {cell: (doc_ids[cells == cell], matrix[cells == cell]) for cell in np.unique(cells)}
+        by_cell = {
+            cell: (doc_ids[cells == cell], matrix[cells == cell]) for cell in np.unique(cells)
+        }
         return documents.sparkSession.sparkContext.broadcast(by_cell)
 
     def _search_broadcast(self, queries: DataFrame, k: int) -> DataFrame:
@@ -141,7 +144,9 @@ class NeighbourSearch:
             return pa.table({"_query": query, "doc_id": pairs.doc_ids, "distance": pairs.distances})
 
         # Stored, so that a row keeps its number when a lost task is run again.
-        numbered = materialise(queries.withColumn("_query", F.monotonically_increasing_id()), "queries")
+        numbered = materialise(
+            queries.withColumn("_query", F.monotonically_increasing_id()), "queries"
+        )
         routed = numbered.where(F.col("embedding").isNotNull()).select(
             "_query", "embedding", F.explode(cells_to_search("embedding")).alias("cell")
         )

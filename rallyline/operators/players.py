@@ -24,7 +24,9 @@ from rallyline.operators.serve_stats import SERVE_INPUTS, serve_measures
 
 def tournament_leaderboard(events: DataFrame, ranks: int = 10) -> DataFrame:
     """Each tournament's players in the top ``ranks`` by aces. Ties share a rank and skip none."""
-    serves = once(events.where(is_serve()), "tournament", "player", "match_id", "outcome", "speed_kmh")
+    serves = once(
+        events.where(is_serve()), "tournament", "player", "match_id", "outcome", "speed_kmh"
+    )
     by_aces = Window.partitionBy("tournament").orderBy(F.desc("aces"))
     return (
         serves.groupBy("tournament", "player")
@@ -112,7 +114,9 @@ def holds_and_breaks(events: DataFrame) -> DataFrame:
         PLAY_ORDER,
         {"previous": ordered.latest(F.struct(is_serve().alias("is_serve"), player)).before()},
     )
-    games = followed.where(is_game_end() & F.col("previous.is_serve") & server.isin(player, opponent))
+    games = followed.where(
+        is_game_end() & F.col("previous.is_serve") & server.isin(player, opponent)
+    )
     served, won = F.col("side") == server, F.col("side") == player
     return (
         games.withColumn("side", F.explode(F.array(player, opponent)))

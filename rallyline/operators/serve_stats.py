@@ -143,7 +143,9 @@ def _per_window(events: DataFrame, windows: Windows, *aggregates: Column) -> Dat
     start, usually one, and is expanded there.
     """
     earliest_start = F.timestamp_micros(F.unix_micros("event_time") - micros(windows.length) + 1)
-    slices = F.sequence(time_step(earliest_start, SLICE_WIDTH), time_step("event_time", SLICE_WIDTH))
+    slices = F.sequence(
+        time_step(earliest_start, SLICE_WIDTH), time_step("event_time", SLICE_WIDTH)
+    )
     return flatten_window(
         events.withColumn("slice", F.explode(slices))
         .repartition("player", "match_id", "slice")

@@ -60,7 +60,8 @@ def metric_samples(requests: DataFrame) -> DataFrame:
     bucket = sample("bucket", "bucket_count", endpoint="endpoint", le="le")
     count = sample("count", "total_count", endpoint="endpoint")
     seconds = sample("sum", "sum_seconds", endpoint="endpoint")
-    samples = F.when(F.col("le") == "+Inf", F.array(bucket, count, seconds)).otherwise(F.array(bucket))
+    is_last = F.col("le") == "+Inf"
+    samples = F.when(is_last, F.array(bucket, count, seconds)).otherwise(F.array(bucket))
     return counters.union(latency_histogram(requests).select(F.inline(samples)))
 
 

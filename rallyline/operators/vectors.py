@@ -78,5 +78,6 @@ def nearest(queries: np.ndarray, doc_ids: np.ndarray, documents: np.ndarray, k:
         reach = measured(np.repeat(chunk, k), likely.ravel()).reshape(-1, k).max(axis=1)
         within = np.flatnonzero(at_least <= (reach - query_norms[chunk])[:, None])
         rows, columns = np.divmod(within, len(documents))
-        found.append(best([Pairs(chunk[rows], doc_ids[columns], measured(chunk[rows], columns))], k))
+        rows += start
+        found.append(best([Pairs(rows, doc_ids[columns], measured(rows, columns))], k))
     return best(found, k)

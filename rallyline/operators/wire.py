@@ -27,7 +27,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = secrets.token_hex(8)
 _PARSED_AS_TEXT = ("string", "timestamp")
 # The variant types of the JSON literals that a field of each other type takes.
-_JSON_TYPES = {"double": ("DECIMAL", "BIGINT", "DOUBLE"), "int": ("BIGINT",), "boolean": ("BOOLEAN",)}
+_JSON_TYPES = {
+    "double": ("DECIMAL", "BIGINT", "DOUBLE"),
+    "int": ("BIGINT",),
+    "boolean": ("BOOLEAN",),
+}
 _SMALLINT_RANGE = (-32768, 32767)
 
 

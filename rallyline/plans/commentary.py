@@ -66,7 +66,8 @@ def approx_similarity_join(
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedded search with the texts that it finds, joined into a prompt's context."""
     documents = read_table(spark, data_dir, KNOWLEDGE_DOCS)
-    searched = retrieval.search_by_vector(read_table(spark, data_dir, RETRIEVAL_REQUESTS), documents)
+    requests = read_table(spark, data_dir, RETRIEVAL_REQUESTS)
+    searched = retrieval.search_by_vector(requests, documents)
     return retrieval.with_context(searched, documents).select("query_id", "context", "docs_used")
 
 
@@ -77,13 +78,16 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, TENNIS_EVENTS),
         read_table(spark, data_dir, KNOWLEDGE_DOCS),
     )
-    return prompts.select("query_id", "event_id", "player", "context", "system_prompt", "user_prompt")
+    return prompts.select(
+        "query_id", "event_id", "player", "context", "system_prompt", "user_prompt"
+    )
 
 
 def retrieve_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that a text search finds for each notable ace."""
     aces = highlights.notable_aces(read_table(spark, data_dir, TENNIS_EVENTS))
-    hits = ranked_hits(offline_commentator(spark, data_dir).with_hits(aces), "event_id", "query_text")
+    searched = offline_commentator(spark, data_dir).with_hits(aces)
+    hits = ranked_hits(searched, "event_id", "query_text")
     return hits.select("event_id", "hit_rank", "query_text", "doc_id", "distance")
 
 
@@ -113,9 +117,8 @@ def commentary_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def commentary_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the announcement of every stored line to an outbox, and return that."""
     outbox = commentary_jobs.open_outbox(spark, Workspace(spark, "outbox").root)
-    commentary_jobs.announce(
-        outbox, read_table(spark, data_dir, AI_COMMENTARY), read_table(spark, data_dir, TENNIS_EVENTS)
-    )
+    lines = read_table(spark, data_dir, AI_COMMENTARY)
+    commentary_jobs.announce(outbox, lines, read_table(spark, data_dir, TENNIS_EVENTS))
     return outbox.read().select(
         "event_id", "created_at", "commentary_text", "channel", "player", "payload"
     )

@@ -42,7 +42,8 @@ FROM kept
 
 LATEST_COMMENTARY = """
 SELECT (row_number() OVER (
-        ORDER BY created_at DESC, event_id, commentary_text, latency_ms NULLS LAST))::INT AS feed_rank,
+        ORDER BY created_at DESC, event_id, commentary_text, latency_ms NULLS LAST
+    ))::INT AS feed_rank,
     created_at, event_id, commentary_text, latency_ms
 FROM ai_commentary QUALIFY feed_rank <= 10
 """

@@ -43,7 +43,7 @@ def replay_matches(
     end: datetime = AS_OF,
     match_id: str | None = None,
 ) -> DataFrame:
-    """Replay archived play onto a topic that the live jobs can read; by default all that is kept."""
+    """Replay archived play onto a topic for the live jobs; by default all that is kept."""
     topic = FolderTopic(TENNIS_FEED.topic, Workspace(spark, "replay").root)
     publishing.replay(read_table(spark, data_dir, TENNIS_EVENTS), topic, start, end, match_id)
     shown = ["match_id", "event_time"]

@@ -84,8 +84,9 @@ def stream_batch_progress(spark: SparkSession, data_dir: str, batches: int = 3)
     """How the live statistics job kept up, batch by batch, against its time and rate targets."""
     run = Workspace(spark, "batch-progress")
     topic = _paced(run, data_dir, batches)
+    query = LiveStatsJob(spark, run.root).drain(topic.stream(spark), run.path("checkpoint"))
     progress = ProgressLog(spark, run.path("progress"))
-    progress.record(LiveStatsJob(spark, run.root).drain(topic.stream(spark), run.path("checkpoint")))
+    progress.record(query)
     return progress.report(backlog=topic.read(spark).count())
 
 

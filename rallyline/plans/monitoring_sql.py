@@ -107,7 +107,8 @@ WITH samples AS (
     ) parts (suffix, bound, figure)
 ), escaped AS (
     SELECT metric, le, value,
-        replace(replace(replace(COLUMNS('http_method|endpoint'), '\', '\\'), '"', '\"'), chr(10), '\n')
+        replace(replace(replace(
+            COLUMNS('http_method|endpoint'), '\', '\\'), '"', '\"'), chr(10), '\n')
     FROM samples
 )
 SELECT concat(metric, '{{', 'method="' || method || '",', 'endpoint="', endpoint, '"',

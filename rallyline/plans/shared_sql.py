@@ -79,7 +79,10 @@ def decoded(feed: Feed) -> str:
         text, kind = f"(body ->> '$.{field.name}')", f"json_type(body, '$.{field.name}')"
         fits, sql_type = {
             "string": ("true", "VARCHAR"),
-            "timestamp": (rf"regexp_matches({text}, '^\d{{4}}-\d\d-\d\dT\d\d:\d\d')", "TIMESTAMPTZ"),
+            "timestamp": (
+                rf"regexp_matches({text}, '^\d{{4}}-\d\d-\d\dT\d\d:\d\d')",
+                "TIMESTAMPTZ",
+            ),
             "double": (f"{kind} IN ('DOUBLE', 'BIGINT', 'UBIGINT')", "DOUBLE"),
             "int": (f"{kind} IN ('BIGINT', 'UBIGINT')", "INTEGER"),
             "boolean": (f"{kind} = 'BOOLEAN'", "BOOLEAN"),
@@ -91,7 +94,8 @@ def decoded(feed: Feed) -> str:
             body IS NULL AS is_broken, is_broken OR {" OR ".join(mistyped)} AS is_corrupt
         FROM (
             SELECT *,
-                CASE WHEN json_type(TRY_CAST(msg_value AS JSON)) = 'OBJECT' THEN msg_value END AS body
+                CASE WHEN json_type(TRY_CAST(msg_value AS JSON)) = 'OBJECT'
+                THEN msg_value END AS body
             FROM {feed.recording.name}))"""
 
 

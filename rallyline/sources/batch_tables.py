@@ -49,11 +49,21 @@ class BatchLog:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some committed batches, by default of all."""
-        return self.read_tagged(batches).drop(_BATCH)
+        return self._tagged(self.batches() if batches is None else batches).drop(_BATCH)
 
-    def read_tagged(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """Like ``read``, with the column that ``last_written`` tells batches apart by."""
+    def read_latest(self, keys: Sequence[str], batches: Sequence[int] | None = None) -> DataFrame:
+        """For each key, the rows of the last batch that wrote any.
+
+        A filter on the keys is applied as the files are read.
+        """
         batches = self.batches() if batches is None else batches
+        if len(batches) <= 1:
+            return self.read(batches)
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc(_BATCH))
+        ranked = self._tagged(batches).withColumn("_age", F.rank().over(newest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age", _BATCH)
+
+    def _tagged(self, batches: Sequence[int]) -> DataFrame:
         columns = self.columns | {_BATCH: "bigint"}
         if not batches:
             return no_rows(self.spark, columns)
@@ -64,13 +74,6 @@ class BatchLog:
         return f"{self.path}/{_BATCH}={batch}"
 
 
-def last_written(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the last batch that wrote any."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(_BATCH))
-    ranked = tagged.withColumn("_age", F.rank().over(newest_first))
-    return ranked.where(F.col("_age") == 1).drop("_age", _BATCH)
-
-
 class KeyedTable:
     """A table that takes upserts: a batch replaces all rows of the keys that it holds.
 
@@ -102,12 +105,12 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given batch."""
         whole, changes = self._parts(before)
-        if not changes:
-            return self._wholes.read(whole)
-        if not whole and len(changes) == 1:
-            return self._changes.read(changes)
-        tagged = self._wholes.read_tagged(whole).unionByName(self._changes.read_tagged(changes))
-        return last_written(tagged, self.keys)
+        merged = self._wholes.read(whole).alias("merged")
+        changed = self._changes.read_latest(self.keys, changes).alias("changed")
+        if not (whole and changes):
+            return changed if changes else merged
+        same_key = [F.col(f"merged.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
+        return merged.join(changed, same_key, "left_anti").unionByName(changed)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Apply a batch, by default the next, unless it has been applied."""

@@ -158,11 +158,12 @@ class DayTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         spec = self.spec
         layout = ["day", *spec.lookup_columns, spec.time_column]
-        # Ranges split a busy day, or a busy player's day, over as many tasks as it needs.
+        dated = self._checked(rows).withColumn("day", utc_day(spec.time_column))
+        # Ranges split a busy day, or a busy player's day, over as many tasks as it needs. An append
+        # may be tiny, so its number of tasks, and with it of files, is left for Spark to shrink.
+        tasks = [] if mode == "append" else [task_count(self.spark)]
         writer = (
-            self._checked(rows)
-            .withColumn("day", utc_day(spec.time_column))
-            .repartitionByRange(task_count(self.spark), *layout)
+            dated.repartitionByRange(*tasks, *layout)
             .sortWithinPartitions(*layout)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")

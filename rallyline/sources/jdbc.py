@@ -45,7 +45,7 @@ class JdbcTable:
         return self._address() | split | self.options
 
     def read(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
-        """Rows from ``start``, inclusive, to ``end``, exclusive. The database applies the filter."""
+        """Rows from ``start``, inclusive, to ``end``, exclusive, filtered by the database."""
         rows = spark.read.format("jdbc").options(**self.read_options(start, end)).load()
         time = F.col(self.spec.time_column)
         return rows.where((time >= start) & (time < end))

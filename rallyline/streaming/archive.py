@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rallyline.operators import wire
 from rallyline.operators.rows import first_per_group, not_yet_in
@@ -33,7 +32,9 @@ class ArchiveJob(StreamJob):
         self.feed = feed
         self.same_day_ids = same_day_ids
         self.table = DayTable.under(spark, target, feed.table)
-        self.quarantine = BatchLog(spark, f"{target}/{feed.table.name}_rejects", wire.REJECT_COLUMNS)
+        self.quarantine = BatchLog(
+            spark, f"{target}/{feed.table.name}_rejects", wire.REJECT_COLUMNS
+        )
 
     def seed(self, events: DataFrame) -> None:
         """Add events that are stored elsewhere, unchanged and each once."""
@@ -52,7 +53,8 @@ class ArchiveJob(StreamJob):
     def read(self) -> DataFrame:
         """The archive, with each event's UTC date as ``event_day``."""
         event_id, event_time, *rest = self.feed.table.columns
-        return self.table.read().select(event_id, event_time, F.col("day").alias("event_day"), *rest)
+        archive = self.table.read().withColumnRenamed("day", "event_day")
+        return archive.select(event_id, event_time, "event_day", *rest)
 
     def _insert_new(self, events: DataFrame) -> None:
         days = self.table.days_of(events) if self.same_day_ids else self.table.days()

@@ -29,7 +29,7 @@ def start_routing(
     interval: timedelta | None = BATCH_INTERVAL,
     rule: Significance = SIGNIFICANCE,
 ) -> StreamingQuery:
-    """Forward the notable aces of a tennis stream to another topic, unchanged and keyed by event."""
+    """Forward a tennis stream's notable aces to another topic, unchanged and keyed by event."""
     notable = (
         wire.mentioning(messages, "ace")
         .transform(wire.decode, TENNIS_FEED, ["event_id", "outcome", "ace_count", "speed_kmh"])

@@ -27,7 +27,9 @@ class _Interrupted(StreamJob):
         self.job.write_batch(rows, batch)
         if batch >= self.after_batch:
             self.has_halted = True
-            raise InterruptedError(f"Restart drill: {self.name} halts on purpose after batch {batch}.")
+            raise InterruptedError(
+                f"Restart drill: {self.name} halts on purpose after batch {batch}."
+            )
 
     def outputs(self) -> Sequence[BatchLog | KeyedTable]:
         return self.job.outputs()

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a name, a checkpoint, a trigger and a sink that is safe to retry."""
+"""What all streaming jobs share: a name, a checkpoint, a trigger and a retry-safe sink."""
 
 from __future__ import annotations
 

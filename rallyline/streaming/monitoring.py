@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallyline.operators import health, ordered
 from rallyline.operators.traffic import request_counts
-from rallyline.sources.batch_tables import BatchLog, KeyedTable, last_written
+from rallyline.sources.batch_tables import BatchLog, KeyedTable
 from rallyline.streaming.job import StreamJob
 from rallyline.streaming.running_log import RunningLog, from_earliest
 
@@ -101,5 +101,4 @@ class HealthAlertsJob(StreamJob):
         return self._standing(self.outbox.batches()).drop("withdrawn")
 
     def _standing(self, batches: list[int]) -> DataFrame:
-        alerts = last_written(self.outbox.read_tagged(batches), _HEARTBEAT_KEY)
-        return alerts.where(~F.col("withdrawn"))
+        return self.outbox.read_latest(_HEARTBEAT_KEY, batches).where(~F.col("withdrawn"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rallyline.functions.times import micros
 from rallyline.operators.ordered import Running, with_running
 from rallyline.operators.rows import first_per_group
-from rallyline.sources.batch_tables import BatchLog, KeyedTable, last_written
+from rallyline.sources.batch_tables import BatchLog, KeyedTable
 from rallyline.sources.tables import no_rows
 
 
@@ -60,7 +60,7 @@ class RunningLog:
 
     def read(self) -> DataFrame:
         """Every row with its final stamps."""
-        return self._final(self.versions.read_tagged()).drop(*self._before)
+        return self.versions.read_latest(self.keys + self.order).drop(*self._before)
 
     def add(self, fresh: DataFrame, batch: int, prefer: Sequence[str] = ()) -> None:
         """Stamp and store a batch of distinct rows.
@@ -80,10 +80,10 @@ class RunningLog:
         time = self.order[0]
         starts = fresh.groupBy(*self.keys).agg(F.min(time).alias("_start"))
         is_overtaken = F.col(time) >= F.col("_start")
-        recent = self.versions.read_tagged(earlier).where(from_earliest(fresh, time))
-        reopened = self._final(recent.join(starts, self.keys).where(is_overtaken)).unionByName(
-            self._last_rows.read(before=batch).join(starts, self.keys).where(~is_overtaken)
-        )
+        stored = self.versions.read_latest(self.keys + self.order, earlier)
+        recent = stored.where(from_earliest(fresh, time)).join(starts, self.keys)
+        last = self._last_rows.read(before=batch).join(starts, self.keys)
+        reopened = recent.where(is_overtaken).unionByName(last.where(~is_overtaken))
         rows = fresh.unionByName(reopened.select(*self.columns))
         if prefer:
             rows = first_per_group(rows, self.keys + self.order, prefer)
@@ -104,6 +104,3 @@ class RunningLog:
             stamp = measure.merge(before, measure.value) if measure.inclusive else before
             stamped = stamped.withColumn(name, stamp)
         return stamped
-
-    def _final(self, tagged: DataFrame) -> DataFrame:
-        return last_written(tagged, self.keys + self.order)

@@ -29,7 +29,8 @@ def _pick(*choices):
 def _seconds(*bases: int, spread: int = 1500) -> float:
     """Near one of the bases, often on a window's edge or a microsecond short of it."""
     step = _pick(1, 15, 30, 600)
-    return _pick(*bases) + _random.randrange(-spread, spread) // step * step + _pick(0, 0, -1e-6, 0.25)
+    on_a_step = _pick(*bases) + _random.randrange(-spread, spread) // step * step
+    return on_a_step + _pick(0, 0, -1e-6, 0.25)
 
 
 def _with_copies(rows: list[dict]) -> list[dict]:
@@ -48,7 +49,9 @@ def _event(number: int, seconds: float) -> dict:
         event_type=_pick("serve", "serve", "serve", "point", "game_end", "set_end", "Serve"),
         outcome=_pick("ace", "ace", "ace", "fault", "in_play", "winner", "error", "ACE", None),
         is_first_serve=_pick(True, False, None),
-        speed_kmh=_pick(_random.randrange(1400, 2300) / 10, _pick(210.0, 209.9, 0.0, -1.0, *_NOT_FINITE)),
+        speed_kmh=_pick(
+            _random.randrange(1400, 2300) / 10, _pick(210.0, 209.9, 0.0, -1.0, *_NOT_FINITE)
+        ),
         court_position=_pick("deuce", "advantage", None),
         set_num=_pick(1, 2, 32767, None),
         point_score=_pick("0-0", "30-40", None),
@@ -64,7 +67,9 @@ def _lap(number: int, seconds: float) -> dict:
         circuit=_pick("Quay Loop", "Straße", "Quay Loop "),
         driver=_pick(*_NAMES),
         lap=_pick(-1, 0, 1, 2, 3, 5, 4095, 4096, 2**31 - 1),
-        lap_time_seconds=_pick(_random.randrange(352, 372) / 4, _pick(0.0, -1.0, 121.0, *_NOT_FINITE)),
+        lap_time_seconds=_pick(
+            _random.randrange(352, 372) / 4, _pick(0.0, -1.0, 121.0, *_NOT_FINITE)
+        ),
         tyre_temp_celsius=_pick(80.0, 85.5, 91.0, 99.5, _pick(*_NOT_FINITE)),
         battery_pct=_pick(20.0, 45.5, 70.0, 100.0, _pick(*_NOT_FINITE)),
         gap_to_leader_sec=_pick(0.0, 2.125, 1e-7, *_NOT_FINITE),
@@ -82,7 +87,9 @@ def _messages(feed: Feed, rows: list[dict]) -> list[dict]:
             for name, value in fields.items()
         }
         if _random.random() < 0.3:
-            fields[_pick(*fields)] = _pick(None, "true", "True", 1, 40000, 2**31, 2.5, True, "", "12")
+            fields[_pick(*fields)] = _pick(
+                None, "true", "True", 1, 40000, 2**31, 2.5, True, "", "12"
+            )
         if _random.random() < 0.05:
             fields["event_id"] = _pick(row["event_id"].upper(), row["event_id"] + "\n")
         value = _pick(*_DAMAGED) if _random.random() < 0.06 else json.dumps(fields)
@@ -107,7 +114,9 @@ def _revisions() -> list[dict]:
             _pick(0, 1, 2, 2**40),
             player=_pick("Ada", _pick(*_NAMES)),
             match_id=_pick("m1", "m1", "m1", "m9"),
-            avg_serve_speed=_pick(200.25, 180.05, 1.45, 199.96, 150.0, 0.04, 0.0, _pick(*_NOT_FINITE)),
+            avg_serve_speed=_pick(
+                200.25, 180.05, 1.45, 199.96, 150.0, 0.04, 0.0, _pick(*_NOT_FINITE)
+            ),
             ace_count=_pick(0, 3, None),
             first_serve_pct=_pick(66.7, *_NOT_FINITE),
         )
@@ -191,7 +200,11 @@ TABLES = (
     (
         schemas.KNOWLEDGE_ARTICLES,
         [
-            {"doc_id": _random.randrange(60), "revised_at": _pick(None, at(0), at(1)), "doc_text": _text()}
+            {
+                "doc_id": _random.randrange(60),
+                "revised_at": _pick(None, at(0), at(1)),
+                "doc_text": _text(),
+            }
             for _ in range(150)
         ],
     ),

@@ -62,7 +62,9 @@ def event(number: int, seconds: float = 0, **changes) -> dict:
 
 
 def fast_ace(number: int, seconds: float = 0, **changes) -> dict:
-    return event(number, seconds, **{"outcome": "ace", "speed_kmh": 215.5, "ace_count": 1} | changes)
+    return event(
+        number, seconds, **{"outcome": "ace", "speed_kmh": 215.5, "ace_count": 1} | changes
+    )
 
 
 def lap(number: int, seconds: float = 0, **changes) -> dict:

@@ -45,16 +45,19 @@ def test_a_query_takes_its_parameters_as_options(spark, run, odd_dir, tmp_path):
 
 def test_published_events_flow_through_the_live_statistics(spark, run, odd_dir, tmp_path):
     run(f"job publish tennis --data {odd_dir} --to {tmp_path}/topic")
-    run(f"live stats --source {tmp_path}/topic --target {tmp_path} --checkpoint {tmp_path}/c --drain")
+    places = f"--source {tmp_path}/topic --target {tmp_path} --checkpoint {tmp_path}/checkpoint"
+    run(f"live stats {places} --drain")
     stored = LiveStatsJob(spark, str(tmp_path)).read()
     assert_matches_sql(stored, odd_dir, tennis_sql.ROLLING_SERVE_STATS)
 
 
-def test_loaded_tables_are_backfilled_and_their_expired_days_listed(spark, run, capsys, odd_dir, tmp_path):
+def test_loaded_tables_are_backfilled_and_their_expired_days_listed(
+    spark, run, capsys, odd_dir, tmp_path
+):
     run(f"job load-history --data {odd_dir} --target {tmp_path}")
     run(f"job build-collection --data {odd_dir} --target {tmp_path}/notes")
-    narrator = f"{__name__}:made_up_narrator"
-    run(f"job backfill-commentary --target {tmp_path} --collection {tmp_path}/notes --narrator {narrator}")
+    models = f"--collection {tmp_path}/notes --narrator {__name__}:made_up_narrator"
+    run(f"job backfill-commentary --target {tmp_path} {models}")
     lines = read_table(spark, str(tmp_path), AI_COMMENTARY)
     added = lines.where("model_name = 'terse' AND rag_docs_used = 3").count()
     assert lines.count() - len(odd_data.LINES) == added > 0

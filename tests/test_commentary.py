@@ -47,15 +47,18 @@ def test_every_notable_ace_gets_a_short_line_with_its_own_figure(spark, request,
     data_dir = request.getfixturevalue(folder)
     lines = commentary.generate_commentary_text(spark, data_dir)
     audit = commentary_audit.rule_audit(lines, read_table(spark, data_dir, TENNIS_EVENTS))
-    sql = f"SELECT event_id, false AS too_long, true AS cites_event FROM {EVENTS} WHERE {IS_SIGNIFICANT}"
+    sql = f"""SELECT event_id, false AS too_long, true AS cites_event
+        FROM {EVENTS} WHERE {IS_SIGNIFICANT}"""
     assert_matches_sql(audit.select("event_id", "too_long", "cites_event"), data_dir, sql)
 
 
 def test_the_stand_in_grounds_its_line_in_the_context(spark, documents):
-    (line,) = Commentator(documents).with_lines(frame(spark, TENNIS_EVENTS, [fast_ace(1)])).collect()
+    aces = frame(spark, TENNIS_EVENTS, [fast_ace(1)])
+    (line,) = Commentator(documents).with_lines(aces).collect()
     assert line.commentary_text.startswith("Ada ")
     assert line.commentary_text.endswith(
-        "ace number 1 at 215.5 km/h in the Harbour Open, and the notes add: Ada once hit 19 aces in a day."
+        "ace number 1 at 215.5 km/h in the Harbour Open, "
+        "and the notes add: Ada once hit 19 aces in a day."
     )
     assert (line.rag_docs_used, line.model_name) == (1, "template-narrator")
 
@@ -91,8 +94,12 @@ def test_hosted_models_send_and_read_the_usual_json(monkeypatch):
     def answer(request, timeout):
         body = json.loads(request.data)
         calls.append((request.full_url, body))
-        rows = [{"index": n, "embedding": [len(text)]} for n, text in enumerate(body.get("input", []))]
-        return io.StringIO(json.dumps({"choices": [{"message": {"content": "Ace!"}}], "data": rows[::-1]}))
+        rows = [
+            {"index": n, "embedding": [len(text)]} for n, text in enumerate(body.get("input", []))
+        ]
+        return io.StringIO(
+            json.dumps({"choices": [{"message": {"content": "Ace!"}}], "data": rows[::-1]})
+        )
 
     monkeypatch.setattr("urllib.request.urlopen", answer)
     embedder = HostedEmbedder("http://models.example/v1", "tiny", dimension=1, texts_per_call=2)
@@ -123,18 +130,26 @@ def test_a_second_backfill_adds_nothing(spark, tmp_path, documents):
     commentator = Commentator(documents)
     assert jobs.backfill(table, events, commentator, at(5)).count() == 1
     assert jobs.backfill(table, events, commentator, at(6)).count() == 0
-    assert values(table.read(), "event_id", "created_at") == [(event_id(1), at(1)), (event_id(2), at(5))]
+    assert values(table.read(), "event_id", "created_at") == [
+        (event_id(1), at(1)),
+        (event_id(2), at(5)),
+    ]
 
 
 def test_announcements_repeat_the_stored_line(spark, odd_dir):
     outbox = commentary.commentary_notifications(spark, odd_dir)
-    sql = """SELECT DISTINCT event_id, created_at, commentary_text, 'commentary_channel' AS channel, player
+    sql = """SELECT DISTINCT event_id, created_at, commentary_text,
+            'commentary_channel' AS channel, player
         FROM ai_commentary LEFT JOIN tennis_events USING (event_id)"""
     assert_matches_sql(outbox.drop("payload"), odd_dir, sql)
     for row in records(outbox):
         payload = json.loads(row["payload"])
         assert datetime.fromisoformat(payload.pop("timestamp")) == row["created_at"]
-        assert payload == {"type": "commentary", "text": row["commentary_text"], "player": row["player"]}
+        assert payload == {
+            "type": "commentary",
+            "text": row["commentary_text"],
+            "player": row["player"],
+        }
 
 
 def test_nothing_is_announced_twice(spark, tmp_path):

@@ -22,7 +22,8 @@ def evaluate(spark):
 def test_percentage_rounds_the_exact_quotient_half_up(spark):
     fractions = [(part, whole) for whole in range(1, 161) for part in range(whole + 1)]
     table = spark.createDataFrame(fractions, "part bigint, whole bigint")
-    for part, whole, found in table.withColumn("pct", numbers.percentage("part", "whole")).collect():
+    rounded = table.withColumn("pct", numbers.percentage("part", "whole"))
+    for part, whole, found in rounded.collect():
         assert found == float((Decimal(100 * part) / whole).quantize(Decimal("0.1"), ROUND_HALF_UP))
 
 
@@ -71,12 +72,21 @@ def test_days_and_texts_are_in_utc(evaluate, instant):
     ],
 )
 def test_iso_date_times_are_read(evaluate, spelled):
-    expected = datetime.fromisoformat(spelled)
-    assert evaluate(times.parse_instant(F.lit(spelled))) == expected.replace(tzinfo=expected.tzinfo or UTC)
+    parsed = datetime.fromisoformat(spelled)
+    expected = parsed.replace(tzinfo=parsed.tzinfo or UTC)
+    assert evaluate(times.parse_instant(F.lit(spelled))) == expected
 
 
 def test_other_texts_are_no_instants(evaluate):
-    spelled = ["", "now", "2025", "2025-06-30", "12:00:00", "2025-02-30T00:00:00Z", " 2025-06-30T12:00"]
+    spelled = [
+        "",
+        "now",
+        "2025",
+        "2025-06-30",
+        "12:00:00",
+        "2025-02-30T00:00:00Z",
+        " 2025-06-30T12:00",
+    ]
     assert evaluate(F.transform(F.lit(spelled), times.parse_instant)) == [None] * len(spelled)
 
 
@@ -102,10 +112,14 @@ def test_words_and_figures(evaluate):
     ],
 )
 def test_significance(spark, outcome, count, speed, is_kept):
-    events = frame(spark, TENNIS_EVENTS, [event(1, outcome=outcome, ace_count=count, speed_kmh=speed)])
+    events = frame(
+        spark, TENNIS_EVENTS, [event(1, outcome=outcome, ace_count=count, speed_kmh=speed)]
+    )
     assert events.where(SIGNIFICANCE.holds()).count() == is_kept
 
 
 def test_retrieval_query_keeps_the_spaces_of_null_fields(spark):
     events = frame(spark, TENNIS_EVENTS, [event(1, outcome="ace", player=None, ace_count=None)])
-    assert values(events.select(retrieval_query())) == [(" ace ace  Harbour Open serve record history",)]
+    assert values(events.select(retrieval_query())) == [
+        (" ace ace  Harbour Open serve record history",)
+    ]

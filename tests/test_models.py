@@ -31,7 +31,9 @@ def test_ace_probabilities_equal_a_logistic_fit_on_the_earlier_serves(spark, req
     ids, aces, chances = zip(*values(tennis.ace_probability_model(spark, data_dir)), strict=True)
     recent = serves[~serves.is_past]
     assert (list(ids), list(aces)) == (recent.event_id.tolist(), recent.is_ace.tolist())
-    assert chances == pytest.approx(1 / (1 + np.exp(-features[~serves.is_past] @ weights)), abs=1e-3)
+    assert chances == pytest.approx(
+        1 / (1 + np.exp(-features[~serves.is_past] @ weights)), abs=1e-3
+    )
 
 
 @pytest.mark.parametrize("outcomes", [[], ["ace"] * 3, ["fault"] * 3, ["fault", "fault", "ace"]])
@@ -65,7 +67,9 @@ def test_lap_times_equal_least_squares_with_a_level_per_circuit(spark, request,
 
 
 def test_constant_features_leave_each_circuit_its_mean(spark, tmp_path):
-    history = frame(spark, F1_TELEMETRY, [lap(1, lap_time_seconds=88.0), lap(2, lap_time_seconds=92.0)])
+    history = frame(
+        spark, F1_TELEMETRY, [lap(1, lap_time_seconds=88.0), lap(2, lap_time_seconds=92.0)]
+    )
     lap_time.LapTimeModel.fit(lap_time.usable_laps(history), str(tmp_path / "model"))
     laps = frame(spark, F1_TELEMETRY, [lap(3, battery_pct=5.0), lap(4, circuit="Unseen")])
     scored = lap_time.LapTimeModel.load(spark, str(tmp_path / "model")).score(laps)
@@ -78,7 +82,9 @@ def test_ratings_are_the_same_when_there_are_too_many_players_to_broadcast(spark
 
 
 def spread_within(points, labels):
-    return sum(((points[labels == n] - points[labels == n].mean(axis=0)) ** 2).sum() for n in set(labels))
+    return sum(
+        ((points[labels == n] - points[labels == n].mean(axis=0)) ** 2).sum() for n in set(labels)
+    )
 
 
 def lloyd(points, centres):
@@ -110,8 +116,12 @@ def test_styles_are_as_tight_as_the_best_of_many_k_means_runs(spark, request, fo
     assert_tight_styles(styled.toPandas())
 
 
-@pytest.mark.parametrize(("speeds", "styles"), [([180.1] * 5, [0] * 5), ([150.0, 150.0, 200.0], [0, 0, 1])])
+@pytest.mark.parametrize(
+    ("speeds", "styles"), [([180.1] * 5, [0] * 5), ([150.0, 150.0, 200.0], [0, 0, 1])]
+)
 def test_equal_performances_share_a_style(spark, speeds, styles):
     serves = [event(n, match_id=f"m{n}", speed_kmh=speed) for n, speed in enumerate(speeds)]
-    styled = serve_styles.with_styles(serve_styles.performances(frame(spark, TENNIS_EVENTS, serves)))
+    styled = serve_styles.with_styles(
+        serve_styles.performances(frame(spark, TENNIS_EVENTS, serves))
+    )
     assert [style for _, style in values(styled, "match_id", "style")] == styles

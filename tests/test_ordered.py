@@ -32,7 +32,9 @@ def test_running_measures_do_not_depend_on_the_slices(spark, keys, slice_width):
         "latest_before": ordered.latest("value").before(),
     }
     table = spark.createDataFrame(POINTS[::-1], SCHEMA)
-    found = ordered.with_running(table, keys, ["position"], measures, floor_div("position", slice_width))
+    found = ordered.with_running(
+        table, keys, ["position"], measures, floor_div("position", slice_width)
+    )
 
     expected = []
     for index, point in enumerate(POINTS):
@@ -48,12 +50,16 @@ def test_running_measures_do_not_depend_on_the_slices(spark, keys, slice_width):
 @pytest.mark.parametrize("frame_bounds", [(-9, 0), (-1, -1)])
 def test_trailing_frames_reach_across_blocks(spark, frame_bounds, block):
     table = spark.createDataFrame(POINTS, SCHEMA)
-    found = ordered.with_trailing(table, ["key"], "position", frame_bounds, {"sum": F.sum("value")}, block)
+    found = ordered.with_trailing(
+        table, ["key"], "position", frame_bounds, {"sum": F.sum("value")}, block
+    )
 
     first, last = frame_bounds
     expected = []
     for key, position, value in POINTS:
-        framed = [v for k, p, v in POINTS if k == key and first <= p - position <= last and v is not None]
+        framed = [
+            v for k, p, v in POINTS if k == key and first <= p - position <= last and v is not None
+        ]
         expected.append((key, position, value, sum(framed) if framed else None))
     assert_same_rows(values(found), expected)
 

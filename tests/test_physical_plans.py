@@ -64,7 +64,9 @@ def test_a_message_is_parsed_once(spark, small_dir, query, topics):
     ],
 )
 def test_windows_over_single_rows_run_within_slices(spark, small_dir, query):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(query(spark, small_dir)))
+    windows = re.findall(
+        r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(query(spark, small_dir))
+    )
     over_rows = [window for window in windows if re.search(r"(time|msg_offset)#", window)]
     assert over_rows
     assert all("slice#" in window for window in over_rows)

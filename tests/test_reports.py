@@ -31,21 +31,43 @@ def test_windows_exclude_their_end_and_nulls_count_only_as_serves(spark):
 
 
 def test_an_event_weighs_half_as_much_thirty_seconds_on(spark):
-    events = frame(spark, TENNIS_EVENTS, [event(1, 0, outcome="fault"), event(2, 30, outcome="ace")])
+    events = frame(
+        spark, TENNIS_EVENTS, [event(1, 0, outcome="fault"), event(2, 30, outcome="ace")]
+    )
     scores = dict(values(serve_stats.momentum_scores(events), "window_start", "momentum_score"))
     assert (scores[at(-90)], scores[at(0)], scores[at(30)]) == pytest.approx((-1, 1 / 3, 1))
 
 
 def test_a_streak_runs_on_over_any_pause_but_not_over_a_lost_point(spark):
-    winners = {0: "A", 1: "B", 2: "A", 599: "A", 600: "A", 5000: "A", 5001: "B", 5002: "A", 9000: "A"}
+    winners = {
+        0: "A",
+        1: "B",
+        2: "A",
+        599: "A",
+        600: "A",
+        5000: "A",
+        5001: "B",
+        5002: "A",
+        9000: "A",
+    }
     events = [event(time, time, outcome="ace", player=name) for time, name in winners.items()]
     streaks = match_progress.point_streaks(frame(spark, TENNIS_EVENTS, events))
     assert values(streaks) == [("m1", "A", 7, 4, 2), ("m1", "B", 2, 1, 0)]
 
 
 def test_the_counter_audit_counts_aces_that_came_without_a_reading(spark):
-    feed = [("ace", 1), ("ace", None), ("ace", None), ("fault", 3), ("ace", 3), ("ace", 6), ("ace", 1)]
-    events = [event(n, n * 400, outcome=shot, ace_count=count) for n, (shot, count) in enumerate(feed)]
+    feed = [
+        ("ace", 1),
+        ("ace", None),
+        ("ace", None),
+        ("fault", 3),
+        ("ace", 3),
+        ("ace", 6),
+        ("ace", 1),
+    ]
+    events = [
+        event(n, n * 400, outcome=shot, ace_count=count) for n, (shot, count) in enumerate(feed)
+    ]
     audit = match_progress.ace_counter_audit(frame(spark, TENNIS_EVENTS, events))
     assert values(audit, "event_id", "expected_count", "finding") == [
         (event_id(4), 4, "stall"),
@@ -79,7 +101,9 @@ def test_history_reads_only_last_revisions_and_comes_oldest_first(spark):
 
 
 def test_history_of_one_player(spark):
-    log = frame(spark, PROCESSED_STATS, [revision(30 * n) for n in range(3)] + [revision(90, player="Bo")])
+    log = frame(
+        spark, PROCESSED_STATS, [revision(30 * n) for n in range(3)] + [revision(90, player="Bo")]
+    )
     found = dashboard.player_history(log, "Ada", limit=2)
     assert values(found, "recency", "window_start") == [(1, at(60)), (2, at(30))]
     assert dashboard.player_history(log, "ada").isEmpty()
@@ -100,7 +124,9 @@ def test_the_snapshot_reports_no_data_and_then_never_goes_back(spark, tmp_path):
     with pytest.raises(NoLiveData):
         store.get()
     store.offer(frame(spark, PROCESSED_STATS, [revision(30, 0)]))
-    store.offer(frame(spark, PROCESSED_STATS, [revision(30, 1, avg_serve_speed=200.25, ace_count=None)]))
+    store.offer(
+        frame(spark, PROCESSED_STATS, [revision(30, 1, avg_serve_speed=200.25, ace_count=None)])
+    )
     store.offer(frame(spark, PROCESSED_STATS, [revision(0, 2), revision(30, 2, player="Bo")]))
     assert store.get() == {
         "player": "Ada",
@@ -128,7 +154,9 @@ def test_the_pushed_json_when_there_is_nothing_to_show(spark):
 
 
 def test_the_pushed_json_has_the_snapshot_and_the_three_newest_lines(spark):
-    lines = [{"event_id": "e", "created_at": at(n), "commentary_text": f'"{n}"'} for n in (1, 4, 2, 3)]
+    lines = [
+        {"event_id": "e", "created_at": at(n), "commentary_text": f'"{n}"'} for n in (1, 4, 2, 3)
+    ]
     message = pushed(spark, [revision(0, avg_serve_speed=187.65)], lines)
     assert (message["stats"]["player"], message["stats"]["avg_serve_speed"]) == ("Ada", 187.7)
     assert message["commentary"] == [

@@ -61,7 +61,9 @@ def test_near_ties_far_from_the_origin_are_ordered_exactly():
 
 def test_unit_vectors_rank_by_cosine(spark):
     documents = unit_length(as_documents(spark, [[1.0, 0.9], [100.0, 0.0], [0.0, 0.0]]))
-    found = retrieval.search_by_vector(unit_length(as_requests(spark, [[2.0, 0.0]])), documents, 3, 2)
+    found = retrieval.search_by_vector(
+        unit_length(as_requests(spark, [[2.0, 0.0]])), documents, 3, 2
+    )
     assert values(ranked_hits(found), "hit_rank", "doc_id") == [(1, 1), (2, 0)]
 
 
@@ -122,7 +124,8 @@ def test_text_search_and_its_gaps_equal_brute_force(spark, odd_dir):
 def test_text_search_finds_the_player_or_the_tournament(spark, medium_dir):
     texts = texts_by_id(medium_dir)
     contexts = defaultdict(str)
-    for event_id, doc_id in values(commentary.retrieve_event_context(spark, medium_dir), "event_id", "doc_id"):
+    hits = commentary.retrieve_event_context(spark, medium_dir)
+    for event_id, doc_id in values(hits, "event_id", "doc_id"):
         contexts[event_id] += texts[doc_id]
     collection = "\n".join(texts.values())
     is_relevant = [
@@ -144,7 +147,9 @@ def test_the_collection_has_one_repeatable_vector_per_current_text(spark, reques
 
 
 def test_the_end_of_a_long_text_counts():
-    query, with_name, without = HashingEmbedder().embed(["Ada", "filler " * 50_000 + "Ada", "filler " * 50_000])
+    query, with_name, without = HashingEmbedder().embed(
+        ["Ada", "filler " * 50_000 + "Ada", "filler " * 50_000]
+    )
     assert query @ with_name > 0.2 > query @ without
 
 

@@ -76,13 +76,38 @@ def shuffled(rows):
 @pytest.mark.parametrize(
     ("make_job", "spec", "rows", "sql"),
     [
-        (MatchTotalsJob, TENNIS_MESSAGES, odd_data.TENNIS_MESSAGES, live_sql.STREAM_RESTART_MATCH_TOTALS),
+        (
+            MatchTotalsJob,
+            TENNIS_MESSAGES,
+            odd_data.TENNIS_MESSAGES,
+            live_sql.STREAM_RESTART_MATCH_TOTALS,
+        ),
         (AceCountJob, TENNIS_MESSAGES, odd_data.TENNIS_MESSAGES, live_sql.STREAM_RUNNING_ACE_COUNT),
         (LapNumberJob, LAP_MESSAGES, odd_data.LAP_MESSAGES, live_sql.STREAM_LAP_NUMBERS),
-        (FeedSessionsJob, TENNIS_MESSAGES, shuffled(odd_data.TENNIS_MESSAGES), live_sql.STREAM_FEED_SESSIONS),
-        (MatchSnapshotsJob, schemas.PROCESSED_STATS, odd_data.REVISIONS, live_sql.STREAM_MATCH_SNAPSHOTS),
-        (RequestCountsJob, schemas.API_REQUESTS, odd_data.REQUESTS, monitoring_sql.API_REQUEST_COUNTS),
-        (HealthAlertsJob, schemas.SYSTEM_HEALTH, odd_data.HEARTBEATS, monitoring_sql.STREAM_HEALTH_ALERTS),
+        (
+            FeedSessionsJob,
+            TENNIS_MESSAGES,
+            shuffled(odd_data.TENNIS_MESSAGES),
+            live_sql.STREAM_FEED_SESSIONS,
+        ),
+        (
+            MatchSnapshotsJob,
+            schemas.PROCESSED_STATS,
+            odd_data.REVISIONS,
+            live_sql.STREAM_MATCH_SNAPSHOTS,
+        ),
+        (
+            RequestCountsJob,
+            schemas.API_REQUESTS,
+            odd_data.REQUESTS,
+            monitoring_sql.API_REQUEST_COUNTS,
+        ),
+        (
+            HealthAlertsJob,
+            schemas.SYSTEM_HEALTH,
+            odd_data.HEARTBEATS,
+            monitoring_sql.STREAM_HEALTH_ALERTS,
+        ),
     ],
     ids=["totals", "aces", "laps", "sessions", "snapshots", "requests", "alerts"],
 )
@@ -113,11 +138,16 @@ def test_an_archive_holds_each_event_once_after_a_restart_and_a_rerun(
     assert_matches_sql(job.quarantine.read(), odd_dir, rejects_sql)
 
 
-def test_looking_at_the_same_day_only_still_knows_a_late_redelivery(spark, feed, target, checkpoint):
+def test_looking_at_the_same_day_only_still_knows_a_late_redelivery(
+    spark, feed, target, checkpoint
+):
     job = ArchiveJob(spark, target, TENNIS_FEED, same_day_ids=True)
     later = [message(1, event(2, 9 * DAY)), message(2, event(1, speed_kmh=1.0))]
     job.drain(feed(TENNIS_MESSAGES, [message(0, event(1))], later), checkpoint)
-    assert values(job.read(), "event_id", "speed_kmh") == [(event_id(1), 180.0), (event_id(2), 180.0)]
+    assert values(job.read(), "event_id", "speed_kmh") == [
+        (event_id(1), 180.0),
+        (event_id(2), 180.0),
+    ]
 
 
 def test_a_late_event_counts_only_in_its_open_windows(spark, feed, target, checkpoint):
@@ -135,12 +165,23 @@ def test_a_late_event_counts_only_in_its_open_windows(spark, feed, target, check
         5: {60: 1, 90: 3},
     }
     assert values(job.revisions.read(), "batch_id", "window_start", "total_serves") == [
-        (batch, at(start), total) for batch, windows in emitted.items() for start, total in windows.items()
+        (batch, at(start), total)
+        for batch, windows in emitted.items()
+        for start, total in windows.items()
     ]
     assert values(job.outbox.read()) == [("stats_updated", "1")] * len(emitted)
     assert job.snapshot.get()["updated_at"] == "2025-06-30 00:05:00"
-    report = values(progress.report(backlog=7), "batch_id", "late_rows_dropped", "consumer_lag", "state_rows")
-    assert report == [(0, 0, 5, 4), (1, 0, 4, 5), (2, 0, 3, 9), (3, 0, 2, 4), (4, 4, 1, 4), (5, 2, 0, 5)]
+    report = values(
+        progress.report(backlog=7), "batch_id", "late_rows_dropped", "consumer_lag", "state_rows"
+    )
+    assert report == [
+        (0, 0, 5, 4),
+        (1, 0, 4, 5),
+        (2, 0, 3, 9),
+        (3, 0, 2, 4),
+        (4, 4, 1, 4),
+        (5, 2, 0, 5),
+    ]
 
 
 def test_window_state_survives_a_restart(spark, feed, target, checkpoint):
@@ -177,7 +218,8 @@ def test_a_late_ace_restamps_the_events_behind_it(spark, feed, target, checkpoin
     stream = feed(TENNIS_MESSAGES, *([message(0, row) for row in batch] for batch in batches))
     job = AceCountJob(spark, target)
     job.drain(stream, checkpoint)
-    assert [aces for _, aces in values(job.read(), "event_time", "running_aces")] == [1, 2, 3, 3, 3, 3]
+    in_time_order = values(job.read(), "event_time", "running_aces")
+    assert [aces for _, aces in in_time_order] == [1, 2, 3, 3, 3, 3]
 
 
 def test_a_late_event_bridges_two_sessions(spark, feed, target, checkpoint):
@@ -195,7 +237,11 @@ def test_a_late_heartbeat_withdraws_the_alert_that_it_precedes(spark, feed, targ
     batches = beats((0, "healthy"), (20, "down")), beats((30, "down")), beats((10, "unknown"))
     job = HealthAlertsJob(spark, target)
     job.drain(feed(schemas.SYSTEM_HEALTH, *batches), checkpoint)
-    assert values(job.outbox.read(), "beat_time", "withdrawn") == [(at(10), False), (at(20), False), (at(20), True)]
+    assert values(job.outbox.read(), "beat_time", "withdrawn") == [
+        (at(10), False),
+        (at(20), False),
+        (at(20), True),
+    ]
     assert values(job.read()) == [("api", at(10), "unknown", "red", "green")]
 
 
@@ -203,19 +249,30 @@ def test_lines_and_events_match_whichever_comes_first(spark, feed, target, check
     def line(number, seconds):
         return {"event_id": event_id(number), "created_at": at(seconds), "commentary_text": "Ace."}
 
-    events = feed(schemas.TENNIS_EVENTS, [event(1, 0)], [event(1, 0), event(2, 10)], [event(3, DAY)])
+    events = feed(
+        schemas.TENNIS_EVENTS, [event(1, 0)], [event(1, 0), event(2, 10)], [event(3, DAY)]
+    )
     lines = feed(schemas.AI_COMMENTARY, [line(2, 40)], [line(1, 3.5)], [line(2, 40), line(4, DAY)])
     job = CommentaryDelayJob(spark, target, lines)
     assert drain_with_restart(job, events, checkpoint)
-    assert values(job.read(), "delay_us", "within_target") == [(3_500_000, True), (30_000_000, False)]
+    assert values(job.read(), "delay_us", "within_target") == [
+        (3_500_000, True),
+        (30_000_000, False),
+    ]
 
     query = job.drain(feed(schemas.TENNIS_EVENTS, [event(3, DAY)]), checkpoint)
     assert max(store.numRowsTotal for store in query.lastProgress.stateOperators) == 2
 
 
 def test_a_restart_neither_repeats_nor_rewords_a_line(spark, feed, target, checkpoint, commentator):
-    sent = [[fast_ace(1), event(2)], [fast_ace(1), fast_ace(3, event_id="nope")], [fast_ace(4, player=None)]]
-    stream = feed(TENNIS_MESSAGES, *([message(n, row) for row in rows] for n, rows in enumerate(sent)))
+    sent = [
+        [fast_ace(1), event(2)],
+        [fast_ace(1), fast_ace(3, event_id="nope")],
+        [fast_ace(4, player=None)],
+    ]
+    stream = feed(
+        TENNIS_MESSAGES, *([message(n, row) for row in rows] for n, rows in enumerate(sent))
+    )
     job = CommentaryJob(spark, target, commentator)
     assert drain_with_restart(job, stream, checkpoint)
     assert values(job.read(), "msg_offset", "player") == [(0, "Ada"), (1, "Ada"), (2, None)]
@@ -226,14 +283,19 @@ def test_a_restart_neither_repeats_nor_rewords_a_line(spark, feed, target, check
 def test_routing_resumes_where_it_stopped(spark, odd_dir, feed, target, checkpoint):
     topic = FolderTopic("ai-events", target)
     for part in thirds(odd_data.TENNIS_MESSAGES):
-        start_routing(feed(TENNIS_MESSAGES, part), topic, checkpoint, interval=None).awaitTermination()
-    routed = topic.read(spark).select("msg_partition", "msg_offset", "topic", "msg_key", "msg_value")
+        stream = feed(TENNIS_MESSAGES, part)
+        start_routing(stream, topic, checkpoint, interval=None).awaitTermination()
+    routed = topic.read(spark).select(
+        "msg_partition", "msg_offset", "topic", "msg_key", "msg_value"
+    )
     assert_matches_sql(routed, odd_dir, feeds_sql.ROUTE_SIGNIFICANT_EVENTS)
 
 
 def test_one_consumer_pauses_while_the_other_goes_on(spark, feed, target, checkpoint, commentator):
     stats, commentary = WindowStatsJob(spark, target), CommentaryJob(spark, target, commentator)
-    consumers = FanOut(feed(TENNIS_MESSAGES, [message(0, fast_ace(0))]), checkpoint, stats, commentary)
+    consumers = FanOut(
+        feed(TENNIS_MESSAGES, [message(0, fast_ace(0))]), checkpoint, stats, commentary
+    )
 
     def aces_and_lines():
         for query in consumers.queries.values():
@@ -277,7 +339,8 @@ def test_live_commentary_has_a_line_per_notable_message(spark, request, folder):
     lines = live.live_commentary_job(spark, data_dir)
     sql = f"""SELECT msg_partition, msg_offset, lower(event_id) AS event_id, player,
             {shared_sql.QUERY_TEXT} AS query_text, 3 AS rag_docs_used
-        FROM {shared_sql.TENNIS_MESSAGES} WHERE {shared_sql.IS_SIGNIFICANT} AND {shared_sql.HAS_UUID}"""
+        FROM {shared_sql.TENNIS_MESSAGES}
+        WHERE {shared_sql.IS_SIGNIFICANT} AND {shared_sql.HAS_UUID}"""
     assert_matches_sql(lines.select(lines.columns[:6]), data_dir, sql)
     assert all(text == text.strip() != "" for (text,) in values(lines, "commentary_text"))
 
@@ -289,7 +352,8 @@ def test_the_board_has_the_newest_window_and_line_of_each_match(spark, request,
     sql = f"""
         WITH newest AS (
             SELECT match_id, {shared_sql.floored("event_time", 30)} AS window_start, player,
-                coalesce({shared_sql.MEAN_SPEED}, 0) AS avg_serve_speed, {shared_sql.ACES} AS ace_count
+                coalesce({shared_sql.MEAN_SPEED}, 0) AS avg_serve_speed,
+                {shared_sql.ACES} AS ace_count
             FROM {shared_sql.TIMED_MESSAGES} GROUP BY 1, 2, 3
             QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY window_start DESC, player) = 1
         ), spoken AS (
@@ -300,11 +364,16 @@ def test_the_board_has_the_newest_window_and_line_of_each_match(spark, request,
         SELECT newest.*, coalesce(lines, 0) AS commentary_lines, latest_event_id
         FROM newest LEFT JOIN spoken USING (match_id)"""
     assert_matches_sql(board.drop("latest_text"), data_dir, sql)
-    assert all(bool(lines) == bool(text) for lines, text in values(board, "commentary_lines", "latest_text"))
+    assert all(
+        bool(lines) == bool(text)
+        for lines, text in values(board, "commentary_lines", "latest_text")
+    )
 
 
 def test_recorded_progress_accounts_for_every_message(spark, odd_dir):
-    batches = values(live.stream_batch_progress(spark, odd_dir), "batch_id", "input_rows", "consumer_lag")
+    batches = values(
+        live.stream_batch_progress(spark, odd_dir), "batch_id", "input_rows", "consumer_lag"
+    )
     waiting = len(odd_data.TENNIS_MESSAGES)
     for _, taken, lag in batches:
         waiting -= taken

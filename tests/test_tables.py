@@ -25,7 +25,9 @@ def pairs(spark):
 @pytest.fixture
 def three_days(spark, tmp_path):
     table = DayTable.under(spark, str(tmp_path), TENNIS_EVENTS)
-    table.load(frame(spark, TENNIS_EVENTS, [event(1, -1e-6), event(2, 0), event(3, 5), event(4, DAY)]))
+    table.load(
+        frame(spark, TENNIS_EVENTS, [event(1, -1e-6), event(2, 0), event(3, 5), event(4, DAY)])
+    )
     return table
 
 
@@ -84,7 +86,9 @@ def test_an_upsert_leaves_other_days_and_other_keys_alone(spark, three_days):
     other_days = [date(2025, 6, 29), date(2025, 7, 1)]
     files = set(three_days.read_days(other_days).inputFiles())
     changes = frame(spark, TENNIS_EVENTS, [event(2, 0, ace_count=7), event(9, 9, ace_count=8)])
-    three_days.upsert(changes, ["event_time", "event_id"], when_matched={"outcome": F.lit("redone")})
+    three_days.upsert(
+        changes, ["event_time", "event_id"], when_matched={"outcome": F.lit("redone")}
+    )
     assert set(three_days.read_days(other_days).inputFiles()) == files
     assert values(three_days.read(at(0), at(DAY)), "event_time", "ace_count", "outcome") == [
         (at(0), 7, "redone"),

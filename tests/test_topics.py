@@ -81,7 +81,9 @@ def test_a_paced_copy_has_every_record_in_files_of_ascending_arrival(spark, odd_
 
 
 def test_a_replay_numbers_and_paces_each_match(spark, odd_dir):
-    kept = [row for row in odd_data.EVENTS if AS_OF - TENNIS_EVENTS.max_age <= row["event_time"] < AS_OF]
+    kept = [
+        row for row in odd_data.EVENTS if AS_OF - TENNIS_EVENTS.max_age <= row["event_time"] < AS_OF
+    ]
     kept.sort(key=itemgetter("match_id", "event_time", "event_id"))
     expected = []
     for match_id, played in groupby(kept, itemgetter("match_id")):
@@ -102,5 +104,7 @@ def test_a_replayed_match_gives_the_live_job_the_statistics_of_the_archive(spark
     job.drain(topic.stream(spark), str(tmp_path / "checkpoint"))
     expected = serve_stats.rolling_serve_stats(events.where("match_id = 'm2'"))
     assert_same_rows(values(job.read()), values(expected))
-    in_arrival_order = values(topic.read(spark, publishing.REPLAY_HEADERS), "msg_partition", "msg_offset", "replay_seq")
+    in_arrival_order = values(
+        topic.read(spark, publishing.REPLAY_HEADERS), "msg_partition", "msg_offset", "replay_seq"
+    )
     assert [row[-1] for row in in_arrival_order] == list(range(1, len(in_arrival_order) + 1))

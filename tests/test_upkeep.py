@@ -16,7 +16,9 @@ from tests.samples import DAY, at, event, frame
 def test_loading_twice_leaves_exactly_the_source_rows(spark, odd_dir, tmp_path):
     history.load_history(spark, odd_dir, str(tmp_path))
     for table in history.load_history(spark, odd_dir, str(tmp_path)):
-        assert_same_rows(values(table.read().drop("day")), values(read_table(spark, odd_dir, table.spec)))
+        assert_same_rows(
+            values(table.read().drop("day")), values(read_table(spark, odd_dir, table.spec))
+        )
 
 
 def test_a_second_sweep_removes_and_rewrites_nothing(spark, odd_dir):
@@ -66,7 +68,9 @@ def test_a_refresh_clears_only_the_vectors_of_changed_texts(spark, tmp_path):
     stored = [{"doc_id": n, "doc_text": "old", "embedding": [9.0, 9.0]} for n in (1, 2, 3)]
     knowledge.adopt(collection, frame(spark, KNOWLEDGE_DOCS, stored))
     texts = {1: " ", 2: "old", 3: "Old", 4: "new"}
-    articles = frame(spark, KNOWLEDGE_ARTICLES, [{"doc_id": n, "doc_text": t} for n, t in texts.items()])
+    articles = frame(
+        spark, KNOWLEDGE_ARTICLES, [{"doc_id": n, "doc_text": t} for n, t in texts.items()]
+    )
 
     assert values(knowledge.refresh(collection, articles).drop("revised_at")) == [
         (1, "old", [9.0, 9.0], "kept"),

@@ -77,7 +77,9 @@ def decoded_by_python(value):
 
 def assert_decodes_like_python(spark, texts):
     messages = frame(spark, TENNIS_MESSAGES, [message(n, text) for n, text in enumerate(texts)])
-    found = values(wire.decode(messages, LAP_FEED, TAKES), "msg_offset", *TAKES, "is_broken", "is_corrupt")
+    found = values(
+        wire.decode(messages, LAP_FEED, TAKES), "msg_offset", *TAKES, "is_broken", "is_corrupt"
+    )
     assert found == [(n, *decoded_by_python(text)) for n, text in enumerate(texts)]
 
 
@@ -87,8 +89,12 @@ def test_odd_messages_decode_like_python(spark):
 
 plain_values = st.none() | st.booleans() | st.integers() | st.text()
 any_values = plain_values | st.floats(allow_nan=False, allow_infinity=False)
-bodies = st.fixed_dictionaries({}, optional=dict.fromkeys(TAKES, any_values) | {"driver": plain_values})
-whole_or_cut = st.builds(lambda body, end: json.dumps(body)[:end], bodies, st.none() | st.integers(0, 60))
+bodies = st.fixed_dictionaries(
+    {}, optional=dict.fromkeys(TAKES, any_values) | {"driver": plain_values}
+)
+whole_or_cut = st.builds(
+    lambda body, end: json.dumps(body)[:end], bodies, st.none() | st.integers(0, 60)
+)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -107,14 +113,19 @@ def test_a_flag_is_set_only_by_the_text_true(spark):
 
 def test_the_prefilter_keeps_every_spelling_of_a_word(spark):
     outcomes = ["ace", r"\u0061ce", r"a\u0063\u0065", "fault"]
-    messages = [message(n, f'{{"outcome": "{word}", "ace_count": 5}}') for n, word in enumerate(outcomes)]
+    messages = [
+        message(n, f'{{"outcome": "{word}", "ace_count": 5}}') for n, word in enumerate(outcomes)
+    ]
     kept = wire.mentioning(frame(spark, TENNIS_MESSAGES, messages), "ace")
     assert values(wire.decode(kept, TENNIS_FEED), "outcome") == [("ace",)] * 3
 
 
 def test_every_message_is_either_accepted_or_refused(spark):
     conformed = wire.conform(frame(spark, TENNIS_MESSAGES, odd_data.TENNIS_MESSAGES), TENNIS_FEED)
-    places = [values(side(conformed), "msg_partition", "msg_offset") for side in (wire.accepted, wire.refused)]
+    places = [
+        values(side(conformed), "msg_partition", "msg_offset")
+        for side in (wire.accepted, wire.refused)
+    ]
     assert all(places)
     sent = [(row["msg_partition"], row["msg_offset"]) for row in odd_data.TENNIS_MESSAGES]
     assert sorted(places[0] + places[1]) == sorted(sent)
@@ -157,4 +168,6 @@ def test_published_messages_give_back_their_rows(spark, odd_dir, publish, feed):
         assert all(row[name] == fields[name] for name in row.keys() & fields.keys())
         received.append(tuple(fields.values()))
     stored = read_rows(odd_dir, feed.table)
-    assert_same_rows(received, [tuple(sendable(row[name]) for name in feed.columns) for row in stored])
+    assert_same_rows(
+        received, [tuple(sendable(row[name]) for name in feed.columns) for row in stored]
+    )
