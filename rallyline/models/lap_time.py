@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rallyline.functions.numbers import is_finite
 from rallyline.operators.rows import once
 from rallyline.schemas import ddl
+from rallyline.sources.folders import materialise
 
 FEATURES = ("tyre_temp_celsius", "battery_pct", "drs_active")
 TARGET = "lap_time_seconds"
@@ -53,20 +54,17 @@ class LapTimeModel:
             *(F.avg(value).alias(name) for name, value in values.items()),
             *(comoment.alias(name) for name, comoment in comoments.items()),
         )
-        circuits.persist()
-        try:
-            pooled = circuits.agg(*map(F.sum, comoments)).first()
-            system = np.reshape([total or 0.0 for total in pooled], (len(FEATURES), len(values)))
-            solution = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=None)[0]
-            slopes = dict(zip(FEATURES, solution.tolist(), strict=True))
-            explained = sum(slope * F.col(name) for name, slope in slopes.items())
-            circuits.select(
-                "circuit",
-                (F.col(TARGET) - explained).alias("intercept"),
-                *(F.lit(slope).alias(f"per_{name}") for name, slope in slopes.items()),
-            ).write.parquet(path)
-        finally:
-            circuits.unpersist()
+        circuits = materialise(circuits, "circuit-moments")
+        pooled = circuits.agg(*map(F.sum, comoments)).first()
+        system = np.reshape([total or 0.0 for total in pooled], (len(FEATURES), len(values)))
+        solution = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=None)[0]
+        slopes = dict(zip(FEATURES, solution.tolist(), strict=True))
+        explained = sum(slope * F.col(name) for name, slope in slopes.items())
+        circuits.select(
+            "circuit",
+            (F.col(TARGET) - explained).alias("intercept"),
+            *(F.lit(slope).alias(f"per_{name}") for name, slope in slopes.items()),
+        ).write.parquet(path)
         return cls.load(laps.sparkSession, path)
 
     @classmethod

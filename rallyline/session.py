@@ -7,14 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Streaming state on the executors' disks, since the default keeps all of it on their heaps.
-ROCKSDB_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     app_name: str = "rallyline",
@@ -58,5 +52,25 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work whose cost does not follow its size in bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to give work whose cost does not follow its size in bytes.
+
+    A cluster's cores come and go, so there the number of shuffle partitions stands for its size.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_single_machine(spark):
+        return min(partitions, spark.sparkContext.defaultParallelism)
+    return partitions
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a streaming job keeps its state, unless the session says otherwise.
+
+    Every partition of state costs file operations in every batch, so one machine gets one per
+    core. A cluster gets RocksDB, since Spark's default holds all state on the executors' heaps.
+    """
+    if is_single_machine(spark):
+        return {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

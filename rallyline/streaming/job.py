@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rallyline.functions.times import interval_text
 from rallyline.operators.feed_audit import BATCH_INTERVAL
+from rallyline.session import default_settings, state_settings
 from rallyline.sources import folders
 from rallyline.sources.batch_tables import BatchLog, KeyedTable
 
@@ -58,7 +59,7 @@ class StreamJob(ABC):
     def start(
         self, stream: DataFrame, checkpoint: str, interval: timedelta | None = BATCH_INTERVAL
     ) -> StreamingQuery:
-        """Start or resume the job; see ``start_query``. On a cluster its state is in RocksDB."""
+        """Start or resume the job; see ``start_query`` and ``state_settings``."""
         spark = stream.sparkSession
         is_new = not folders.exists(spark, f"{checkpoint}/{self.name}/offsets")
         for table in self.outputs():
@@ -66,7 +67,7 @@ class StreamJob(ABC):
                 # Batches would be numbered from 0 again, and be taken for ones already written.
                 raise ValueError(f"{table.path} was written under another checkpoint.")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        with default_settings(spark, {} if is_single_machine(spark) else ROCKSDB_SETTINGS):
+        with default_settings(spark, state_settings(spark)):
             return start_query(writer.foreachBatch(self._on_batch), self.name, checkpoint, interval)
 
     def drain(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
