@@ -33,7 +33,8 @@ class HashingEmbedder:
     """Unit-length bags of hashed words (Weinberger et al., 2009), taken over the whole text.
 
     Capitalised words weigh ``name_weight`` times more, since searches ask about players and
-    tournaments. A faint hash of the text itself tells apart texts that have the same words.
+    tournaments, and a word weighs a little less for each new word before it, since texts lead with
+    their subject. A faint hash of the text itself tells apart texts that have the same words.
     """
 
     dimension: int = 256
@@ -44,12 +45,13 @@ class HashingEmbedder:
         vectors = np.zeros((len(texts), self.dimension))
         word_slots: dict[str, list[tuple[int, float]]] = {}
         for vector, text in zip(vectors, texts, strict=True):
-            for word, times in Counter(_TOKEN.findall(text)).items():
+            for place, (word, times) in enumerate(Counter(_TOKEN.findall(text)).items()):
                 if word not in word_slots:
                     weight = self.name_weight if word[0].isupper() else 1.0
                     word_slots[word] = self._slots(word.casefold(), weight)
+                prominence = (1 + math.log(times)) / math.log2(place + 2)
                 for slot, value in word_slots[word]:
-                    vector[slot] += value * (1 + math.log(times))
+                    vector[slot] += value * prominence
             for slot, value in self._slots(text, _WHOLE_TEXT_WEIGHT):
                 vector[slot] += value
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rallyline.schemas import MESSAGE_COLUMNS, ddl
 from rallyline.session import task_count
 from rallyline.sources import folders
-from rallyline.sources.tables import no_rows, spread_if_small, stream_parquet
+from rallyline.sources.tables import spread_if_small, stream_parquet
 
 # Producer settings: every replica acknowledges, three retries, 10 ms of batching, gzip.
 DELIVERY_OPTIONS = {
@@ -128,18 +128,15 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, headers: dict[str, str] | None = None) -> DataFrame:
         """Every record with its ``topic``, and the named extra columns that were sent with it."""
-        columns = MESSAGE_COLUMNS | (headers or {})
-        if folders.exists(spark, self.path):
-            records = spark.read.schema(ddl(columns)).parquet(self.path)
-            records = spread_if_small(records, self.path, *_PLACE)
-        else:
-            records = no_rows(spark, columns)
-        return records.withColumn("topic", F.lit(self.name))
+        records = spark.read.schema(ddl(MESSAGE_COLUMNS | (headers or {}))).parquet(self.path)
+        return spread_if_small(records, self.path, *_PLACE).withColumn("topic", F.lit(self.name))
 
     def send(self, messages: DataFrame) -> None:
         """Append messages in their order. Each task fills a new partition from offset 0."""
-        last_used = self.read(messages.sparkSession).agg(F.max("msg_partition")).first()[0]
-        first_free = 0 if last_used is None else last_used + 1
+        spark = messages.sparkSession
+        first_free = 0
+        if folders.exists(spark, self.path):
+            first_free = self.read(spark).agg(F.max("msg_partition") + 1).first()[0] or 0
         records = messages.withColumns(
             {
                 "msg_partition": F.spark_partition_id().cast("bigint") + first_free,

@@ -6,6 +6,8 @@ from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from rallyline.jobs import publishing
 from rallyline.operators import serve_stats
@@ -70,6 +72,11 @@ def test_sends_to_a_folder_never_share_a_place(spark, tmp_path):
     assert len(set(values(topic.read(spark), "msg_partition", "msg_offset"))) == 40
 
 
+def test_a_missing_recording_is_an_error_and_not_an_empty_topic(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        feeds.feed_quality_report(spark, str(tmp_path))
+
+
 def test_a_paced_copy_has_every_record_in_files_of_ascending_arrival(spark, odd_dir, tmp_path):
     recorded = recorded_topic(odd_dir, TENNIS_FEED)
     copy = topics.paced_copy(spark, recorded, str(tmp_path / "copy"), batches=4)
