@@ -127,7 +127,8 @@ def with_running(
     )
 
     in_slice = Window.partitionBy(*slice_key).orderBy(*order)
-    local = sliced.withColumns(
+    # Without this, rows that are already partitioned by key would stay that way.
+    local = sliced.repartition(*slice_key).withColumns(
         {
             name: measure.fold(measure.value).over(
                 in_slice.rowsBetween(Window.unboundedPreceding, 0 if measure.inclusive else -1)
@@ -173,6 +174,7 @@ def with_trailing(
     return (
         rows.withColumn("_position", as_column(position).cast("bigint"))
         .withColumn("_block", F.explode(blocks))
+        .repartition(*keys, "_block")
         .withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
         .where(F.col("_block") == own_block)
         .drop("_position", "_block")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallyline.functions.numbers import finite, is_finite, positive
 from rallyline.operators import ordered
-from rallyline.operators.rows import first_per_group, matching, once, top_per_group
+from rallyline.operators.rows import first_per_group, look_up, matching, once, top_per_group
 from rallyline.sources.folders import materialise
 
 DRIVER_IN_RACE = ("race_id", "driver")
@@ -105,7 +105,7 @@ def stints(laps: DataFrame, pit_ratio: float = PIT_LAP_RATIO) -> DataFrame:
         "tyre_temp_celsius",
     )
     medians = ordered.exact_median(timed, DRIVER_IN_RACE, "lap_time_seconds", "median")
-    judged = timed.join(materialise(medians, "median-laps"), list(DRIVER_IN_RACE))
+    judged = materialise(look_up(timed, medians, *DRIVER_IN_RACE), "timed-laps")
     numbered = ordered.with_running(
         judged.withColumn("is_pit", seconds > pit_ratio * F.col("median")),
         DRIVER_IN_RACE,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,21 @@ def once(rows: DataFrame, *columns: ColumnOrName, key: str = "event_id") -> Data
     return rows.select(key, *columns).distinct()
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, with no shuffle and no state.
+
+    Deduplication on a stream has no such step before its shuffle, so without this all copies of a
+    row, however many, would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
@@ -66,7 +82,7 @@ def trailing_range(rows: DataFrame, time: str, as_of: datetime, span: timedelta)
     return time_range(rows, time, as_of.astimezone(UTC) - span + timedelta.resolution)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows to the one row that a large table holds, perhaps in copies, for their key.
 
     Rows are salted so that a popular key spreads over many tasks. A table row is repeated only
@@ -74,8 +90,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     """
     salts = F.lit(task_count(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    found = table.dropDuplicates([key]).join(salted.select(key, "_salt").distinct(), key)
-    return salted.join(found, [key, "_salt"], how).drop("_salt")
+    wanted = salted.select(*keys, "_salt").distinct()
+    found = table.dropDuplicates(list(keys)).join(wanted, list(keys))
+    return salted.join(found, [*keys, "_salt"], how).drop("_salt")
 
 
 def not_yet_in(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

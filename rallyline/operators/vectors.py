@@ -8,8 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# How many numbers an intermediate array holds, which keeps it within a core's cache.
-_CHUNK_VALUES = 1 << 18
+# About how many numbers an intermediate array holds.
+_CHUNK_VALUES = 1 << 20
 
 # Far above the relative rounding error of a dot product in double precision.
 _ROUNDING_MARGIN = 1e-11
@@ -74,10 +74,23 @@ def nearest(queries: np.ndarray, doc_ids: np.ndarray, documents: np.ndarray, k:
         chunk = np.arange(start, min(start + step, len(queries)))
         at_least = (-2 * queries[chunk]) @ documents.T
         at_least += doc_norms
-        likely = np.argpartition(at_least, k - 1, axis=1)[:, :k]
+        likely = _least_columns(at_least, k)
         reach = measured(np.repeat(chunk, k), likely.ravel()).reshape(-1, k).max(axis=1)
         within = np.flatnonzero(at_least <= (reach - query_norms[chunk])[:, None])
         rows, columns = np.divmod(within, len(documents))
         rows += start
         found.append(best([Pairs(rows, doc_ids[columns], measured(rows, columns))], k))
     return best(found, k)
+
+
+def _least_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """Where each row has its ``k`` least scores. For a small ``k`` this beats partitioning."""
+    rows = np.arange(len(scores))
+    taken = []
+    for _ in range(k):
+        columns = scores.argmin(axis=1)
+        taken.append((columns, scores[rows, columns]))
+        scores[rows, columns] = np.inf
+    for columns, least in taken:
+        scores[rows, columns] = least
+    return np.column_stack([columns for columns, _ in taken])

@@ -159,11 +159,14 @@ class DayTable:
         spec = self.spec
         layout = ["day", *spec.lookup_columns, spec.time_column]
         dated = self._checked(rows).withColumn("day", utc_day(spec.time_column))
-        # Ranges split a busy day, or a busy player's day, over as many tasks as it needs. An append
-        # may be tiny, so its number of tasks, and with it of files, is left for Spark to shrink.
+        # An append may be tiny, so Spark is left to shrink its number of tasks, and so of files.
         tasks = [] if mode == "append" else [task_count(self.spark)]
+        # Ranges split a busy day or player over as many tasks as it needs. Copies of one row are
+        # told apart by the task that they come from.
         writer = (
-            dated.repartitionByRange(*tasks, *layout)
+            dated.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(*tasks, *layout, "_origin")
+            .drop("_origin")
             .sortWithinPartitions(*layout)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rallyline.functions.tennis import SIGNIFICANCE, Significance
 from rallyline.functions.text import is_uuid
-from rallyline.functions.times import interval_text, micros, micros_between
+from rallyline.functions.times import interval_text, micros, micros_between, time_step
 from rallyline.operators import notifications, wire
 from rallyline.operators.commentary import LINE_COLUMNS, Commentator
 from rallyline.operators.commentary_audit import DELAY_TARGET
 from rallyline.operators.feed_audit import BATCH_INTERVAL
+from rallyline.operators.ordered import SLICE_WIDTH
+from rallyline.operators.rows import thin_copies
 from rallyline.schemas import MESSAGE_COLUMNS, TENNIS_FEED
 from rallyline.sources.batch_tables import BatchLog
 from rallyline.sources.jdbc import JdbcTable
@@ -131,22 +133,28 @@ class CommentaryDelayJob(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lateness = interval_text(self.lateness)
+        played, deadline = F.col("event_time"), F.col("event_time") + self.horizon
+        # Joining on a time slice too spreads the lines of an event that is spoken of without end.
+        slices = F.sequence(time_step(played, SLICE_WIDTH), time_step(deadline, SLICE_WIDTH))
+        key = ["event_id", "slice"]
         # Copies go before the join, where they would multiply.
         events = (
-            stream.select("event_id", "match_id", "player", "event_time")
+            thin_copies(stream.select("event_id", "match_id", "player", played))
+            .withColumn("slice", F.explode(slices))
             .withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(["event_id"])
+            .dropDuplicatesWithinWatermark(key)
         )
         lines = (
-            self.lines.select(F.col("event_id").alias("spoken_of"), "created_at")
+            thin_copies(self.lines.select("event_id", "created_at"))
+            .withColumn("slice", time_step("created_at", SLICE_WIDTH))
             .withWatermark("created_at", lateness)
             .dropDuplicates()
         )
-        played = F.col("event_time")
-        in_time = F.col("created_at").between(played, played + self.horizon)
         delay = micros_between(played, "created_at")
-        return events.join(lines, (F.col("event_id") == F.col("spoken_of")) & in_time).withColumns(
-            {"delay_us": delay, "within_target": delay <= micros(DELAY_TARGET)}
+        return (
+            events.join(lines, key)
+            .where((F.col("created_at") >= played) & (F.col("created_at") <= deadline))
+            .withColumns({"delay_us": delay, "within_target": delay <= micros(DELAY_TARGET)})
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
