@@ -11,6 +11,7 @@ from rallyline import schemas
 from rallyline.cli import options
 from rallyline.operators.feed_audit import BATCH_INTERVAL
 from rallyline.schemas import LAP_FEED, TENNIS_FEED, Feed, TableSpec
+from rallyline.sources.jdbc import JdbcTable
 from rallyline.sources.tables import stream_parquet
 from rallyline.sources.topics import open_topic
 from rallyline.streaming.archive import ArchiveJob
@@ -26,21 +27,17 @@ from rallyline.streaming.sessions import FeedSessionsJob
 
 def stats(spark: SparkSession, arguments: Namespace) -> None:
     """Tennis topic to rolling serve statistics, the latest snapshot and change notifications."""
-    _follow(LiveStatsJob(spark, arguments.target), _topic(spark, arguments), arguments)
+    _follow(_stats_job(spark, arguments), _topic(spark, arguments), arguments)
 
 
 def commentary(spark: SparkSession, arguments: Namespace) -> None:
     """Tennis topic to stored and announced commentary."""
-    job = CommentaryJob(spark, arguments.target, options.commentator(spark, arguments))
-    _follow(job, _topic(spark, arguments), arguments)
+    _follow(_commentary_job(spark, arguments), _topic(spark, arguments), arguments)
 
 
 def stats_and_commentary(spark: SparkSession, arguments: Namespace) -> None:
-    """Both of the above, as independent consumers in one application."""
-    jobs = (
-        LiveStatsJob(spark, arguments.target),
-        CommentaryJob(spark, arguments.target, options.commentator(spark, arguments)),
-    )
+    """The statistics and commentary jobs as independent consumers in one application."""
+    jobs = _stats_job(spark, arguments), _commentary_job(spark, arguments)
     FanOut(_topic(spark, arguments), arguments.checkpoint, *jobs).run(_interval(arguments))
 
 
@@ -113,9 +110,9 @@ def commentary_delay(spark: SparkSession, arguments: Namespace) -> None:
 def add_commands(commands) -> None:
     """Add a command for every streaming job."""
     own_options = {
-        stats: [options.target],
-        commentary: [options.target, options.commentary],
-        stats_and_commentary: [options.target, options.commentary],
+        stats: [options.target, _database_options],
+        commentary: [options.target, options.commentary, _database_options],
+        stats_and_commentary: [options.target, options.commentary, _database_options],
         board: [options.target, options.commentary],
         route: [options.destination],
         archive: [options.target, _archive_options],
@@ -147,6 +144,10 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop once the backlog is worked off")
 
 
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="a database that also gets the stored rows")
+
+
 def _archive_options(parser: ArgumentParser) -> None:
     parser.add_argument("feed", choices=schemas.FEEDS)
     parser.add_argument("--same-day-ids", action="store_true", help="ids never recur on other days")
@@ -156,6 +157,21 @@ def _delay_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lines", required=True, help="folder of commentary lines")
 
 
+def _stats_job(spark: SparkSession, arguments: Namespace) -> LiveStatsJob:
+    database = _database(arguments, schemas.PROCESSED_STATS)
+    return LiveStatsJob(spark, arguments.target, database=database)
+
+
+def _commentary_job(spark: SparkSession, arguments: Namespace) -> CommentaryJob:
+    commentator = options.commentator(spark, arguments)
+    database = _database(arguments, schemas.AI_COMMENTARY)
+    return CommentaryJob(spark, arguments.target, commentator, database=database)
+
+
+def _database(arguments: Namespace, spec: TableSpec) -> JdbcTable | None:
+    return JdbcTable(arguments.jdbc_url, spec) if arguments.jdbc_url else None
+
+
 def _interval(arguments: Namespace) -> timedelta | None:
     return None if arguments.drain else timedelta(seconds=arguments.interval)
 

@@ -36,7 +36,7 @@ def strength_ratings(
         F.sum("won").alias("games_won"), F.sum("lost").alias("games_lost")
     )
     rate = _rate_by_broadcast if records.count() <= broadcast_players else _rate_by_joins
-    return rate(pairings, records, iterations)
+    return records.join(rate(pairings, records, iterations), "player")
 
 
 def _pairings(events: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _next_strength[T](strength: T, won: T, exposure: T) -> T:
 
 def _rate_by_broadcast(pairings: DataFrame, records: DataFrame, iterations: int) -> DataFrame:
     spark = pairings.sparkSession
-    players = records.toArrow()
+    players = records.select("player", "games_won").toArrow()
     places = spark.createDataFrame(
         pa.table({"player": players["player"], "place": np.arange(len(players))})
     )
@@ -73,7 +73,7 @@ def _rate_by_broadcast(pairings: DataFrame, records: DataFrame, iterations: int)
         own, sums = parts.groupBy("own").sum("exposure").toArrow().columns
         exposure = np.bincount(own.to_numpy(), sums.to_numpy(), len(players))
         strengths = _next_strength(strengths, players["games_won"].to_numpy(), exposure)
-    return spark.createDataFrame(players.append_column("strength", pa.array(strengths)))
+    return spark.createDataFrame(pa.table({"player": players["player"], "strength": strengths}))
 
 
 def _exposures(
@@ -98,4 +98,4 @@ def _rate_by_joins(pairings: DataFrame, records: DataFrame, iterations: int) ->
             .groupBy("player")
             .agg(_next_strength(F.max("own"), F.sum("won"), exposure).alias("strength"))
         )
-    return records.join(ratings, "player")
+    return ratings

@@ -44,7 +44,9 @@ class BatchLog:
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
         if not self.has(batch):
-            as_declared(rows, self.columns).write.mode("overwrite").parquet(self._folder(batch))
+            writer = folders.marking_writer(as_declared(rows, self.columns))
+            # All that this can replace is an unfinished attempt at the same batch.
+            writer.mode("overwrite").parquet(self._folder(batch))
         return batch
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

@@ -100,7 +100,7 @@ class DayTable:
         If the swap is cut short, ``recover`` completes it from there.
         """
         stage = Workspace(self.spark, "rewrite", parent=self._staging)
-        self._checked(rows).write.parquet(stage.path("rows"))
+        folders.marking_writer(self._checked(rows)).parquet(stage.path("rows"))
         self._publish(stage.root)
         stage.remove(stage.path("rows"))
         stage.remove(stage.root)

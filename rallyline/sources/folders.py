@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rallyline.session import is_single_machine
 
@@ -34,8 +34,13 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the mark that ``is_committed`` looks for, whatever the cluster sets."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write into a folder ran to its end."""
+    """Whether a write into a folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
 
 

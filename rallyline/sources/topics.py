@@ -166,7 +166,7 @@ def paced_copy(spark: SparkSession, topic: FolderTopic, path: str, batches: int)
     """Copy a recorded topic so that a stream gets it in arrival order, in about ``batches`` parts.
 
     The parts are written one after another, since a file stream takes the oldest files first. No
-    part has more files than a batch takes, so none is spread over more than two batches running;
+    part has more files than a batch takes, so none is spread over more than two batches.
     Spark's lateness filter lags by one batch, so records of one part never make each other late.
     """
     records = topic.read(spark).select(*MESSAGE_COLUMNS)

@@ -83,6 +83,12 @@ def test_look_up_neither_loses_nor_multiplies_the_rows_of_a_hot_key(spark):
     assert_same_rows(values(found), [(key, n, dict(held).get(key)) for key, n in asking])
 
 
+def test_thinning_keeps_one_of_each_row_of_a_task(spark):
+    copies = [event(1), event(1, outcome=None), event(2)] * 40
+    events = frame(spark, TENNIS_EVENTS, copies).coalesce(1)
+    assert values(rows.thin_copies(events)) == values(events.distinct())
+
+
 def test_a_trailing_range_excludes_its_start_and_has_no_end(spark):
     events = frame(spark, TENNIS_EVENTS, [event(1, -60), event(2, -59.999999), event(3, 999)])
     kept = rows.trailing_range(events, "event_time", at(0), timedelta(seconds=60))

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -280,6 +281,17 @@ def test_a_restart_neither_repeats_nor_rewords_a_line(spark, feed, target, check
     assert announced == values(job.read(), "commentary_text")
 
 
+def test_stored_rows_also_go_to_a_database(spark, feed, target, checkpoint, commentator):
+    sent = []
+    database = SimpleNamespace(append=lambda rows: sent.append(values(rows)))
+    stream = feed(TENNIS_MESSAGES, [message(0, fast_ace(0))])
+    stats = LiveStatsJob(spark, target, database=database)
+    stats.drain(stream, checkpoint)
+    commentary = CommentaryJob(spark, target, commentator, database=database)
+    assert drain_with_restart(commentary, stream, checkpoint, after_batch=0)
+    assert sent == [values(stats.revisions.read()), values(commentary.read())]
+
+
 def test_routing_resumes_where_it_stopped(spark, odd_dir, feed, target, checkpoint):
     topic = FolderTopic("ai-events", target)
     for part in thirds(odd_data.TENNIS_MESSAGES):
@@ -380,3 +392,25 @@ def test_recorded_progress_accounts_for_every_message(spark, odd_dir):
         assert lag == waiting
     assert waiting == 0
     assert sum(taken > 0 for _, taken, _ in batches) == 3
+
+
+def test_kafka_lag_is_summed_over_partitions(spark, target):
+    # Made up for the test, in the shape of the Kafka source's progress report.
+    source = {
+        "description": "KafkaV2[Subscribe[tennis-events]]",
+        "numInputRows": 30_000,
+        "endOffset": {"tennis-events": {"0": 10, "1": 20}},
+        "latestOffset": {"tennis-events": {"0": 15, "1": 22}},
+    }
+    report = {
+        "batchId": 4,
+        "timestamp": "2025-06-30T00:00:00.000Z",
+        "durationMs": {"addBatch": 2400, "triggerExecution": 2500},
+        "sources": [source],
+        "stateOperators": [],
+    }
+    progress = ProgressLog(spark, target)
+    for _ in range(2):
+        progress.record(SimpleNamespace(recentProgress=[SimpleNamespace(json=json.dumps(report))]))
+    found = values(progress.report(), "consumer_lag", "within_interval", "at_target_rate")
+    assert found == [(7, False, True)]
