@@ -16,10 +16,12 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 # ISO-8601 calendar date-times: the spelling that senders use, then every accepted one.
-_USUAL_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_USUAL_INSTANT = r"\A[12]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_INSTANT = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
-    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
+    # Not one that can fall outside the years 1 to 9999 in UTC.
+    r"\A(?!0000|0001-?01-?01T.*\+.*[1-9]|9999-?12-?31T.*-.*[1-9])"
+    r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"(?:Z|([+-]\d\d(?::?\d\d)?))?\z"
 )
 
 
@@ -75,17 +77,8 @@ def parse_instant(text: Column) -> Column:
 
     A bare cast would also take a year or a time of day alone, and would assume the session's zone.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_INSTANT, group)
-        return F.when(found == "", default).otherwise(found)
-
-    respelled = F.concat(
-        F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3T$4:$5:"),
-        part(6, default="00"),
-        F.lit("."),
-        part(7, default="0"),
-        part(8, default="Z"),
-    )
-    usual = F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), respelled)
+    # "$70" is the fraction followed by a zero, which stands in if there is no fraction.
+    with_zone = F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3T$4:$5:$6.$70 UTC$8")
+    with_seconds = F.replace(with_zone, F.lit(":."), F.lit(":00."))
+    usual = F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), with_seconds)
     return usual.try_cast("timestamp")

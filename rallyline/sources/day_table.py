@@ -99,6 +99,8 @@ class DayTable:
         Spark swaps a day's folder in two steps, so the rows are first staged beside the table.
         If the swap is cut short, ``recover`` completes it from there.
         """
+        if self._unfinished():
+            raise RuntimeError(f"Call recover() on {self.path} before reading rows to rewrite.")
         stage = Workspace(self.spark, "rewrite", parent=self._staging)
         folders.marking_writer(self._checked(rows)).parquet(stage.path("rows"))
         self._publish(stage.root)
@@ -136,11 +138,17 @@ class DayTable:
 
     def recover(self) -> None:
         """Complete a rewrite that an earlier run staged but did not finish."""
-        for name in folders.child_names(self.spark, self._staging):
-            stage = f"{self._staging}/{name}"
-            published = folders.exists(self.spark, f"{stage}/published")
-            if not published and folders.is_committed(self.spark, f"{stage}/rows"):
-                self._publish(stage)
+        for stage in self._unfinished():
+            self._publish(stage)
+
+    def _unfinished(self) -> list[str]:
+        names = folders.child_names(self.spark, self._staging)
+        return [
+            stage
+            for stage in (f"{self._staging}/{name}" for name in names)
+            if folders.is_committed(self.spark, f"{stage}/rows")
+            and not folders.exists(self.spark, f"{stage}/published")
+        ]
 
     def _publish(self, stage: str) -> None:
         staged = self.spark.read.schema(ddl(self.spec.columns)).parquet(f"{stage}/rows")

@@ -85,6 +85,8 @@ def test_other_texts_are_no_instants(evaluate):
         "2025-06-30",
         "12:00:00",
         "2025-02-30T00:00:00Z",
+        "0000-01-01T00:00:00Z",
+        "9999-12-31T23:00:00-05:00",
         " 2025-06-30T12:00",
     ]
     assert evaluate(F.transform(F.lit(spelled), times.parse_instant)) == [None] * len(spelled)

@@ -7,7 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 
 from rallyline.jobs.history import load_history
+from rallyline.operators import wire
 from rallyline.plans import commentary, dashboard, feeds, monitoring, racing, tennis
+from rallyline.schemas import FEEDS
+from rallyline.sources.tables import read_table
 
 
 def plan_of(result, mode="simple") -> str:
@@ -45,6 +48,13 @@ def test_a_message_is_parsed_once(spark, small_dir, query, topics):
     assert plan_of(query(spark, small_dir).dropna()).count("from_json") == topics
 
 
+@pytest.mark.parametrize("feed", FEEDS.values(), ids=FEEDS)
+def test_the_decoder_is_small_enough_for_the_jvm_to_compile(spark, small_dir, feed):
+    conformed = wire.conform(read_table(spark, small_dir, feed.recording), feed)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(conformed, "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -30,7 +30,18 @@ from rallyline.streaming.serve_stats import (
 from rallyline.streaming.sessions import FeedSessionsJob
 from tests import odd_data
 from tests.compare import assert_matches_sql, connect, values
-from tests.samples import DAY, at, deliver, event, event_id, fast_ace, frame, message, read_rows
+from tests.samples import (
+    DAY,
+    at,
+    deliver,
+    event,
+    event_id,
+    fast_ace,
+    frame,
+    message,
+    read_rows,
+    wire_fields,
+)
 
 
 @pytest.fixture
@@ -151,6 +162,18 @@ def test_looking_at_the_same_day_only_still_knows_a_late_redelivery(
     ]
 
 
+def test_absurd_dates_do_not_stop_the_archive(spark, feed, target, checkpoint):
+    stamps = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00Z", "9999-12-31T00:00:00Z"]
+    sent = [
+        message(n, json.dumps(wire_fields(event(n)) | {"timestamp": stamp}))
+        for n, stamp in enumerate(stamps)
+    ]
+    job = ArchiveJob(spark, target, TENNIS_FEED)
+    job.drain(feed(TENNIS_MESSAGES, sent, sent), checkpoint)
+    assert values(job.read(), "event_id") == [(event_id(1),), (event_id(2),)]
+    assert values(job.quarantine.read(), "field_name") == [("timestamp",)] * 2
+
+
 def test_a_late_event_counts_only_in_its_open_windows(spark, feed, target, checkpoint):
     times = [[10, 20], [40], [180], [185], [50], [100]]
     job = LiveStatsJob(spark, target)

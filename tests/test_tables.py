@@ -106,6 +106,8 @@ def test_a_rewrite_that_dies_in_mid_swap_is_completed_later(three_days, tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(three_days, "_write", lose_the_day_and_die)
         three_days.rewrite(three_days.read(at(1), at(DAY)))
+    with pytest.raises(RuntimeError, match="recover"):
+        three_days.rewrite(three_days.read())
     three_days.recover()
     assert values(three_days.read(), "event_time") == [(at(-1e-6),), (at(5),), (at(DAY),)]
 
