@@ -12,6 +12,7 @@ from rallyline.operators.rows import matching, time_range
 from rallyline.schemas import TENNIS_FEED, Feed
 from rallyline.sources.batch_tables import BatchLog
 from rallyline.sources.day_table import DayTable
+from rallyline.sources.tables import cached
 from rallyline.sources.topics import Topic
 
 # Sent with every replayed message, so that a consumer can order and pace a match.
@@ -41,9 +42,6 @@ def replay(
 
 def split_messages(messages: DataFrame, feed: Feed, table: DayTable, quarantine: BatchLog) -> None:
     """Decode messages once, and append each either to the feed's table or to the quarantine."""
-    conformed = wire.conform(messages, feed).persist()
-    try:
+    with cached(wire.conform(messages, feed)) as conformed:
         quarantine.append(wire.refused(conformed))
         table.append(wire.accepted(conformed))
-    finally:
-        conformed.unpersist()

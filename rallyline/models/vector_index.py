@@ -6,6 +6,7 @@ import math
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from rallyline.operators.neighbours import NeighbourSearch, ranked_hits
 # Bounds the table of centroids, which every task holds.
 MAX_CELLS = 4096
 
-_CELLS_SCHEMA = "cell int, documents bigint, centroid array<double>"
-_POSTINGS_SCHEMA = "cell int, doc_id bigint, embedding array<float>"
+_CELLS_SCHEMA = "cell bigint, documents bigint, centroid array<float>"
+_POSTINGS_SCHEMA = "cell bigint, doc_id bigint, embedding array<float>"
+_TRAINING_ROWS_PER_CELL = 64
 _TRAINING_STEPS = 8
 _TUNING_QUERIES = 1000
 
@@ -29,30 +31,24 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, path: str):
         cells = spark.read.schema(_CELLS_SCHEMA).parquet(f"{path}/cells").toArrow().sort_by("cell")
         self.dimension = len(cells["centroid"][0])
-        self.centroids = vectors.to_matrix(cells["centroid"], self.dimension)
+        self.centroids = vectors.to_matrix(cells["centroid"], self.dimension).astype(np.float64)
         self.sizes = cells["documents"].to_numpy()
-        self.postings = spark.read.schema(_POSTINGS_SCHEMA).parquet(f"{path}/postings")
+        self.postings = _postings(spark, path)
 
     @classmethod
     def build(cls, documents: DataFrame, dimension: int, path: str, seed: int = 0) -> VectorIndex:
         """Index n documents with usable embeddings into about √n cells, in a new folder."""
         spark = documents.sparkSession
-        total = documents.count()
-        cells = min(math.isqrt(total), MAX_CELLS)
-        if cells > 1:
-            points = documents.withColumn("features", array_to_vector("embedding"))
-            model = KMeans(
-                k=cells, initMode="random", maxIter=_TRAINING_STEPS, seed=seed, predictionCol="cell"
-            ).fit(points)
-            postings = model.transform(points)
-            centroids, sizes = model.clusterCenters(), model.summary.clusterSizes
-        else:
-            postings = documents.withColumn("cell", F.lit(0))
-            centroids, sizes = [np.zeros(dimension)], [total]
-        postings = postings.select("cell", "doc_id", "embedding").sortWithinPartitions("cell")
-        postings.write.parquet(f"{path}/postings")
-        rows = [(cell, sizes[cell], centroid.tolist()) for cell, centroid in enumerate(centroids)]
-        spark.createDataFrame(rows, _CELLS_SCHEMA).repartition(1).write.parquet(f"{path}/cells")
+        centres = _centres(documents, dimension, seed)
+        placed = NeighbourSearch(centres, dimension).with_hits(
+            documents.select("doc_id", "embedding", F.col("embedding").alias("vector")), k=1
+        )
+        placed.select(
+            F.col("hits")[0]["doc_id"].alias("cell"), "doc_id", F.col("vector").alias("embedding")
+        ).sortWithinPartitions("cell").write.parquet(f"{path}/postings")
+        sizes = _postings(spark, path).groupBy("cell").agg(F.count("*").alias("documents"))
+        described = centres.toDF("cell", "centroid").join(sizes, "cell", "left")
+        described.fillna({"documents": 0}).write.parquet(f"{path}/cells")
         return cls(spark, path)
 
     def search(self, probes: int, **limits: int) -> NeighbourSearch:
@@ -78,6 +74,24 @@ class VectorIndex:
         return int(np.quantile(needed, recall, method="higher"))
 
 
+def _postings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_POSTINGS_SCHEMA).parquet(f"{path}/postings")
+
+
+def _centres(documents: DataFrame, dimension: int, seed: int) -> DataFrame:
+    """Centroids learnt from a sample, shaped like documents so that they can be searched."""
+    total = documents.count()
+    cells = min(math.isqrt(total), MAX_CELLS)
+    centroids = np.zeros((1, dimension))
+    if cells > 1:
+        training = documents.sample(min(1.0, _TRAINING_ROWS_PER_CELL * cells / total), seed)
+        k_means = KMeans(k=cells, initMode="random", maxIter=_TRAINING_STEPS, seed=seed)
+        model = k_means.fit(training.select(array_to_vector("embedding").alias("features")))
+        centroids = np.array(model.clusterCenters())
+    table = {"doc_id": np.arange(len(centroids)), "embedding": vectors.to_vectors(centroids)}
+    return documents.sparkSession.createDataFrame(pa.table(table))
+
+
 def _cell_order(centroids: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return np.argsort((centroids**2).sum(axis=1) - 2 * (queries @ centroids.T), axis=1)
 

@@ -79,7 +79,8 @@ class NeighbourSearch:
         self.dimension = dimension
         self._router = router or _the_only_cell
         self._tile_rows = tile_rows
-        cell = F.col("cell") if router else F.lit(0)
+        # The same type as on the queries' side, or a cogroup would hash equal cells apart.
+        cell = F.col("cell").cast("int") if router else F.lit(0)
         documents = documents.select(cell.alias("cell"), "doc_id", "embedding")
         if documents.count() * (4 * dimension + 8) <= broadcast_limit:
             self._cells, self._documents = self._broadcast(documents), None

@@ -13,7 +13,7 @@ from rallyline.schemas import TableSpec, ddl
 from rallyline.session import task_count
 from rallyline.sources import folders
 from rallyline.sources.folders import Workspace
-from rallyline.sources.tables import as_declared, no_rows, table_path
+from rallyline.sources.tables import as_declared, cached, no_rows, table_path
 
 _LOOKUP_VALUES_PER_ROW_GROUP = 20_000
 
@@ -121,20 +121,17 @@ class DayTable:
         """
         self.recover()
         values = [name for name in self.spec.columns if name not in keys]
-        incoming = as_declared(rows, self.spec.columns).persist()
-        try:
+        old, new = F.col("old"), F.col("new")
+        replacement = new
+        for name, value in (when_matched or {}).items():
+            replacement = replacement.withField(name, value)
+        winner = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(replacement)
+        with cached(as_declared(rows, self.spec.columns)) as incoming:
             stored = self.read_days(self.days_of(incoming))
-            old, new = F.col("old"), F.col("new")
-            replacement = new
-            for name, value in (when_matched or {}).items():
-                replacement = replacement.withField(name, value)
-            winner = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(replacement)
             paired = stored.select(*keys, F.struct(*values).alias("old")).join(
                 incoming.select(*keys, F.struct(*values).alias("new")), list(keys), "full"
             )
             self.rewrite(paired.withColumn("row", winner).select(*keys, "row.*"))
-        finally:
-            incoming.unpersist()
 
     def recover(self) -> None:
         """Complete a rewrite that an earlier run staged but did not finish."""

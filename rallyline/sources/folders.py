@@ -82,17 +82,32 @@ def shared_folder(spark: SparkSession) -> str:
 class Workspace:
     """A new folder that belongs to one run, by default inside the shared folder.
 
-    This is the only place where the library deletes anything.
+    It stays, unless it is used in a ``with`` block. Nowhere else does the library delete anything.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self.spark = spark
         self.root = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.remove(self.root)
+
     def path(self, name: str) -> str:
         """The path of something inside the workspace."""
         return f"{self.root}/{name}"
 
+    def materialise(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute rows once into the workspace and return them as read from there.
+
+        This cuts their lineage in a way that survives lost executors, and gives the planner their
+        true size.
+        """
+        rows.write.parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def remove(self, path: str) -> None:
         """Delete the workspace or a part of it. Any other path is refused."""
         inside = f"{path}/".startswith(f"{self.root}/")
@@ -103,11 +118,5 @@ class Workspace:
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared folder and return them as read from there.
-
-    This cuts their lineage in a way that survives lost executors, and tells the planner their size.
-    """
-    spark = rows.sparkSession
-    path = Workspace(spark, purpose).root
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """``Workspace.materialise`` in a workspace of its own in the shared folder."""
+    return Workspace(rows.sparkSession, purpose).materialise(rows, "rows")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +70,12 @@ def as_declared(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
     )
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a while. A lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

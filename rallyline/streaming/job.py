@@ -15,6 +15,7 @@ from rallyline.operators.feed_audit import BATCH_INTERVAL
 from rallyline.session import default_settings, state_settings
 from rallyline.sources import folders
 from rallyline.sources.batch_tables import BatchLog, KeyedTable
+from rallyline.sources.tables import cached
 
 
 def start_query(
@@ -78,9 +79,6 @@ class StreamJob(ABC):
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # Counting runs every partition, which Spark needs in order to commit the batch's state.
-        rows.persist()
-        try:
+        with cached(rows):
             if rows.count():
                 self.write_batch(rows, batch)
-        finally:
-            rows.unpersist()

@@ -12,6 +12,7 @@ from rallyline.functions.times import micros
 from rallyline.operators.ordered import Running, with_running
 from rallyline.operators.rows import first_per_group
 from rallyline.sources.batch_tables import BatchLog, KeyedTable
+from rallyline.sources.folders import Workspace
 from rallyline.sources.tables import no_rows
 
 
@@ -57,6 +58,7 @@ class RunningLog:
         stored = dict(self._stamp(no_rows(spark, columns)).dtypes)
         self.versions = BatchLog(spark, f"{path}/rows", stored)
         self._last_rows = KeyedTable(spark, f"{path}/last_rows", stored, keys)
+        self._scratch = f"{path}/scratch"
 
     def read(self) -> DataFrame:
         """Every row with its final stamps."""
@@ -68,26 +70,35 @@ class RunningLog:
         If a fresh row can be a stored one over again, the one that is least by ``prefer`` stands.
         """
         if not self.versions.has(batch):
-            self.versions.append(self._continued(fresh.select(*self.columns), batch, prefer), batch)
+            fresh = fresh.select(*self.columns)
+            if self.versions.batches(before=batch):
+                self._continue_with(fresh, batch, prefer)
+            else:
+                self.versions.append(self._stamp(fresh), batch)
         newest_first = [F.desc(name) for name in self.order]
         written = self.versions.read([batch])
         self._last_rows.upsert(first_per_group(written, self.keys, newest_first), batch)
 
-    def _continued(self, fresh: DataFrame, batch: int, prefer: Sequence[str]) -> DataFrame:
-        earlier = self.versions.batches(before=batch)
-        if not earlier:
-            return self._stamp(fresh)
+    def _continue_with(self, fresh: DataFrame, batch: int, prefer: Sequence[str]) -> None:
+        # Both inputs of the stamping are read several times, so they are stored for the while.
+        with Workspace(fresh.sparkSession, "batch", parent=self._scratch) as scratch:
+            fresh = scratch.materialise(fresh, "fresh")
+            reopened = scratch.materialise(self._reopened_by(fresh, batch), "reopened")
+            rows = fresh.unionByName(reopened.select(*self.columns))
+            if prefer:
+                rows = first_per_group(rows, self.keys + self.order, prefer)
+            first_reopened = first_per_group(reopened, self.keys, self.order)
+            self.versions.append(self._stamp(rows, first_reopened), batch)
+
+    def _reopened_by(self, fresh: DataFrame, batch: int) -> DataFrame:
+        """Each fresh key's stored rows from its earliest fresh time on, or else its last one."""
         time = self.order[0]
         starts = fresh.groupBy(*self.keys).agg(F.min(time).alias("_start"))
         is_overtaken = F.col(time) >= F.col("_start")
-        stored = self.versions.read_latest(self.keys + self.order, earlier)
+        stored = self.versions.read_latest(self.keys + self.order)
         recent = stored.where(from_earliest(fresh, time)).join(starts, self.keys)
         last = self._last_rows.read(before=batch).join(starts, self.keys)
-        reopened = recent.where(is_overtaken).unionByName(last.where(~is_overtaken))
-        rows = fresh.unionByName(reopened.select(*self.columns))
-        if prefer:
-            rows = first_per_group(rows, self.keys + self.order, prefer)
-        return self._stamp(rows, first_per_group(reopened, self.keys, self.order))
+        return recent.where(is_overtaken).unionByName(last.where(~is_overtaken))
 
     def _stamp(self, rows: DataFrame, first_reopened: DataFrame | None = None) -> DataFrame:
         """Stamp rows, continuing from what lay before each key's first reopened row."""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rallyline.session import build_session
+from rallyline.session import build_session, default_settings
 from tests import odd_data, samples
 
 
@@ -27,6 +27,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for large tables: keep every shuffle partition and broadcast no side of a join."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with default_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -13,6 +13,8 @@ from rallyline.schemas import TENNIS_EVENTS
 from tests.compare import assert_same_rows, values
 from tests.samples import at, event, frame
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 _random = random.Random(3)
 POINTS = [
     (_random.choice("aaaabc"), position, _random.choice([None, None, *range(-4, 5)]))

@@ -44,6 +44,7 @@ def as_requests(spark, matrix):
 
 @pytest.mark.parametrize("limits", [{}, IN_TILES], ids=["broadcast", "tiles"])
 @pytest.mark.parametrize("stored", [2, 120])
+@pytest.mark.usefixtures("as_if_large")
 def test_exact_search_equals_brute_force(spark, limits, stored):
     search = NeighbourSearch(as_documents(spark, DOCUMENTS[:stored]), 4, **limits)
     found = search.with_hits(as_requests(spark, [*QUERIES, None]), k=3)
@@ -67,6 +68,7 @@ def test_unit_vectors_rank_by_cosine(spark):
     assert values(ranked_hits(found), "hit_rank", "doc_id") == [(1, 1), (2, 0)]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_stored_index_is_exact_with_every_cell_and_never_short_with_one(spark, tmp_path):
     VectorIndex.build(as_documents(spark, DOCUMENTS), 4, str(tmp_path))
     index = VectorIndex(spark, str(tmp_path))
