@@ -49,10 +49,10 @@ def refresh(collection: KeyedTable, articles: DataFrame) -> DataFrame:
         .when(F.col("stored.doc_text") == F.col("doc_text"), "unchanged")
         .otherwise("updated")
     )
-    judged = current_articles(articles).join(stored, "doc_id", "left").withColumn("action", action)
-    changed = judged.where(F.col("action") != "unchanged")
+    newest = current_articles(articles).join(stored, "doc_id", "left").withColumn("action", action)
+    changed = newest.where(F.col("action") != "unchanged")
     collection.upsert(changed.withColumn("embedding", F.lit(None)))
-    actions = judged.select("doc_id", "action")
+    actions = newest.select("doc_id", "action")
     return collection.read().join(actions, "doc_id", "left").fillna({"action": "kept"})
 
 

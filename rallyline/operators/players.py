@@ -85,9 +85,9 @@ def serve_accuracy(events: DataFrame) -> DataFrame:
     This is the first-serve percentage of a scoreboard. Serves of unknown outcome are left out.
     """
     is_first = F.col("is_first_serve")
-    judged = events.where(is_serve() & is_first.isNotNull() & F.col("outcome").isNotNull())
+    serves = events.where(is_serve() & is_first.isNotNull() & F.col("outcome").isNotNull())
     return (
-        once(judged, "match_id", "player", is_first, "outcome")
+        once(serves, "match_id", "player", is_first, "outcome")
         .groupBy("match_id", "player")
         .agg(
             F.count_if(is_first).alias("first_serves"),

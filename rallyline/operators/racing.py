@@ -105,9 +105,9 @@ def stints(laps: DataFrame, pit_ratio: float = PIT_LAP_RATIO) -> DataFrame:
         "tyre_temp_celsius",
     )
     medians = ordered.exact_median(timed, DRIVER_IN_RACE, "lap_time_seconds", "median")
-    judged = materialise(look_up(timed, medians, *DRIVER_IN_RACE), "timed-laps")
+    compared = materialise(look_up(timed, medians, *DRIVER_IN_RACE), "timed-laps")
     numbered = ordered.with_running(
-        judged.withColumn("is_pit", seconds > pit_ratio * F.col("median")),
+        compared.withColumn("is_pit", seconds > pit_ratio * F.col("median")),
         DRIVER_IN_RACE,
         LAP_ORDER,
         {"stops_before": ordered.count(is_pit).before()},

@@ -114,7 +114,7 @@ def mentioning(messages: DataFrame, word: str) -> DataFrame:
 
 
 def conform(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Judge each message by the rules of the feed's table; see ``accepted`` and ``refused``.
+    """Check each message against the rules of the feed's table; see ``accepted`` and ``refused``.
 
     A refused message gets the first ``reason`` that applies, of ``broken``, ``missing_field``,
     ``bad_uuid`` and ``out_of_range``, with the wire name of the field at fault.

@@ -37,7 +37,7 @@ SELECT * EXCLUDE (broker_time, msg_key, msg_value, is_broken) FROM {LAP_MESSAGES
 """
 
 TENNIS_MESSAGE_REJECTS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE
         WHEN is_broken THEN ['broken']
         WHEN event_id IS NULL THEN ['missing_field', 'event_id']
@@ -54,11 +54,11 @@ WITH judged AS (
     FROM {TENNIS_MESSAGES}
 )
 SELECT msg_partition, msg_offset, fault[1] AS reason, fault[2] AS field_name, msg_value
-FROM judged WHERE fault IS NOT NULL
+FROM checked WHERE fault IS NOT NULL
 """
 
 LAP_MESSAGE_REJECTS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE
         WHEN is_broken THEN ['broken']
         WHEN event_id IS NULL THEN ['missing_field', 'event_id']
@@ -72,7 +72,7 @@ WITH judged AS (
     FROM {LAP_MESSAGES}
 )
 SELECT msg_partition, msg_offset, fault[1] AS reason, fault[2] AS field_name, msg_value
-FROM judged WHERE fault IS NOT NULL
+FROM checked WHERE fault IS NOT NULL
 """
 
 ARCHIVE_TENNIS_EVENTS = f"""

@@ -84,12 +84,12 @@ class HealthAlertsJob(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         beats = health.heartbeats(rows).withColumn("severity", health.severity())
         self.colours.add(beats, batch, prefer=["status"])
-        judged = self.colours.versions.read([batch]).select(*_ALERT_COLUMNS)
+        stamped = self.colours.versions.read([batch]).select(*_ALERT_COLUMNS)
         is_alert = F.col("severity") != F.coalesce("previous_severity", F.lit("green"))
-        news = judged.where(is_alert).withColumn("withdrawn", F.lit(False))
+        news = stamped.where(is_alert).withColumn("withdrawn", F.lit(False))
         if earlier := self.outbox.batches(before=batch):
-            sent = self._standing(earlier).where(from_earliest(judged, "beat_time"))
-            void = sent.join(judged.where(~is_alert), _HEARTBEAT_KEY, "left_semi")
+            sent = self._standing(earlier).where(from_earliest(stamped, "beat_time"))
+            void = sent.join(stamped.where(~is_alert), _HEARTBEAT_KEY, "left_semi")
             news = news.subtract(sent).unionByName(void.withColumn("withdrawn", F.lit(True)))
         self.outbox.append(news, batch)
 
