@@ -68,3 +68,27 @@ def test_loaded_tables_are_backfilled_and_their_expired_days_listed(
         "processed_stats.parquet/day=2025-05-31",
         "system_health.parquet/day=2025-06-23",
     ]
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "written"),
+    [
+        ("commentary --documents {data}/knowledge_docs.parquet", "tennis_messages", "commentary"),
+        ("archive laps --same-day-ids", "lap_messages", "f1_telemetry.parquet"),
+        ("match-totals", "tennis_messages", "match_totals"),
+        ("ace-counts", "tennis_messages", "running_aces"),
+        ("sessions", "tennis_messages", "sessions"),
+        ("lap-numbers", "lap_messages", "lap_numbers"),
+        ("snapshots", "processed_stats", "match_snapshots"),
+        ("request-counts", "api_requests", "request_counts"),
+        ("health-alerts", "system_health", "health_alerts"),
+        ("commentary-delay --lines {data}/ai_commentary.parquet", "tennis_events", "*_delays"),
+    ],
+)
+def test_a_live_command_writes_its_table_and_its_progress(
+    run, odd_dir, tmp_path, command, source, written
+):
+    places = f"--source {odd_dir}/{source}.parquet --target {tmp_path} --checkpoint {tmp_path}/c"
+    run(f"live {command.format(data=odd_dir)} {places} --drain")
+    assert any(tmp_path.glob(f"{written}/**/*.parquet"))
+    assert any(tmp_path.glob("progress/**/*.parquet"))

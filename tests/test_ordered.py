@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -66,6 +67,15 @@ def test_trailing_frames_reach_across_blocks(spark, frame_bounds, block):
     assert_same_rows(values(found), expected)
 
 
+def test_one_key_is_spread_over_the_tasks_even_if_it_comes_in_one(spark):
+    one_key = spark.range(4000).selectExpr("string(id div 4000) AS key", "id").repartition("key")
+    counted = ordered.with_running(
+        one_key, ["key"], ["id"], {"count": ordered.count()}, floor_div("id", 10)
+    )
+    tasks = Counter(task for _, task in values(counted.select("count", F.spark_partition_id())))
+    assert max(tasks.values()) < 4000 / 5
+
+
 def test_exact_median(spark):
     groups = {size: [_random.randrange(-12, 40) / 4 for _ in range(size)] for size in range(30)}
     readings = [(size, value) for size, group in groups.items() for value in [*group, None]]
