@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with Spark expressions alone.
 
-1. Each item is fingerprinted by SimHash at two window sizes: about its own length and half of that.
+1. Each item's word pairs are fingerprinted by SimHash in windows of two sizes: about its own length
+   and, for copies that were cut short or edited, about a third of that.
 2. Documents are fingerprinted at the same sizes, and a multi-index finds every window within the
-   Hamming radius of an item's. A whole item, or an intact half, always has one at distance 0.
+   Hamming radius of an item's. An intact stretch of either size always has one at distance 0.
 3. The item-sized passage around such a window is compared with the item by exact shingles.
 
 The corpus is read once and is not shuffled; only candidate passages are.
@@ -21,12 +22,14 @@ from rallyline.llm.frames import attach, text_or_empty
 from rallyline.llm.simhash import HammingIndex, window_fingerprints
 from rallyline.sources.folders import Workspace, materialise
 
-# The window sizes, in words. Longer items are covered by all their windows of the last size.
+# The window sizes, in features. Longer items are covered by all their windows of the last size.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 39, 47)
 
-# Shorter half windows would match too much by chance.
-_LEAST_HALF_WINDOW = 11
+# Shorter parts of an item would match too much by chance.
+_LEAST_PART_WINDOW = 11
 _MAX_STRIDE = 4
+_WORD_HASHES = "transform(words, word -> xxhash64(word))"
+_PAIR_HASHES = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
 
 
 @dataclass(frozen=True)
@@ -94,12 +97,15 @@ class Decontaminator:
         if shortest is None:
             return corpus.withColumn("key", F.lit(0).cast("long")).limit(0)
         stride = min(max(shortest // 3, 1), _MAX_STRIDE)
+        # Single words would do only for one-word items, as common ones make all windows alike.
+        hashes = _PAIR_HASHES if shortest > 1 else _WORD_HASHES
+        corpus, texts = (rows.withColumn("hashes", F.expr(hashes)) for rows in (corpus, texts))
         indexed = workspace.materialise(_item_windows(texts, stride), "windows")
         counts = dict(indexed.groupBy("size").count().collect())
         entries = sum(counts.values()) * self.index.blocks * len(self.index.variants)
         blocks = math.ceil(entries / self.max_entries)
 
-        windows = window_fingerprints(_with_hashes(corpus), list(counts), stride)
+        windows = window_fingerprints(corpus, list(counts), stride)
         block_of = F.pmod(F.xxhash64(*indexed.columns), F.lit(blocks))
         # The passage is the item's place by this window, widened by a quarter for inserted words.
         slack = F.expr("length DIV 4")
@@ -150,10 +156,6 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty(text)), pattern, 0).alias("words")
 
 
-def _with_hashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-
-
 def _shingles() -> Column:
     """The runs of ``width`` of a row's ``words``."""
     starts = F.expr("sequence(1, greatest(size(words) - width + 1, 1))")
@@ -166,13 +168,13 @@ def _item_windows(texts: DataFrame, stride: int) -> DataFrame:
     A size is such that documents, at their stride, have a window inside any copy of that stretch.
     """
 
-    def fitting(words: Column) -> Column:
-        return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + stride - 1 <= words))
+    def fitting(stretch: Column) -> Column:
+        return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + stride - 1 <= stretch))
 
-    length = F.size("words")
-    half = F.least(F.greatest(fitting(length / 2), F.lit(_LEAST_HALF_WINDOW)), fitting(length))
-    sized = _with_hashes(texts).select(
-        "key", "hashes", length.alias("length"), F.array(fitting(length), half).alias("sizes")
+    whole = fitting(F.size("hashes"))
+    part = F.least(F.greatest(fitting(F.size("hashes") / 3), F.lit(_LEAST_PART_WINDOW)), whole)
+    sized = texts.select(
+        "key", "hashes", F.size("words").alias("length"), F.array(whole, part).alias("sizes")
     )
     sizes = [size for (size,) in sized.select(F.explode("sizes")).distinct().collect()]
     return (
