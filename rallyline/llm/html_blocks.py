@@ -25,6 +25,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_STYLING = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"[0-9]+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -181,8 +182,7 @@ class _Scan:
 
 def _style(attributes: str) -> tuple[str, int]:
     """An element's class, id and role names in a fixed form, and what they declare it to be."""
-    lowered = attributes.lower()
-    if not ("class" in lowered or "id" in lowered or "role" in lowered or "style" in lowered):
+    if not _STYLING.search(attributes):
         return "", PLAIN
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
