@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Collection
 from functools import reduce
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from rallyline.functions.numbers import finite
 from rallyline.functions.text import is_uuid, json_text
 from rallyline.functions.times import parse_instant
+from rallyline.operators.rows import evaluated_once
 from rallyline.schemas import ARRIVAL_ORDER, TENNIS_FEED, Feed, WireField
 
 REJECT_COLUMNS = {
@@ -30,6 +32,7 @@ _PARSED_AS_TEXT = ("string", "timestamp")
 _JSON_TYPES = {
     "double": ("DECIMAL", "BIGINT", "DOUBLE"),
     "int": ("BIGINT",),
+    "bigint": ("BIGINT",),
     "boolean": ("BOOLEAN",),
 }
 _SMALLINT_RANGE = (-32768, 32767)
@@ -45,9 +48,9 @@ def event_json(feed: Feed) -> Column:
 
 
 def encode(events: DataFrame, feed: Feed, headers: Collection[str] = ()) -> DataFrame:
-    """One message per row, keyed by event id, with the columns in ``headers`` carried along."""
+    """One message per row, under the feed's key, with the ``headers`` columns carried along."""
     return events.select(
-        F.col("event_id").alias("msg_key"), event_json(feed).alias("msg_value"), *headers
+        F.col(feed.identity[0]).alias("msg_key"), event_json(feed).alias("msg_value"), *headers
     )
 
 
@@ -65,7 +68,7 @@ def decode(messages: DataFrame, feed: Feed, columns: Collection[str] | None = No
     """
     fields = [field for field in feed.fields if columns is None or field.column in columns]
     parsed = _with_body(messages, fields)
-    typed = _evaluated_once(
+    typed = evaluated_once(
         parsed, F.struct(*(_typed(field).alias(field.column) for field in fields)), "_typed"
     )
     is_corrupt = F.col("_body").isNull()
@@ -126,7 +129,8 @@ def conform(messages: DataFrame, feed: Feed) -> DataFrame:
         for field in feed.fields
         if field.column in table.required
     ]
-    checks += [("bad_uuid", "event_id", ~is_uuid("event_id"))]
+    if "event_id" in table.columns:
+        checks += [("bad_uuid", "event_id", ~is_uuid("event_id"))]
     checks += [
         ("out_of_range", field.name, ~F.col(field.column).between(*_SMALLINT_RANGE))
         for field in feed.fields
@@ -174,18 +178,30 @@ def _with_body(messages: DataFrame, fields: list[WireField]) -> DataFrame:
         f"`{field.name}`: {'string' if field.sql_type in _PARSED_AS_TEXT else 'variant'}"
         for field in fields
     )
-    sealed = F.concat(F.lit("["), "msg_value", F.lit(f',{{"_seal":"{_SEAL}"}}]'))
+    sealed = F.concat(F.lit("["), _with_plain_values(fields), F.lit(f',{{"_seal":"{_SEAL}"}}]'))
     parsed = F.from_json(sealed, f"array<struct<{raw_fields}, _seal: string>>", _STRICT_JSON)
     elements = F.col("_elements")
     is_whole = (F.size(elements) == 2) & (F.get(elements, 1)["_seal"] == _SEAL)
-    return _evaluated_once(messages, parsed, "_elements").withColumn(
+    return evaluated_once(messages, parsed, "_elements").withColumn(
         "_body", F.when(is_whole, F.get(elements, 0))
     )
 
 
-def _evaluated_once(rows: DataFrame, costly: Column, name: str) -> DataFrame:
-    """Add a column through a generator, which keeps Catalyst from copying it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+def _with_plain_values(fields: list[WireField]) -> Column:
+    """The message, with a string standing in for each value that Spark's parser would mishandle.
+
+    It respells a decimal number in a text field, and takes an object with a repeated name in any
+    other field for absent. The first becomes its own literal and the second the mistyped "". The
+    value itself stays, under an unknown name, so a message is as well-formed as it was.
+    """
+
+    def named(is_text: bool) -> str:
+        names = (re.escape(f.name) for f in fields if (f.sql_type in _PARSED_AS_TEXT) == is_text)
+        return rf'(?:{"|".join(names)})"\s*+:\s*+'
+
+    decimal, container = r"(?=(-?\d++[.eE][-+.\deE]*+|-0))", r"(?=[{\[])"
+    awkward = f'"(?:{named(True)}{decimal}|{named(False)}{container})'
+    return F.regexp_replace("msg_value", awkward, '$0"$1","_":')
 
 
 def _typed(field: WireField) -> Column:

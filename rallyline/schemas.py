@@ -178,6 +178,7 @@ ARRIVAL_ORDER = ("broker_time", "msg_partition", "msg_offset")
 
 TENNIS_MESSAGES = TableSpec("tennis_messages", MESSAGE_COLUMNS)
 LAP_MESSAGES = TableSpec("lap_messages", MESSAGE_COLUMNS)
+HEALTH_MESSAGES = TableSpec("health_messages", MESSAGE_COLUMNS)
 
 # What is measured over any group of serves, and the same for one sliding window.
 SERVE_MEASURE_COLUMNS = {
@@ -213,12 +214,16 @@ class WireField:
 
 @dataclass(frozen=True)
 class Feed:
-    """A topic of flat JSON objects, its raw recording, and the table that archives its events."""
+    """A topic of flat JSON objects, its raw recording, and the table that archives its events.
+
+    Messages that agree in the ``identity`` columns are one event. The first of them is their key.
+    """
 
     topic: str
     recording: TableSpec
     table: TableSpec
     fields: tuple[WireField, ...]
+    identity: tuple[str, ...] = ("event_id",)
 
     @property
     def columns(self) -> list[str]:
@@ -268,6 +273,20 @@ LAP_FEED = Feed(
     ),
 )
 
-FEEDS = {"tennis": TENNIS_FEED, "laps": LAP_FEED}
+HEALTH_FEED = Feed(
+    "system-health",
+    HEALTH_MESSAGES,
+    SYSTEM_HEALTH,
+    (
+        WireField("time", "timestamp", stored_as="beat_time"),
+        WireField("component", "string"),
+        WireField("status", "string"),
+        WireField("message_count", "bigint"),
+        WireField("notes", "string"),
+    ),
+    identity=tuple(SYSTEM_HEALTH.columns),
+)
+
+FEEDS = {"tennis": TENNIS_FEED, "laps": LAP_FEED, "heartbeats": HEALTH_FEED}
 
 SIGNIFICANT_EVENTS_TOPIC = "ai-events"

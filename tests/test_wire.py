@@ -53,6 +53,10 @@ ODD_VALUES = [
     '{"driver": {"a": [1, true]}}',
     '{"driver": "raw\ttab"}',
     '{"lap": "x", "driver": "cut',
+    '{"battery_pct": {"a": 1, "a": 2}}',
+    '{"lap": 1, "lap" : [{"a": 1, "a": 2}]}',
+    '{"driver": 1.e5}',
+    '{"driver": "said \\"lap\\": [ and \\"driver\\": 1.0"}',
 ]
 
 
@@ -87,6 +91,13 @@ def test_odd_messages_decode_like_python(spark):
     assert_decodes_like_python(spark, ODD_VALUES)
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    literals = ["1e2", "12345678901234567890.123", "1.50", "-0", "-0.0", "2E-999", "7"]
+    messages = [message(n, f'{{"player" : {literal}}}') for n, literal in enumerate(literals)]
+    decoded = wire.decode(frame(spark, TENNIS_MESSAGES, messages), TENNIS_FEED)
+    assert values(decoded, "msg_offset", "player") == list(enumerate(literals))
+
+
 plain_values = st.none() | st.booleans() | st.integers() | st.text()
 any_values = plain_values | st.floats(allow_nan=False, allow_infinity=False)
 bodies = st.fixed_dictionaries(
