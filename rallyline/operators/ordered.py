@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from rallyline.functions import ColumnOrName, as_column
 from rallyline.functions.numbers import floor_div
 from rallyline.functions.times import time_step
+from rallyline.session import task_count
 
-# A key then has at most 144 slices for each day that it spans, however many rows it has.
+# A key then has 144 slices for each day that it spans, and a few more where its rows crowd.
 SLICE_WIDTH = timedelta(minutes=10)
+SLICE_COLUMNS = ("_slice", "_piece")
 
+_CUTS_PER_TASK = 8
 _POSITIONS_PER_BLOCK = 4096
 
 
@@ -82,6 +85,40 @@ def latest(value: ColumnOrName) -> Running:
     )
 
 
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None = None
+) -> DataFrame:
+    """Add ``SLICE_COLUMNS``, which cut each key's rows into consecutive stretches of bounded size.
+
+    Fixed slices alone would leave a burst, or a stuck clock, in one task. So a few rows per task
+    are drawn by hash, and each cuts its slice once more at its own place in the order. No stretch
+    then holds more than about a task's share of all rows. The arguments are as in ``with_running``.
+    """
+    if slice_by is None:
+        slice_by = time_step(order[0], SLICE_WIDTH)
+    slice_key = [*keys, "_slice"]
+    # Joins infer this filter for one branch only. Stating it for all keeps the branches alike, so
+    # that they share any shuffle that made ``rows``.
+    is_placed = " AND ".join(f"`{name}` IS NOT NULL" for name in [*slice_key, order[0]])
+    sliced = rows.withColumn("_slice", slice_by).where(is_placed)
+
+    steps = (_CUTS_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
+    place = f"struct({', '.join(f'`{name}`' for name in order)})"
+    cuts = (
+        sliced.select(*slice_key, F.expr(place).alias("_place"))
+        .orderBy(F.xxhash64(*slice_key, "_place"), *slice_key, "_place")
+        .limit((1 << steps) - 1)
+        .groupBy(*slice_key)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    )
+    sliced = sliced.join(F.broadcast(cuts), slice_key, "left").withColumn("_piece", F.lit(0))
+    # An unrolled binary search for the number of cuts before the row.
+    for step in (1 << power for power in reversed(range(steps))):
+        beyond = f"_piece + if(get(_cuts, _piece + {step - 1}) < {place}, {step}, 0)"
+        sliced = sliced.withColumn("_piece", F.expr(beyond))
+    return sliced.drop("_cuts")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -102,22 +139,14 @@ def with_running(
         slice_by: Names a row's slice and must never fall along ``order``. By default the first
             order column is taken to be an instant and is cut every ``SLICE_WIDTH``.
     """
-    if slice_by is None:
-        slice_by = time_step(order[0], SLICE_WIDTH)
-    slice_key = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slice_by)
-    # The join below infers these filters for one branch only. Stating them for both keeps the
-    # branches alike, so that they share any shuffle that made ``rows``.
-    for name in [*slice_key, order[0]]:
-        sliced = sliced.where(F.col(name).isNotNull())
-
+    slice_key = [*keys, *SLICE_COLUMNS]
+    sliced = in_slices(rows, keys, order, slice_by)
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = sliced.groupBy(*slice_key).agg(
         *(measure.summarise(measure.value, place).alias(name) for name, measure in measures.items())
     )
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_slice = Window.partitionBy(*keys).orderBy(*SLICE_COLUMNS)
+    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     inherited = summaries.select(
         *slice_key,
         *(
@@ -142,7 +171,7 @@ def with_running(
             for name, measure in measures.items()
         }
     )
-    return merged.drop("_slice", *(f"_inherited_{name}" for name in measures))
+    return merged.drop(*SLICE_COLUMNS, *(f"_inherited_{name}" for name in measures))
 
 
 def with_trailing(

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyline.functions import ColumnOrName
@@ -85,27 +85,22 @@ def trailing_range(rows: DataFrame, time: str, as_of: datetime, span: timedelta)
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows to the one row that a large table holds, perhaps in copies, for their key.
 
-    Rows are salted so that a popular key spreads over many tasks. A table row is repeated only
-    for the salts that ask for it, so the large side is still shuffled once.
+    The table is first narrowed to the keys that are asked for, without a shuffle if Spark measures
+    them to be few. Rows are salted so that a popular key spreads over many tasks, and a table row
+    is repeated only for the salts that ask for it.
     """
-    salts = F.lit(task_count(rows.sparkSession))
+    keys, salts = list(keys), F.lit(task_count(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    wanted = salted.select(*keys, "_salt").distinct()
-    found = table.dropDuplicates(list(keys)).join(wanted, list(keys))
+    asked_for = table.join(rows.select(*keys), keys, "left_semi").dropDuplicates(keys)
+    found = asked_for.join(salted.select(*keys, "_salt").distinct(), keys)
     return salted.join(found, [*keys, "_salt"], how).drop("_salt")
 
 
-def not_yet_in(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose keys a much larger table lacks.
-
-    An anti-join alone would shuffle the stored keys. Narrowing them to the fresh ones first lets
-    Spark broadcast those instead, whenever it measures them to be few.
-    """
-    keys = list(keys)
-    known = stored.select(*keys).join(fresh.select(*keys), keys, "left_semi")
-    return fresh.join(known, keys, "left_anti")
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows evenly over the cluster, ahead of work that is costly for its few bytes."""
     return rows.repartition(task_count(rows.sparkSession))
+
+
+def evaluated_once(rows: DataFrame, costly: Column, name: str) -> DataFrame:
+    """Add a column through a generator, which keeps Catalyst from copying it into later steps."""
+    return rows.withColumn(name, F.explode(F.array(costly)))

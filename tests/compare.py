@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import importlib
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,13 @@ def sql_of(query: Callable) -> str | None:
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """A result's plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as output:
+        result.explain(mode=mode)
+    return output.getvalue()
+
+
 def records(result: DataFrame) -> list[dict]:
     """A result's rows as dicts, with instants that know their zone."""
     return result.toArrow().to_pylist()

@@ -76,6 +76,15 @@ def test_one_key_is_spread_over_the_tasks_even_if_it_comes_in_one(spark):
     assert max(tasks.values()) < 4000 / 5
 
 
+@pytest.mark.parametrize("micros_apart", [0, 1000], ids=["stuck-clock", "burst"])
+def test_a_burst_of_one_key_within_one_slice_is_spread_too(spark, micros_apart):
+    burst = spark.range(8000).selectExpr("'m' AS key", f"timestamp_micros(id * {micros_apart}) t", "id")
+    counted = ordered.with_running(burst, ["key"], ["t", "id"], {"count": ordered.count()})
+    found = values(counted.select("id", "count", F.spark_partition_id()))
+    assert all(count == number + 1 for number, count, _ in found)
+    assert max(Counter(task for *_, task in found).values()) < 8000 / 3
+
+
 def test_exact_median(spark):
     groups = {size: [_random.randrange(-12, 40) / 4 for _ in range(size)] for size in range(30)}
     readings = [(size, value) for size, group in groups.items() for value in [*group, None]]
