@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rallyline import schemas
 from rallyline.cli import options
 from rallyline.operators.feed_audit import BATCH_INTERVAL
-from rallyline.schemas import LAP_FEED, TENNIS_FEED, Feed, TableSpec
+from rallyline.operators.notifications import CHANNELS
+from rallyline.schemas import HEALTH_FEED, LAP_FEED, TENNIS_FEED, Feed, TableSpec
 from rallyline.sources.jdbc import JdbcTable
-from rallyline.sources.tables import stream_parquet
-from rallyline.sources.topics import open_topic
+from rallyline.sources.tables import read_table, stream_parquet, stream_table
+from rallyline.sources.topics import Topic, open_topic
 from rallyline.streaming.archive import ArchiveJob
 from rallyline.streaming.commentary import CommentaryDelayJob, CommentaryJob, start_routing
 from rallyline.streaming.counters import AceCountJob, LapNumberJob
-from rallyline.streaming.fan_out import FanOut, MatchBoard
+from rallyline.streaming.fan_out import FanOut, LiveDashboard
 from rallyline.streaming.job import StreamJob
-from rallyline.streaming.monitoring import HealthAlertsJob, RequestCountsJob
+from rallyline.streaming.monitoring import HealthAlertsJob, RequestCountsJob, heartbeats_of
 from rallyline.streaming.progress import ProgressLog
+from rallyline.streaming.relay import OutboxRelay, StoredResultsRelay, live_outboxes, stored_results
 from rallyline.streaming.serve_stats import LiveStatsJob, MatchSnapshotsJob, MatchTotalsJob
 from rallyline.streaming.sessions import FeedSessionsJob
 
@@ -43,9 +45,9 @@ def stats_and_commentary(spark: SparkSession, arguments: Namespace) -> None:
 
 def board(spark: SparkSession, arguments: Namespace) -> None:
     """Tennis topic to the tables behind the match board, which is shown when the run ends."""
-    flow = MatchBoard(spark, arguments.target, options.commentator(spark, arguments))
+    flow = LiveDashboard(spark, arguments.target, options.commentator(spark, arguments))
     flow.run(_topic(spark, arguments), arguments.checkpoint, _interval(arguments))
-    flow.read().show(truncate=60)
+    flow.board().show(truncate=60)
 
 
 def route(spark: SparkSession, arguments: Namespace) -> None:
@@ -56,9 +58,9 @@ def route(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def archive(spark: SparkSession, arguments: Namespace) -> None:
-    """Tennis or lap topic to its day-split table, and to a quarantine of what that refuses."""
+    """Tennis, lap or heartbeat topic to its day-split table, and to a quarantine of the rest."""
     feed = schemas.FEEDS[arguments.feed]
-    job = ArchiveJob(spark, arguments.target, feed, arguments.same_day_ids)
+    job = ArchiveJob(spark, arguments.target, feed)
     _follow(job, _topic(spark, arguments, feed), arguments)
 
 
@@ -95,8 +97,11 @@ def request_counts(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def health_alerts(spark: SparkSession, arguments: Namespace) -> None:
-    """Folder of heartbeats to an outbox of alerts."""
-    heartbeats = _files(spark, arguments, schemas.SYSTEM_HEALTH)
+    """Folder or topic of heartbeats to an outbox of alerts."""
+    if arguments.from_topic:
+        heartbeats = heartbeats_of(_topic(spark, arguments, HEALTH_FEED))
+    else:
+        heartbeats = _files(spark, arguments, schemas.SYSTEM_HEALTH)
     _follow(HealthAlertsJob(spark, arguments.target), heartbeats, arguments)
 
 
@@ -107,6 +112,22 @@ def commentary_delay(spark: SparkSession, arguments: Namespace) -> None:
     _follow(CommentaryDelayJob(spark, arguments.target, lines), events, arguments)
 
 
+def relay_outboxes(spark: SparkSession, arguments: Namespace) -> None:
+    """Target of the statistics and commentary jobs to the two notification topics."""
+    job = OutboxRelay(spark, _channel_topics(arguments))
+    outboxes = live_outboxes(spark, arguments.source)
+    job.start(outboxes, arguments.checkpoint, _interval(arguments)).awaitTermination()
+
+
+def relay_results(spark: SparkSession, arguments: Namespace) -> None:
+    """Data folder of stored statistics, lines and events to the two notification topics."""
+    events = read_table(spark, arguments.source, schemas.TENNIS_EVENTS)
+    job = StoredResultsRelay(spark, _channel_topics(arguments), events)
+    specs = (schemas.PROCESSED_STATS, schemas.AI_COMMENTARY)
+    results = stored_results(*(stream_table(spark, arguments.source, spec) for spec in specs))
+    job.start(results, arguments.checkpoint, _interval(arguments)).awaitTermination()
+
+
 def add_commands(commands) -> None:
     """Add a command for every streaming job."""
     own_options = {
@@ -122,8 +143,10 @@ def add_commands(commands) -> None:
         lap_numbers: [options.target],
         snapshots: [options.target],
         request_counts: [options.target],
-        health_alerts: [options.target],
+        health_alerts: [options.target, _alert_options],
         commentary_delay: [options.target, _delay_options],
+        relay_outboxes: [options.destination],
+        relay_results: [options.destination],
     }
     for run, adders in own_options.items():
         parser = options.add_command(commands, run)
@@ -150,7 +173,10 @@ def _database_options(parser: ArgumentParser) -> None:
 
 def _archive_options(parser: ArgumentParser) -> None:
     parser.add_argument("feed", choices=schemas.FEEDS)
-    parser.add_argument("--same-day-ids", action="store_true", help="ids never recur on other days")
+
+
+def _alert_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--from-topic", action="store_true", help="the source holds messages")
 
 
 def _delay_options(parser: ArgumentParser) -> None:
@@ -180,10 +206,14 @@ def _topic(spark: SparkSession, arguments: Namespace, feed: Feed = TENNIS_FEED)
     return open_topic(arguments.source, feed.topic, arguments.per_batch).stream(spark)
 
 
+def _channel_topics(arguments: Namespace) -> dict[str, Topic]:
+    return {name: open_topic(f"{arguments.to.rstrip('/')}/{name}", name) for name in CHANNELS}
+
+
 def _files(spark: SparkSession, arguments: Namespace, spec: TableSpec) -> DataFrame:
     return stream_parquet(spark, arguments.source, spec.columns, arguments.per_batch)
 
 
 def _follow(job: StreamJob, stream: DataFrame, arguments: Namespace) -> None:
     progress = ProgressLog(stream.sparkSession, f"{arguments.target}/progress/{job.name}")
-    progress.follow(job.start(stream, arguments.checkpoint, _interval(arguments)))
+    progress.follow(job, stream, arguments.checkpoint, _interval(arguments))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +16,7 @@ from rallyline.sources.topics import open_topic
 
 
 def publish(spark: SparkSession, arguments: Namespace) -> None:
-    """Send the stored tennis events or laps to a topic."""
+    """Send the stored tennis events, laps or heartbeats to a topic."""
     feed = schemas.FEEDS[arguments.feed]
     events = read_table(spark, arguments.data, feed.table)
     publishing.publish(events, feed, open_topic(arguments.to, feed.topic))
@@ -42,9 +42,13 @@ def list_expired(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def compact_stats(spark: SparkSession, arguments: Namespace) -> None:
-    """Write the current revision of every statistics window to a day-split table."""
-    revisions = read_table(spark, arguments.data, schemas.PROCESSED_STATS)
-    stats_upkeep.compact(revisions, arguments.target)
+    """Keep only each statistics window's current revision: in place, or in a copy of --data."""
+    if arguments.data:
+        revisions = read_table(spark, arguments.data, schemas.PROCESSED_STATS)
+        stats_upkeep.compact(revisions, arguments.target)
+    else:
+        table = DayTable.under(spark, arguments.target, schemas.PROCESSED_STATS)
+        stats_upkeep.compact_in_place(table, arguments.before)
 
 
 def repair_stats(spark: SparkSession, arguments: Namespace) -> None:
@@ -69,6 +73,13 @@ def refresh_collection(spark: SparkSession, arguments: Namespace) -> None:
     knowledge.embed_pending(collection, arguments.embedder)
 
 
+def add_player_records(spark: SparkSession, arguments: Namespace) -> None:
+    """Upsert into a collection a document with each player's records from the event log."""
+    collection = knowledge.open_collection(spark, arguments.target)
+    events = read_table(spark, arguments.data, schemas.TENNIS_EVENTS)
+    knowledge.add_player_records(collection, events, arguments.embedder)
+
+
 def backfill_commentary(spark: SparkSession, arguments: Namespace) -> None:
     """Add to the day-split commentary table a line for each notable ace that has none."""
     lines, events = (
@@ -96,10 +107,11 @@ def add_commands(commands) -> None:
         replay: [options.data, options.destination, _replay_options],
         load_history: [options.data, options.target],
         list_expired: [options.target, options.clock, _retention_options],
-        compact_stats: [options.data, options.target],
+        compact_stats: [options.target, _compaction_options],
         repair_stats: [options.data, options.target],
         build_collection: [options.data, options.target, options.embedder],
         refresh_collection: [options.data, options.target, options.embedder],
+        add_player_records: [options.data, options.target, options.embedder],
         backfill_commentary: [options.target, options.commentary, options.clock],
         announce_commentary: [options.data, options.target],
     }
@@ -119,6 +131,13 @@ def _replay_options(parser: ArgumentParser) -> None:
     parser.add_argument("--match-id")
 
 
+def _compaction_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", help="folder with the log to copy; default: compact the target")
+    parser.add_argument(
+        "--before", type=date.fromisoformat, default=date.max, help="leave this day and later ones"
+    )
+
+
 def _retention_options(parser: ArgumentParser) -> None:
     def age(text: str) -> tuple[str, timedelta]:
         name, days = text.split("=")

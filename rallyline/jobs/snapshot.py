@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyline.operators.dashboard import SNAPSHOT_COLUMNS, as_snapshot, latest_window
@@ -41,4 +43,4 @@ class SnapshotStore:
         return row.asDict()
 
     def _stored(self) -> DataFrame:
-        return self._versions.read(self._versions.batches()[-1:])
+        return self._versions.read(list(islice(self._versions.newest_first(), 1)))

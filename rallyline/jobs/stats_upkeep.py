@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyline.operators.serve_stats import current_revisions, recounted_serve_stats
+from rallyline.jobs import history
+from rallyline.operators.serve_stats import (
+    current_revisions,
+    recounted_serve_stats,
+    whole_revisions,
+)
 from rallyline.schemas import PROCESSED_STATS, SERVE_MEASURE_COLUMNS, WINDOW_KEY
 from rallyline.sources.day_table import DayTable
 
@@ -39,6 +46,36 @@ def compact(revisions: DataFrame, path: str) -> DayTable:
     return table
 
 
+def compact_in_place(table: DayTable, before: date = date.max) -> None:
+    """Keep only each window's last revision on the days that the live job has added to.
+
+    The job can resume afterwards. It may even keep running, if it no longer writes to the days
+    ``before`` the given one. An interrupted compaction is completed by the next.
+    """
+    table.recover()
+    if days := [day for day in table.days_with_batches() if day < before]:
+        table.rewrite(whole_revisions(table.read_days(days)))
+
+
+def keep_bounded(
+    table: DayTable,
+    as_of: datetime,
+    remove: Callable[[str], None],
+    max_age: timedelta = PROCESSED_STATS.max_age,
+) -> DataFrame:
+    """Compact the live job's table and expire its old windows; see ``history.sweep``.
+
+    Returns:
+        Per day, the windows kept and expired, and the events and aces in the kept ones.
+    """
+    compact_in_place(table)
+    swept = history.sweep([table], as_of, remove, {table.spec.name: max_age})
+    counts = ["total_serves", "ace_count"]
+    totals = table.read().groupBy("day").agg(*(F.sum(name).alias(name) for name in counts))
+    days = swept.selectExpr("day", "kept_rows", "dropped_rows AS expired_keys")
+    return days.join(totals, "day", "left").fillna(0, counts)
+
+
 def copy_for_repair(revisions: DataFrame, path: str) -> DayTable:
     """Start a table that ``repair`` can work on from the current revisions of the live log."""
     table = DayTable(revisions.sparkSession, path, REPAIRED_STATS).create()

@@ -136,12 +136,27 @@ def update_as_json(update: DataFrame) -> DataFrame:
     return update.select(json_text(message).alias("payload"))
 
 
+def panels(
+    revisions: DataFrame, commentary: DataFrame, as_of: datetime, range_seconds: int
+) -> DataFrame:
+    """The history chart, the live figures and the commentary feed as one table, by ``panel``."""
+    history = stats_history(revisions, as_of, [range_seconds]).selectExpr(
+        "'history' AS panel", "bucket AS window_start", "player", "avg_speed", "aces"
+    )
+    live = latest_window(revisions).selectExpr(
+        "'live'", "window_start", "player", "coalesce(avg_serve_speed, 0)", "ace_count"
+    )
+    feed = latest_commentary(commentary).selectExpr(
+        "'commentary' AS panel", "feed_rank", "event_id", "created_at", "commentary_text"
+    )
+    return history.union(live).unionByName(feed, allowMissingColumns=True)
+
+
 def match_board(revisions: DataFrame, lines: DataFrame) -> DataFrame:
     """For every match its newest statistics, how many lines it has had, and the latest of them."""
-    newest_first = F.struct(
-        -F.unix_micros("event_time"), F.col("event_id").isNull(), "event_id", "commentary_text"
-    )
-    spoken = lines.groupBy("match_id").agg(
+    newest_first = F.struct(-F.unix_micros("event_time"), "event_id", "commentary_text")
+    placed = lines.dropna(subset=["event_time", "player"])
+    spoken = placed.groupBy("match_id").agg(
         F.count("*").alias("lines"), F.min(newest_first).alias("latest")
     )
     return (
@@ -152,7 +167,7 @@ def match_board(revisions: DataFrame, lines: DataFrame) -> DataFrame:
             "window_start",
             "player",
             F.coalesce("avg_serve_speed", F.lit(0.0)).alias("avg_serve_speed"),
-            "ace_count",
+            F.col("ace_count").cast("bigint"),
             F.coalesce("lines", F.lit(0)).alias("commentary_lines"),
             F.col("latest.event_id").alias("latest_event_id"),
             F.col("latest.commentary_text").alias("latest_text"),

@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.functions.text import json_text
 
-OUTBOX_COLUMNS = {"channel": "string", "payload": "string"}
+# The subject, a batch or an event, is a message's key on its topic.
+OUTBOX_COLUMNS = {"channel": "string", "subject": "string", "payload": "string"}
 
 # The channels that dashboards listen on.
 STATS_CHANNEL = "stats_updated"
 COMMENTARY_CHANNEL = "commentary_channel"
+CHANNELS = (STATS_CHANNEL, COMMENTARY_CHANNEL)
 
 
-def stats_updated(spark: SparkSession) -> DataFrame:
-    """The one message that says that the statistics have changed."""
-    return spark.range(1, numPartitions=1).select(
-        F.lit(STATS_CHANNEL).alias("channel"), F.lit("1").alias("payload")
+def stats_updated(spark: SparkSession, batch: int) -> DataFrame:
+    """The one message that says that a batch has changed the statistics."""
+    return with_stats_notice(spark.range(batch, batch + 1, numPartitions=1).toDF("batch_id"))
+
+
+def with_stats_notice(batches: DataFrame) -> DataFrame:
+    """Add the outbox columns that announce each ``batch_id``."""
+    return batches.selectExpr(
+        "*", f"'{STATS_CHANNEL}' AS channel", "string(batch_id) AS subject", "'1' AS payload"
     )
 
 
 def with_announcement(lines: DataFrame) -> DataFrame:
-    """Add the ``channel`` and JSON ``payload`` that announce each commentary line."""
+    """Add the outbox columns, with a JSON payload, that announce each commentary line."""
     message = F.struct(
         F.lit("commentary").alias("type"),
         F.col("commentary_text").alias("text"),
         "player",
         F.col("created_at").alias("timestamp"),
     )
-    return lines.withColumns({"channel": F.lit(COMMENTARY_CHANNEL), "payload": json_text(message)})
+    columns = {"channel": F.lit(COMMENTARY_CHANNEL), "subject": F.col("event_id")}
+    return lines.withColumns(columns | {"payload": json_text(message)})
+
+
+def announced_line(payload: str) -> Column:
+    """The struct (timestamp, text, player) that a subscriber reads from a commentary payload."""
+    return F.from_json(payload, "timestamp timestamp, text string, player string")

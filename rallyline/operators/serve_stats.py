@@ -86,20 +86,25 @@ def match_totals(events: DataFrame) -> DataFrame:
     return events.groupBy("match_id", "player").agg(*serve_measures())
 
 
-def momentum_scores(
-    events: DataFrame, windows: Windows = SERVE_WINDOWS, half_life: timedelta = MOMENTUM_HALF_LIFE
-) -> DataFrame:
-    """The mean worth of a player's events in each window, from -1 to +1.
+def momentum(worth: Column, half_life: timedelta = MOMENTUM_HALF_LIFE) -> Column:
+    """Aggregate over the events of one ``window``: their weighted mean worth, from -1 to +1.
 
     An event's weight halves with every ``half_life`` that it lies back from the window's end.
     """
     weight = F.pow(0.5, micros_between("event_time", "window.end") / micros(half_life))
-    score = F.sum(F.col("worth") * weight) / F.sum(weight)
+    score = F.sum(worth * weight) / F.sum(weight)
+    return F.when(F.abs(score) < _MOMENTUM_NOISE, 0.0).otherwise(score).alias("momentum_score")
+
+
+def momentum_scores(
+    events: DataFrame, windows: Windows = SERVE_WINDOWS, half_life: timedelta = MOMENTUM_HALF_LIFE
+) -> DataFrame:
+    """Each player's ``momentum`` in each window of the event log."""
     return _per_window(
         once(events, "event_time", "player", "match_id", momentum_worth().alias("worth")),
         windows,
         F.count("*").alias("event_count"),
-        F.when(F.abs(score) < _MOMENTUM_NOISE, 0.0).otherwise(score).alias("momentum_score"),
+        momentum(F.col("worth"), half_life),
     )
 
 
@@ -135,6 +140,13 @@ def current_revisions(revisions: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def whole_revisions(revisions: DataFrame) -> DataFrame:
+    """``current_revisions`` of the statistics table, with its momentum column too."""
+    return current_revisions(
+        revisions, F.max_by("momentum_score", "batch_id").alias("momentum_score")
+    )
+
+
 def _per_window(events: DataFrame, windows: Windows, *aggregates: Column) -> DataFrame:
     """Aggregate events that an earlier shuffle has scattered per window, player and match.
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rallyline.operators import dashboard
+from rallyline.jobs import stats_upkeep
+from rallyline.operators import dashboard, notifications
+from rallyline.operators.serve_stats import whole_revisions
+from rallyline.plans import AS_OF
 from rallyline.plans.inputs import offline_commentator, recorded_topic
 from rallyline.schemas import (
     AI_COMMENTARY,
@@ -12,17 +17,20 @@ from rallyline.schemas import (
     PROCESSED_STATS,
     TENNIS_EVENTS,
     TENNIS_FEED,
+    TENNIS_MESSAGES,
     WINDOW_KEY,
+    TableSpec,
 )
-from rallyline.sources.folders import Workspace
-from rallyline.sources.tables import stream_table
+from rallyline.sources.folders import Workspace, make_folder
+from rallyline.sources.tables import read_table, stream_in_batches, stream_table
 from rallyline.sources.topics import FolderTopic, paced_copy
 from rallyline.streaming.commentary import CommentaryDelayJob, CommentaryJob
 from rallyline.streaming.counters import AceCountJob, LapNumberJob
-from rallyline.streaming.drill import drain_with_restart
-from rallyline.streaming.fan_out import FanOut, MatchBoard
+from rallyline.streaming.drill import drain_with_restart, halt_midway
+from rallyline.streaming.fan_out import FanOut, LiveDashboard
 from rallyline.streaming.job import StreamJob
 from rallyline.streaming.progress import ProgressLog
+from rallyline.streaming.relay import StoredResultsRelay, stored_results
 from rallyline.streaming.serve_stats import (
     LiveStatsJob,
     MatchSnapshotsJob,
@@ -58,35 +66,93 @@ def stats_and_commentary_fan_out(spark: SparkSession, data_dir: str) -> DataFram
 def live_match_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tennis topic to the board: every match's newest statistics and latest line."""
     run = Workspace(spark, "match-board")
-    board = MatchBoard(spark, run.root, offline_commentator(spark, data_dir))
-    board.run(_tennis_stream(spark, data_dir), run.path("checkpoint"), interval=None)
-    return board.read()
+    flow = LiveDashboard(spark, run.root, offline_commentator(spark, data_dir))
+    flow.run(_tennis_stream(spark, data_dir), run.path("checkpoint"), interval=None)
+    return flow.board()
+
+
+def serve_live_tables(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_seconds: int = 86_400,
+    batches: int = 3,
+) -> DataFrame:
+    """The dashboard's panels, answered from the very tables that the live jobs have written."""
+    run = Workspace(spark, "live-tables")
+    flow = LiveDashboard(spark, run.root, offline_commentator(spark, data_dir))
+    messages = _in_batches(run, data_dir, TENNIS_MESSAGES, batches)
+    flow.run(messages, run.path("checkpoint"), interval=None)
+    return flow.panels(as_of, range_seconds)
+
+
+def live_table_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF + timedelta(days=29),
+    batches: int = 3,
+) -> DataFrame:
+    """The live statistics table compacted during a stop and again later, and then expired."""
+    run = Workspace(spark, "live-upkeep")
+    job = WindowStatsJob(spark, run.root)
+    messages = _in_batches(run, data_dir, TENNIS_MESSAGES, batches)
+    halt_midway(job, messages, run.path("checkpoint"))
+    stats_upkeep.compact_in_place(job.revisions)
+    job.drain(messages, run.path("checkpoint"))
+    return stats_upkeep.keep_bounded(job.revisions, as_of, run.remove)
 
 
-def stream_late_data(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Window counts kept over several batches, so that late events miss the closed windows."""
-    run = Workspace(spark, "late-data")
+def stream_momentum_score(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Each player's momentum per window, as the live job keeps it in the statistics table."""
+    run = Workspace(spark, "live-momentum")
     job = WindowStatsJob(spark, run.root)
-    query = job.drain(_paced(run, data_dir, batches).stream(spark), run.path("checkpoint"))
-    ProgressLog(spark, run.path("progress")).record(query)
+    job.drain(_in_batches(run, data_dir, TENNIS_MESSAGES, batches), run.path("checkpoint"))
+    window = ("window_start", "window_end", "player", "match_id")
+    current = whole_revisions(job.revisions.read())
+    return current.selectExpr(*window, "bigint(total_serves)", "momentum_score")
+
+
+def relay_notifications(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Announce stored statistics and lines on their topics, and read those as a subscriber."""
+    run = Workspace(spark, "relay")
+    topics = {name: FolderTopic(name, run.path(name)) for name in notifications.CHANNELS}
+    for topic in topics.values():
+        make_folder(spark, topic.path)
+    job = StoredResultsRelay(spark, topics, read_table(spark, data_dir, TENNIS_EVENTS))
+    tables = (_in_batches(run, data_dir, spec, batches) for spec in (PROCESSED_STATS, AI_COMMENTARY))
+    return _caught_up(job, stored_results(*tables), run)
+
+
+def stream_late_data(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Window counts kept as the topic arrives in parts, so that late events miss closed windows.
+
+    ``late_contribution_report`` says how many they missed.
+    """
+    job, _progress = _as_it_arrived(spark, data_dir, batches)
     return job.read().select(*WINDOW_KEY, "total_serves", "ace_count")
 
 
+def late_contribution_report(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """For each batch of ``stream_late_data``, the window contributions that it dropped as late."""
+    job, progress = _as_it_arrived(spark, data_dir, batches)
+    return job.late_report(progress).where("input_rows > 0")
+
+
 def stream_restart_match_totals(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Whole-match totals kept through a stop midway, a restart and a batch that comes twice."""
     run = Workspace(spark, "match-totals")
     job = MatchTotalsJob(spark, run.root)
-    drain_with_restart(job, _paced(run, data_dir, batches).stream(spark), run.path("checkpoint"))
+    messages = _in_batches(run, data_dir, TENNIS_MESSAGES, batches)
+    drain_with_restart(job, messages, run.path("checkpoint"))
     return job.read()
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """How the live statistics job kept up, batch by batch, against its time and rate targets."""
     run = Workspace(spark, "batch-progress")
-    topic = _paced(run, data_dir, batches)
-    query = LiveStatsJob(spark, run.root).drain(topic.stream(spark), run.path("checkpoint"))
-    progress = ProgressLog(spark, run.path("progress"))
-    progress.record(query)
+    *_, topic = paced_copy(spark, recorded_topic(data_dir, TENNIS_FEED), run.path("topic"), batches)
+    job, progress = LiveStatsJob(spark, run.root), ProgressLog(spark, run.path("progress"))
+    progress.follow(job, topic.stream(spark), run.path("checkpoint"), interval=None)
     return progress.report(backlog=topic.read(spark).count())
 
 
@@ -127,8 +193,21 @@ def _tennis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return recorded_topic(data_dir, TENNIS_FEED).stream(spark)
 
 
-def _paced(run: Workspace, data_dir: str, batches: int) -> FolderTopic:
-    return paced_copy(run.spark, recorded_topic(data_dir, TENNIS_FEED), run.path("topic"), batches)
+def _in_batches(run: Workspace, data_dir: str, spec: TableSpec, batches: int) -> DataFrame:
+    rows = read_table(run.spark, data_dir, spec).select(*spec.columns)
+    return stream_in_batches(rows, run.path(f"waiting/{spec.name}"), batches)
+
+
+def _as_it_arrived(
+    spark: SparkSession, data_dir: str, batches: int
+) -> tuple[WindowStatsJob, ProgressLog]:
+    """Run the window job after each part of the topic has come. Only the first is its backlog."""
+    run = Workspace(spark, "late-data")
+    job, progress = WindowStatsJob(spark, run.root), ProgressLog(spark, run.path("progress"))
+    recorded = recorded_topic(data_dir, TENNIS_FEED)
+    for topic in paced_copy(spark, recorded, run.path("topic"), batches):
+        progress.follow(job, topic.stream(spark), run.path("checkpoint"), interval=None)
+    return job, progress
 
 
 def _caught_up(job: StreamJob, stream: DataFrame, run: Workspace) -> DataFrame:

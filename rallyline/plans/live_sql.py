@@ -2,13 +2,17 @@
 
 from rallyline.plans.shared_sql import (
     ACES,
+    CLOCK,
     HAS_UUID,
     IS_SIGNIFICANT,
     LAP_MESSAGES,
+    MEAN_SPEED,
     SNAPSHOT_MEASURES,
     TENNIS_MESSAGES,
     TIMED_MESSAGES,
+    floored,
     serve_measures,
+    utc_date,
     windowed,
 )
 
@@ -87,3 +91,57 @@ SELECT DISTINCT event_id, created_at, match_id, player, event_time,
 FROM tennis_events JOIN ai_commentary USING (event_id)
 WHERE delay_us BETWEEN 0 AND 30000000
 """
+
+STREAM_MOMENTUM_SCORE = f"""
+WITH weighted AS (
+    SELECT *, pow(0.5, (epoch_us(window_end) - epoch_us(event_time)) / 30e6) AS weight,
+        CASE WHEN outcome IN ('ace', 'winner') THEN 1
+            WHEN outcome IN ('fault', 'error') THEN -1 ELSE 0 END AS worth
+    FROM {windowed(TIMED_MESSAGES)}
+), scored AS (
+    SELECT window_start, window_end, player, match_id, count(*) AS total_serves,
+        sum(worth * weight) / sum(weight) AS score
+    FROM weighted GROUP BY ALL
+)
+SELECT * EXCLUDE (score), if(abs(score) < 1e-9, 0, score) AS momentum_score FROM scored
+"""
+
+LIVE_TABLE_UPKEEP = f"""
+SELECT {utc_date("window_start")} AS day,
+    count(*) FILTER (is_kept) AS kept_rows, count(*) FILTER (NOT is_kept) AS expired_keys,
+    sum(if(is_kept, total_serves, 0))::BIGINT AS total_serves,
+    sum(if(is_kept, ace_count, 0))::BIGINT AS ace_count
+FROM (SELECT *, window_start >= {CLOCK} - INTERVAL 24 HOUR AS is_kept FROM ({LIVE_SERVE_STATS_JOB}))
+GROUP BY ALL
+"""
+
+BOARD_FIGURES = f"""
+WITH newest AS (
+    SELECT match_id, {floored("event_time", 30)} AS window_start, player,
+        coalesce({MEAN_SPEED}, 0) AS avg_serve_speed, {ACES} AS ace_count
+    FROM {TIMED_MESSAGES} GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY window_start DESC, player) = 1
+), spoken AS (
+    SELECT match_id, count(*) AS lines,
+        first(lower(event_id) ORDER BY event_time DESC, lower(event_id)) AS latest_event_id
+    FROM {TIMED_MESSAGES} WHERE {IS_SIGNIFICANT} AND {HAS_UUID} GROUP BY match_id
+)
+SELECT newest.*, coalesce(lines, 0) AS commentary_lines, latest_event_id
+FROM newest LEFT JOIN spoken USING (match_id)
+"""
+
+STATISTICS_PANELS = f"""
+WITH stats AS ({LIVE_SERVE_STATS_JOB})
+SELECT 'history' AS panel, window_start, player,
+    avg(avg_serve_speed) AS avg_speed, sum(ace_count)::BIGINT AS aces
+FROM stats WHERE window_start > {CLOCK} - INTERVAL 24 HOUR GROUP BY ALL
+UNION ALL (
+    SELECT 'live', window_start, player, coalesce(avg_serve_speed, 0), ace_count
+    FROM stats ORDER BY window_start DESC, player, match_id LIMIT 1)
+"""
+
+RELAYED_MESSAGES = """
+SELECT 'commentary_channel' AS topic, event_id AS msg_key, created_at, commentary_text, player
+FROM ai_commentary LEFT JOIN tennis_events USING (event_id)
+UNION SELECT 'stats_updated', batch_id::VARCHAR, NULL, NULL, NULL FROM processed_stats
+"""

@@ -6,11 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rallyline.jobs import publishing
 from rallyline.operators import health, traffic
 from rallyline.plans import AS_OF
-from rallyline.schemas import API_REQUESTS, SYSTEM_HEALTH
+from rallyline.schemas import API_REQUESTS, HEALTH_FEED, SYSTEM_HEALTH
+from rallyline.session import task_count
 from rallyline.sources.folders import Workspace
 from rallyline.sources.tables import read_table, stream_table
+from rallyline.sources.topics import FolderTopic
+from rallyline.streaming.archive import ArchiveJob
 from rallyline.streaming.monitoring import HealthAlertsJob, RequestCountsJob
 
 
@@ -75,3 +79,14 @@ def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = HealthAlertsJob(spark, run.root)
     job.drain(stream_table(spark, data_dir, SYSTEM_HEALTH), run.path("checkpoint"))
     return job.read()
+
+
+def ingest_heartbeats(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Send the heartbeats over their topic, and stream that into a health table, each once."""
+    run, files = Workspace(spark, "heartbeats"), task_count(spark)
+    topic = FolderTopic(HEALTH_FEED.topic, run.path("topic"), files_per_batch=files)
+    heartbeats = read_table(spark, data_dir, SYSTEM_HEALTH).repartition(batches * files)
+    publishing.publish(heartbeats, HEALTH_FEED, topic)
+    job = ArchiveJob(spark, run.root, HEALTH_FEED)
+    job.drain(topic.stream(spark), run.path("checkpoint"))
+    return job.read()

@@ -97,7 +97,9 @@ FROM {REQUESTS} GROUP BY ALL
 """
 
 API_METRIC_SAMPLES = rf"""
-WITH samples AS (
+WITH api_requests AS (
+    SELECT * REPLACE (coalesce(endpoint, '') AS endpoint) FROM main.api_requests
+), samples AS (
     SELECT metric, http_method, endpoint, NULL AS le, total::DOUBLE AS value
     FROM ({API_REQUEST_COUNTS})
     UNION ALL
@@ -121,3 +123,9 @@ SELECT component, beat_time, status, {_SEVERITY} AS severity,
     lag(severity) OVER ({_BEAT_ORDER}) AS previous_severity
 FROM {HEARTBEATS} QUALIFY severity <> coalesce(previous_severity, 'green')
 """
+
+INGEST_HEARTBEATS = f"""
+SELECT DISTINCT component, beat_time, {utc_date("beat_time")} AS beat_day,
+    status, message_count, notes
+FROM system_health
+"""

@@ -67,12 +67,11 @@ def task_count(spark: SparkSession) -> int:
 def state_settings(spark: SparkSession) -> dict[str, str]:
     """How a streaming job keeps its state, unless the session says otherwise.
 
-    Every partition of state costs file operations in every batch, so one machine gets one per
-    core. A cluster gets RocksDB, since Spark's default holds all state on the executors' heaps.
+    RocksDB holds it on disk and finds a key at the same cost however many there are. Every
+    partition of state costs file operations in every batch, so there is one per task.
     """
-    if is_single_machine(spark):
-        return {"spark.sql.shuffle.partitions": str(task_count(spark))}
     return {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

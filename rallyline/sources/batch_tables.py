@@ -6,49 +6,120 @@ committed batch is never written again, so a retry changes nothing. Each table h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import dropwhile, takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallyline.schemas import ddl
 from rallyline.sources import folders
 from rallyline.sources.tables import as_declared, no_rows
 
+# How the names of the files that a ``BatchPublisher`` adds to a table begin.
+BATCH_FILE_PREFIX = "batch-"
+
 _BATCH = "log_batch"
+# The nested folders of a batch, and how many batches each spans.
+_LEVELS = (("log_era", 1 << 16), ("log_run", 1 << 8), (_BATCH, 1))
 
 
-class BatchLog:
-    """An append-only table, partitioned by the batch that wrote each row."""
+class BatchFolders:
+    """A folder per batch, so nested that finding the newest costs the same at any age."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str]):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.columns = columns
+
+    def folder(self, batch: int) -> str:
+        """Where a batch is written."""
+        return "/".join([self.path, *(f"{name}={batch // span}" for name, span in _LEVELS)])
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been written in full."""
-        return folders.is_committed(self.spark, self._folder(batch))
+        return folders.is_committed(self.spark, self.folder(batch))
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The committed batches in order, optionally only those before a given one."""
-        names = folders.child_names(self.spark, self.path)
-        found = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{_BATCH}="))
-        # Batches are written in order, so only the last can be unfinished.
-        if found and not self.has(found[-1]):
-            found.pop()
-        return [batch for batch in found if before is None or batch < before]
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The committed batches, or those before a given one. Folders are listed as needed."""
+
+        def walk(path: str, depth: int) -> Iterator[int]:
+            level, span = _LEVELS[depth]
+            parts = (name.partition("=") for name in folders.child_names(self.spark, path))
+            for number in sorted((int(n) for name, _, n in parts if name == level), reverse=True):
+                if before is None or number * span < before:
+                    yield from walk(f"{path}/{level}={number}", depth + 1) if span > 1 else [number]
+
+        # Batches are written in order, so only the newest can be unfinished.
+        return dropwhile(lambda batch: not self.has(batch), walk(self.path, 0))
+
+    def last(self, before: int | None = None) -> int:
+        """The newest committed batch, or the newest before a given one; -1 if there is none."""
+        return next(self.newest_first(before), -1)
+
+    def batches(self) -> list[int]:
+        """All committed batches in order."""
+        return sorted(self.newest_first())
+
+
+class BatchPublisher(BatchFolders):
+    """Adds each batch of one live job once to an ordinary Parquet table, partitioned or not.
+
+    A batch is committed in a hidden folder of the table, and its files are then moved into place.
+    A retry moves only what is left, even if the table has been rewritten in between.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        super().__init__(spark, f"{table_path}/_batches")
+        self.table_path = table_path
+
+    def stage(self, rows: DataFrameWriter, batch: int) -> None:
+        """Write a batch into its hidden folder, unless that has been done."""
+        if not self.has(batch):
+            # All that this can replace is an unfinished attempt at the same batch.
+            writer = rows.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(self.folder(batch))
+
+    def publish(self, batch: int) -> list[str]:
+        """Move a staged batch into the table, and return path patterns for its files there."""
+
+        def move(partition: str) -> Iterator[str]:
+            staged, final = self.folder(batch) + partition, self.table_path + partition
+            folders.make_folder(self.spark, final)
+            names = folders.child_names(self.spark, staged)
+            for name in names:
+                if "=" in name:
+                    yield from move(f"{partition}/{name}")
+                elif name.endswith(".parquet"):
+                    target = f"{final}/{BATCH_FILE_PREFIX}{batch}-{name}"
+                    folders.move_file(self.spark, f"{staged}/{name}", target)
+            if partition and not any("=" in name for name in names):
+                yield f"{final}/{BATCH_FILE_PREFIX}{batch}-*"
+
+        return list(move(""))
+
+
+class BatchLog(BatchFolders):
+    """An append-only table, partitioned by the batch that wrote each row."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str]):
+        super().__init__(spark, path)
+        self.columns = columns
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Write a batch unless it is there already, and return its number, by default the next."""
-        if batch is None:
-            batch = max(self.batches(), default=-1) + 1
+        batch = self.last() + 1 if batch is None else batch
         if not self.has(batch):
             writer = folders.marking_writer(as_declared(rows, self.columns))
             # All that this can replace is an unfinished attempt at the same batch.
-            writer.mode("overwrite").parquet(self._folder(batch))
+            writer.mode("overwrite").parquet(self.folder(batch))
         return batch
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream, at least once: a batch that was cut short may come again."""
+        folders.make_folder(self.spark, self.path)
+        reader = self.spark.readStream.schema(ddl(self.columns))
+        return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(self.path)
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some committed batches, by default of all."""
         return self._tagged(self.batches() if batches is None else batches).drop(_BATCH)
@@ -70,10 +141,7 @@ class BatchLog:
         if not batches:
             return no_rows(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_BATCH}={batch}"
+        return reader.parquet(*map(self.folder, batches)).selectExpr(*columns)
 
 
 class KeyedTable:
@@ -89,7 +157,7 @@ class KeyedTable:
         path: str,
         columns: dict[str, str],
         keys: Sequence[str],
-        merge_every: int = 100,
+        merge_every: int = 30,
     ):
         self.spark = spark
         self.path = path
@@ -104,6 +172,10 @@ class KeyedTable:
         whole, changes = self._parts(before)
         return whole + changes
 
+    def last(self) -> int:
+        """The newest batch that has been applied; -1 if there is none."""
+        return max(self._wholes.last(), self._changes.last())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given batch."""
         whole, changes = self._parts(before)
@@ -127,9 +199,9 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's whole content as of a batch, by default the next."""
-        self._wholes.append(rows, max(self.batches(), default=-1) + 1 if batch is None else batch)
+        self._wholes.append(rows, self.last() + 1 if batch is None else batch)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        whole = self._wholes.batches(before)[-1:]
-        merged_up_to = max(whole, default=-1)
-        return whole, [batch for batch in self._changes.batches(before) if batch > merged_up_to]
+        merged = self._wholes.last(before)
+        changes = takewhile(lambda batch: batch > merged, self._changes.newest_first(before))
+        return [merged] if merged >= 0 else [], sorted(changes)

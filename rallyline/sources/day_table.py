@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rallyline.functions.times import utc_day
 from rallyline.schemas import TableSpec, ddl
 from rallyline.session import task_count
 from rallyline.sources import folders
+from rallyline.sources.batch_tables import BATCH_FILE_PREFIX, BatchPublisher
 from rallyline.sources.folders import Workspace
 from rallyline.sources.tables import as_declared, cached, no_rows, table_path
 
@@ -31,6 +32,8 @@ class DayTable:
         self.spec = spec
         self._columns = spec.columns | {"day": "date"}
         self._staging = f"{path}/_staged"
+        self._layout = ["day", *spec.lookup_columns, spec.time_column]
+        self.live_batches = BatchPublisher(spark, path)
 
     @classmethod
     def under(cls, spark: SparkSession, data_dir: str, spec: TableSpec) -> DayTable:
@@ -56,6 +59,17 @@ class DayTable:
         names = folders.child_names(self.spark, self.path)
         return [date.fromisoformat(name[4:]) for name in names if name.startswith("day=")]
 
+    def days_with_batches(self) -> list[date]:
+        """The days to which ``append_batch`` has added files since they were last written whole."""
+        return [
+            day
+            for day in self.days()
+            if any(
+                name.startswith(BATCH_FILE_PREFIX)
+                for name in folders.child_names(self.spark, self.day_path(day))
+            )
+        ]
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that some rows would be stored under."""
         return [day for (day,) in rows.select(utc_day(self.spec.time_column)).distinct().collect()]
@@ -88,6 +102,12 @@ class DayTable:
         self.recover()
         self._write(rows, "append")
 
+    def append_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add a live job's batch without a shuffle, and only once however often it is offered."""
+        self.recover()
+        self.live_batches.stage(self._writer(self._dated(rows)), batch)
+        self.live_batches.publish(batch)
+
     def load(self, rows: DataFrame) -> None:
         """Make rows from elsewhere the whole content of the days that they fall on."""
         self.recover()
@@ -160,26 +180,28 @@ class DayTable:
             }
         )
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return self._checked(rows).withColumn("day", utc_day(self.spec.time_column))
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        spec = self.spec
-        layout = ["day", *spec.lookup_columns, spec.time_column]
-        dated = self._checked(rows).withColumn("day", utc_day(spec.time_column))
         # An append may be tiny, so Spark is left to shrink its number of tasks, and so of files.
         tasks = [] if mode == "append" else [task_count(self.spark)]
         # Ranges split a busy day or player over as many tasks as it needs. Copies of one row are
         # told apart by the task that they come from.
-        writer = (
-            dated.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*tasks, *layout, "_origin")
+        clustered = (
+            self._dated(rows)
+            .withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(*tasks, *self._layout, "_origin")
             .drop("_origin")
-            .sortWithinPartitions(*layout)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
         )
+        writer = self._writer(clustered).option("partitionOverwriteMode", "dynamic")
+        writer.mode(mode).parquet(self.path)
+
+    def _writer(self, dated: DataFrame) -> DataFrameWriter:
+        writer = folders.marking_writer(dated.sortWithinPartitions(*self._layout))
         # Statistics serve the leading lookup column; the others need a Bloom filter.
-        for name in spec.lookup_columns[1:]:
+        for name in self.spec.lookup_columns[1:]:
             writer = writer.option(
                 f"parquet.bloom.filter.expected.ndv#{name}", _LOOKUP_VALUES_PER_ROW_GROUP
             )
-        writer.parquet(self.path)
+        return writer.partitionBy("day")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -11,7 +12,8 @@ from rallyline.session import is_single_machine
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Named in full, since every dot would be another call into the JVM.
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -50,6 +52,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its final path, unless an earlier attempt has put it there already."""
+    file_system, source_path = _resolve(spark, source)
+    target_path = _resolve(spark, target)[1]
+    if not (file_system.exists(target_path) or file_system.rename(source_path, target_path)):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if the folder is absent."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -69,14 +79,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_single_machine(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rallyline-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@functools.cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="rallyline-")
 
 
 class Workspace:

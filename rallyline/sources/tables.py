@@ -35,8 +35,8 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
 def stream_parquet(
     spark: SparkSession, path: str, columns: dict[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file or folder as a stream, oldest file first."""
-    reader = spark.readStream.schema(ddl(columns))
+    """A Parquet file or folder, which may be split by day, as a stream, oldest file first."""
+    reader = spark.readStream.schema(ddl(columns | {"day": "date"}))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_file(spark, path):
@@ -46,6 +46,13 @@ def stream_parquet(
     return reader.parquet(path).select(*columns)
 
 
+def stream_in_batches(rows: DataFrame, path: str, batches: int) -> DataFrame:
+    """Copy a table to a new folder, and stream that in ``batches`` parts of no particular order."""
+    files = task_count(rows.sparkSession)
+    rows.repartition(batches * files).write.parquet(path)
+    return stream_parquet(rows.sparkSession, path, dict(rows.dtypes), files)
+
+
 def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
     """Deal out the rows read from ``path`` if it is too small to give each core a split.
 

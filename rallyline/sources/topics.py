@@ -5,6 +5,7 @@ Both kinds are read as ``MESSAGE_COLUMNS``, so a job does not know which one it
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rallyline.schemas import MESSAGE_COLUMNS, ddl
 from rallyline.session import task_count
 from rallyline.sources import folders
+from rallyline.sources.batch_tables import BatchPublisher
 from rallyline.sources.tables import spread_if_small, stream_parquet
 
 # Producer settings: every replica acknowledges, three retries, 10 ms of batching, gzip.
@@ -28,6 +30,7 @@ DELIVERY_OPTIONS = {
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
 _IDS_PER_TASK = 1 << 33
 
+_PARTITIONS_PER_BATCH = 1 << 20
 _MIN_MESSAGES_PER_FILE = 1_000
 _PLACE = ("msg_partition", "msg_offset")
 
@@ -76,6 +79,10 @@ class KafkaTopic:
         """Send ``msg_key`` and ``msg_value``, at least once. Other columns become headers."""
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 
+    def send_batch(self, messages: DataFrame, batch: int) -> None:
+        """Send a live job's batch. Kafka gets it again if the batch is retried."""
+        self.send(messages)
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Like ``send``, for a stream."""
         writer = to_kafka_records(messages).writeStream
@@ -122,9 +129,9 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream, from its first record."""
+        """The topic as a stream, from its first record. Every batch is dealt over all tasks."""
         records = stream_parquet(spark, self.path, MESSAGE_COLUMNS, self.files_per_batch)
-        return spread_if_small(records, self.path, *_PLACE)
+        return records.repartition(task_count(spark), *_PLACE)
 
     def read(self, spark: SparkSession, headers: dict[str, str] | None = None) -> DataFrame:
         """Every record with its ``topic``, and the named extra columns that were sent with it."""
@@ -137,14 +144,14 @@ class FolderTopic:
         first_free = 0
         if folders.exists(spark, self.path):
             first_free = self.read(spark).agg(F.max("msg_partition") + 1).first()[0] or 0
-        records = messages.withColumns(
-            {
-                "msg_partition": F.spark_partition_id().cast("bigint") + first_free,
-                "msg_offset": F.monotonically_increasing_id() % _IDS_PER_TASK,
-                "broker_time": F.current_timestamp(),
-            }
-        )
-        records.write.mode("append").parquet(self.path)
+        _as_records(messages, first_free).write.mode("append").parquet(self.path)
+
+    def send_batch(self, messages: DataFrame, batch: int) -> None:
+        """Append a batch of the live job that owns the topic, once however often it is offered."""
+        publisher = BatchPublisher(messages.sparkSession, self.path)
+        records = _as_records(messages, batch * _PARTITIONS_PER_BATCH)
+        publisher.stage(folders.marking_writer(records), batch)
+        publisher.publish(batch)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """Forward another topic's records exactly once, under their own partition and offset."""
@@ -162,10 +169,12 @@ def open_topic(address: str, name: str, per_batch: int | None = None) -> Topic:
     return KafkaTopic(other_name or name, brokers, messages_per_batch=per_batch)
 
 
-def paced_copy(spark: SparkSession, topic: FolderTopic, path: str, batches: int) -> FolderTopic:
-    """Copy a recorded topic so that a stream gets it in arrival order, in about ``batches`` parts.
+def paced_copy(
+    spark: SparkSession, topic: FolderTopic, path: str, batches: int
+) -> Iterator[FolderTopic]:
+    """Copy a recorded topic in about ``batches`` parts by arrival, yielding the copy after each.
 
-    The parts are written one after another, since a file stream takes the oldest files first. No
+    A stream of the copy gets the parts in that order, since it takes the oldest files first. No
     part has more files than a batch takes, so none is spread over more than two batches.
     Spark's lateness filter lags by one batch, so records of one part never make each other late.
     """
@@ -182,4 +191,14 @@ def paced_copy(spark: SparkSession, topic: FolderTopic, path: str, batches: int)
         if until is not None:
             part = part.where(F.col("broker_time") <= F.timestamp_micros(F.lit(until)))
         part.repartition(files, *_PLACE).write.mode("append").parquet(path)
-    return FolderTopic(topic.name, path, files_per_batch=files)
+        yield FolderTopic(topic.name, path, files_per_batch=files)
+
+
+def _as_records(messages: DataFrame, first_partition: int) -> DataFrame:
+    return messages.withColumns(
+        {
+            "msg_partition": F.spark_partition_id().cast("bigint") + first_partition,
+            "msg_offset": F.monotonically_increasing_id() % _IDS_PER_TASK,
+            "broker_time": F.current_timestamp(),
+        }
+    )

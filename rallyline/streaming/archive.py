@@ -2,60 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rallyline.operators import wire
-from rallyline.operators.rows import first_per_group, not_yet_in
 from rallyline.schemas import ARRIVAL_ORDER, Feed
+from rallyline.sources import folders
 from rallyline.sources.batch_tables import BatchLog
 from rallyline.sources.day_table import DayTable
-from rallyline.streaming.job import StreamJob
+from rallyline.sources.tables import stream_parquet
+from rallyline.streaming.once import OnceJob
 
 
-class ArchiveJob(StreamJob):
+class ArchiveJob(OnceJob):
     """A feed's messages to its day-split table. Stored rows win, then the first valid message.
 
-    The table itself says which ids are known. So no event is too late, the job has no state that
-    grows, and a retried batch adds only what its first attempt did not.
-
-    Args:
-        spark: The session.
-        target: The folder that holds the feed's table and its quarantine.
-        feed: The wire format and the table.
-        same_day_ids: Look for a known id only on the days that a batch's events fall on. That is
-            exact for a sender that never resends an id under another date, and it makes the cost of
-            a batch independent of the archive's age.
+    The events that the table holds at the job's first start are made known to it then. After that,
+    add rows from elsewhere only through ``seed``.
     """
 
-    def __init__(self, spark: SparkSession, target: str, feed: Feed, same_day_ids: bool = False):
-        self.name = f"archive_{feed.table.name}"
+    arrival_order = ARRIVAL_ORDER
+
+    def __init__(self, spark: SparkSession, target: str, feed: Feed):
+        name = feed.table.name
+        self.name = f"archive_{name}"
         self.feed = feed
-        self.same_day_ids = same_day_ids
+        self.identity = feed.identity
         self.table = DayTable.under(spark, target, feed.table)
-        self.quarantine = BatchLog(
-            spark, f"{target}/{feed.table.name}_rejects", wire.REJECT_COLUMNS
-        )
+        self.quarantine = BatchLog(spark, f"{target}/{name}_rejects", wire.REJECT_COLUMNS)
+        self._known = f"{target}/{name}_known"
 
     def seed(self, events: DataFrame) -> None:
-        """Add events that are stored elsewhere, unchanged and each once."""
-        self._insert_new(events.distinct())
+        """Add events that are stored elsewhere, unchanged and each once, while the job rests."""
+        stored = self._identities(self.table.read_days(self.table.days()))
+        if folders.is_committed(self.table.spark, self._known):
+            self._make_known(events)
+        is_stored = super().sighting() == F.col("identity")
+        self.table.append(events.distinct().join(stored, is_stored, "left_anti"))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def decode(self, stream: DataFrame) -> DataFrame:
         return wire.conform(stream, self.feed)
 
+    def sighting(self) -> Column:
+        return F.when(F.col("reason").isNull(), super().sighting())
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        spark = self.table.spark
+        if not folders.is_committed(spark, self._known):
+            self._make_known(self.table.read())
+        columns = dict(self._identities(self.table.read_days([])).dtypes)
+        return super().transform(stream, stream_parquet(spark, self._known, columns))
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.quarantine.append(wire.refused(rows), batch)
-        self._insert_new(first_per_group(wire.accepted(rows), ["event_id"], ARRIVAL_ORDER))
+        self.quarantine.append(wire.refused(rows.select("row.*")), batch)
+        super().write_batch(rows, batch)
+
+    def store(self, fresh: DataFrame, batch: int) -> None:
+        self.table.append_batch(fresh, batch)
 
     def outputs(self) -> list[BatchLog]:
         return [self.quarantine]
 
     def read(self) -> DataFrame:
-        """The archive, with each event's UTC date as ``event_day``."""
-        event_id, event_time, *rest = self.feed.table.columns
-        archive = self.table.read().withColumnRenamed("day", "event_day")
-        return archive.select(event_id, event_time, "event_day", *rest)
-
-    def _insert_new(self, events: DataFrame) -> None:
-        days = self.table.days_of(events) if self.same_day_ids else self.table.days()
-        self.table.append(not_yet_in(events, self.table.read_days(days), ["event_id"]))
+        """The archive, with the UTC date of its time column beside that."""
+        key, time, *rest = self.feed.table.columns
+        day = F.col("day").alias(time.replace("_time", "_day"))
+        return self.table.read().select(key, time, day, *rest)
+
+    def _identities(self, events: DataFrame) -> DataFrame:
+        return events.select(super().sighting().alias("identity"))
+
+    def _make_known(self, events: DataFrame) -> None:
+        folders.marking_writer(self._identities(events)).mode("append").parquet(self._known)

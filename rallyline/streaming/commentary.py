@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,11 +17,12 @@ from rallyline.operators.commentary_audit import DELAY_TARGET
 from rallyline.operators.feed_audit import BATCH_INTERVAL
 from rallyline.operators.ordered import SLICE_WIDTH
 from rallyline.operators.rows import thin_copies
-from rallyline.schemas import MESSAGE_COLUMNS, TENNIS_FEED
+from rallyline.schemas import AI_COMMENTARY, MESSAGE_COLUMNS, TENNIS_FEED
 from rallyline.sources.batch_tables import BatchLog
+from rallyline.sources.day_table import DayTable
 from rallyline.sources.jdbc import JdbcTable
 from rallyline.sources.topics import Topic
-from rallyline.streaming.job import StreamJob, start_query
+from rallyline.streaming.job import StreamJob, WatermarkedJob, start_query
 
 
 def start_routing(
@@ -45,8 +46,9 @@ def start_routing(
 class CommentaryJob(StreamJob):
     """Tennis messages to one stored and announced line per notable ace with a well-formed id.
 
-    Announcements are made from the stored lines, and a stored batch is not written again, so a
-    restart neither pays the model twice nor announces other words than it stored.
+    Lines are first logged with their message and match. The day-split commentary table and the
+    announcements are made from that log, whose batches are never written again, so a restart
+    neither pays the model twice nor announces other words than it stored.
     """
 
     name = "commentary"
@@ -65,6 +67,7 @@ class CommentaryJob(StreamJob):
         origin = {"msg_partition": "bigint", "msg_offset": "bigint"}
         columns = origin | LINE_COLUMNS | {"match_id": "string", "event_time": "timestamp"}
         self.lines = BatchLog(spark, f"{target}/commentary", columns)
+        self.table = DayTable.under(spark, target, AI_COMMENTARY)
         self.outbox = BatchLog(spark, f"{target}/commentary_outbox", notifications.OUTBOX_COLUMNS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -76,6 +79,7 @@ class CommentaryJob(StreamJob):
         if not self.lines.has(batch):
             self.lines.append(self.commentator.with_lines(rows), batch)
         stored = self.lines.read([batch])
+        self.table.append_batch(stored, batch)
         if self.database and not self.outbox.has(batch):
             self.database.append(stored)
         self.outbox.append(notifications.with_announcement(stored), batch)
@@ -88,23 +92,11 @@ class CommentaryJob(StreamJob):
         return self.lines.read()
 
 
-class MatchCommentaryJob(CommentaryJob):
-    """Commentary for the match board: on every notable ace of a known time, player and match.
-
-    The board finds lines by match, so the event's id is kept as it was sent, whatever its form.
-    """
-
-    name = "match_commentary"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return wire.timed_events(wire.mentioning(stream, "ace")).where(self.rule.holds())
-
-
-class CommentaryDelayJob(StreamJob):
+class CommentaryDelayJob(WatermarkedJob):
     """A stream of events joined with the stream of their ``lines``, whichever comes first.
 
-    A line matches if it was written within ``horizon`` of its event. Either stream may run up to
-    ``lateness`` behind itself; rows that can no longer match after that leave the state.
+    A line matches if it was written within ``horizon`` of its event. After the backlog, either
+    stream may run up to ``lateness`` behind itself; rows that can no longer match leave the state.
     """
 
     name = "commentary_delay"
@@ -132,27 +124,33 @@ class CommentaryDelayJob(StreamJob):
         self.delays = BatchLog(spark, f"{target}/commentary_delays", columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        return self._matched(*self._sides(stream))
+
+    def transform_live(self, stream: DataFrame, backlog_end: Column) -> DataFrame:
+        events, lines = self._sides(stream)
         lateness = interval_text(self.lateness)
+        return self._matched(
+            events.withWatermark("event_time", lateness), lines.withWatermark("created_at", lateness)
+        )
+
+    def _sides(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
         played, deadline = F.col("event_time"), F.col("event_time") + self.horizon
         # Joining on a time slice too spreads the lines of an event that is spoken of without end.
         slices = F.sequence(time_step(played, SLICE_WIDTH), time_step(deadline, SLICE_WIDTH))
-        key = ["event_id", "slice"]
-        # Copies go before the join, where they would multiply.
-        events = (
-            thin_copies(stream.select("event_id", "match_id", "player", played))
-            .withColumn("slice", F.explode(slices))
-            .withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(key)
-        )
-        lines = (
-            thin_copies(self.lines.select("event_id", "created_at"))
-            .withColumn("slice", time_step("created_at", SLICE_WIDTH))
-            .withWatermark("created_at", lateness)
-            .dropDuplicates()
+        events = thin_copies(stream.select("event_id", "match_id", "player", played))
+        lines = thin_copies(self.lines.select("event_id", "created_at"))
+        return (
+            events.withColumn("slice", F.explode(slices)),
+            lines.withColumn("slice", time_step("created_at", SLICE_WIDTH)),
         )
+
+    def _matched(self, events: DataFrame, lines: DataFrame) -> DataFrame:
+        played, deadline = F.col("event_time"), F.col("event_time") + self.horizon
         delay = micros_between(played, "created_at")
+        # Copies go before the join, where they would multiply.
         return (
-            events.join(lines, key)
+            events.dropDuplicates()
+            .join(lines.dropDuplicates(), ["event_id", "slice"])
             .where((F.col("created_at") >= played) & (F.col("created_at") <= deadline))
             .withColumns({"delay_us": delay, "within_target": delay <= micros(DELAY_TARGET)})
         )

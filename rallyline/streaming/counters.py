@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,28 +11,23 @@ from rallyline.functions.tennis import is_ace
 from rallyline.operators import ordered, wire
 from rallyline.operators.match_progress import PLAY_ORDER, PLAYER_IN_MATCH
 from rallyline.operators.racing import DRIVER_IN_RACE
-from rallyline.operators.rows import first_per_group, not_yet_in
 from rallyline.schemas import ARRIVAL_ORDER, LAP_FEED, TENNIS_FEED, Feed
-from rallyline.sources.batch_tables import BatchLog
-from rallyline.streaming.job import StreamJob
-from rallyline.streaming.running_log import RunningLog, from_earliest
+from rallyline.sources.batch_tables import BatchPublisher
+from rallyline.streaming.once import OnceJob
+from rallyline.streaming.running_log import RunningLog
 
 
-class CounterJob(StreamJob):
-    """Stamps the first message of every event with running measures, in event-time order.
+class CounterJob(OnceJob):
+    """Stamps the first message of every event with running measures, in event-time order."""
 
-    A redelivery is recognised however late it comes, since it has its event's time. An id that is
-    used again for a later time is recognised up to ``id_memory`` later, or always if that is None.
-    """
+    identity = ("event_id",)
+    arrival_order = ARRIVAL_ORDER
 
     feed: Feed
     keys: tuple[str, ...]
     inputs: tuple[str, ...]
 
-    def __init__(
-        self, spark: SparkSession, target: str, id_memory: timedelta | None = timedelta(days=2)
-    ):
-        self.id_memory = id_memory
+    def __init__(self, spark: SparkSession, target: str):
         self._required = ("event_id", *self.keys, "event_time")
         columns = {name: self.feed.table.columns[name] for name in self._required + self.inputs}
         path = f"{target}/{self.name}"
@@ -43,20 +37,14 @@ class CounterJob(StreamJob):
     def measures(self) -> dict[str, ordered.Running]:
         """The columns to stamp, made from ``inputs``."""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def decode(self, stream: DataFrame) -> DataFrame:
         return wire.decode_events(stream, self.feed, self._required, self.inputs)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        fresh = first_per_group(rows, ["event_id"], ARRIVAL_ORDER)
-        if earlier := self.log.versions.batches(before=batch):
-            known = self.log.versions.read(earlier)
-            if self.id_memory is not None:
-                known = known.where(from_earliest(rows, "event_time", self.id_memory))
-            fresh = not_yet_in(fresh, known, ["event_id"])
+    def store(self, fresh: DataFrame, batch: int) -> None:
         self.log.add(fresh, batch)
 
-    def outputs(self) -> list[BatchLog]:
-        return [self.log.versions]
+    def outputs(self) -> list[BatchPublisher]:
+        return [self.log.batches]
 
     def read(self) -> DataFrame:
         """Every event with its final stamps."""

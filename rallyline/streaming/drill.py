@@ -2,55 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import copy
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from rallyline.sources.batch_tables import BatchLog, KeyedTable
 from rallyline.streaming.job import StreamJob
 
 
-class _Interrupted(StreamJob):
-    """A job that halts after it has stored a batch and before Spark has recorded that."""
+def halt_midway(job: StreamJob, stream: DataFrame, checkpoint: str, after_batch: int = 1) -> bool:
+    """Work on a backlog, but halt once a batch is stored and before Spark has recorded that.
 
-    def __init__(self, job: StreamJob, after_batch: int):
-        self.name, self.output_mode = job.name, job.output_mode
-        self.job = job
-        self.after_batch = after_batch
-        self.has_halted = False
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.job.transform(stream)
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.job.write_batch(rows, batch)
-        if batch >= self.after_batch:
-            self.has_halted = True
-            raise InterruptedError(
-                f"Restart drill: {self.name} halts on purpose after batch {batch}."
-            )
+    Returns:
+        Whether the backlog was long enough for the halt to happen.
+    """
+    has_halted = False
 
-    def outputs(self) -> Sequence[BatchLog | KeyedTable]:
-        return self.job.outputs()
+    def write_and_halt(rows: DataFrame, batch: int) -> None:
+        nonlocal has_halted
+        job.write_batch(rows, batch)
+        if batch >= after_batch:
+            has_halted = True
+            raise InterruptedError(f"Drill: {job.name} halts on purpose after batch {batch}.")
 
-    def read(self) -> DataFrame:
-        return self.job.read()
+    halting = copy.copy(job)
+    halting.write_batch = write_and_halt
+    try:
+        halting.drain(stream, checkpoint)
+    except StreamingQueryException:
+        if not has_halted:
+            raise
+    return has_halted
 
 
 def drain_with_restart(
     job: StreamJob, stream: DataFrame, checkpoint: str, after_batch: int = 1
 ) -> bool:
-    """Work off a backlog with one stop on the way, after which a stored batch is delivered again.
-
-    Returns:
-        Whether the backlog was long enough for the stop to happen.
-    """
-    interrupted = _Interrupted(job, after_batch)
-    try:
-        interrupted.drain(stream, checkpoint)
-    except StreamingQueryException:
-        if not interrupted.has_halted:
-            raise
+    """``halt_midway``, and then work off the rest, starting with the stored batch over again."""
+    if has_halted := halt_midway(job, stream, checkpoint, after_batch):
         job.drain(stream, checkpoint)
-    return interrupted.has_halted
+    return has_halted

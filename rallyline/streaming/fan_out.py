@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rallyline.operators import dashboard
 from rallyline.operators.commentary import Commentator
 from rallyline.operators.feed_audit import BATCH_INTERVAL
-from rallyline.streaming.commentary import MatchCommentaryJob
-from rallyline.streaming.job import StreamJob
-from rallyline.streaming.serve_stats import WindowStatsJob
+from rallyline.streaming.commentary import CommentaryJob
+from rallyline.streaming.job import StreamJob, WatermarkedJob
+from rallyline.streaming.serve_stats import LiveStatsJob
 
 _POLL_SECONDS = 1
 
@@ -27,8 +27,8 @@ class FanOut:
         self.queries: dict[StreamJob, StreamingQuery] = {}
 
     def start(self, *jobs: StreamJob, interval: timedelta | None = BATCH_INTERVAL) -> None:
-        """Start or resume some of the jobs, by default all."""
-        for job in jobs or self.jobs:
+        """Start or resume some of the jobs, by default all. Those that await a backlog go last."""
+        for job in sorted(jobs or self.jobs, key=lambda job: isinstance(job, WatermarkedJob)):
             self.queries[job] = job.start(self.stream, self.checkpoint, interval)
 
     def stop(self, *jobs: StreamJob) -> None:
@@ -47,12 +47,15 @@ class FanOut:
             self.stop()
 
 
-class MatchBoard:
-    """The whole flow from the tennis topic to the board of matches."""
+class LiveDashboard:
+    """The whole flow from the tennis topic to what the dashboard shows.
+
+    The target is a data folder, so the named dashboard queries can read it too while the jobs run.
+    """
 
     def __init__(self, spark: SparkSession, target: str, commentator: Commentator):
-        self.stats = WindowStatsJob(spark, target)
-        self.commentary = MatchCommentaryJob(spark, target, commentator)
+        self.stats = LiveStatsJob(spark, target)
+        self.commentary = CommentaryJob(spark, target, commentator)
 
     def run(
         self, messages: DataFrame, checkpoint: str, interval: timedelta | None = BATCH_INTERVAL
@@ -60,6 +63,11 @@ class MatchBoard:
         """Keep the statistics and the commentary current."""
         FanOut(messages, checkpoint, self.stats, self.commentary).run(interval)
 
-    def read(self) -> DataFrame:
-        """The board, from what has been stored."""
+    def board(self) -> DataFrame:
+        """The board of matches, from what has been stored."""
         return dashboard.match_board(self.stats.revisions.read(), self.commentary.read())
+
+    def panels(self, as_of: datetime, range_seconds: int) -> DataFrame:
+        """The history, live and commentary panels, from what has been stored."""
+        revisions, lines = self.stats.revisions.read(), self.commentary.table.read()
+        return dashboard.panels(revisions, lines, as_of, range_seconds)

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rallyline.functions.times import interval_text
 from rallyline.operators.feed_audit import BATCH_INTERVAL
 from rallyline.session import default_settings, state_settings
 from rallyline.sources import folders
-from rallyline.sources.batch_tables import BatchLog, KeyedTable
+from rallyline.sources.batch_tables import BatchFolders, KeyedTable
 from rallyline.sources.tables import cached
 
 
+def query_name(name: str, checkpoint: str) -> str:
+    """A job's name in Spark, with a suffix that lets one session run it against two checkpoints."""
+    return f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
+
+
 def start_query(
     writer: DataStreamWriter, name: str, checkpoint: str, interval: timedelta | None
 ) -> StreamingQuery:
@@ -30,8 +37,7 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(interval))
-    # The suffix lets one session run the same job against two checkpoints.
-    writer = writer.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
+    writer = writer.queryName(query_name(name, checkpoint))
     return writer.option("checkpointLocation", f"{checkpoint}/{name}").start()
 
 
@@ -50,7 +56,7 @@ class StreamJob(ABC):
         """Store one non-empty batch. Doing so again for the same batch must change nothing."""
 
     @abstractmethod
-    def outputs(self) -> Sequence[BatchLog | KeyedTable]:
+    def outputs(self) -> Sequence[BatchFolders | KeyedTable]:
         """The tables whose batches are numbered by this job's checkpoint."""
 
     @abstractmethod
@@ -61,15 +67,7 @@ class StreamJob(ABC):
         self, stream: DataFrame, checkpoint: str, interval: timedelta | None = BATCH_INTERVAL
     ) -> StreamingQuery:
         """Start or resume the job; see ``start_query`` and ``state_settings``."""
-        spark = stream.sparkSession
-        is_new = not folders.exists(spark, f"{checkpoint}/{self.name}/offsets")
-        for table in self.outputs():
-            if is_new and table.batches():
-                # Batches would be numbered from 0 again, and be taken for ones already written.
-                raise ValueError(f"{table.path} was written under another checkpoint.")
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        with default_settings(spark, state_settings(spark)):
-            return start_query(writer.foreachBatch(self._on_batch), self.name, checkpoint, interval)
+        return self._start(self.transform(stream), checkpoint, interval)
 
     def drain(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         """Work off what is waiting, and return the finished query."""
@@ -77,8 +75,53 @@ class StreamJob(ABC):
         query.awaitTermination()
         return query
 
+    def _start(
+        self, results: DataFrame, checkpoint: str, interval: timedelta | None
+    ) -> StreamingQuery:
+        spark = results.sparkSession
+        is_new = not folders.exists(spark, f"{checkpoint}/{self.name}/offsets")
+        for table in self.outputs():
+            if is_new and table.last() >= 0:
+                # Batches would be numbered from 0 again, and be taken for ones already written.
+                raise ValueError(f"{table.path} was written under another checkpoint.")
+        writer = results.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        with default_settings(spark, state_settings(spark)):
+            return start_query(writer, self.name, checkpoint, interval)
+
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # Counting runs every partition, which Spark needs in order to commit the batch's state.
         with cached(rows):
             if rows.count():
                 self.write_batch(rows, batch)
+
+
+class WatermarkedJob(StreamJob):
+    """A job with a lateness limit, which applies only to what arrives after its backlog.
+
+    The backlog is all that is waiting at the job's first start. It is worked off by ``transform``,
+    which sets no watermark, so neither its order nor the size of its batches matters. The
+    checkpoint then notes where it ended, and ``transform_live`` carries on with the same state.
+    """
+
+    @abstractmethod
+    def transform_live(self, stream: DataFrame, backlog_end: Column) -> DataFrame:
+        """``transform`` with a watermark. The backlog reached ``backlog_end``, which may be null."""
+
+    def newest_micros(self) -> int | None:
+        """The event time that the stored results have reached, if the job has a use for it."""
+        return None
+
+    def start(
+        self, stream: DataFrame, checkpoint: str, interval: timedelta | None = BATCH_INTERVAL
+    ) -> StreamingQuery:
+        """Start or resume the job. This returns only once the backlog has been worked off."""
+        spark, note = stream.sparkSession, f"{checkpoint}/{self.name}/backlog_end"
+        if not folders.child_names(spark, note):
+            backlog = super().start(stream, checkpoint, interval=None)
+            backlog.awaitTermination()
+            folders.make_folder(spark, f"{note}/{json.dumps(self.newest_micros())}")
+            if interval is None:
+                return backlog
+        end = F.lit(json.loads(folders.child_names(spark, note)[0])).cast("bigint")
+        results = self.transform_live(stream, F.timestamp_micros(end))
+        return self._start(results, checkpoint, interval)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyline.operators import health, ordered
+from rallyline.operators import health, ordered, wire
 from rallyline.operators.traffic import request_counts
-from rallyline.sources.batch_tables import BatchLog, KeyedTable
+from rallyline.schemas import HEALTH_FEED
+from rallyline.sources.batch_tables import BatchLog, BatchPublisher, KeyedTable
 from rallyline.streaming.job import StreamJob
-from rallyline.streaming.running_log import RunningLog, from_earliest
+from rallyline.streaming.once import OnceJob
+from rallyline.streaming.running_log import RunningLog
 
 _HEARTBEAT_KEY = ["component", "beat_time"]
 _HEARTBEAT_COLUMNS = {
@@ -21,32 +23,27 @@ _HEARTBEAT_COLUMNS = {
 _ALERT_COLUMNS = _HEARTBEAT_COLUMNS | {"previous_severity": "string"}
 
 
-class RequestCountsJob(StreamJob):
-    """The request log to totals per method and endpoint. A request counts once, however late.
+def heartbeats_of(messages: DataFrame) -> DataFrame:
+    """The valid heartbeats among the messages of their topic, as ``HealthAlertsJob`` takes them."""
+    return wire.accepted(wire.conform(messages, HEALTH_FEED))
 
-    That takes one state entry per request, which is never dropped.
-    """
+
+class RequestCountsJob(OnceJob):
+    """The request log to totals per method and endpoint. A request counts once, however late."""
 
     name = "request_counts"
-    output_mode = "update"
+    identity = ("request_id",)
 
     def __init__(self, spark: SparkSession, target: str):
         self._labels = ["metric", "http_method", "endpoint"]
         columns = dict.fromkeys(self._labels, "string") | {"total": "bigint"}
         self.counters = KeyedTable(spark, f"{target}/request_counts", columns, self._labels)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle. On a stream
-        # the clock gives the batch's time, so a request is new if only one batch has seen it.
-        sightings = (
-            stream.withColumn("seen_at", F.current_timestamp())
-            .groupBy("request_id", "http_method", "endpoint")
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        )
-        return sightings.where("is_new").select("http_method", "endpoint")
+    def decode(self, stream: DataFrame) -> DataFrame:
+        return stream.select("request_id", "http_method", "endpoint")
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        both = request_counts(rows).unionByName(self.counters.read(before=batch))
+    def store(self, fresh: DataFrame, batch: int) -> None:
+        both = request_counts(fresh).unionByName(self.counters.read(before=batch))
         self.counters.replace(both.groupBy(*self._labels).agg(F.sum("total").alias("total")), batch)
 
     def outputs(self) -> list[KeyedTable]:
@@ -83,22 +80,20 @@ class HealthAlertsJob(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         beats = health.heartbeats(rows).withColumn("severity", health.severity())
-        self.colours.add(beats, batch, prefer=["status"])
-        stamped = self.colours.versions.read([batch]).select(*_ALERT_COLUMNS)
-        is_alert = F.col("severity") != F.coalesce("previous_severity", F.lit("green"))
-        news = stamped.where(is_alert).withColumn("withdrawn", F.lit(False))
-        if earlier := self.outbox.batches(before=batch):
-            sent = self._standing(earlier).where(from_earliest(stamped, "beat_time"))
-            void = sent.join(stamped.where(~is_alert), _HEARTBEAT_KEY, "left_semi")
-            news = news.subtract(sent).unionByName(void.withColumn("withdrawn", F.lit(True)))
-        self.outbox.append(news, batch)
-
-    def outputs(self) -> list[BatchLog]:
-        return [self.colours.versions]
+        written = self.colours.add(beats, batch, prefer=["status"])
+        is_alert = _is_alert(F.struct("severity", "previous_severity"))
+        raised = written.where(is_alert).select(*_ALERT_COLUMNS)
+        void = written.where(~is_alert & _is_alert(F.col("replaced")))
+        void = void.select("replaced.*").select(*_ALERT_COLUMNS, F.lit(True))
+        self.outbox.append(raised.withColumn("withdrawn", F.lit(False)).union(void), batch)
+
+    def outputs(self) -> list[BatchPublisher]:
+        return [self.colours.batches]
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        return self._standing(self.outbox.batches()).drop("withdrawn")
+        return self.outbox.read_latest(_HEARTBEAT_KEY).where("NOT withdrawn").drop("withdrawn")
+
 
-    def _standing(self, batches: list[int]) -> DataFrame:
-        return self.outbox.read_latest(_HEARTBEAT_KEY, batches).where(~F.col("withdrawn"))
+def _is_alert(beat: Column) -> Column:
+    return beat["severity"] != F.coalesce(beat["previous_severity"], F.lit("green"))

@@ -1,19 +1,21 @@
-"""A record of how a streaming job keeps up: intake, duration, lag and late rows per batch."""
+"""A record of how a streaming job keeps up: intake, duration, lag and state per batch."""
 
 from __future__ import annotations
 
 import json
+import queue
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 
 from rallyline.operators import ordered
 from rallyline.operators.feed_audit import BATCH_INTERVAL
 from rallyline.schemas import ddl
 from rallyline.sources.batch_tables import BatchLog
+from rallyline.streaming.job import StreamJob, query_name
 
 TARGET_EVENTS_PER_SECOND = 10_000
 
@@ -23,42 +25,49 @@ _COLUMNS = {
     "input_rows": "bigint",
     "duration_ms": "bigint",
     "state_rows": "bigint",
-    "late_rows_dropped": "bigint",
+    "contributions": "bigint",
     "consumer_lag": "bigint",
 }
 
 
-class ProgressLog:
-    """One row per finished batch of one job.
+def counted(stream: DataFrame, column: str) -> DataFrame:
+    """Have each batch's rows at this point counted into a column of the progress log."""
+    return stream.observe(column, F.count("*").alias("rows"))
+
 
-    ``late_rows_dropped`` is Spark's count of the contributions to closed windows that it refused;
-    events of one task that fall in the same window count as one contribution.
-    """
+class ProgressLog:
+    """One row per finished batch of one job."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._log = BatchLog(spark, path, _COLUMNS)
 
-    def record(self, query: StreamingQuery) -> None:
-        """Append the batches finished since the last call. Spark remembers only the last 100."""
-        recorded = max(self._log.batches(), default=-1)
-        reports = (json.loads(progress.json) for progress in query.recentProgress)
-        rows = [
-            _summary(report)
-            for report in reports
-            if report["batchId"] > recorded and "addBatch" in report["durationMs"]
-        ]
-        if rows:
-            table = self._spark.createDataFrame(pa.Table.from_pylist(rows), ddl(_COLUMNS))
-            self._log.append(table.coalesce(1), rows[-1]["batch_id"])
-
-    def follow(self, query: StreamingQuery, every: timedelta = timedelta(minutes=1)) -> None:
-        """Record a query's batches until it ends."""
+    def follow(
+        self,
+        job: StreamJob,
+        stream: DataFrame,
+        checkpoint: str,
+        interval: timedelta | None = BATCH_INTERVAL,
+    ) -> None:
+        """Run a job until it ends, and record each of its batches as that finishes."""
+        recorder = _Recorder(self, query_name(job.name, checkpoint))
+        self._spark.streams.addListener(recorder)
         try:
-            while not query.awaitTermination(every.total_seconds()):
-                self.record(query)
+            job.start(stream, checkpoint, interval).awaitTermination()
+            recorder.await_reports()
         finally:
-            self.record(query)
+            self._spark.streams.removeListener(recorder)
+
+    def record(self, report: dict) -> None:
+        """Append the batch of one of Spark's progress reports, unless it is there already."""
+        if "addBatch" in report["durationMs"]:
+            row = pa.Table.from_pylist([_summary(report)])
+            table = self._spark.createDataFrame(row, ddl(_COLUMNS))
+            self._log.append(table.coalesce(1), report["batchId"])
+
+    def read(self) -> DataFrame:
+        """The recorded batches."""
+        return self._log.read()
 
     def report(self, backlog: int | None = None) -> DataFrame:
         """The recorded batches, each with its rate and whether it met the two targets.
@@ -67,7 +76,7 @@ class ProgressLog:
         and the lag is what was left of them after each batch.
         """
         batches = ordered.with_running(
-            self._log.read(), [], ["started_at", "batch_id"], {"taken": ordered.total("input_rows")}
+            self.read(), [], ["started_at", "batch_id"], {"taken": ordered.total("input_rows")}
         )
         rate = F.try_divide(F.col("input_rows") * 1000, "duration_ms")
         return batches.withColumns(
@@ -80,16 +89,50 @@ class ProgressLog:
         ).drop("taken")
 
 
+class _Recorder(StreamingQueryListener):
+    """Hands the reports of the queries of one name to a log, on Spark's listener thread."""
+
+    def __init__(self, log: ProgressLog, name: str):
+        self._log, self._name = log, name
+        self._runs = set()
+        self._outcomes: queue.SimpleQueue[Exception | None] = queue.SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._name:
+            self._runs.add(event.runId)
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId in self._runs:
+            try:
+                self._log.record(json.loads(event.progress.json))
+            except Exception as error:
+                # Spark would only log it.
+                self._outcomes.put(error)
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId in self._runs:
+            self._outcomes.put(None)
+
+    def await_reports(self) -> None:
+        """Wait for the last report of every run, and raise what kept any from being stored."""
+        for _ in self._runs:
+            if error := self._outcomes.get():
+                raise error
+
+
 def _summary(report: dict) -> dict[str, object]:
     stores = report["stateOperators"]
     lags = [lag for lag in map(_offsets_behind, report["sources"]) if lag is not None]
+    # A job that reads its source twice counts its own input, as Spark would count that twice.
+    observed = {name: row["rows"] for name, row in report.get("observedMetrics", {}).items()}
+    taken = sum(source["numInputRows"] for source in report["sources"])
     return {
         "batch_id": report["batchId"],
         "started_at": datetime.fromisoformat(report["timestamp"]),
-        "input_rows": sum(source["numInputRows"] for source in report["sources"]),
+        "input_rows": observed.get("input_rows", taken),
         "duration_ms": report["durationMs"]["triggerExecution"],
         "state_rows": sum(store["numRowsTotal"] for store in stores),
-        "late_rows_dropped": sum(store["numRowsDroppedByWatermark"] for store in stores),
+        "contributions": observed.get("contributions"),
         "consumer_lag": sum(lags) if lags else None,
     }
 

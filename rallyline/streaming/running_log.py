@@ -2,35 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyline.functions.times import micros
+from rallyline.functions.times import DAY, HOUR, time_step
 from rallyline.operators.ordered import Running, with_running
 from rallyline.operators.rows import first_per_group
-from rallyline.sources.batch_tables import BatchLog, KeyedTable
-from rallyline.sources.folders import Workspace
-from rallyline.sources.tables import no_rows
-
-
-def from_earliest(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
-    """A filter for times from the earliest of ``rows`` less a margin, which reaches a file scan."""
-    earliest = rows.agg(F.min(F.unix_micros(time))).first()[0]
-    if earliest is None:
-        return F.lit(False)
-    return F.col(time) >= F.timestamp_micros(F.lit(earliest - micros(margin)))
+from rallyline.schemas import ddl
+from rallyline.sources import folders
+from rallyline.sources.batch_tables import BatchPublisher, KeyedTable
+from rallyline.sources.tables import cached, no_rows
 
 
 class RunningLog:
-    """A table of rows, each stamped with measures over its key's rows so far.
+    """A table of rows, split by day and hour, each stamped with measures over its key's so far.
 
     Per-key streaming state would pass a busy key through one task and hold rows back until a
     watermark. Here a batch is stamped at once by the sliced ``with_running``, starting from each
-    key's last stored row. A late row also reopens the stored rows behind it, which are stamped and
-    written again; readers take the last version. No row older than the batch's oldest is read.
+    key's last row. A late row also reopens its key's stored rows behind it, for which only those
+    hours are read. Rows whose stamps change are written again, and readers take the last version.
 
     Args:
         spark: The session.
@@ -50,68 +44,121 @@ class RunningLog:
         order: Sequence[str],
         measures: dict[str, Running],
     ):
+        self.spark = spark
         self.columns = columns
         self.keys = list(keys)
         self.order = list(order)
         self._measures = measures
-        self._before = {f"{name}_before": measure.before() for name, measure in measures.items()}
-        stored = dict(self._stamp(no_rows(spark, columns)).dtypes)
-        self.versions = BatchLog(spark, f"{path}/rows", stored)
-        self._last_rows = KeyedTable(spark, f"{path}/last_rows", stored, keys)
-        self._scratch = f"{path}/scratch"
+        values = no_rows(spark, columns).agg(
+            *(measure.fold(measure.value).alias(name) for name, measure in measures.items())
+        )
+        stamps = {name + end: kind for name, kind in values.dtypes for end in ("", "_before")}
+        self._stamped = columns | stamps
+        self._version = {"replaced": f"struct<{ddl(self._stamped)}>", "version": "bigint"}
+        self._rows = f"{path}/rows"
+        self._last_rows = KeyedTable(spark, f"{path}/last_rows", self._stamped, keys)
+        self.batches = BatchPublisher(spark, self._rows)
 
     def read(self) -> DataFrame:
         """Every row with its final stamps."""
-        return self.versions.read_latest(self.keys + self.order).drop(*self._before)
+        folders.make_folder(self.spark, self._rows)
+        return self._current(self._versions([self._rows])).select(*self.columns, *self._measures)
 
-    def add(self, fresh: DataFrame, batch: int, prefer: Sequence[str] = ()) -> None:
+    def add(self, fresh: DataFrame, batch: int, prefer: Sequence[str] = ()) -> DataFrame:
         """Stamp and store a batch of distinct rows.
 
         If a fresh row can be a stored one over again, the one that is least by ``prefer`` stands.
+
+        Returns:
+            The new and the changed rows, each with the version that it ``replaced``, if any.
         """
-        if not self.versions.has(batch):
-            fresh = fresh.select(*self.columns)
-            if self.versions.batches(before=batch):
-                self._continue_with(fresh, batch, prefer)
-            else:
-                self.versions.append(self._stamp(fresh), batch)
+        if not self.batches.has(batch):
+            with ExitStack() as caches:
+                rows = caches.enter_context(cached(self._as_versions(fresh)))
+                if self.batches.last(before=batch) >= 0:
+                    lasts = caches.enter_context(cached(self._lasts_of(rows, batch)))
+                    rows = caches.enter_context(cached(self._with_past(rows, lasts, prefer)))
+                self._stage(caches.enter_context(cached(self._stamp(rows))), batch)
+        return self._versions(self.batches.publish(batch))
+
+    def _as_versions(self, fresh: DataFrame) -> DataFrame:
+        """Rows to stamp have the version that they replace, or are a key's ``past`` summed up."""
+        absent = (f"CAST(NULL AS {self._version['replaced']}) AS {n}" for n in ("replaced", "past"))
+        return fresh.selectExpr(*self.columns, *absent)
+
+    def _lasts_of(self, fresh: DataFrame, batch: int) -> DataFrame:
+        """The last stored row of each fresh key, with the ``start`` of that key's fresh rows."""
+        starts = fresh.groupBy(*self.keys).agg(F.min(self.order[0]).alias("start"))
+        return starts.join(self._last_rows.read(before=batch), self.keys)
+
+    def _with_past(self, fresh: DataFrame, lasts: DataFrame, prefer: Sequence[str]) -> DataFrame:
+        """Add the stored rows that fresh ones overtake, and one row per key for all before."""
+        time = self.order[0]
+        is_overtaken = F.col(time) >= F.col("start")
+        after_last = {f"{name}_before": self._with_own(name) for name in self._measures}
+        pasts = lasts.where(~is_overtaken).withColumns(after_last)
+        rows, late = fresh, lasts.where(is_overtaken)
+        if spans := late.select(time_step("start", HOUR), time_step(time, HOUR)).distinct().collect():
+            stored = self._versions(self._hour_folders(spans))
+            starts = late.select(*self.keys, "start")
+            reopened = self._current(starts.join(stored, self.keys).where(is_overtaken))
+            firsts = first_per_group(reopened, self.keys, self.order)
+            pasts = pasts.union(firsts.select(*pasts.columns))
+            rows = rows.union(reopened.select(*self.columns, F.struct(*self._stamped), F.lit(None)))
+        if prefer:
+            best = F.min_by(F.struct(*self.columns), F.struct(*prefer)).alias("best")
+            merged = rows.groupBy(*self.keys, *self.order).agg(best, F.max("replaced").alias("old"))
+            rows = merged.selectExpr("best.*", "old AS replaced", "NULL AS past")
+        ahead = pasts.withColumn(time, F.timestamp_micros(F.unix_micros("start") - 1))
+        return rows.union(ahead.select(*self.columns, F.lit(None), F.struct(*self._stamped)))
+
+    def _stamp(self, rows: DataFrame) -> DataFrame:
+        past = F.col("past")
+        before = {
+            f"{name}_before": replace(
+                measure.before(),
+                value=F.when(past.isNull(), measure.value).otherwise(past[f"{name}_before"]),
+            )
+            for name, measure in self._measures.items()
+        }
+        stamps = {
+            name: self._with_own(name) if measure.inclusive else F.col(f"{name}_before")
+            for name, measure in self._measures.items()
+        }
+        running = with_running(rows, self.keys, self.order, before).where(past.isNull())
+        return running.withColumns(stamps).select(*self._stamped, "replaced")
+
+    def _with_own(self, name: str) -> Column:
+        measure = self._measures[name]
+        return measure.merge(F.col(f"{name}_before"), measure.value)
+
+    def _stage(self, stamped: DataFrame, batch: int) -> None:
         newest_first = [F.desc(name) for name in self.order]
-        written = self.versions.read([batch])
-        self._last_rows.upsert(first_per_group(written, self.keys, newest_first), batch)
-
-    def _continue_with(self, fresh: DataFrame, batch: int, prefer: Sequence[str]) -> None:
-        # Both inputs of the stamping are read several times, so they are stored for the while.
-        with Workspace(fresh.sparkSession, "batch", parent=self._scratch) as scratch:
-            fresh = scratch.materialise(fresh, "fresh")
-            reopened = scratch.materialise(self._reopened_by(fresh, batch), "reopened")
-            rows = fresh.unionByName(reopened.select(*self.columns))
-            if prefer:
-                rows = first_per_group(rows, self.keys + self.order, prefer)
-            first_reopened = first_per_group(reopened, self.keys, self.order)
-            self.versions.append(self._stamp(rows, first_reopened), batch)
-
-    def _reopened_by(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """Each fresh key's stored rows from its earliest fresh time on, or else its last one."""
+        self._last_rows.upsert(first_per_group(stamped, self.keys, newest_first), batch)
         time = self.order[0]
-        starts = fresh.groupBy(*self.keys).agg(F.min(time).alias("_start"))
-        is_overtaken = F.col(time) >= F.col("_start")
-        stored = self.versions.read_latest(self.keys + self.order)
-        recent = stored.where(from_earliest(fresh, time)).join(starts, self.keys)
-        last = self._last_rows.read(before=batch).join(starts, self.keys)
-        return recent.where(is_overtaken).unionByName(last.where(~is_overtaken))
-
-    def _stamp(self, rows: DataFrame, first_reopened: DataFrame | None = None) -> DataFrame:
-        """Stamp rows, continuing from what lay before each key's first reopened row."""
-        stamped = with_running(rows, self.keys, self.order, self._before)
-        if first_reopened is not None:
-            past = first_reopened.select(*self.keys, F.struct(*self._before).alias("_past"))
-            continued = {
-                name: measure.merge(F.col("_past")[name], F.col(name))
-                for name, measure in self._before.items()
-            }
-            stamped = stamped.join(past, self.keys, "left").withColumns(continued).drop("_past")
-        for name, measure in self._measures.items():
-            before = F.col(f"{name}_before")
-            stamp = measure.merge(before, measure.value) if measure.inclusive else before
-            stamped = stamped.withColumn(name, stamp)
-        return stamped
+        places = {"day": time_step(time, DAY), "hour": time_step(time, HOUR)}
+        changed = stamped.where(~F.struct(*self._stamped).eqNullSafe(F.col("replaced")))
+        versions = changed.withColumns(places | {"version": F.lit(batch).cast("bigint")})
+        self.batches.stage(folders.marking_writer(versions).partitionBy(*places), batch)
+
+    def _hour_folders(self, spans: Iterable[tuple[int, int]]) -> list[str]:
+        """The stored hours within any of some spans of hours. Other days are not listed."""
+
+        def within(path: str, level: str, hours: int) -> list[str]:
+            parts = (name.partition("=") for name in folders.child_names(self.spark, path))
+            return [
+                f"{path}/{level}={number}"
+                for name, _, number in parts
+                if name == level and any(a // hours <= int(number) <= b // hours for a, b in spans)
+            ]
+
+        return [hour for day in within(self._rows, "day", 24) for hour in within(day, "hour", 1)]
+
+    def _versions(self, paths: Sequence[str]) -> DataFrame:
+        columns = self._stamped | self._version
+        if not paths:
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths).selectExpr(*columns)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self.keys + self.order, [F.desc("version")])

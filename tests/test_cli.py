@@ -1,14 +1,18 @@
 """The command line, from arguments to stored tables."""
 
+import re
+
 import pytest
 
 from rallyline.cli import build_parser
-from rallyline.plans import dashboard_sql, tennis_sql
-from rallyline.schemas import AI_COMMENTARY
+from rallyline.plans import dashboard, dashboard_sql, live_sql, monitoring, monitoring_sql, tennis_sql
+from rallyline.schemas import AI_COMMENTARY, PROCESSED_STATS
 from rallyline.sources.tables import read_table
+from rallyline.sources.topics import FolderTopic
+from rallyline.streaming.monitoring import HealthAlertsJob
 from rallyline.streaming.serve_stats import LiveStatsJob
 from tests import odd_data
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of, values
 
 
 @pytest.fixture
@@ -51,6 +55,54 @@ def test_published_events_flow_through_the_live_statistics(spark, run, odd_dir,
     assert_matches_sql(stored, odd_dir, tennis_sql.ROLLING_SERVE_STATS)
 
 
+def test_what_the_live_jobs_write_is_served_relayed_compacted_and_expired(
+    spark, run, capsys, odd_dir, tmp_path
+):
+    target, state = str(tmp_path), f"--checkpoint {tmp_path}/checkpoint --drain"
+    inputs = f"--source {odd_dir}/tennis_messages.parquet --documents {odd_dir}/knowledge_docs.parquet"
+    run(f"live stats-and-commentary {inputs} --target {target} {state}")
+    history = dashboard.stats_history(spark, target)
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-05-31", plan_of(history, "formatted"))
+    served = values(history)
+    assert served and dashboard.player_history(spark, target).count()
+    assert dashboard.latest_commentary(spark, target).count() == 10
+    assert None not in values(dashboard.live_update(spark, target))[0]
+
+    run(f"live relay-outboxes --source {target} --to {target}/topics {state}")
+    notices, lines = (
+        FolderTopic(name, f"{target}/topics/{name}").read(spark)
+        for name in ("stats_updated", "commentary_channel")
+    )
+    assert values(notices, "msg_key", "msg_value") == [("0", "1")]
+    stored_lines = read_table(spark, target, AI_COMMENTARY)
+    assert set(values(lines, "msg_key")) == set(values(stored_lines, "event_id"))
+
+    run(f"job compact-stats --target {target}")
+    assert not any(tmp_path.glob(f"{PROCESSED_STATS.name}.parquet/day=*/batch-*"))
+    assert_matches_sql(LiveStatsJob(spark, target).read(), odd_dir, live_sql.LIVE_SERVE_STATS_JOB)
+    assert len(values(dashboard.stats_history(spark, target))) == len(served)
+    run(f"job list-expired --target {target} --as-of 2025-08-01T00:00")
+    assert f"{target}/processed_stats.parquet/day=2025-06-30" in capsys.readouterr().out.split()
+
+
+def test_heartbeats_travel_over_their_topic_to_the_report_and_the_alerts(
+    spark, run, odd_dir, tmp_path
+):
+    run(f"job publish heartbeats --data {odd_dir} --to {tmp_path}/topic")
+    # Made up for the test: a broken message, and one without a status.
+    faulty = [("{",), ('{"time": "2025-06-30T00:00:00Z", "component": "api"}',)]
+    FolderTopic("system-health", f"{tmp_path}/topic").send(spark.createDataFrame(faulty, ["msg_value"]))
+    places = f"--source {tmp_path}/topic --target {tmp_path} --checkpoint {tmp_path}/c --drain"
+    run(f"live archive heartbeats {places}")
+    run(f"live health-alerts --from-topic {places}")
+    report = monitoring.health_report(spark, str(tmp_path))
+    assert_matches_sql(report, odd_dir, monitoring_sql.HEALTH_REPORT)
+    alerts = HealthAlertsJob(spark, str(tmp_path)).read()
+    assert_matches_sql(alerts, odd_dir, monitoring_sql.STREAM_HEALTH_ALERTS)
+    rejects = spark.read.parquet(f"{tmp_path}/system_health_rejects")
+    assert values(rejects, "reason", "field_name") == [("broken", None), ("missing_field", "status")]
+
+
 def test_loaded_tables_are_backfilled_and_their_expired_days_listed(
     spark, run, capsys, odd_dir, tmp_path
 ):
@@ -74,7 +126,7 @@ def test_loaded_tables_are_backfilled_and_their_expired_days_listed(
     ("command", "source", "written"),
     [
         ("commentary --documents {data}/knowledge_docs.parquet", "tennis_messages", "commentary"),
-        ("archive laps --same-day-ids", "lap_messages", "f1_telemetry.parquet"),
+        ("archive laps", "lap_messages", "f1_telemetry.parquet"),
         ("match-totals", "tennis_messages", "match_totals"),
         ("ace-counts", "tennis_messages", "running_aces"),
         ("sessions", "tennis_messages", "sessions"),

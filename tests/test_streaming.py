@@ -2,23 +2,27 @@
 
 import json
 import random
+from collections import Counter
 from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rallyline import schemas
 from rallyline.operators.commentary import Commentator
+from rallyline.operators.dashboard import consumer_totals
 from rallyline.plans import feeds_sql, live, live_sql, monitoring_sql, shared_sql
 from rallyline.schemas import LAP_FEED, LAP_MESSAGES, TENNIS_FEED, TENNIS_MESSAGES
+from rallyline.session import default_settings, task_count
 from rallyline.sources.tables import read_table, stream_parquet
 from rallyline.sources.topics import FolderTopic
 from rallyline.streaming.archive import ArchiveJob
 from rallyline.streaming.commentary import CommentaryDelayJob, CommentaryJob, start_routing
 from rallyline.streaming.counters import AceCountJob, LapNumberJob
-from rallyline.streaming.drill import drain_with_restart
-from rallyline.streaming.fan_out import FanOut
+from rallyline.streaming.drill import drain_with_restart, halt_midway
+from rallyline.streaming.fan_out import FanOut, LiveDashboard
 from rallyline.streaming.monitoring import HealthAlertsJob, RequestCountsJob
 from rallyline.streaming.progress import ProgressLog
 from rallyline.streaming.serve_stats import (
@@ -88,6 +92,12 @@ def shuffled(rows):
 @pytest.mark.parametrize(
     ("make_job", "spec", "rows", "sql"),
     [
+        (
+            LiveStatsJob,
+            TENNIS_MESSAGES,
+            shuffled(odd_data.TENNIS_MESSAGES),
+            live_sql.LIVE_SERVE_STATS_JOB,
+        ),
         (
             MatchTotalsJob,
             TENNIS_MESSAGES,
@@ -121,7 +131,7 @@ def shuffled(rows):
             monitoring_sql.STREAM_HEALTH_ALERTS,
         ),
     ],
-    ids=["totals", "aces", "laps", "sessions", "snapshots", "requests", "alerts"],
+    ids=["stats", "totals", "aces", "laps", "sessions", "snapshots", "requests", "alerts"],
 )
 def test_three_batches_and_a_restart_give_the_one_pass_result(
     spark, odd_dir, feed, target, checkpoint, make_job, spec, rows, sql
@@ -150,16 +160,47 @@ def test_an_archive_holds_each_event_once_after_a_restart_and_a_rerun(
     assert_matches_sql(job.quarantine.read(), odd_dir, rejects_sql)
 
 
-def test_looking_at_the_same_day_only_still_knows_a_late_redelivery(
+def test_an_id_is_known_however_late_and_under_whatever_date_it_returns(
     spark, feed, target, checkpoint
 ):
-    job = ArchiveJob(spark, target, TENNIS_FEED, same_day_ids=True)
-    later = [message(1, event(2, 9 * DAY)), message(2, event(1, speed_kmh=1.0))]
-    job.drain(feed(TENNIS_MESSAGES, [message(0, event(1))], later), checkpoint)
-    assert values(job.read(), "event_id", "speed_kmh") == [
-        (event_id(1), 180.0),
-        (event_id(2), 180.0),
-    ]
+    again = [fast_ace(1, speed_kmh=1.0), fast_ace(1, 400 * DAY), fast_ace(2, 9 * DAY)]
+    sent = [[message(0, fast_ace(1))], *([message(1, row)] for row in again)]
+    archive, aces = ArchiveJob(spark, target, TENNIS_FEED), AceCountJob(spark, target)
+    FanOut(feed(TENNIS_MESSAGES, *sent), checkpoint, archive, aces).run(interval=None)
+    assert values(archive.read(), "event_time", "speed_kmh") == [(at(0), 215.5), (at(9 * DAY), 215.5)]
+    assert values(aces.read(), "event_id", "running_aces") == [(event_id(1), 1), (event_id(2), 2)]
+
+
+def test_a_batch_opens_neither_the_archive_nor_the_hours_that_it_does_not_overtake(
+    spark, feed, target, checkpoint, tmp_path
+):
+    jobs = ArchiveJob(spark, target, TENNIS_FEED), AceCountJob(spark, target)
+    stream = feed(TENNIS_MESSAGES, [message(n, fast_ace(n, n * DAY)) for n in (0, 2)])
+    FanOut(stream, checkpoint, *jobs).run(interval=None)
+    jobs[0].seed(frame(spark, schemas.TENNIS_EVENTS, [event(7, DAY)]))
+    first_day = [*tmp_path.glob("target/*/day=2025-06-30/*.parquet")]
+    first_day += tmp_path.glob(f"target/*/rows/day={at(0).timestamp() // DAY:.0f}/*/*.parquet")
+    assert len(first_day) == 2
+    contents = [file.read_bytes() for file in first_day]
+    for file in first_day:
+        file.write_text("damaged on purpose")
+
+    stream = feed(TENNIS_MESSAGES, [message(n, fast_ace(n, DAY + n)) for n in (0, 1, 7)])
+    FanOut(stream, checkpoint, *jobs).run(interval=None)
+    for file, content in zip(first_day, contents, strict=True):
+        file.write_bytes(content)
+    assert values(jobs[0].read(), "outcome") == [("ace",)] * 3 + [("in_play",)]
+    assert [n for _, n in values(jobs[1].read(), "event_time", "running_aces")] == [1, 2, 3, 4]
+
+
+def test_a_topic_that_starts_small_later_uses_every_task(spark, tmp_path, checkpoint):
+    path = deliver(tmp_path / "topic", TENNIS_MESSAGES, [message(0, "small")])
+    stream, tasks = FolderTopic("tennis-events", path).stream(spark), Counter()
+    deliver(tmp_path / "topic", TENNIS_MESSAGES, [message(n, "large") for n in range(1000)])
+    writer = stream.select(F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, _batch: tasks.update(values(rows)))
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    assert len(tasks) == task_count(spark)
 
 
 def test_absurd_dates_do_not_stop_the_archive(spark, feed, target, checkpoint):
@@ -177,9 +218,12 @@ def test_absurd_dates_do_not_stop_the_archive(spark, feed, target, checkpoint):
 def test_a_late_event_counts_only_in_its_open_windows(spark, feed, target, checkpoint):
     times = [[10, 20], [40], [180], [185], [50], [100]]
     job = LiveStatsJob(spark, target)
-    stream = feed(TENNIS_MESSAGES, *([message(t, event(t, t)) for t in batch] for batch in times))
+    backlog, *later = ([message(t, event(t, t)) for t in batch] for batch in times)
     progress = ProgressLog(spark, f"{target}/progress")
-    progress.follow(job.start(stream, checkpoint, interval=None), every=timedelta(seconds=2))
+    # Spark is to remember fewer batches than there are.
+    with default_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        progress.follow(job, feed(TENNIS_MESSAGES, backlog), checkpoint, interval=None)
+        progress.follow(job, feed(TENNIS_MESSAGES, *later), checkpoint, interval=None)
 
     emitted = {
         0: {-90: 2, -60: 2, -30: 2, 0: 2},
@@ -193,12 +237,10 @@ def test_a_late_event_counts_only_in_its_open_windows(spark, feed, target, check
         for batch, windows in emitted.items()
         for start, total in windows.items()
     ]
-    assert values(job.outbox.read()) == [("stats_updated", "1")] * len(emitted)
+    assert values(job.outbox.read()) == [("stats_updated", str(batch), "1") for batch in emitted]
     assert job.snapshot.get()["updated_at"] == "2025-06-30 00:05:00"
-    report = values(
-        progress.report(backlog=7), "batch_id", "late_rows_dropped", "consumer_lag", "state_rows"
-    )
-    assert report == [
+    report = progress.report(backlog=7).join(job.late_report(progress), "batch_id")
+    assert values(report, "batch_id", "dropped", "consumer_lag", "state_rows") == [
         (0, 0, 5, 4),
         (1, 0, 4, 5),
         (2, 0, 3, 9),
@@ -208,6 +250,20 @@ def test_a_late_event_counts_only_in_its_open_windows(spark, feed, target, check
     ]
 
 
+def test_nothing_in_a_backlog_is_late_and_every_drop_after_it_is_counted(
+    spark, feed, target, checkpoint
+):
+    job, progress = WindowStatsJob(spark, target), ProgressLog(spark, f"{target}/progress")
+    in_1969 = -at(0).timestamp() - DAY
+    backlog = ([message(0, event(0, seconds))] for seconds in (9000, 9001, 0, in_1969))
+    progress.follow(job, feed(TENNIS_MESSAGES, *backlog), checkpoint, interval=None)
+    stragglers = [message(n, fast_ace(n, n)) for n in range(10)]
+    progress.follow(job, feed(TENNIS_MESSAGES, stragglers), checkpoint, interval=None)
+    assert values(job.read().agg(F.sum("total_serves"), F.sum("ace_count"))) == [(16, 0)]
+    report = values(job.late_report(progress), "batch_id", "offered", "dropped")
+    assert report == [*((batch, 4, 0) for batch in range(4)), (4, 40, 40)]
+
+
 def test_window_state_survives_a_restart(spark, feed, target, checkpoint):
     stream = feed(TENNIS_MESSAGES, *([message(n, fast_ace(n, n))] for n in range(3)))
     job = LiveStatsJob(spark, target)
@@ -223,13 +279,22 @@ def test_paced_counts_lie_between_the_safe_events_and_all_events(spark, request,
         FROM {shared_sql.TIMED_MESSAGES})"""
     bounds = connect(data_dir).sql(
         f"""SELECT window_start, player, match_id,
-            count(*) FILTER (window_end + INTERVAL 30 SECOND > newest), count(*)
-        FROM {shared_sql.windowed(seen)} GROUP BY ALL"""
+            [count(*) FILTER (is_safe), count(*) FILTER (is_safe AND outcome = 'ace')],
+            [count(*), {shared_sql.ACES}]
+        FROM (
+            SELECT *, window_end + INTERVAL 30 SECOND > newest AS is_safe
+            FROM {shared_sql.windowed(seen)})
+        GROUP BY ALL"""
     )
-    counted = {row[:3]: row[3] for row in values(live.stream_late_data(spark, data_dir))}
+    counted = {row[:3]: row[3:] for row in values(live.stream_late_data(spark, data_dir))}
+    lost = 0
     for *key, safe, every in bounds.fetchall():
-        assert safe <= counted.pop(tuple(key), 0) <= every
+        counts = counted.pop(tuple(key), (0, 0))
+        assert all(low <= n <= high for low, n, high in zip(safe, counts, every, strict=True))
+        lost += every[0] - counts[0]
     assert not counted
+    report = live.late_contribution_report(spark, data_dir)
+    assert sum(dropped for (dropped,) in values(report, "dropped")) == lost > 0
 
 
 def test_a_late_ace_restamps_the_events_behind_it(spark, feed, target, checkpoint):
@@ -284,10 +349,21 @@ def test_lines_and_events_match_whichever_comes_first(spark, feed, target, check
         (30_000_000, False),
     ]
 
+    feed(schemas.AI_COMMENTARY, [line(4, DAY)])
     query = job.drain(feed(schemas.TENNIS_EVENTS, [event(3, DAY)]), checkpoint)
     assert max(store.numRowsTotal for store in query.lastProgress.stateOperators) == 2
 
 
+def test_shuffled_backlogs_of_lines_and_events_lose_no_pair(spark, odd_dir, feed, target, checkpoint):
+    events, lines = (
+        feed(spec, *thirds(shuffled(read_rows(odd_dir, spec))))
+        for spec in (schemas.TENNIS_EVENTS, schemas.AI_COMMENTARY)
+    )
+    job = CommentaryDelayJob(spark, target, lines)
+    assert drain_with_restart(job, events, checkpoint)
+    assert_matches_sql(job.read(), odd_dir, live_sql.STREAM_COMMENTARY_DELAY)
+
+
 def test_a_restart_neither_repeats_nor_rewords_a_line(spark, feed, target, checkpoint, commentator):
     sent = [
         [fast_ace(1), event(2)],
@@ -300,8 +376,9 @@ def test_a_restart_neither_repeats_nor_rewords_a_line(spark, feed, target, check
     job = CommentaryJob(spark, target, commentator)
     assert drain_with_restart(job, stream, checkpoint)
     assert values(job.read(), "msg_offset", "player") == [(0, "Ada"), (1, "Ada"), (2, None)]
-    announced = sorted((json.loads(payload)["text"],) for _, payload in values(job.outbox.read()))
+    announced = sorted((json.loads(payload)["text"],) for *_, payload in values(job.outbox.read()))
     assert announced == values(job.read(), "commentary_text")
+    assert announced == values(job.table.read(), "commentary_text")
 
 
 def test_stored_rows_also_go_to_a_database(spark, feed, target, checkpoint, commentator):
@@ -312,7 +389,7 @@ def test_stored_rows_also_go_to_a_database(spark, feed, target, checkpoint, comm
     stats.drain(stream, checkpoint)
     commentary = CommentaryJob(spark, target, commentator, database=database)
     assert drain_with_restart(commentary, stream, checkpoint, after_batch=0)
-    assert sent == [values(stats.revisions.read()), values(commentary.read())]
+    assert sent == [values(stats.revisions.read().drop("day")), values(commentary.read())]
 
 
 def test_routing_resumes_where_it_stopped(spark, odd_dir, feed, target, checkpoint):
@@ -384,27 +461,26 @@ def test_live_commentary_has_a_line_per_notable_message(spark, request, folder):
 def test_the_board_has_the_newest_window_and_line_of_each_match(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     board = live.live_match_board(spark, data_dir)
-    sql = f"""
-        WITH newest AS (
-            SELECT match_id, {shared_sql.floored("event_time", 30)} AS window_start, player,
-                coalesce({shared_sql.MEAN_SPEED}, 0) AS avg_serve_speed,
-                {shared_sql.ACES} AS ace_count
-            FROM {shared_sql.TIMED_MESSAGES} GROUP BY 1, 2, 3
-            QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY window_start DESC, player) = 1
-        ), spoken AS (
-            SELECT match_id, count(*) AS lines,
-                first(event_id ORDER BY event_time DESC, event_id NULLS LAST) AS latest_event_id
-            FROM {shared_sql.TIMED_MESSAGES} WHERE {shared_sql.IS_SIGNIFICANT} GROUP BY match_id
-        )
-        SELECT newest.*, coalesce(lines, 0) AS commentary_lines, latest_event_id
-        FROM newest LEFT JOIN spoken USING (match_id)"""
-    assert_matches_sql(board.drop("latest_text"), data_dir, sql)
+    assert_matches_sql(board.drop("latest_text"), data_dir, live_sql.BOARD_FIGURES)
     assert all(
         bool(lines) == bool(text)
         for lines, text in values(board, "commentary_lines", "latest_text")
     )
 
 
+def test_both_consumers_give_the_one_pass_result_on_a_shuffled_backlog(
+    spark, odd_dir, feed, target, checkpoint, commentator
+):
+    flow = LiveDashboard(spark, target, commentator)
+    stream = feed(TENNIS_MESSAGES, *thirds(shuffled(odd_data.TENNIS_MESSAGES)))
+    assert halt_midway(flow.stats, stream, checkpoint)
+    assert halt_midway(flow.commentary, stream, checkpoint, after_batch=0)
+    flow.run(stream, checkpoint, interval=None)
+    assert_matches_sql(flow.board().drop("latest_text"), odd_dir, live_sql.BOARD_FIGURES)
+    totals = consumer_totals(flow.stats.revisions.read(), flow.commentary.read())
+    assert_matches_sql(totals, odd_dir, live_sql.STATS_AND_COMMENTARY_FAN_OUT)
+
+
 def test_recorded_progress_accounts_for_every_message(spark, odd_dir):
     batches = values(
         live.stream_batch_progress(spark, odd_dir), "batch_id", "input_rows", "consumer_lag"
@@ -434,6 +510,6 @@ def test_kafka_lag_is_summed_over_partitions(spark, target):
     }
     progress = ProgressLog(spark, target)
     for _ in range(2):
-        progress.record(SimpleNamespace(recentProgress=[SimpleNamespace(json=json.dumps(report))]))
+        progress.record(report)
     found = values(progress.report(), "consumer_lag", "within_interval", "at_target_rate")
     assert found == [(7, False, True)]

@@ -1,6 +1,7 @@
 """The Parquet sinks and workspaces, above all under retries and interruptions."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -45,12 +46,39 @@ def test_an_unfinished_batch_is_not_read_and_is_written_again(spark, tmp_path, p
     log = BatchLog(spark, str(tmp_path), COLUMNS)
     log.append(pairs(("a", 1)), 0)
     log.append(pairs(("half", 2)), 1)
-    (tmp_path / "log_batch=1" / "_SUCCESS").unlink()
+    Path(log.folder(1), "_SUCCESS").unlink()
     assert values(log.read()) == [("a", 1)]
     log.append(pairs(("whole", 2)), 1)
     assert values(log.read()) == [("a", 1), ("whole", 2)]
 
 
+def test_finding_the_newest_batch_lists_few_folders_at_any_age(spark, tmp_path, monkeypatch):
+    log, listed, list_names = BatchLog(spark, str(tmp_path), COLUMNS), [], folders.child_names
+    for batch in [*range(0, 70_000, 20), 70_001]:
+        Path(log.folder(batch), "_SUCCESS").mkdir(parents=True)
+    monkeypatch.setattr(folders, "child_names", lambda *at: listed.append(at) or list_names(*at))
+    assert log.last() == 70_001 and len(listed) == 3
+    assert (log.last(before=65_540), log.last(before=0)) == (65_520, -1)
+
+
+def test_a_live_batch_is_added_once_even_if_its_publication_is_cut_short(
+    spark, three_days, monkeypatch
+):
+    def move_one_and_die(*move):
+        monkeypatch.undo()
+        folders.move_file(*move)
+        raise OSError("made-up failure")
+
+    batch = frame(spark, TENNIS_EVENTS, [event(5, DAY), event(6, 2 * DAY)])
+    monkeypatch.setattr(folders, "move_file", move_one_and_die)
+    with pytest.raises(OSError, match="made-up"):
+        three_days.append_batch(batch, 0)
+    for _ in range(2):
+        three_days.append_batch(batch, 0)
+    assert three_days.read().count() == 6
+    assert three_days.days_with_batches() == [date(2025, 7, 1), date(2025, 7, 2)]
+
+
 def test_upserts_survive_merges_and_repeats(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], merge_every=2)
     expected = {}

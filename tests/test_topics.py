@@ -79,7 +79,7 @@ def test_a_missing_recording_is_an_error_and_not_an_empty_topic(spark, tmp_path)
 
 def test_a_paced_copy_has_every_record_in_files_of_ascending_arrival(spark, odd_dir, tmp_path):
     recorded = recorded_topic(odd_dir, TENNIS_FEED)
-    copy = topics.paced_copy(spark, recorded, str(tmp_path / "copy"), batches=4)
+    *_, copy = topics.paced_copy(spark, recorded, str(tmp_path / "copy"), batches=4)
     assert values(copy.read(spark)) == values(recorded.read(spark))
     files = sorted(Path(copy.path).glob("*.parquet"), key=lambda file: file.stat().st_mtime)
     arrivals = [pq.read_table(file)["broker_time"].to_pylist() for file in files]
