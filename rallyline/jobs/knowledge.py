@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rallyline.functions.text import has_words
 from rallyline.models.embedding import Embedder
+from rallyline.operators.players import player_records
 from rallyline.operators.retrieval import with_embedding
 from rallyline.operators.rows import first_per_group
 from rallyline.schemas import KNOWLEDGE_ARTICLES, KNOWLEDGE_DOCS
 from rallyline.sources.batch_tables import KeyedTable
+from rallyline.sources.folders import materialise
 
 COLLECTION_COLUMNS = KNOWLEDGE_ARTICLES.columns | KNOWLEDGE_DOCS.columns
 
@@ -60,3 +62,28 @@ def embed_pending(collection: KeyedTable, embedder: Embedder) -> None:
     """Give a vector to every document that ``refresh`` left without one."""
     pending = collection.read().where(F.col("embedding").isNull() & F.col("doc_text").isNotNull())
     collection.upsert(with_embedding(pending, "doc_text", embedder))
+
+
+def add_player_records(collection: KeyedTable, events: DataFrame, embedder: Embedder) -> DataFrame:
+    """Upsert a document with each player's records, so that every player has some background.
+
+    Its id is a negative 63-bit hash of the name, so a later run replaces the same document.
+
+    Returns:
+        The records, each with its document as the collection now holds it.
+    """
+    doc_id = -1 - F.shiftrightunsigned(F.xxhash64("player"), 1)
+    records = materialise(player_records(events).withColumn("doc_id", doc_id), "player-records")
+    counts = F.format_string(
+        "%s has a serve record of %d aces in %d matches, and at best %d in one.",
+        *("player", "aces", "matches", "best_match_aces"),
+    )
+    speed = F.format_string(
+        "The fastest ace in the history of %s reached %s km/h, in the %s.",
+        *("player", "fastest_ace", "fastest_ace_tournament"),
+    )
+    text = F.concat_ws(" ", counts, F.when(F.col("fastest_ace").isNotNull(), speed))
+    documents = records.select("doc_id", F.lit(None).alias("revised_at"), text.alias("doc_text"))
+    collection.upsert(with_embedding(documents, "doc_text", embedder))
+    stored = records.join(collection.read(), "doc_id")
+    return stored.select(*records.columns, "doc_text", "embedding")

@@ -1,22 +1,24 @@
-"""The text embedding model: its interface, and a stand-in that needs no weights."""
+"""The text embedding model: its two interfaces, and a stand-in that needs no weights."""
 
 from __future__ import annotations
 
-import hashlib
-import math
-import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"\w+")
-_WHOLE_TEXT_WEIGHT = 0.01
+from rallyline.operators.rows import evaluated_once
 
+# How many times a text's first word counts, against once for the hash of the text itself.
+_WORD_WEIGHT = 12
 
-class Embedder(Protocol):
+
+class BatchEmbedder(Protocol):
     """Turns texts into vectors of ``dimension`` finite numbers, equal texts into equal vectors.
 
     The object is pickled into tasks, so a real model should load its weights on first use.
@@ -28,9 +30,22 @@ class Embedder(Protocol):
         """One row per text."""
 
 
+@runtime_checkable
+class SparkEmbedder(Protocol):
+    """The same as a DataFrame transformation, for a model that runs inside the JVM."""
+
+    dimension: int
+
+    def transform(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the ``embedding`` of a text column; null for a null text."""
+
+
+Embedder = BatchEmbedder | SparkEmbedder
+
+
 @dataclass(frozen=True)
 class HashingEmbedder:
-    """Unit-length bags of hashed words (Weinberger et al., 2009), taken over the whole text.
+    """Unit-length sets of hashed words (Weinberger et al., 2009), taken over the whole text.
 
     Capitalised words weigh ``name_weight`` times more, since searches ask about players and
     tournaments, and a word weighs a little less for each new word before it, since texts lead with
@@ -40,25 +55,32 @@ class HashingEmbedder:
     dimension: int = 256
     name_weight: float = 4.0
 
-    def embed(self, texts: Sequence[str]) -> np.ndarray:
-        """One row per text."""
-        vectors = np.zeros((len(texts), self.dimension))
-        word_slots: dict[str, list[tuple[int, float]]] = {}
-        for vector, text in zip(vectors, texts, strict=True):
-            for place, (word, times) in enumerate(Counter(_TOKEN.findall(text)).items()):
-                if word not in word_slots:
-                    weight = self.name_weight if word[0].isupper() else 1.0
-                    word_slots[word] = self._slots(word.casefold(), weight)
-                prominence = (1 + math.log(times)) / math.log2(place + 2)
-                for slot, value in word_slots[word]:
-                    vector[slot] += value * prominence
-            for slot, value in self._slots(text, _WHOLE_TEXT_WEIGHT):
-                vector[slot] += value
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.divide(vectors, lengths, out=vectors, where=lengths > 0)
-
-    def _slots(self, token: str, weight: float) -> list[tuple[int, float]]:
-        """Two signed slots, so that two words seldom collide in full."""
-        digest = hashlib.blake2b(token.encode(), digest_size=8).digest()
-        halves = (int.from_bytes(digest[:4], "big"), int.from_bytes(digest[4:], "big"))
-        return [((half >> 1) % self.dimension, weight if half & 1 else -weight) for half in halves]
+    def transform(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the ``embedding`` of a text column; null for a null text."""
+
+        def repeated(term: Column, times: Column | int) -> Column:
+            """A term counts in two slots, so that two words seldom collide in full."""
+            return F.flatten(F.array_repeat(F.array(term, F.concat(term, F.lit(" "))), times))
+
+        def weighted(word: Column, place: Column) -> Column:
+            weight = F.when(word.rlike(r"^\p{Lu}"), self.name_weight).otherwise(1)
+            times = F.ceil(_WORD_WEIGHT * weight / F.log2(place + 2)).cast("int")
+            return repeated(F.lower(word), times)
+
+        content = F.coalesce(text, F.lit(""))
+        words = F.array_distinct(F.regexp_extract_all(content, F.lit(r"(?U)\w+"), 0))
+        terms = F.concat(F.flatten(F.transform(words, weighted)), repeated(content, 1))
+        # The upper half of the counts is subtracted from the lower, so that collisions cancel out.
+        counter = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=2 * self.dimension)
+        halves = (F.slice("_counts", at, self.dimension) for at in (1, self.dimension + 1))
+        unit = F.expr(
+            "aggregate(_signed, 1e-30, (total, x) -> total + x * x,"
+            " total -> transform(_signed, x -> float(x / sqrt(total))))"
+        )
+        return (
+            counter.transform(rows.withColumn("_terms", terms))
+            .withColumn("_counts", vector_to_array("_counts"))
+            .withColumn("_signed", F.zip_with(*halves, lambda plus, minus: plus - minus))
+            .transform(evaluated_once, F.when(F.col(text).isNotNull(), unit), "embedding")
+            .drop("_terms", "_counts", "_signed")
+        )

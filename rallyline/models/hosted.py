@@ -21,6 +21,7 @@ class HostedNarrator:
     base_url: str
     name: str
     timeout_seconds: float = 60.0
+    concurrency: int = 16
 
     def complete(
         self, system_prompt: str, user_prompt: str, *, temperature: float, max_tokens: int

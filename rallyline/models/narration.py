@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import random
 import re
+import time
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 # The length that the prompt asks for, and the settings that lines are sampled with.
 MAX_WORDS = 35
@@ -24,6 +27,12 @@ EVENT_HEADING = "What just happened, as JSON:\n"
 CONTEXT_HEADING = "\n\nBackground notes:\n"
 REQUEST = "\n\nYour call:"
 
+# What is stored, and under which model name, when a model has nothing to say.
+FALLBACK_LINE = "No commentary is available for this point."
+FALLBACK_MODEL = "fallback"
+
+_TRIES_FOR_A_LINE = 3
+_CALLS_IN_FLIGHT = 16
 _VERBS = ("fires", "hammers", "slides", "cracks", "lands")
 _SENTENCE_END = re.compile(r"[.!?](?:\s+|\Z)|\n")
 
@@ -31,7 +40,8 @@ _SENTENCE_END = re.compile(r"[.!?](?:\s+|\Z)|\n")
 class Narrator(Protocol):
     """Completes a prompt. ``name`` is stored with every line.
 
-    The object is pickled into tasks, so a real model should connect or load on first use.
+    The object is pickled into tasks, so a real model should connect or load on first use. A task
+    calls it from 16 threads at once, or from as many as its ``concurrency`` attribute says.
     """
 
     name: str
@@ -42,6 +52,39 @@ class Narrator(Protocol):
         """The model's reply."""
 
 
+class Reply(NamedTuple):
+    """A line, how long it took, and the model that wrote it."""
+
+    commentary_text: str
+    latency_ms: int
+    model_name: str
+
+
+def complete_all(
+    narrator: Narrator,
+    system_prompts: Sequence[str],
+    user_prompts: Sequence[str],
+    **sampling: float,
+) -> list[Reply]:
+    """Complete many prompts, a bounded number at a time, and give the replies in their order.
+
+    A blank reply is asked for again. If it stays blank, the prompt gets the marked fallback line.
+    """
+
+    def reply(system_prompt: str, user_prompt: str) -> Reply:
+        started = time.perf_counter()
+        tries = (
+            narrator.complete(system_prompt, user_prompt, **sampling).strip()
+            for _ in range(_TRIES_FOR_A_LINE)
+        )
+        line = next(filter(None, tries), None)
+        latency_ms = int((time.perf_counter() - started) * 1000)
+        return Reply(line or FALLBACK_LINE, latency_ms, narrator.name if line else FALLBACK_MODEL)
+
+    with ThreadPoolExecutor(getattr(narrator, "concurrency", _CALLS_IN_FLIGHT)) as pool:
+        return list(pool.map(reply, system_prompts, user_prompts))
+
+
 @dataclass(frozen=True)
 class TemplateNarrator:
     """Words the prompt's event, and adds a fact about the player from its context if one fits.
@@ -51,6 +94,7 @@ class TemplateNarrator:
     """
 
     name: str = "template-narrator"
+    concurrency: int = 1
 
     def complete(
         self, system_prompt: str, user_prompt: str, *, temperature: float, max_tokens: int

@@ -9,24 +9,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallyline.operators import vectors
 from rallyline.operators.neighbours import NeighbourSearch, ranked_hits
-
-# Bounds the table of centroids, which every task holds.
-MAX_CELLS = 4096
+from rallyline.operators.rows import look_up
 
 _CELLS_SCHEMA = "cell bigint, documents bigint, centroid array<float>"
 _POSTINGS_SCHEMA = "cell bigint, doc_id bigint, embedding array<float>"
-_TRAINING_ROWS_PER_CELL = 64
 _TRAINING_STEPS = 8
-_TUNING_QUERIES = 1000
 
 
 class VectorIndex:
-    """A stored index: ``cells`` holds the centroids and ``postings`` the documents by cell."""
+    """A stored index: ``cells`` holds the centroids and ``postings`` the documents by cell.
+
+    Every task holds the √n centroids, which for 10^10 documents of 64 numbers is 50 MB.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         cells = spark.read.schema(_CELLS_SCHEMA).parquet(f"{path}/cells").toArrow().sort_by("cell")
@@ -51,27 +50,38 @@ class VectorIndex:
         described.fillna({"documents": 0}).write.parquet(f"{path}/cells")
         return cls(spark, path)
 
-    def search(self, probes: int, **limits: int) -> NeighbourSearch:
-        """A search of each query's ``probes`` nearest cells, and more if they hold too few."""
+    def search(self, probes: int | None = None, **limits: int) -> NeighbourSearch:
+        """A search of each query's ``probes`` nearest cells, and more if they hold too few.
+
+        The default is three times the root of the number of cells; ``recall`` helps to tune it.
+        """
+        probes = probes or math.ceil(3 * math.sqrt(len(self.sizes)))
         router = partial(_nearest_cells, self.centroids, self.sizes, probes)
         return NeighbourSearch(self.postings, self.dimension, router, **limits)
 
-    def probes_for(self, queries: DataFrame, key: str, k: int, recall: float) -> int:
-        """The fewest probes that find the share ``recall`` of the exact hits of sampled queries."""
-        sample = (
-            queries.where(F.col("embedding").isNotNull())
-            .orderBy(F.xxhash64(key))
-            .limit(_TUNING_QUERIES)
-            .select("embedding", F.col("embedding").alias("query"))
+    def recall(self, queries: DataFrame, k: int) -> DataFrame:
+        """The share of all queries' exact hits that each number of ``probes`` finds.
+
+        There is a row for every number that finds ``new_hits``, so at most one per cell.
+        """
+        centroids, dimension = self.centroids, self.dimension
+
+        @F.arrow_udf("int")
+        def probes_needed(asked: pa.Array, cells: pa.Array) -> pa.Array:
+            order = _cell_order(centroids, vectors.to_matrix(asked, dimension))
+            return pa.array(1 + (order == cells.to_numpy()[:, None]).argmax(axis=1), pa.int32())
+
+        asking = queries.select("embedding", F.col("embedding").alias("query"))
+        exact = NeighbourSearch(self.postings, self.dimension).with_hits(asking, k)
+        hits = ranked_hits(exact, "query").select("query", "doc_id")
+        found = F.sum("new_hits")
+        share = found.over(Window.orderBy("probes")) / found.over(Window.partitionBy())
+        return (
+            look_up(hits, self.postings.select("doc_id", "cell"), "doc_id")
+            .groupBy(probes_needed("query", "cell").alias("probes"))
+            .agg(F.count("*").alias("new_hits"))
+            .withColumn("recall", share)
         )
-        exact = NeighbourSearch(self.postings, self.dimension).with_hits(sample, k)
-        wanted = ranked_hits(exact, "query").join(self.postings, "doc_id").select("query", "cell")
-        table = wanted.toArrow()
-        if not len(table):
-            return 1
-        order = _cell_order(self.centroids, vectors.to_matrix(table["query"], self.dimension))
-        needed = 1 + (order == table["cell"].to_numpy()[:, None]).argmax(axis=1)
-        return int(np.quantile(needed, recall, method="higher"))
 
 
 def _postings(spark: SparkSession, path: str) -> DataFrame:
@@ -79,14 +89,12 @@ def _postings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _centres(documents: DataFrame, dimension: int, seed: int) -> DataFrame:
-    """Centroids learnt from a sample, shaped like documents so that they can be searched."""
-    total = documents.count()
-    cells = min(math.isqrt(total), MAX_CELLS)
+    """Centroids learnt from all documents, and shaped like them so that they can be searched."""
+    cells = math.isqrt(documents.count())
     centroids = np.zeros((1, dimension))
     if cells > 1:
-        training = documents.sample(min(1.0, _TRAINING_ROWS_PER_CELL * cells / total), seed)
         k_means = KMeans(k=cells, initMode="random", maxIter=_TRAINING_STEPS, seed=seed)
-        model = k_means.fit(training.select(array_to_vector("embedding").alias("features")))
+        model = k_means.fit(documents.select(array_to_vector("embedding").alias("features")))
         centroids = np.array(model.clusterCenters())
     table = {"doc_id": np.arange(len(centroids)), "embedding": vectors.to_vectors(centroids)}
     return documents.sparkSession.createDataFrame(pa.table(table))

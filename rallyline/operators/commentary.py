@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +27,6 @@ LINE_COLUMNS = {
     "created_at": "timestamp",
 }
 
-_TRIES_FOR_A_LINE = 3
-
 
 def with_prompts(events: DataFrame) -> DataFrame:
     """Add ``system_prompt`` and ``user_prompt`` to tennis events that have a ``context``."""
@@ -62,30 +58,19 @@ def with_completion(
 ) -> DataFrame:
     """Add the model's ``commentary_text``, its ``model_name`` and the call's ``latency_ms``.
 
-    A blank reply is asked for again; a model that stays blank fails the task. Sampling does not
-    repeat itself, so store the result before using it twice.
+    Calls overlap as ``narration.complete_all`` describes. Sampling does not repeat itself, so store
+    the result before using it twice.
     """
+    sampling = {"temperature": temperature, "max_tokens": max_tokens}
+    fields = pa.struct(zip(narration.Reply._fields, (pa.string(), pa.int32(), pa.string())))
 
-    def timed_line(system_prompt: str, user_prompt: str) -> tuple[str, int]:
-        started = time.perf_counter()
-        for _ in range(_TRIES_FOR_A_LINE):
-            line = narrator.complete(
-                system_prompt, user_prompt, temperature=temperature, max_tokens=max_tokens
-            ).strip()
-            if line:
-                return line, int((time.perf_counter() - started) * 1000)
-        raise RuntimeError(f"{narrator.name} gave {_TRIES_FOR_A_LINE} blank replies in a row.")
-
-    @F.arrow_udf("commentary_text string, latency_ms int")
+    @F.arrow_udf("commentary_text string, latency_ms int, model_name string")
     def complete(system_prompts: pa.Array, user_prompts: pa.Array) -> pa.Array:
-        lines = map(timed_line, system_prompts.to_pylist(), user_prompts.to_pylist())
-        reply = pa.struct({"commentary_text": pa.string(), "latency_ms": pa.int32()})
-        return pa.array(list(lines), reply)
+        texts = system_prompts.to_pylist(), user_prompts.to_pylist()
+        return pa.array(narration.complete_all(narrator, *texts, **sampling), fields)
 
     reply = complete.asNondeterministic()("system_prompt", "user_prompt")
-    return prompts.withColumn("_reply", reply).select(
-        *prompts.columns, "_reply.*", F.lit(narrator.name).alias("model_name")
-    )
+    return prompts.withColumn("_reply", reply).select(*prompts.columns, "_reply.*")
 
 
 class Commentator:

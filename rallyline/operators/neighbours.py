@@ -109,17 +109,16 @@ class NeighbourSearch:
 
         @F.arrow_udf("array<struct<doc_id: bigint, distance: double>>")
         def nearest_documents(embeddings: pa.Array) -> pa.Array:
-            present = np.flatnonzero(embeddings.is_valid())
-            matrix = vectors.to_matrix(embeddings, dimension)
+            matrix, copies = vectors.distinct(embeddings, dimension)
             routes = router(matrix, k)
             found = []
             for cell, (doc_ids, documents) in cells.value.items():
                 asking = np.flatnonzero(routes[:, cell])
                 pairs = vectors.nearest(matrix[asking], doc_ids, documents, k)
-                found.append(pairs._replace(rows=present[asking[pairs.rows]]))
+                found.append(pairs._replace(rows=asking[pairs.rows]))
             rows, *hit = vectors.best(found, k)
             hits = pa.StructArray.from_arrays(hit, ["doc_id", "distance"])
-            return vectors.to_lists(rows, hits, len(embeddings))
+            return vectors.to_lists(rows, hits, len(matrix) + 1).take(copies)
 
         # Marked so that Catalyst never copies the search into a filter.
         return queries.withColumn("hits", nearest_documents.asNondeterministic()("embedding"))

@@ -169,3 +169,26 @@ def serve_speed_quantiles(events: DataFrame, rule: Significance = SIGNIFICANCE)
             *(estimates[index].alias(name) for index, name in enumerate(levels)),
         )
     )
+
+
+def player_records(events: DataFrame) -> DataFrame:
+    """Each player's matches, aces, most aces in a match, and fastest ace with its tournament."""
+    speed = finite("speed_kmh")
+    fastest_first = F.struct((-speed).alias("slowness"), *PLAY_ORDER, "tournament")
+    timed_ace = F.when(is_ace() & speed.isNotNull(), fastest_first).alias("timed_ace")
+    # Only aces keep their id, so that a match's other events collapse before the shuffle.
+    ace_id = F.when(is_ace(), F.col("event_id")).alias("ace_id")
+    return (
+        events.select("player", "match_id", ace_id, timed_ace)
+        .distinct()
+        .groupBy("player", "match_id")
+        .agg(F.count("ace_id").alias("aces"), F.min("timed_ace").alias("fastest"))
+        .groupBy("player")
+        .agg(
+            F.count("*").alias("matches"),
+            F.sum("aces").alias("aces"),
+            F.max("aces").alias("best_match_aces"),
+            (0 - F.min("fastest")["slowness"]).alias("fastest_ace"),
+            F.min("fastest")["tournament"].alias("fastest_ace_tournament"),
+        )
+    )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyline.models.embedding import Embedder
+from rallyline.models.embedding import Embedder, SparkEmbedder
 from rallyline.operators import vectors
 from rallyline.operators.neighbours import NeighbourSearch, usable
 from rallyline.operators.rows import spread
@@ -22,8 +22,10 @@ STORED_DIMENSION = 64
 def with_embedding(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     """Add the ``embedding`` of a text column; null for a null text.
 
-    The model gets whole texts, one Arrow batch at a time and each distinct text of it once.
+    A Python model gets whole texts, one Arrow batch at a time and each distinct text of it once.
     """
+    if isinstance(embedder, SparkEmbedder):
+        return embedder.transform(spread(rows), text)
 
     @F.arrow_udf("array<float>")
     def embed(texts: pa.Array) -> pa.Array:

@@ -30,6 +30,16 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
 
 
+def distinct(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column's different vectors, and each row's number among them; one more for a null."""
+    matrix = to_matrix(vectors, dimension)
+    packed = matrix.view(f"V{matrix.itemsize * dimension}").ravel()
+    _, firsts, numbers = np.unique(packed, return_index=True, return_inverse=True)
+    copies = np.full(len(vectors), len(firsts))
+    copies[np.flatnonzero(vectors.is_valid())] = numbers
+    return matrix[firsts], copies
+
+
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of single-precision vectors."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -43,6 +43,16 @@ def refresh_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("doc_id", "doc_text", "action", is_changed.alias("needs_embedding"))
 
 
+def seed_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a document of each player's records to a copy of the collection, and return those."""
+    collection = knowledge.open_collection(spark, Workspace(spark, "collection").root)
+    embedder, documents = HashingEmbedder(), read_table(spark, data_dir, KNOWLEDGE_DOCS)
+    # Old and new documents can be searched together only if one model has embedded both.
+    knowledge.adopt(collection, retrieval.with_embedding(documents, "doc_text", embedder))
+    events = read_table(spark, data_dir, TENNIS_EVENTS)
+    return knowledge.add_player_records(collection, events, embedder)
+
+
 def similarity_join(
     spark: SparkSession, data_dir: str, k: int = retrieval.CONTEXT_DOCUMENTS
 ) -> DataFrame:
@@ -53,14 +63,19 @@ def similarity_join(
 
 
 def approx_similarity_join(
-    spark: SparkSession, data_dir: str, k: int = retrieval.CONTEXT_DOCUMENTS, recall: float = 0.96
+    spark: SparkSession, data_dir: str, k: int = retrieval.CONTEXT_DOCUMENTS
 ) -> DataFrame:
-    """Near documents of every embedded search, from a stored index that is tuned to a recall."""
-    documents = retrieval.searchable(read_table(spark, data_dir, KNOWLEDGE_DOCS))
-    index = VectorIndex.build(documents, retrieval.STORED_DIMENSION, Workspace(spark, "index").root)
+    """Near documents of every embedded search, from a stored index of the collection."""
+    queries = retrieval.as_queries(read_table(spark, data_dir, RETRIEVAL_REQUESTS))
+    return ranked_hits(_index(spark, data_dir).search().with_hits(queries, k), "query_id")
+
+
+def index_recall(
+    spark: SparkSession, data_dir: str, k: int = retrieval.CONTEXT_DOCUMENTS
+) -> DataFrame:
+    """How many of all searches' exact hits the index finds, by the number of cells it probes."""
     queries = retrieval.as_queries(read_table(spark, data_dir, RETRIEVAL_REQUESTS))
-    search = index.search(index.probes_for(queries, "query_id", k, recall))
-    return ranked_hits(search.with_hits(queries, k), "query_id")
+    return _index(spark, data_dir).recall(queries, k)
 
 
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +156,8 @@ def commentary_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def commentary_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily cumulative histogram of the time that it took to write a line."""
     return commentary_audit.latency_histogram(read_table(spark, data_dir, AI_COMMENTARY))
+
+
+def _index(spark: SparkSession, data_dir: str) -> VectorIndex:
+    documents = retrieval.searchable(read_table(spark, data_dir, KNOWLEDGE_DOCS))
+    return VectorIndex.build(documents, retrieval.STORED_DIMENSION, Workspace(spark, "index").root)

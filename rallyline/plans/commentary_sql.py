@@ -78,3 +78,19 @@ FROM (
     FROM (SELECT DISTINCT * FROM ai_commentary) WHERE latency_ms IS NOT NULL)
 GROUP BY ALL
 """
+
+PLAYER_RECORDS = """
+WITH matches AS (
+    SELECT player, match_id, count(DISTINCT event_id) FILTER (outcome = 'ace') AS aces
+    FROM tennis_events GROUP BY ALL
+), totals AS (
+    SELECT player, count(*) AS matches, sum(aces)::BIGINT AS aces, max(aces) AS best_match_aces
+    FROM matches GROUP BY ALL
+), fastest AS (
+    SELECT player, speed_kmh AS fastest_ace, tournament AS fastest_ace_tournament
+    FROM tennis_events WHERE outcome = 'ace' AND isfinite(speed_kmh)
+    QUALIFY row_number() OVER (
+        PARTITION BY player ORDER BY speed_kmh DESC, event_time, event_id) = 1
+)
+SELECT * FROM totals LEFT JOIN fastest USING (player)
+"""

@@ -2,16 +2,16 @@
 
 import io
 import json
+import time
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PythonException
 
 from rallyline.jobs import commentary as jobs
 from rallyline.models import narration
 from rallyline.models.hosted import HostedEmbedder, HostedNarrator
 from rallyline.operators import commentary_audit
-from rallyline.operators.commentary import Commentator
+from rallyline.operators.commentary import Commentator, with_completion
 from rallyline.plans import AS_OF, commentary, commentary_sql
 from rallyline.plans.shared_sql import EVENTS, IS_SIGNIFICANT, QUERY_TEXT
 from rallyline.schemas import AI_COMMENTARY, KNOWLEDGE_DOCS, TENNIS_EVENTS, TENNIS_FEED
@@ -76,16 +76,34 @@ def test_another_model_is_called_with_the_sampling_settings(spark, documents):
     assert line.latency_ms >= 0
 
 
-def test_a_model_that_stays_blank_fails_the_job(spark, documents):
-    class Mute:
-        name = "mute"
+def test_a_prompt_that_stays_blank_gets_a_marked_line_and_the_rest_go_on(spark, documents):
+    class Choosy:
+        name = "choosy"
 
         def complete(self, system_prompt, user_prompt, *, temperature, max_tokens):
-            return " "
+            return " " if event_id(1) in user_prompt else "Ace."
 
-    aces = frame(spark, TENNIS_EVENTS, [fast_ace(1)])
-    with pytest.raises(PythonException, match="mute gave 3 blank replies"):
-        Commentator(documents, narrator=Mute()).with_lines(aces).collect()
+    aces = frame(spark, TENNIS_EVENTS, [fast_ace(1), fast_ace(2)])
+    lines = Commentator(documents, narrator=Choosy()).with_lines(aces)
+    assert values(lines, "event_id", "commentary_text", "model_name") == [
+        (event_id(1), narration.FALLBACK_LINE, "fallback"),
+        (event_id(2), "Ace.", "choosy"),
+    ]
+
+
+def test_the_slow_calls_of_one_task_overlap_within_their_bound(spark):
+    class Slow:
+        name, concurrency = "slow", 20
+
+        def complete(self, system_prompt, user_prompt, *, temperature, max_tokens):
+            time.sleep(0.2)
+            return f"{user_prompt} {time.time()}"
+
+    prompts = spark.range(100, numPartitions=1).selectExpr("'' system_prompt", "string(id) user_prompt")
+    replies = values(with_completion(prompts, Slow()), "user_prompt", "commentary_text")
+    assert all(line.split()[0] == prompt for prompt, line in replies)
+    ends = [float(line.split()[1]) for _, line in replies]
+    assert 0.7 < max(ends) - min(ends) < 5
 
 
 def test_hosted_models_send_and_read_the_usual_json(monkeypatch):

@@ -1,22 +1,17 @@
 """Properties of the physical plans that decide how the queries behave on large, skewed tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
 from rallyline.jobs.history import load_history
+from rallyline.models.embedding import HashingEmbedder
 from rallyline.operators import wire
+from rallyline.operators.retrieval import with_embedding
 from rallyline.plans import commentary, dashboard, feeds, monitoring, racing, tennis
-from rallyline.schemas import FEEDS
+from rallyline.schemas import FEEDS, KNOWLEDGE_DOCS, TENNIS_MESSAGES
 from rallyline.sources.tables import read_table
-
-
-def plan_of(result, mode="simple") -> str:
-    with redirect_stdout(io.StringIO()) as output:
-        result.explain(mode=mode)
-    return output.getvalue()
+from tests.compare import plan_of
 
 
 def test_rolling_statistics_read_six_columns_and_shuffle_once(spark, small_dir):
@@ -50,7 +45,7 @@ def test_a_message_is_parsed_once(spark, small_dir, query, topics):
 
 @pytest.mark.parametrize("feed", FEEDS.values(), ids=FEEDS)
 def test_the_decoder_is_small_enough_for_the_jvm_to_compile(spark, small_dir, feed):
-    conformed = wire.conform(read_table(spark, small_dir, feed.recording), feed)
+    conformed = wire.conform(read_table(spark, small_dir, TENNIS_MESSAGES), feed)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(conformed, "codegen"))
     assert max(map(int, sizes)) < 8000
 
@@ -89,6 +84,18 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, small_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_dir)))
 
 
+def test_prompts_narrow_the_event_log_before_they_shuffle_it(spark, small_dir):
+    plan = plan_of(commentary.build_prompts(spark, small_dir))
+    above_the_scan = plan[: re.search(r"FileScan parquet \[[^]]*court_position", plan).start()]
+    assert "LeftSemi" in above_the_scan.rpartition("Exchange")[2]
+
+
+def test_the_default_embedder_runs_no_python(spark, small_dir):
+    documents = read_table(spark, small_dir, KNOWLEDGE_DOCS)
+    plan = plan_of(with_embedding(documents, "doc_text", HashingEmbedder()))
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_the_feed_sends_only_each_tasks_best_lines(spark, small_dir):
     plan = plan_of(dashboard.latest_commentary(spark, small_dir))
     assert "TakeOrderedAndProject" in plan

@@ -6,15 +6,17 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from rallyline.jobs import knowledge
 from rallyline.models.embedding import HashingEmbedder
 from rallyline.models.vector_index import VectorIndex
 from rallyline.operators import retrieval, vectors
+from rallyline.operators.commentary import Commentator
 from rallyline.operators.neighbours import NeighbourSearch, ranked_hits, unit_length
 from rallyline.plans import commentary, commentary_sql
 from rallyline.plans.shared_sql import EVENTS, IS_SIGNIFICANT, QUERY_TEXT
-from rallyline.schemas import KNOWLEDGE_DOCS, RETRIEVAL_REQUESTS
-from tests.compare import assert_matches_sql, assert_same_rows, connect, values
-from tests.samples import frame, read_rows
+from rallyline.schemas import KNOWLEDGE_DOCS, RETRIEVAL_REQUESTS, TENNIS_EVENTS
+from tests.compare import assert_matches_sql, assert_same_rows, connect, records, values
+from tests.samples import fast_ace, frame, read_rows
 
 IN_TILES = {"broadcast_limit": 0, "tile_rows": 25}
 
@@ -98,6 +100,17 @@ def test_the_index_finds_nine_in_ten_exact_hits(spark, request, folder):
         assert distance == pytest.approx((np.subtract(asked[query_id], held[doc_id]) ** 2).sum())
 
 
+def test_the_recall_curve_is_what_searches_with_those_probes_find(spark, tmp_path):
+    documents, queries = _random.random((400, 4)), _random.random((60, 4))
+    index = VectorIndex.build(as_documents(spark, documents), 4, str(tmp_path))
+    exact = {(query, n) for query, _, n, _ in brute_force(queries, documents)}
+    curve = values(index.recall(as_requests(spark, queries), 3), "probes", "recall")
+    assert curve[-1][1] == 1
+    for probes, recall in curve[:2]:
+        hits = ranked_hits(index.search(probes).with_hits(as_requests(spark, queries), 3), "query_id")
+        assert len(exact.intersection(values(hits, "query_id", "doc_id"))) / len(exact) == recall
+
+
 def notable_aces(data_dir):
     sql = f"SELECT event_id, {QUERY_TEXT}, player, tournament FROM {EVENTS} WHERE {IS_SIGNIFICANT}"
     return connect(data_dir).sql(sql).fetchall()
@@ -108,12 +121,15 @@ def texts_by_id(data_dir):
     return {doc_id: text for doc_id, text in rows if text is not None}
 
 
-def test_text_search_and_its_gaps_equal_brute_force(spark, odd_dir):
-    def embedded(texts):
-        return HashingEmbedder().embed(texts).astype(np.float32).astype(float)
+def embedded(spark, texts):
+    rows = frame(spark, KNOWLEDGE_DOCS, [{"doc_id": n, "doc_text": t} for n, t in enumerate(texts)])
+    found = values(HashingEmbedder().transform(rows, "doc_text"), "doc_id", "embedding")
+    return np.array([vector for _, vector in found])
+
 
+def test_text_search_and_its_gaps_equal_brute_force(spark, odd_dir):
     aces, texts = notable_aces(odd_dir), texts_by_id(odd_dir)
-    hits = brute_force(embedded([ace[1] for ace in aces]), embedded(list(texts.values())))
+    hits = brute_force(embedded(spark, [ace[1] for ace in aces]), embedded(spark, texts.values()))
     expected = [(aces[q][0], rank, aces[q][1], list(texts)[n], gap) for q, rank, n, gap in hits]
     assert_same_rows(values(commentary.retrieve_event_context(spark, odd_dir)), expected)
 
@@ -144,13 +160,13 @@ def test_the_collection_has_one_repeatable_vector_per_current_text(spark, reques
     collection = commentary.build_knowledge_base(spark, data_dir)
     assert_matches_sql(collection.drop("embedding"), data_dir, commentary_sql.CURRENT_ARTICLES)
     texts, stored = zip(*values(collection, "doc_text", "embedding"), strict=True)
-    assert np.array_equal(stored, HashingEmbedder().embed(texts).astype(np.float32))
+    assert np.array_equal(stored, embedded(spark, texts))
     assert len(set(map(tuple, stored))) == len(set(texts))
 
 
-def test_the_end_of_a_long_text_counts():
-    query, with_name, without = HashingEmbedder().embed(
-        ["Ada", "filler " * 50_000 + "Ada", "filler " * 50_000]
+def test_the_end_of_a_long_text_counts(spark):
+    query, with_name, without = embedded(
+        spark, ["Ada", "filler " * 50_000 + "Ada", "filler " * 50_000]
     )
     assert query @ with_name > 0.2 > query @ without
 
@@ -165,3 +181,26 @@ def test_a_faulty_embedder_fails_the_job(spark):
     texts = frame(spark, KNOWLEDGE_DOCS, [{"doc_text": "x"}])
     with pytest.raises(PythonException, match="2 finite numbers"):
         retrieval.with_embedding(texts, "doc_text", Faulty()).collect()
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_every_player_gets_a_document_of_their_records(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    added = commentary.seed_player_records(spark, data_dir)
+    assert_matches_sql(added.select(added.columns[:6]), data_dir, commentary_sql.PLAYER_RECORDS)
+    doc_ids = [row["doc_id"] for row in read_rows(data_dir, KNOWLEDGE_DOCS)]
+    for row in records(added):
+        facts = [row[name] for name in added.columns[:6] if row[name] is not None]
+        assert all(str(fact) in row["doc_text"] for fact in facts)
+        assert np.linalg.norm(row["embedding"]) == pytest.approx(1)
+        doc_ids.append(row["doc_id"])
+    assert len(set(doc_ids)) == len(doc_ids)
+
+
+def test_a_later_run_replaces_the_records_that_commentary_cites(spark, tmp_path):
+    collection = knowledge.open_collection(spark, str(tmp_path))
+    for aces in (1, 3):
+        events = frame(spark, TENNIS_EVENTS, [fast_ace(n) for n in range(aces)])
+        knowledge.add_player_records(collection, events, HashingEmbedder())
+    line = Commentator(collection.read(), reuse_vectors=True).with_lines(events).first()
+    assert collection.read().count() == 1 and "record of 3 aces" in line.commentary_text
