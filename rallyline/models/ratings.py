@@ -2,41 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyline.functions.tennis import is_game_end
 from rallyline.operators.rows import once
-from rallyline.sources.folders import materialise
-
-# The most players whose strengths are sent to every task as one vector.
-BROADCAST_PLAYERS = 1_000_000
+from rallyline.sources.folders import Workspace
 
-# A joined iteration reads the previous strengths twice, so its plan doubles until it is cut.
+# An iteration reads the previous strengths twice, so its plan doubles until it is cut.
 _ITERATIONS_PER_CUT = 2
 
 
-def strength_ratings(
-    events: DataFrame, iterations: int = 20, broadcast_players: int = BROADCAST_PLAYERS
-) -> DataFrame:
+def strength_ratings(events: DataFrame, iterations: int = 20) -> DataFrame:
     """Each player's games won and lost, and a strength that allows for whom they played.
 
     Everyone also has one win and one loss against an imaginary player of strength 1, which keeps
     unbeaten and winless players finite. The log is read once, into one row per pairing, and each
-    iteration is a distributed pass over those rows. The strengths are broadcast to it if there are
-    at most ``broadcast_players`` of them, and are joined to it otherwise.
+    iteration joins the strengths to those rows.
     """
-    pairings = materialise(_pairings(events), "pairings")
+    run = Workspace(events.sparkSession, "ratings")
+    pairings = run.materialise(_pairings(events), "pairings")
     records = pairings.groupBy("player").agg(
         F.sum("won").alias("games_won"), F.sum("lost").alias("games_lost")
     )
-    rate = _rate_by_broadcast if records.count() <= broadcast_players else _rate_by_joins
-    return records.join(rate(pairings, records, iterations), "player")
+    ratings = records.select("player", F.lit(1.0).alias("strength"))
+    exposure = 2 / (F.max("own") + 1) + F.sum(F.col("games") / (F.col("own") + F.col("theirs")))
+    for done in range(iterations):
+        if done % _ITERATIONS_PER_CUT == 0:
+            ratings = run.materialise(ratings, f"ratings-{done}")
+        ratings = (
+            pairings.join(ratings.toDF("other", "theirs"), "other")
+            .join(ratings.toDF("player", "own"), "player")
+            .groupBy("player")
+            .agg(((F.sum("won") + 1) / exposure).alias("strength"))
+        )
+    return records.join(ratings, "player")
 
 
 def _pairings(events: DataFrame) -> DataFrame:
@@ -48,54 +48,3 @@ def _pairings(events: DataFrame) -> DataFrame:
     return sides.groupBy("player", "other").agg(
         F.sum("won").alias("won"), F.sum("lost").alias("lost"), F.count("*").alias("games")
     )
-
-
-def _next_strength[T](strength: T, won: T, exposure: T) -> T:
-    """One update, of columns or arrays. Exposure sums 1 / (own + other's strength) over games."""
-    return (won + 1) / (2 / (strength + 1) + exposure)
-
-
-def _rate_by_broadcast(pairings: DataFrame, records: DataFrame, iterations: int) -> DataFrame:
-    spark = pairings.sparkSession
-    players = records.select("player", "games_won").toArrow()
-    places = spark.createDataFrame(
-        pa.table({"player": players["player"], "place": np.arange(len(players))})
-    )
-    numbered = materialise(
-        pairings.join(places.toDF("player", "own"), "player")
-        .join(places.toDF("other", "theirs"), "other")
-        .select("own", "theirs", "games"),
-        "numbered-pairings",
-    )
-    strengths = np.ones(len(players))
-    for _ in range(iterations):
-        parts = numbered.mapInArrow(partial(_exposures, strengths), "own bigint, exposure double")
-        own, sums = parts.groupBy("own").sum("exposure").toArrow().columns
-        exposure = np.bincount(own.to_numpy(), sums.to_numpy(), len(players))
-        strengths = _next_strength(strengths, players["games_won"].to_numpy(), exposure)
-    return spark.createDataFrame(pa.table({"player": players["player"], "strength": strengths}))
-
-
-def _exposures(
-    strengths: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        own, theirs, games = (column.to_numpy() for column in batch.columns)
-        yield pa.record_batch(
-            {"own": own, "exposure": games / (strengths[own] + strengths[theirs])}
-        )
-
-
-def _rate_by_joins(pairings: DataFrame, records: DataFrame, iterations: int) -> DataFrame:
-    ratings = records.select("player", F.lit(1.0).alias("strength"))
-    exposure = F.sum(F.col("games") / (F.col("own") + F.col("theirs")))
-    for done in range(iterations):
-        if done % _ITERATIONS_PER_CUT == 0:
-            ratings = materialise(ratings, "ratings")
-        ratings = (
-            pairings.join(ratings.toDF("other", "theirs"), "other")
-            .join(ratings.toDF("player", "own"), "player")
-            .groupBy("player")
-            .agg(_next_strength(F.max("own"), F.sum("won"), exposure).alias("strength"))
-        )
-    return ratings

@@ -76,8 +76,9 @@ def test_constant_features_leave_each_circuit_its_mean(spark, tmp_path):
     assert values(scored, "predicted_seconds") == [(90.0,)]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_ratings_are_the_same_when_there_are_too_many_players_to_broadcast(spark, odd_dir):
-    rated = ratings.strength_ratings(read_table(spark, odd_dir, TENNIS_EVENTS), broadcast_players=0)
+    rated = ratings.strength_ratings(read_table(spark, odd_dir, TENNIS_EVENTS))
     assert_matches_sql(rated, odd_dir, tennis_sql.PLAYER_STRENGTH_RATINGS)
 
 
