@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallyline.functions.numbers import finite
 from rallyline.functions.tennis import is_ace, is_serve, point_winner
-from rallyline.functions.times import micros_between, time_step
+from rallyline.functions.times import micros_between
 from rallyline.operators import ordered
 from rallyline.operators.rows import once
 from rallyline.schemas import TENNIS_FEED
@@ -15,6 +15,9 @@ from rallyline.schemas import TENNIS_FEED
 PLAYER_IN_MATCH = ("match_id", "player")
 PLAY_ORDER = ("event_time", "event_id")
 
+# The scores, server first, at which the returner is one point from the game.
+BREAK_POINT_SCORES = ("0-40", "15-40", "30-40", "40-AD")
+
 
 def running_ace_count(events: DataFrame) -> DataFrame:
     """Each event with its player's aces so far in the match, its own included."""
@@ -124,6 +127,36 @@ def point_streaks(events: DataFrame) -> DataFrame:
     )
 
 
+def break_points(events: DataFrame) -> DataFrame:
+    """Per match and player, the break points faced and saved, and those earned and converted.
+
+    A rally's last shot does not say who served, so that is taken from the match's newest serve at
+    or before it. A break point with no such serve is left out.
+    """
+    is_break_point = F.col("point_score").isin(*BREAK_POINT_SCORES) & point_winner().isNotNull()
+    sides = F.when(is_serve(), F.array("player", "opponent")).alias("sides")
+    winner = F.when(is_break_point, point_winner()).alias("winner")
+    play = once(events.where(is_serve() | is_break_point), "match_id", "event_time", sides, winner)
+    served = ordered.with_running(
+        play.withColumn("is_rally", F.col("sides").isNull()),
+        ["match_id"],
+        ["event_time", "is_rally", "event_id"],
+        {"server_and_returner": ordered.latest("sides")},
+    )
+    serves, is_held = F.col("side") == 0, F.col("winner") == F.col("server_and_returner")[0]
+    return (
+        served.where(F.col("winner").isNotNull())
+        .select("*", F.posexplode("server_and_returner").alias("side", "player"))
+        .groupBy(*PLAYER_IN_MATCH)
+        .agg(
+            F.count_if(serves).alias("faced"),
+            F.count_if(serves & is_held).alias("saved"),
+            F.count_if(~serves).alias("chances"),
+            F.count_if(~serves & ~is_held).alias("converted"),
+        )
+    )
+
+
 def in_play_order(events: DataFrame) -> DataFrame:
     """Each event's wire fields, its place in the match and the microseconds since that began."""
     numbered = ordered.with_running(
@@ -141,7 +174,8 @@ def _runs_within_slices(points: DataFrame) -> DataFrame:
     winner, run = F.col("winner"), F.col("run")
     is_at_an_end = (run == 0) | F.bool_or("ends_slice")
     return (
-        points.withColumn("slice", time_step("event_time", ordered.SLICE_WIDTH))
+        ordered.in_slices(points, ["match_id"], PLAY_ORDER)
+        .withColumn("slice", F.struct(*ordered.SLICE_COLUMNS))
         .withColumns(
             {
                 "turned": winner != F.lag(winner).over(in_slice),

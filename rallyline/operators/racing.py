@@ -94,28 +94,61 @@ def stints(laps: DataFrame, pit_ratio: float = PIT_LAP_RATIO) -> DataFrame:
 
     The feed does not mark stops, so a lap slower than ``pit_ratio`` times the driver's median in
     the race is taken for one. It ends its stint and does not count towards the pace. Laps without
-    a usable time are left out.
+    a usable time are left out, and a lap that was sent under several ids counts once.
     """
     seconds, is_pit = F.col("lap_time_seconds"), F.col("is_pit")
-    timed = once(
-        laps.where(positive(seconds).isNotNull()),
-        *DRIVER_IN_RACE,
-        "event_time",
-        seconds,
-        "tyre_temp_celsius",
+    timed = (
+        laps.where(positive(seconds).isNotNull())
+        .groupBy(*DRIVER_IN_RACE, "event_time", "lap")
+        .agg(
+            F.min(seconds).alias("lap_time_seconds"),
+            F.max(finite("tyre_temp_celsius")).alias("tyre_temp_celsius"),
+        )
     )
     medians = ordered.exact_median(timed, DRIVER_IN_RACE, "lap_time_seconds", "median")
     compared = materialise(look_up(timed, medians, *DRIVER_IN_RACE), "timed-laps")
     numbered = ordered.with_running(
         compared.withColumn("is_pit", seconds > pit_ratio * F.col("median")),
         DRIVER_IN_RACE,
-        LAP_ORDER,
+        ["event_time", "lap"],
         {"stops_before": ordered.count(is_pit).before()},
     )
     return numbered.groupBy(*DRIVER_IN_RACE, (F.col("stops_before") + 1).alias("stint")).agg(
         F.min("event_time").alias("first_lap_at"),
         F.count("*").alias("laps"),
         F.avg(F.when(~is_pit, seconds)).alias("pace_seconds"),
-        F.max(finite("tyre_temp_celsius")).alias("max_tyre_temp"),
+        F.max("tyre_temp_celsius").alias("max_tyre_temp"),
         F.max(F.when(is_pit, seconds - F.col("median"))).alias("pit_loss_seconds"),
     )
+
+
+def race_highlights(laps: DataFrame) -> DataFrame:
+    """The laps that beat their race's fastest so far, and those that show a new leader.
+
+    Each names the driver before, and a fastest lap also the time that it beat.
+    """
+    seconds = positive("lap_time_seconds")
+    leads = (F.col("gap_to_leader_sec") == 0).alias("leads")
+    record = F.when(seconds.isNotNull(), F.struct(seconds.alias("seconds"), *LAP_ORDER, "driver"))
+    followed = ordered.with_running(
+        once(laps, *DRIVER_IN_RACE, "event_time", "lap_time_seconds", leads),
+        ["race_id"],
+        LAP_ORDER,
+        {
+            "fastest": ordered.lowest(record).before(),
+            "leader": ordered.latest(F.when(F.col("leads"), F.col("driver"))).before(),
+        },
+    )
+    is_faster = seconds < F.col("fastest.seconds")
+    takes_lead = F.col("leads") & (F.col("driver") != F.col("leader"))
+    reasons = F.stack(
+        F.lit(2),
+        *(F.lit("fastest_lap"), is_faster, "fastest.driver", "fastest.seconds"),
+        *(F.lit("lead_change"), takes_lead, "leader", F.lit(None)),
+    )
+    before = ("previous_driver", "previous_seconds")
+    return (
+        followed.select("*", reasons.alias("reason", "applies", *before))
+        .where("applies")
+        .select("event_id", "reason", *DRIVER_IN_RACE, "event_time", "lap_time_seconds", *before)
+    )

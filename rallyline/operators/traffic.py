@@ -46,8 +46,10 @@ def latency_histogram(requests: DataFrame, bounds: Sequence[float] = LATENCY_BOU
 def metric_samples(requests: DataFrame) -> DataFrame:
     """The request counters and latency histograms as ``series`` and ``value``.
 
-    Joined by a space, the two are a line of the text format that monitoring systems scrape.
+    Joined by a space, the two are a line of the text format that monitoring systems scrape. That
+    format has no null label, so a null endpoint and an empty one are one series.
     """
+    requests = requests.fillna({"endpoint": ""})
     counters = request_counts(once(requests, "http_method", "endpoint", key="request_id")).select(
         _series(F.col("metric"), method="http_method", endpoint="endpoint"),
         F.col("total").cast("double").alias("value"),

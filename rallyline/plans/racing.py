@@ -44,6 +44,11 @@ def race_stints(
     return racing.stints(read_table(spark, data_dir, F1_TELEMETRY), pit_ratio)
 
 
+def race_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The race events worth a line of commentary: new fastest laps and changes of leader."""
+    return racing.race_highlights(read_table(spark, data_dir, F1_TELEMETRY))
+
+
 def lap_time_model(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:

@@ -50,14 +50,18 @@ SELECT race_id, driver, laps, best_lap_seconds, median_lap_seconds,
 FROM totals
 """
 
-RACE_STINTS = f"""
-WITH timed AS (
+RACE_STINTS = """
+WITH driven AS (
+    SELECT race_id, driver, event_time, lap, min(lap_time_seconds) AS lap_time_seconds,
+        max(tyre_temp_celsius) FILTER (isfinite(tyre_temp_celsius)) AS tyre_temp_celsius
+    FROM f1_telemetry WHERE isfinite(lap_time_seconds) AND lap_time_seconds > 0 GROUP BY ALL
+), timed AS (
     SELECT *, median(lap_time_seconds) OVER (PARTITION BY race_id, driver) AS usual,
         lap_time_seconds > 1.15 * usual AS is_pit
-    FROM {LAPS} WHERE isfinite(lap_time_seconds) AND lap_time_seconds > 0
+    FROM driven
 ), numbered AS (
     SELECT *, 1 + count(*) FILTER (is_pit) OVER (
-        PARTITION BY race_id, driver ORDER BY event_time, event_id
+        PARTITION BY race_id, driver ORDER BY event_time, lap
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stint
     FROM timed
 )
@@ -67,3 +71,20 @@ SELECT race_id, driver, stint, min(event_time) AS first_lap_at, count(*) AS laps
     max(lap_time_seconds - usual) FILTER (is_pit) AS pit_loss_seconds
 FROM numbered GROUP BY ALL
 """
+
+RACE_HIGHLIGHTS = f"""
+WITH records AS (
+    SELECT * FROM {LAPS} WHERE isfinite(lap_time_seconds) AND lap_time_seconds > 0
+    QUALIFY lap_time_seconds < coalesce(min(lap_time_seconds) OVER (
+        PARTITION BY race_id ORDER BY event_time, event_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'infinity')
+), marks AS (
+    SELECT *, 'fastest_lap' AS reason FROM records
+    UNION ALL SELECT *, 'lead_change' FROM {LAPS} WHERE gap_to_leader_sec = 0
+)
+SELECT event_id, reason, race_id, driver, event_time, lap_time_seconds,
+    lag(driver) OVER so_far AS previous_driver,
+    lag(if(reason = 'fastest_lap', lap_time_seconds, NULL)) OVER so_far AS previous_seconds
+FROM marks WINDOW so_far AS (PARTITION BY race_id, reason ORDER BY event_time, event_id)
+QUALIFY previous_seconds IS NOT NULL OR previous_driver <> driver
+"""

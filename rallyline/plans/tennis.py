@@ -100,6 +100,11 @@ def holds_and_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.holds_and_breaks(read_table(spark, data_dir, TENNIS_EVENTS))
 
 
+def break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The break points that each player faced, saved, earned and converted in every match."""
+    return match_progress.break_points(read_table(spark, data_dir, TENNIS_EVENTS))
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record between every two players who have met."""
     return players.head_to_head(read_table(spark, data_dir, TENNIS_EVENTS))

@@ -217,3 +217,25 @@ WITH RECURSIVE games AS (
 SELECT player, count(*) FILTER (won) AS games_won, count(*) FILTER (NOT won) AS games_lost, strength
 FROM sides JOIN strengths USING (player) WHERE step = 20 GROUP BY ALL
 """
+
+BREAK_POINTS = f"""
+WITH serves AS (
+    SELECT match_id, event_time, player AS server, opponent AS returner
+    FROM tennis_events WHERE event_type = 'serve'
+    QUALIFY row_number() OVER (PARTITION BY match_id, event_time ORDER BY event_id DESC) = 1
+), points AS (
+    SELECT match_id,
+        if(event_type = 'serve', [player, opponent], [server, returner]) AS sides,
+        CASE WHEN outcome IN ('ace', 'winner') THEN player
+            WHEN outcome = 'error' OR outcome = 'fault' AND NOT is_first_serve THEN opponent
+        END AS winner
+    FROM {EVENTS} ASOF JOIN serves USING (match_id, event_time)
+    WHERE point_score IN ('0-40', '15-40', '30-40', '40-AD') AND winner IS NOT NULL
+)
+SELECT match_id, sides[side] AS player,
+    count(*) FILTER (side = 1) AS faced,
+    count(*) FILTER (side = 1 AND winner = sides[1]) AS saved,
+    count(*) FILTER (side = 2) AS chances,
+    count(*) FILTER (side = 2 AND winner <> sides[1]) AS converted
+FROM (SELECT *, unnest([1, 2]) AS side FROM points) GROUP BY ALL
+"""

@@ -6,12 +6,27 @@ import math
 import pytest
 
 from rallyline.jobs.snapshot import NoLiveData, SnapshotStore
-from rallyline.operators import dashboard, match_progress, players, racing, serve_stats
+from rallyline.operators import (
+    dashboard,
+    feed_audit,
+    match_progress,
+    players,
+    racing,
+    serve_stats,
+    traffic,
+)
 from rallyline.plans import monitoring, tennis
 from rallyline.plans.shared_sql import EVENTS, REQUESTS, utc_date
-from rallyline.schemas import AI_COMMENTARY, F1_TELEMETRY, PROCESSED_STATS, TENNIS_EVENTS
+from rallyline.schemas import (
+    AI_COMMENTARY,
+    API_REQUESTS,
+    F1_TELEMETRY,
+    PROCESSED_STATS,
+    TENNIS_EVENTS,
+    TENNIS_MESSAGES,
+)
 from tests.compare import connect, records, values
-from tests.samples import at, event, event_id, frame, lap, revision
+from tests.samples import at, event, event_id, frame, lap, message, revision
 
 
 def test_windows_exclude_their_end_and_nulls_count_only_as_serves(spark):
@@ -204,3 +219,70 @@ def test_traffic_estimates_are_close_to_the_exact_figures(spark, request, folder
         assert_near_quantile(row.p50_seconds, latencies, 0.5)
         assert_near_quantile(row.p99_seconds, latencies, 0.99)
     assert not groups
+
+
+def test_a_pit_lap_sent_under_two_ids_is_one_stop(spark):
+    times = [90.0, 92.0, 115.0, 89.0, 91.0]
+    laps = [lap(n, 100 * n, lap=n, lap_time_seconds=seconds) for n, seconds in enumerate(times)]
+    laps.append(laps[2] | {"event_id": event_id(9), "tyre_temp_celsius": 99.0})
+    assert values(racing.stints(frame(spark, F1_TELEMETRY, laps)).drop("race_id", "driver")) == [
+        (1, at(0), 3, 91.0, 99.0, 24.0),
+        (2, at(300), 2, 90.0, 85.0, None),
+    ]
+
+
+def test_a_record_must_be_beaten_and_a_lead_must_change_hands(spark):
+    race = [("Cy", 90.0, 0.0), ("Di", 90.0, 1.0), ("Di", 89.0, 0.0), ("Di", -1.0, 0.0)]
+    laps = [
+        lap(n, 700 * n, driver=driver, lap_time_seconds=seconds, gap_to_leader_sec=gap)
+        for n, (driver, seconds, gap) in enumerate(race)
+    ]
+    found = racing.race_highlights(frame(spark, F1_TELEMETRY, laps))
+    assert values(found, "event_id", "reason", "previous_driver", "previous_seconds") == [
+        (event_id(2), "fastest_lap", "Cy", 90.0),
+        (event_id(2), "lead_change", "Cy", None),
+    ]
+
+
+def test_a_rally_takes_its_server_from_the_newest_serve_even_of_the_same_instant(spark):
+    bo_wins = {"event_type": "point", "outcome": "winner", "player": "Bo", "opponent": "Ada"}
+    events = [
+        event(1, 0, point_score="0-40", **bo_wins),
+        event(2, 10, point_score="40-AD", **bo_wins),
+        event(3, 10),
+        event(4, 20, point_score="30-40", outcome="ace"),
+        event(5, 30, point_score="15-40", outcome="fault"),
+    ]
+    found = values(match_progress.break_points(frame(spark, TENNIS_EVENTS, events)))
+    assert found == [("m1", "Ada", 2, 1, 0, 0), ("m1", "Bo", 0, 0, 2, 1)]
+
+
+def test_serve_accuracy_counts_the_serves_that_land(spark):
+    serves = [(True, "ace"), (True, "fault"), (True, "fault"), (True, None), (None, "fault")]
+    serves += [(False, "in_play"), (False, "fault")]
+    events = [event(n, is_first_serve=first, outcome=end) for n, (first, end) in enumerate(serves)]
+    found = values(players.serve_accuracy(frame(spark, TENNIS_EVENTS, events + events[:1])))
+    assert found == [("m1", "Ada", 3, 1, 2, 1, 33.3, 50.0)]
+
+
+def test_a_longer_lateness_limit_loses_fewer_contributions(spark):
+    # The second event's windows end at 30, 60, 90 and 120 seconds.
+    sent = [message(0, event(0, 120), arrival=120), message(1, event(1, 10), arrival=130)]
+    found = feed_audit.lateness_tradeoff(frame(spark, TENNIS_MESSAGES, sent), [0, 31, 91])
+    assert values(found) == [(0, 8, 4, 0.5), (31, 8, 2, 0.25), (91, 8, 0, 0.0)]
+
+
+def test_null_and_empty_endpoints_are_one_metric_series(spark):
+    requests = [
+        {"request_id": n, "http_method": "GET", "endpoint": endpoint, "latency_seconds": seconds}
+        for n, (endpoint, seconds) in enumerate([(None, 0.25), ("", 3.0)])
+    ]
+    samples = values(traffic.metric_samples(frame(spark, API_REQUESTS, requests)))
+    assert len(samples) == len(dict(samples)) == 18
+    assert dict(samples).items() >= {
+        ('api_requests_total{method="GET",endpoint=""}', 2),
+        ('api_request_latency_seconds_bucket{endpoint="",le="0.1"}', 0),
+        ('api_request_latency_seconds_bucket{endpoint="",le="0.25"}', 1),
+        ('api_request_latency_seconds_bucket{endpoint="",le="+Inf"}', 2),
+        ('api_request_latency_seconds_sum{endpoint=""}', 3.25),
+    }
