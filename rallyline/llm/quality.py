@@ -44,12 +44,12 @@ class QualityModel:
         is_trusted: Column,
         text: str = "text",
         buckets: int = 1 << 14,
-        prior_count: float = 2.0,
+        prior_count: float = 5.0,
     ) -> QualityModel:
         """Count both multinomials in one pass over all rows. A null mark means not trusted.
 
-        The trusted counts are smoothed towards the raw distribution with ``prior_count`` n-grams
-        per bucket. Little trusted text thus gives ratios near 0, and none gives exactly 0.
+        The raw counts are scaled to the trusted total, and both get ``prior_count`` more in every
+        bucket. Little evidence thus gives a log ratio near 0, and no trusted text exactly 0.
         """
         limit_arrow_batches(corpus.sparkSession)
         counts = (
@@ -65,12 +65,10 @@ class QualityModel:
             .toArrow()
         )
         raw, trusted = counts["raw"].to_numpy(), counts["trusted"].to_numpy()
-        raw_shares, prior = raw / raw.sum(), prior_count * buckets
-        log_ratios = np.zeros(buckets)
-        log_ratios[counts["bucket"].to_numpy()] = np.log(
-            (trusted / raw_shares + prior) / (trusted.sum() + prior)
-        )
-        return cls(log_ratios)
+        scaled = raw / raw.sum() * trusted.sum()
+        ratios = np.ones(buckets)
+        ratios[counts["bucket"].to_numpy()] = (trusted + prior_count) / (scaled + prior_count)
+        return cls(np.log(ratios))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Each text's mean log ratio per n-gram; 0 if it has none."""
@@ -78,9 +76,7 @@ class QualityModel:
         totals = np.bincount(owners, self.log_ratios[buckets], len(texts))
         return totals / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
 
-    def judge(
-        self, documents: DataFrame, text: str = "text", threshold: float = -0.25
-    ) -> DataFrame:
+    def judge(self, documents: DataFrame, text: str = "text", threshold: float = -0.3) -> DataFrame:
         """Add the counts of ``text_counts``, ``base_failed``, ``kept`` and ``log_ratio``.
 
         The base rules fail a text of fewer than ``MIN_WORDS`` words, as null and empty ones are, or

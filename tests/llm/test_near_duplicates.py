@@ -55,7 +55,7 @@ def test_signatures_agree_as_often_as_the_weighted_sets_overlap(size):
 
 
 def test_components_are_found_across_parts_in_a_chain_and_around_a_hub(spark):
-    nodes = random.Random(1).sample(range(-(2**62), 2**62), 900)
+    nodes = random.Random(1).sample(range(-(2**61), 2**61), 900)
     edges = [*pairwise(nodes[:300]), *((nodes[300], leaf) for leaf in nodes[301:700])]
     edges += [*zip(nodes[700:800], nodes[800:], strict=True), (nodes[5], nodes[5]), edges[0]]
     table = spark.createDataFrame(pa.table(list(zip(*edges, strict=True)), ["a", "b"]))

@@ -52,8 +52,9 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     model = QualityModel.fit(corpus, F.col("trusted"), buckets=64, prior_count=0.5)
 
     grams = [gram_buckets(pa.array([text or ""]), 64)[1] for text in texts]
-    raw = np.bincount(np.concatenate(grams), minlength=64) / sum(map(len, grams))
-    target = (np.bincount(grams[0], minlength=64) + 32 * raw) / (len(grams[0]) + 32)
+    shares = np.bincount(np.concatenate(grams), minlength=64) / sum(map(len, grams))
+    counts = np.bincount(grams[0], minlength=64), shares * len(grams[0])
+    target, raw = ((own + 0.5) / (own + 0.5).sum() for own in counts)
     expected = [np.log(target[own] / raw[own]).mean() if len(own) else 0 for own in grams]
     found = values(model.judge(corpus), "doc_id", "log_ratio")
     assert [ratio for _, ratio in found] == pytest.approx(expected)
