@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rallyline.llm.frames import attach, text_or_empty
 from rallyline.llm.simhash import HammingIndex, window_fingerprints
+from rallyline.operators.rows import evaluated_once
 from rallyline.sources.folders import Workspace, materialise
 
 # The window sizes, in features. Longer items are covered by all their windows of the last size.
@@ -79,17 +80,17 @@ class Decontaminator:
 
     def _matches(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         corpus = documents.select(_identity(key, text).alias("document"), _words(text))
-        items = (
+        texts = (
             self.benchmark.select(F.col(self.item_key).alias("item"), _words(self.item_text))
             .where("size(words) > 0")
+            .groupBy("words")
+            .agg(F.collect_set(F.struct("item")).alias("items"))
             .withColumn("key", F.xxhash64("words"))
         )
         with Workspace(documents.sparkSession, "benchmark") as workspace:
-            texts = workspace.materialise(items.select("key", "words").distinct(), "texts")
+            texts = workspace.materialise(texts, "texts")
             passages = workspace.materialise(self._passages(corpus, texts, workspace), "passages")
-            verified = self._verified(passages, texts)
-            named = verified.join(items.select("key", "item").distinct(), "key").drop("key")
-            return materialise(named, "benchmark-matches")
+            return materialise(self._verified(passages, texts), "benchmark-matches")
 
     def _passages(self, corpus: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
         """The candidates, as a document, an item text's ``key`` and the passage's ``words``."""
@@ -119,7 +120,7 @@ class Decontaminator:
         return functools.reduce(DataFrame.union, map(search, range(blocks))).distinct()
 
     def _verified(self, passages: DataFrame, texts: DataFrame) -> DataFrame:
-        """The best ``similarity`` per document and item text, where it reaches the threshold."""
+        """The best ``similarity`` per document and item, where it reaches the threshold."""
         width = F.least(F.size("words"), F.lit(self.shingle_words))
         shingles = texts.withColumn("width", width).select(
             "key", "width", F.explode(F.array_distinct(_shingles())).alias("shingle")
@@ -131,6 +132,7 @@ class Decontaminator:
             attach(shingles, F.col("shingle"), weights, F.col("key"))
             .groupBy("key", "width")
             .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("wanted"))
+            .join(texts.select("key", "items"), "key")
         )
 
         def weight_of(entries: Column) -> Column:
@@ -140,9 +142,11 @@ class Decontaminator:
         similarity = F.round(weight_of(held) / weight_of(F.col("wanted")), 9)
         return (
             attach(passages, F.col("key"), weighted, F.col("document"))
-            .withColumn("present", _shingles())
-            .groupBy("document", "key")
-            .agg(F.max(similarity).alias("similarity"))
+            .transform(evaluated_once, _shingles(), "present")
+            .withColumn("similarity", similarity)
+            .select("document", "similarity", F.inline("items"))
+            .groupBy("document", "item")
+            .agg(F.max("similarity").alias("similarity"))
             .where(F.col("similarity") >= self.threshold)
         )
 
