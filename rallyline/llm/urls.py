@@ -60,30 +60,39 @@ class TemplateTree:
     reject_purity: float = 0.8
 
     def learn(self, shapes: DataFrame) -> DataFrame:
-        """The ``template`` and ``purity`` for each row of (key, host, shape, urls, labelled, blocked)."""
-        templates = shapes.join(self._templates(shapes), "key")
+        """The ``template`` and ``purity`` for each ``key`` of a table of path shapes.
+
+        Its other columns are host, shape, and the counts urls, labelled and blocked.
+        """
+        with Workspace(shapes.sparkSession, "url-tree") as workspace:
+            # Each of these tables is read several times.
+            shapes = workspace.materialise(shapes, "shapes")
+            steps = workspace.materialise(self._generalised_steps(shapes), "steps")
+            templates = shapes.join(self._templates(steps), "key")
+            templates = workspace.materialise(templates, "templates")
+            return materialise(self._with_purity(templates), "url-templates")
+
+    def _templates(self, steps: DataFrame) -> DataFrame:
+        named = attach(steps, _key("parent", "segment"), self._branch_names(steps), F.col("key"))
+        return named.groupBy("key").agg(F.array_join(_by_depth("name"), "/").alias("template"))
+
+    def _with_purity(self, templates: DataFrame) -> DataFrame:
         key = _key("host", "template")
         blocked, labelled = F.sum("blocked"), F.sum("labelled")
         purity = F.try_divide(blocked + self.smoothing, labelled + 2 * self.smoothing)
         purities = templates.groupBy(key.alias("key")).agg(purity.alias("purity"))
         return attach(templates, key, purities, F.col("key")).select("key", "template", "purity")
 
-    def _templates(self, shapes: DataFrame) -> DataFrame:
-        steps = self._generalised_steps(shapes)
-        named = attach(steps, _key("parent", "segment"), self._branch_names(steps), F.col("key"))
-        return named.groupBy("key").agg(F.array_join(_by_depth("name"), "/").alias("template"))
-
     def _generalised_steps(self, shapes: DataFrame) -> DataFrame:
         """One row per shape and depth: its ``segment``, or "*" if rare, and its ``parent`` node."""
-        steps = shapes.select(
-            "key", "host", "urls", "labelled", "blocked",
-            F.posexplode(F.split("shape", "/")).alias("depth", "segment"),
-        )
+        segments = F.posexplode(F.split("shape", "/")).alias("depth", "segment")
+        steps = shapes.select("key", "host", "urls", "labelled", "blocked", segments)
         support = steps.groupBy("host", "depth", "segment").agg(F.sum("urls").alias("support"))
         totals = shapes.groupBy(F.col("host").alias("key")).agg(F.sum("urls").alias("total"))
         place = _key("host", "depth", "segment")
         literals = (
-            attach(support.where(F.col("support") >= self.min_support), F.col("host"), totals, place)
+            support.where(F.col("support") >= self.min_support)
+            .transform(attach, F.col("host"), totals, place)
             .where(F.col("support") >= self.min_share * F.col("total"))
             .select(place.alias("key"), F.col("segment").alias("literal"))
         )
@@ -93,7 +102,8 @@ class TemplateTree:
             .repartition("key")
         )
         # A node is known by its host and the segments above it, folded into one number.
-        above = Window.partitionBy("key").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+        downwards = Window.partitionBy("key").orderBy("depth")
+        above = downwards.rowsBetween(Window.unboundedPreceding, -1)
         trail = F.bit_xor(F.xxhash64("depth", "segment")).over(above)
         return paths.withColumn("parent", _key("host", "depth", trail))
 
@@ -111,7 +121,8 @@ class TemplateTree:
         )
         band = Window.partitionBy("parent", "band")
         pooled = F.try_divide(F.sum(blocked).over(band), F.sum(labelled).over(band))
-        surprise = F.try_divide((blocked - labelled * pooled) ** 2, labelled * pooled * (1 - pooled))
+        expected = labelled * pooled
+        surprise = F.try_divide((blocked - expected) ** 2, expected * (1 - pooled))
         branches = branches.withColumn("is_alike", F.coalesce(surprise, F.lit(0)) <= _SIGNIFICANT)
         alike = F.sort_array(F.collect_list(F.when(F.col("is_alike"), F.col("segment"))).over(band))
         listed = F.array_join(F.slice("alike", 1, 4), "|")
@@ -140,9 +151,12 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
     Of rules equally long, that with the longer host wins, and then a blocking one.
     """
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host), rule.verdict != BLOCK))
+
+    def precedence(rule: Rule) -> tuple:
+        return len(rule.name), len(rule.host), rule.verdict == BLOCK
+
     found = F.when(F.lit(False), F.lit(None).cast("struct<rule string, verdict string>"))
-    for rule in ranked:
+    for rule in sorted(rules, key=precedence, reverse=True):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         ruling = F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict"))
         found = found.when(fits, ruling)
@@ -178,9 +192,7 @@ def filter_urls(
         F.count(is_blocked).alias("labelled"),
         F.count_if(is_blocked).alias("blocked"),
     )
-    with Workspace(pages.sparkSession, "url-shapes") as workspace:
-        shapes = workspace.materialise(shapes.withColumn("key", _key("host", "shape")), "shapes")
-        templates = materialise(tree.learn(shapes), "url-templates")
+    templates = tree.learn(shapes.withColumn("key", _key("host", "shape")))
     learned = F.when(F.col("purity") >= tree.reject_purity, BLOCK).otherwise(ALLOW)
     return (
         attach(ruled, _key("host", shape), templates, spread, templates.count())

@@ -1,6 +1,7 @@
 """Rules against plain string handling, and templates on worked examples. All URLs are made up."""
 
 import re
+import string
 
 import pyarrow as pa
 import pytest
@@ -68,7 +69,7 @@ def test_an_empty_table_gives_no_verdicts(spark):
 def test_labels_spread_to_the_urls_of_their_template(spark):
     def section(pattern, blocked, allowed, unlabelled):
         labels = [True] * blocked + [False] * allowed + [None] * unlabelled
-        names = ("".join(chr(ord("g") + int(digit)) for digit in str(n)) for n in range(len(labels)))
+        names = string.ascii_lowercase[: len(labels)]
         urls = (pattern.format(n=n, name=name) for n, name in enumerate(names))
         return list(zip(urls, labels, strict=True))
 
