@@ -68,7 +68,7 @@ class TokenFiles:
         """Encode every row, append ``end_id`` to it, and write all in order of the integer key.
 
         A null or empty text is just its end id. Null keys come first, rows of one key follow the
-        order of their texts, and repeated rows are all written. The folder must be new.
+        CRC-32 of their texts, and repeated rows are all written. The folder must be new.
         """
         limit_arrow_batches(self.spark)
         shared = self.spark.sparkContext.broadcast(encoder)
@@ -81,10 +81,10 @@ class TokenFiles:
                 yield from packer.chunks(least_ids=chunk_ids)
             yield from packer.chunks(least_ids=1)
 
+        rows = documents.select(F.col(key).cast("long"), text_or_empty(text)).toDF("key", "text")
         (
-            documents.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
-            .repartitionByRange(task_count(self.spark), "key")
-            .sortWithinPartitions("key", "text")
+            rows.repartitionByRange(task_count(self.spark), "key", F.crc32("text"))
+            .sortWithinPartitions("key", F.crc32("text"), "text")
             .mapInArrow(pack, _Packer.COLUMNS)
             .withColumn("part", F.spark_partition_id())
             .withColumn("plane_bytes", F.transform("planes", F.octet_length))
@@ -95,7 +95,7 @@ class TokenFiles:
         self._build_index().write.parquet(f"{self.path}/index")
 
     def index(self) -> DataFrame:
-        """Each chunk's ``start`` in the stream, ``n_ids``, part, file and compressed plane sizes."""
+        """Each chunk's ``start`` in the stream, ``n_ids``, part, file and plane sizes."""
         return self.spark.read.parquet(f"{self.path}/index")
 
     def documents(self, key: str = "doc_id") -> DataFrame:

@@ -32,8 +32,12 @@ def any_encoders(request):
 
 def token_stream(rows, encode):
     """Each row's key, start and ids, in the order of the files."""
+
+    def place(row):
+        return row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())
+
     start = 0
-    for key, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for key, text in sorted(rows, key=place):
         ids = [*encode(text or ""), 2]
         yield key, start, np.array(ids, "<u4")
         start += len(ids)
