@@ -42,7 +42,7 @@ def signatures(
         cells = arrays.combine(rows[:, None], np.arange(first_rank, end_rank)).ravel()
         cell, number = arrays.expand(_DARTS_IN_CELL[cells.view(np.uint16)[::4]])
         darts, (row, rank) = arrays.combine(cells[cell], number), np.divmod(cell, width)
-        # A dart's bits, from the lowest: 16 of height, 16 of coordinate, 32 of rank within the cell.
+        # A dart's bits, from the lowest: 16 of height, 16 of coordinate, 32 of rank in the cell.
         height, coordinate = darts.view(np.uint16)[::4], darts.view(np.uint16)[1::4]
         ranks = (rank + first_rank).view(np.uint64) << 32 | darts >> 32
         ranks[height >= heights[row]] = _NO_HIT

@@ -38,11 +38,11 @@ class Decontaminator:
     """Compares documents with a benchmark, a table of item keys and texts.
 
     Words are runs of letters and digits in lower case. A passage's similarity to an item is the
-    share, by weight, of the item's distinct ``shingle_words``-word shingles that it holds. A shingle
-    weighs 1 / the number of different item texts that have it, so a shared question template counts
-    for little. An item shorter than a shingle is one shingle; one without words matches nothing.
+    share, by weight, of the item's distinct shingles that it holds. A shingle weighs 1 / the number
+    of different item texts that have it, so a shared question template counts for little. An item
+    shorter than a shingle is one shingle; one without words matches nothing.
 
-    At most about ``max_entries`` index rows are broadcast; a larger benchmark is searched in blocks.
+    About ``max_entries`` index rows are broadcast at most; more are searched block by block.
     """
 
     benchmark: DataFrame
@@ -167,7 +167,7 @@ def _shingles() -> Column:
 
 
 def _item_windows(texts: DataFrame, stride: int) -> DataFrame:
-    """Every window of each item text at its two sizes, with its ``offset`` and the item's ``length``.
+    """Each item text's windows at its two sizes, with their ``offset`` and the item's ``length``.
 
     A size is such that documents, at their stride, have a window inside any copy of that stretch.
     """

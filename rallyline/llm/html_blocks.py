@@ -55,7 +55,7 @@ _CLUTTER_WORDS = set(
     "cookie cookies consent notice alert popup modal dialog comment comments replies".split()
 )
 # Words with which a name describes its surroundings, as in "has-sidebar" or "tag-social".
-_DESCRIBING_WORDS = {"has", "with", "without", "no", "tag", "category"}
+_DESCRIBING_WORDS = set("has with without no open closed enabled layout tag category".split())
 
 
 @dataclass(slots=True)
@@ -188,7 +188,8 @@ def _style(attributes: str) -> tuple[str, int]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     parts = [{part.lower() for part in _NAME_PARTS.findall(name)} for name in names]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or any(words & _CLUTTER_WORDS and not words & _DESCRIBING_WORDS for words in parts):
+    is_named = any(words & _CLUTTER_WORDS and not words & _DESCRIBING_WORDS for words in parts)
+    if is_hidden or is_named:
         role = CLUTTER
     else:
         role = MAIN if values.get("role") == "main" else PLAIN

@@ -123,13 +123,13 @@ class LanguageModel:
             if not sizes:
                 return cls({}, order)
             share = len(sizes) * (order + 1) / node_budget
-            least = F.map_from_arrays(F.lit(list(sizes)), F.lit([share * n for n in sizes.values()]))
+            size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
             suffixes = (F.col("gram").bitwiseAND(_mask(size + 1)) for size in range(order + 1))
             nodes = (
                 longest.select("language", "n", F.posexplode(F.array(*suffixes)).alias("k", "gram"))
                 .groupBy("language", "k", "gram")
                 .agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least[F.col("language")])
+                .where(F.col("n") >= share * size_of[F.col("language")])
                 .toArrow()
                 .sort_by("gram")
             )

@@ -54,7 +54,7 @@ class Linker:
         """
         scratch = Workspace(members.sparkSession, "links", workspace.root)
         placed = scratch.materialise(self._with_totals(members).join(payloads, "node"), "members")
-        is_crowded = F.col("total") > 1
+        is_crowded = F.col("blocks") > 1
         load, crowded_load = placed.agg(
             F.sum(self._load), F.sum(F.when(is_crowded, self._load))
         ).first()
@@ -72,7 +72,7 @@ class Linker:
         return F.greatest(F.col("size") / self.block_features, F.lit(1 / self.block_sets))
 
     def _with_totals(self, members: DataFrame) -> DataFrame:
-        """Members with their group's ``total`` load and ``least_size``.
+        """Members with their group's number of ``blocks`` and ``least_size``.
 
         Groups of one go, and so do all but one of the groups that have the very same members.
         """
@@ -84,13 +84,13 @@ class Linker:
                 F.count("*").alias("count"),
                 F.bit_xor(F.xxhash64("node")).alias("roster"),
                 F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
-                F.sum(self._load).alias("total"),
+                _blocks(self._load).alias("blocks"),
                 F.min("size").alias("least_size"),
             )
             .where("count > 1")
-            .groupBy("count", "roster", "salts", "least_size")
-            .agg(F.min("group").alias("group"), F.max("total").alias("total"))
-            .selectExpr("group", "total", "least_size", f"explode({salts}) AS salt")
+            .groupBy("count", "roster", "salts", "blocks", "least_size")
+            .agg(F.min("group").alias("group"))
+            .selectExpr("group", "blocks", "least_size", f"explode({salts}) AS salt")
         )
         return salted.join(totals, ["group", "salt"]).drop("salt")
 

@@ -155,7 +155,8 @@ class NearDuplicates:
             .dropDuplicates(["node"])
         )
         linker = Linker(occurrences, self.threshold, self.block_texts)
-        return connected_components(linker.forest(members.drop("key"), payloads, workspace), workspace)
+        edges = linker.forest(members.drop("key"), payloads, workspace)
+        return connected_components(edges, workspace)
 
 
 def _digest(text: Column) -> Column:

@@ -71,12 +71,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot, among 40 shards of near-equal bytes."""
+    """Every document's shard and slot, among 40 shards of near-equal bytes.
+
+    ``law`` names what is balanced. ``grown_shard`` is null, since adding a shard moves every cut.
+    """
     documents = read_table(spark, data_dir, "documents")
     checked = documents.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
-    return assign_shards(checked, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placement = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return assign_shards(checked, SHARDS).selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as a token stream, and give each one's place and checksum as read back."""
+    """Write all documents as a token stream, and read back each one's place and checksum."""
     files = TokenFiles(spark, Workspace(spark, "tokens").root)
     encoder = Encoder.read(_tokenizer_path(tokenizer_dir, "byte_bpe_50k.json"))
     files.write(read_table(spark, data_dir, "documents"), encoder, END_ID)

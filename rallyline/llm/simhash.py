@@ -53,9 +53,9 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
 class HammingIndex:
     """Finds every pair of fingerprints within ``radius`` bits, by multi-index hashing.
 
-    Fingerprints are cut into ``blocks`` blocks. Two that differ in at most ``radius`` bits differ in
-    at most ``radius // blocks`` within some block, so the indexed side lists those variants of each
-    of its blocks, and the other side looks up only its own.
+    Two fingerprints that differ in at most ``radius`` bits differ in at most ``radius // blocks``
+    within one of their ``blocks`` blocks. So the indexed side lists those variants of each of its
+    blocks, and the other side looks up only its own.
     """
 
     radius: int = 7

@@ -72,7 +72,8 @@ class StyleTree:
             )
         )
         with Workspace(spark, "style-tree") as workspace:
-            return materialise(self._scored(workspace.materialise(summaries, "nodes")), "importance")
+            summaries = workspace.materialise(summaries, "summaries")
+            return materialise(self._scored(summaries), "importance")
 
     def extract(
         self, pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id"
@@ -95,7 +96,8 @@ class StyleTree:
 
         def main_texts(markup: pa.Array, trees: pa.Array) -> pa.Array:
             pairs = zip(markup.to_pylist(), trees.to_pylist(), strict=True)
-            return pa.array([self._main_text(page, tree or []) for page, tree in pairs], pa.string())
+            texts = [self._main_text(page, tree or []) for page, tree in pairs]
+            return pa.array(texts, pa.string())
 
         extracted = arrow_function(pages.sparkSession, main_texts, "string")
         return placed.withColumn("text", extracted(text_or_empty(html), site)).drop(site)
@@ -112,12 +114,13 @@ class StyleTree:
             F.least(1 - F.pow(self.attenuation, "features"), F.lit(0.5)).alias("weight"),
         )
         hosts = of_kind(_HAS_TEXT).groupBy(F.col("host").alias("key"))
+        commonest = hosts.agg(F.max("pages").alias("most"))
         nodes = (
             of_kind(_HAS_TEXT)
             .where(F.col("pages") >= self.min_pages)
             .select("host", "node", "parent", "pages")
             .join(of_kind(_TEXT).select("host", "node", "log_n_by_char"), ["host", "node"])
-            .transform(attach, F.col("host"), hosts.agg(F.max("pages").alias("most")), F.col("node"))
+            .transform(attach, F.col("host"), commonest, F.col("node"))
             .where(F.col("pages") >= self.min_share * F.col("most"))
             .transform(attach, F.xxhash64("host", "parent"), layouts, F.col("node"))
             .withColumn("content", 1 - F.col("log_n_by_char") / log_pages)

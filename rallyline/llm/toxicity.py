@@ -95,7 +95,8 @@ class ToxicityModel:
                 for row in _feature_rows(texts)
             ]
             order = pc.sort_indices(shard["place"]).to_numpy()
-            chosen, weights = learner.fit([rows[i] for i in order], shard["label"].to_numpy()[order])
+            labels = shard["label"].to_numpy()[order]
+            chosen, weights = learner.fit([rows[place] for place in order], labels)
             return pa.table({"feature": chosen, "weight": weights * len(rows)})
 
         with Workspace(spark, "toxicity") as workspace:

@@ -64,7 +64,7 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 
 
 def odd_results(result: DataFrame, *outputs: str) -> list[dict]:
-    """The rows of a result over ``odd_documents``, which must all be there and keep their columns."""
+    """The rows of a result over ``odd_documents``, which must keep all its rows and columns."""
     assert len(set(result.columns)) == len(result.columns)
     rows = result.toArrow().to_pylist()
     assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(ODD_ROWS)

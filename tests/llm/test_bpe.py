@@ -30,7 +30,9 @@ def whole_text_encoder(vocabulary):
     [(bpe.SPLIT_PATTERN, 40, 30), (bpe.SPLIT_PATTERN, 7, 7), (r"\d{1,3}|\p{L}+|(?s:.)", 20, 12)],
     ids=["usual", "seams-fail", "scans-never-in-step"],
 )
-def test_chunks_give_the_ids_of_the_whole_text(spark, vocabulary, pattern, chunk_chars, overlap_chars):
+def test_chunks_give_the_ids_of_the_whole_text(
+    spark, vocabulary, pattern, chunk_chars, overlap_chars
+):
     rng, vocabulary = random.Random(1), bpe.Vocabulary(vocabulary.ranks, pattern)
     texts = ["".join(rng.choices(FRAGMENTS, k=size)) for size in range(150)]
     texts += ["1234567" * 30 + " then words " * 9, "a" * 200 + " b" * 50, "a" + " " * 200 + "b"]

@@ -74,14 +74,15 @@ def test_planted_items_are_found_as_by_brute_force_in_a_benchmark_of_several_blo
         passages += [item, ",\n".join(words).upper(), edited(item, seed, 1), edited(item, seed, 5)]
         passages += [" ".join(words[len(words) // 10 :]), " ".join(words[: len(words) // 2])]
     rows = [(n, f"{prose(n, n % 7)} {text} {prose(-n, n % 3)}") for n, text in enumerate(passages)]
-    found = Decontaminator(benchmark(spark, items), max_entries=20_000).matches(documents(spark, rows))
+    decontaminator = Decontaminator(benchmark(spark, items), max_entries=20_000)
+    found = decontaminator.matches(documents(spark, rows))
     expected = list(brute_force(rows, items))
     assert len(expected) > 3 * len(items)
     assert_same_rows(values(found), expected)
 
 
 def test_odd_rows_and_odd_items_have_their_own_verdicts(spark):
-    items = [(1, None), (2, "..."), (None, "One"), (5, prose(3, 4)), (4, prose(3, 4)), (4, prose(3, 4))]
+    items = [(1, None), (2, "..."), (None, "One"), *((n, prose(3, 4)) for n in (5, 4, 4))]
     flagged = Decontaminator(benchmark(spark, items)).flag(odd_documents(spark))
     expected = {"one": (True, 1, None, 1.0), prose(3): (True, 2, 4, 1.0)}
     for row in odd_results(flagged, "item_id"):

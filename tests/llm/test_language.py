@@ -70,7 +70,8 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark):
 
 def test_a_tie_goes_to_the_first_name(spark):
     twins = documents(spark, [(1, "same"), (2, "same")], lang=["y", "x"])
-    assert values(LanguageModel.fit(twins).identify(twins), "lang_pred", "score") == [("x", 0.5)] * 2
+    found = LanguageModel.fit(twins).identify(twins)
+    assert values(found, "lang_pred", "score") == [("x", 0.5)] * 2
 
 
 def test_without_labelled_rows_nothing_is_determined(spark):
@@ -81,7 +82,7 @@ def test_without_labelled_rows_nothing_is_determined(spark):
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
     truth = stored(medium_dir, "documents")
-    found = values(queries.language_predictions(spark, medium_dir), "doc_id", "held_out", "lang_pred")
-    assert [row[1] for row in found] == [zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1 for row in truth]
+    found = values(queries.language_predictions(spark, medium_dir).drop("score", "code_bits"))
+    assert all(held == (zlib.crc32(b"%d" % key) % 3 == 1) for key, held, _ in found)
     right = [name == row["lang"] for (_, held, name), row in zip(found, truth, strict=True) if held]
     assert sum(right) / len(right) >= 0.97

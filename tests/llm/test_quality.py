@@ -36,10 +36,11 @@ def fails_base(text):
 
 
 pieces = st.sampled_from(["a ", "a ", "a\n", "é\t", "#", "\r\n", "\x1c", "\xa0", "long-long-word "])
+short_texts = st.lists(pieces, max_size=60).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(pieces, max_size=60).map("".join), min_size=1, max_size=4), st.integers(1, 3))
+@given(st.lists(short_texts, min_size=1, max_size=4), st.integers(1, 3))
 def test_counts_equal_plain_loops(texts, times):
     texts = [text * times for text in texts]
     found = text_counts(pa.array(["before", *texts])[1:])

@@ -55,7 +55,8 @@ def unmarked_page(seed):
 
 def test_pages_without_a_site_are_judged_by_their_markup(spark):
     clashing = dict.fromkeys(["text", "_site", "host"], ["own"] * len(MARKED_UP))
-    extracted = StyleTree().extract(pages(spark, [(None, page) for page, _ in MARKED_UP], **clashing))
+    homeless = pages(spark, [(None, page) for page, _ in MARKED_UP], **clashing)
+    extracted = StyleTree().extract(homeless)
     found = values(extracted, "page_id", "text", "_site", "host")
     assert found == [(n, text, "own", "own") for n, (_, text) in enumerate(MARKED_UP)]
     assert StyleTree().extract(pages(spark, [])).isEmpty()
@@ -67,7 +68,7 @@ def test_what_a_site_repeats_is_removed_there_and_only_there(spark, monkeypatch,
     site = [(f"http://site.example/{n}", *unmarked_page(n)) for n in [1] * 6 + list(range(2, 12))]
     page, _article = unmarked_page(1)
     whole = " ".join(block.text for block in page_blocks(page))
-    others = [("http://alone.example/", page, whole)] + [("http://copies.example/", page, whole)] * 4
+    others = [(f"http://{name}.example/", page, whole) for name in ["alone", *["copies"] * 4]]
     found = values(StyleTree().extract(pages(spark, site + others)), "page_id", "text")
     assert found == [(n, text) for n, (_, _, text) in enumerate(site + others)]
 
@@ -81,7 +82,9 @@ def test_importance_is_made_of_the_two_entropies(spark):
     assert found == [pytest.approx(node) for node in expected]
 
 
-@pytest.mark.parametrize("piece", ["<a b='", '<a b="x" ', "<!--", "<script ", "<", "</p>", "&#9", "9"])
+@pytest.mark.parametrize(
+    "piece", ["<a b='", '<a b="x" ', "<!--", "<script ", "<", "</p>", "&#9", "9"]
+)
 def test_broken_markup_is_scanned_in_linear_time(piece):
     started = time.process_time()
     page_blocks("&#" + piece * 100_000)
