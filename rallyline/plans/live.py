@@ -119,8 +119,9 @@ def relay_notifications(spark: SparkSession, data_dir: str, batches: int = 3) ->
     for topic in topics.values():
         make_folder(spark, topic.path)
     job = StoredResultsRelay(spark, topics, read_table(spark, data_dir, TENNIS_EVENTS))
-    tables = (_in_batches(run, data_dir, spec, batches) for spec in (PROCESSED_STATS, AI_COMMENTARY))
-    return _caught_up(job, stored_results(*tables), run)
+    revisions = _in_batches(run, data_dir, PROCESSED_STATS, batches)
+    lines = _in_batches(run, data_dir, AI_COMMENTARY, batches)
+    return _caught_up(job, stored_results(revisions, lines), run)
 
 
 def stream_late_data(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
@@ -135,7 +136,7 @@ def stream_late_data(spark: SparkSession, data_dir: str, batches: int = 4) -> Da
 def late_contribution_report(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """For each batch of ``stream_late_data``, the window contributions that it dropped as late."""
     job, progress = _as_it_arrived(spark, data_dir, batches)
-    return job.late_report(progress).where("input_rows > 0")
+    return job.late_report(progress)
 
 
 def stream_restart_match_totals(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -129,9 +129,8 @@ class CommentaryDelayJob(WatermarkedJob):
     def transform_live(self, stream: DataFrame, backlog_end: Column) -> DataFrame:
         events, lines = self._sides(stream)
         lateness = interval_text(self.lateness)
-        return self._matched(
-            events.withWatermark("event_time", lateness), lines.withWatermark("created_at", lateness)
-        )
+        events = events.withWatermark("event_time", lateness)
+        return self._matched(events, lines.withWatermark("created_at", lateness))
 
     def _sides(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
         played, deadline = F.col("event_time"), F.col("event_time") + self.horizon

@@ -105,7 +105,7 @@ class WatermarkedJob(StreamJob):
 
     @abstractmethod
     def transform_live(self, stream: DataFrame, backlog_end: Column) -> DataFrame:
-        """``transform`` with a watermark. The backlog reached ``backlog_end``, which may be null."""
+        """``transform`` with a watermark. The backlog ended at ``backlog_end``, if not null."""
 
     def newest_micros(self) -> int | None:
         """The event time that the stored results have reached, if the job has a use for it."""

@@ -43,10 +43,10 @@ class OutboxRelay(OnceJob):
         return stream.select(*self.identity)
 
     def store(self, fresh: DataFrame, batch: int) -> None:
-        with cached(fresh):
+        messages = fresh.selectExpr("channel", "subject AS msg_key", "payload AS msg_value")
+        with cached(messages):
             for channel, topic in self.topics.items():
-                own = matching(fresh, channel=channel)
-                topic.send_batch(own.selectExpr("subject AS msg_key", "payload AS msg_value"), batch)
+                topic.send_batch(matching(messages, channel=channel).drop("channel"), batch)
 
     def outputs(self) -> list[BatchPublisher]:
         return [BatchPublisher(self.spark, topic.path) for topic in self._folder_topics()]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +14,7 @@ from rallyline.operators.rows import first_per_group
 from rallyline.schemas import ddl
 from rallyline.sources import folders
 from rallyline.sources.batch_tables import BatchPublisher, KeyedTable
+from rallyline.sources.folders import Workspace
 from rallyline.sources.tables import cached, no_rows
 
 
@@ -55,7 +55,7 @@ class RunningLog:
         stamps = {name + end: kind for name, kind in values.dtypes for end in ("", "_before")}
         self._stamped = columns | stamps
         self._version = {"replaced": f"struct<{ddl(self._stamped)}>", "version": "bigint"}
-        self._rows = f"{path}/rows"
+        self._rows, self._scratch = f"{path}/rows", f"{path}/scratch"
         self._last_rows = KeyedTable(spark, f"{path}/last_rows", self._stamped, keys)
         self.batches = BatchPublisher(spark, self._rows)
 
@@ -73,12 +73,14 @@ class RunningLog:
             The new and the changed rows, each with the version that it ``replaced``, if any.
         """
         if not self.batches.has(batch):
-            with ExitStack() as caches:
-                rows = caches.enter_context(cached(self._as_versions(fresh)))
+            # Each step reads the one before several times, so that is stored for the while.
+            with Workspace(self.spark, "batch", parent=self._scratch) as scratch:
+                rows = scratch.materialise(self._as_versions(fresh), "fresh")
                 if self.batches.last(before=batch) >= 0:
-                    lasts = caches.enter_context(cached(self._lasts_of(rows, batch)))
-                    rows = caches.enter_context(cached(self._with_past(rows, lasts, prefer)))
-                self._stage(caches.enter_context(cached(self._stamp(rows))), batch)
+                    with cached(self._lasts_of(rows, batch)) as lasts:
+                        rows = scratch.materialise(self._with_past(rows, lasts, prefer), "all")
+                with cached(self._stamp(rows)) as stamped:
+                    self._stage(stamped, batch)
         return self._versions(self.batches.publish(batch))
 
     def _as_versions(self, fresh: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ class RunningLog:
         after_last = {f"{name}_before": self._with_own(name) for name in self._measures}
         pasts = lasts.where(~is_overtaken).withColumns(after_last)
         rows, late = fresh, lasts.where(is_overtaken)
-        if spans := late.select(time_step("start", HOUR), time_step(time, HOUR)).distinct().collect():
+        spans = late.select(time_step("start", HOUR), time_step(time, HOUR)).distinct().collect()
+        if spans:
             stored = self._versions(self._hour_folders(spans))
             starts = late.select(*self.keys, "start")
             reopened = self._current(starts.join(stored, self.keys).where(is_overtaken))

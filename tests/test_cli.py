@@ -5,7 +5,14 @@ import re
 import pytest
 
 from rallyline.cli import build_parser
-from rallyline.plans import dashboard, dashboard_sql, live_sql, monitoring, monitoring_sql, tennis_sql
+from rallyline.plans import (
+    dashboard,
+    dashboard_sql,
+    live_sql,
+    monitoring,
+    monitoring_sql,
+    tennis_sql,
+)
 from rallyline.schemas import AI_COMMENTARY, PROCESSED_STATS
 from rallyline.sources.tables import read_table
 from rallyline.sources.topics import FolderTopic
@@ -59,7 +66,8 @@ def test_what_the_live_jobs_write_is_served_relayed_compacted_and_expired(
     spark, run, capsys, odd_dir, tmp_path
 ):
     target, state = str(tmp_path), f"--checkpoint {tmp_path}/checkpoint --drain"
-    inputs = f"--source {odd_dir}/tennis_messages.parquet --documents {odd_dir}/knowledge_docs.parquet"
+    inputs = f"--source {odd_dir}/tennis_messages.parquet"
+    inputs += f" --documents {odd_dir}/knowledge_docs.parquet"
     run(f"live stats-and-commentary {inputs} --target {target} {state}")
     history = dashboard.stats_history(spark, target)
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-05-31", plan_of(history, "formatted"))
@@ -91,7 +99,8 @@ def test_heartbeats_travel_over_their_topic_to_the_report_and_the_alerts(
     run(f"job publish heartbeats --data {odd_dir} --to {tmp_path}/topic")
     # Made up for the test: a broken message, and one without a status.
     faulty = [("{",), ('{"time": "2025-06-30T00:00:00Z", "component": "api"}',)]
-    FolderTopic("system-health", f"{tmp_path}/topic").send(spark.createDataFrame(faulty, ["msg_value"]))
+    topic = FolderTopic("system-health", f"{tmp_path}/topic")
+    topic.send(spark.createDataFrame(faulty, ["msg_value"]))
     places = f"--source {tmp_path}/topic --target {tmp_path} --checkpoint {tmp_path}/c --drain"
     run(f"live archive heartbeats {places}")
     run(f"live health-alerts --from-topic {places}")
@@ -99,8 +108,8 @@ def test_heartbeats_travel_over_their_topic_to_the_report_and_the_alerts(
     assert_matches_sql(report, odd_dir, monitoring_sql.HEALTH_REPORT)
     alerts = HealthAlertsJob(spark, str(tmp_path)).read()
     assert_matches_sql(alerts, odd_dir, monitoring_sql.STREAM_HEALTH_ALERTS)
-    rejects = spark.read.parquet(f"{tmp_path}/system_health_rejects")
-    assert values(rejects, "reason", "field_name") == [("broken", None), ("missing_field", "status")]
+    rejects = spark.read.parquet(f"{tmp_path}/system_health_rejects").select("reason", "field_name")
+    assert values(rejects) == [("broken", None), ("missing_field", "status")]
 
 
 def test_loaded_tables_are_backfilled_and_their_expired_days_listed(

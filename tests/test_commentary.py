@@ -99,7 +99,8 @@ def test_the_slow_calls_of_one_task_overlap_within_their_bound(spark):
             time.sleep(0.2)
             return f"{user_prompt} {time.time()}"
 
-    prompts = spark.range(100, numPartitions=1).selectExpr("'' system_prompt", "string(id) user_prompt")
+    one_task = spark.range(100, numPartitions=1)
+    prompts = one_task.selectExpr("'' system_prompt", "string(id) user_prompt")
     replies = values(with_completion(prompts, Slow()), "user_prompt", "commentary_text")
     assert all(line.split()[0] == prompt for prompt, line in replies)
     ends = [float(line.split()[1]) for _, line in replies]

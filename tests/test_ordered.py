@@ -78,7 +78,8 @@ def test_one_key_is_spread_over_the_tasks_even_if_it_comes_in_one(spark):
 
 @pytest.mark.parametrize("micros_apart", [0, 1000], ids=["stuck-clock", "burst"])
 def test_a_burst_of_one_key_within_one_slice_is_spread_too(spark, micros_apart):
-    burst = spark.range(8000).selectExpr("'m' AS key", f"timestamp_micros(id * {micros_apart}) t", "id")
+    time = f"timestamp_micros(id * {micros_apart}) AS t"
+    burst = spark.range(8000).selectExpr("'m' AS key", time, "id")
     counted = ordered.with_running(burst, ["key"], ["t", "id"], {"count": ordered.count()})
     found = values(counted.select("id", "count", F.spark_partition_id()))
     assert all(count == number + 1 for number, count, _ in found)

@@ -107,7 +107,8 @@ def test_the_recall_curve_is_what_searches_with_those_probes_find(spark, tmp_pat
     curve = values(index.recall(as_requests(spark, queries), 3), "probes", "recall")
     assert curve[-1][1] == 1
     for probes, recall in curve[:2]:
-        hits = ranked_hits(index.search(probes).with_hits(as_requests(spark, queries), 3), "query_id")
+        searched = index.search(probes).with_hits(as_requests(spark, queries), 3)
+        hits = ranked_hits(searched, "query_id")
         assert len(exact.intersection(values(hits, "query_id", "doc_id"))) / len(exact) == recall
 
 

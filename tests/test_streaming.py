@@ -167,7 +167,8 @@ def test_an_id_is_known_however_late_and_under_whatever_date_it_returns(
     sent = [[message(0, fast_ace(1))], *([message(1, row)] for row in again)]
     archive, aces = ArchiveJob(spark, target, TENNIS_FEED), AceCountJob(spark, target)
     FanOut(feed(TENNIS_MESSAGES, *sent), checkpoint, archive, aces).run(interval=None)
-    assert values(archive.read(), "event_time", "speed_kmh") == [(at(0), 215.5), (at(9 * DAY), 215.5)]
+    archived = values(archive.read(), "event_time", "speed_kmh")
+    assert archived == [(at(0), 215.5), (at(9 * DAY), 215.5)]
     assert values(aces.read(), "event_id", "running_aces") == [(event_id(1), 1), (event_id(2), 2)]
 
 
@@ -354,7 +355,7 @@ def test_lines_and_events_match_whichever_comes_first(spark, feed, target, check
     assert max(store.numRowsTotal for store in query.lastProgress.stateOperators) == 2
 
 
-def test_shuffled_backlogs_of_lines_and_events_lose_no_pair(spark, odd_dir, feed, target, checkpoint):
+def test_shuffled_backlogs_lose_no_line_of_an_event(spark, odd_dir, feed, target, checkpoint):
     events, lines = (
         feed(spec, *thirds(shuffled(read_rows(odd_dir, spec))))
         for spec in (schemas.TENNIS_EVENTS, schemas.AI_COMMENTARY)
