@@ -19,6 +19,8 @@ from rallyline.operators.rows import look_up
 _CELLS_SCHEMA = "cell bigint, documents bigint, centroid array<float>"
 _POSTINGS_SCHEMA = "cell bigint, doc_id bigint, embedding array<float>"
 _TRAINING_STEPS = 8
+# A ratio of squared distances.
+_NEARLY_AS_CLOSE = 1.5
 
 
 class VectorIndex:
@@ -53,10 +55,13 @@ class VectorIndex:
     def search(self, probes: int | None = None, **limits: int) -> NeighbourSearch:
         """A search of each query's ``probes`` nearest cells, and more if they hold too few.
 
-        The default is three times the root of the number of cells; ``recall`` helps to tune it.
+        ``recall`` helps to choose the number. Without one, a query probes the root of the number of
+        cells, and every other cell that is nearly as close as its nearest. So it searches more
+        where the collection has no clear clusters.
         """
-        probes = probes or math.ceil(3 * math.sqrt(len(self.sizes)))
-        router = partial(_nearest_cells, self.centroids, self.sizes, probes)
+        margin = 0 if probes else _NEARLY_AS_CLOSE
+        probes = probes or math.ceil(math.sqrt(len(self.sizes)))
+        router = partial(_nearest_cells, self.centroids, self.sizes, probes, margin)
         return NeighbourSearch(self.postings, self.dimension, router, **limits)
 
     def recall(self, queries: DataFrame, k: int) -> DataFrame:
@@ -68,7 +73,7 @@ class VectorIndex:
 
         @F.arrow_udf("int")
         def probes_needed(asked: pa.Array, cells: pa.Array) -> pa.Array:
-            order = _cell_order(centroids, vectors.to_matrix(asked, dimension))
+            order = _distances(centroids, vectors.to_matrix(asked, dimension)).argsort(axis=1)
             return pa.array(1 + (order == cells.to_numpy()[:, None]).argmax(axis=1), pa.int32())
 
         asking = queries.select("embedding", F.col("embedding").alias("query"))
@@ -100,16 +105,24 @@ def _centres(documents: DataFrame, dimension: int, seed: int) -> DataFrame:
     return documents.sparkSession.createDataFrame(pa.table(table))
 
 
-def _cell_order(centroids: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return np.argsort((centroids**2).sum(axis=1) - 2 * (queries @ centroids.T), axis=1)
+def _distances(centroids: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    queries = queries.astype(np.float64)
+    norms = (queries**2).sum(axis=1, keepdims=True) + (centroids**2).sum(axis=1)
+    return (norms - 2 * (queries @ centroids.T)).clip(0)
 
 
 def _nearest_cells(
-    centroids: np.ndarray, sizes: np.ndarray, probes: int, queries: np.ndarray, k: int
+    centroids: np.ndarray,
+    sizes: np.ndarray,
+    probes: int,
+    margin: float,
+    queries: np.ndarray,
+    k: int,
 ) -> np.ndarray:
-    order = _cell_order(centroids, queries)
+    distances = _distances(centroids, queries)
+    order = distances.argsort(axis=1)
     in_nearer_cells = np.cumsum(sizes[order], axis=1) - sizes[order]
     is_searched = (np.arange(len(sizes)) < probes) | (in_nearer_cells < k)
     mask = np.empty(order.shape, dtype=bool)
     np.put_along_axis(mask, order, is_searched, axis=1)
-    return mask
+    return mask | (distances < margin * distances.min(axis=1, keepdims=True))

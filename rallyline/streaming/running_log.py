@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,9 +100,11 @@ class RunningLog:
         after_last = {f"{name}_before": self._with_own(name) for name in self._measures}
         pasts = lasts.where(~is_overtaken).withColumns(after_last)
         rows, late = fresh, lasts.where(is_overtaken)
-        spans = late.select(time_step("start", HOUR), time_step(time, HOUR)).distinct().collect()
-        if spans:
-            stored = self._versions(self._hour_folders(spans))
+        hours = (time_step("start", HOUR), time_step(time, HOUR))
+        if spans := late.groupBy(*hours).agg(F.min(F.unix_micros("start"))).collect():
+            earliest = F.timestamp_micros(F.lit(min(start for *_, start in spans)))
+            stored = self._versions(self._hour_folders([span[:2] for span in spans]))
+            stored = stored.where(F.col(time) >= earliest)
             starts = late.select(*self.keys, "start")
             reopened = self._current(starts.join(stored, self.keys).where(is_overtaken))
             firsts = first_per_group(reopened, self.keys, self.order)
@@ -142,9 +144,10 @@ class RunningLog:
         places = {"day": time_step(time, DAY), "hour": time_step(time, HOUR)}
         changed = stamped.where(~F.struct(*self._stamped).eqNullSafe(F.col("replaced")))
         versions = changed.withColumns(places | {"version": F.lit(batch).cast("bigint")})
-        self.batches.stage(folders.marking_writer(versions).partitionBy(*places), batch)
+        writer = folders.marking_writer(versions.hint("rebalance", "hour"))
+        self.batches.stage(writer.partitionBy(*places), batch)
 
-    def _hour_folders(self, spans: Iterable[tuple[int, int]]) -> list[str]:
+    def _hour_folders(self, spans: Sequence[tuple[int, int]]) -> list[str]:
         """The stored hours within any of some spans of hours. Other days are not listed."""
 
         def within(path: str, level: str, hours: int) -> list[str]:

@@ -100,6 +100,14 @@ def test_the_index_finds_nine_in_ten_exact_hits(spark, request, folder):
         assert distance == pytest.approx((np.subtract(asked[query_id], held[doc_id]) ** 2).sum())
 
 
+def test_the_default_search_keeps_its_recall_on_vectors_without_clusters(spark, tmp_path):
+    documents, queries = _random.normal(size=(900, 32)), _random.normal(size=(60, 32))
+    index = VectorIndex.build(as_documents(spark, documents), 32, str(tmp_path))
+    hits = ranked_hits(index.search().with_hits(as_requests(spark, queries), 3), "query_id")
+    exact = {(query, n) for query, _, n, _ in brute_force(queries, documents)}
+    assert len(exact.intersection(values(hits, "query_id", "doc_id"))) >= 0.9 * len(exact)
+
+
 def test_the_recall_curve_is_what_searches_with_those_probes_find(spark, tmp_path):
     documents, queries = _random.random((400, 4)), _random.random((60, 4))
     index = VectorIndex.build(as_documents(spark, documents), 4, str(tmp_path))
