@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import string
 from functools import cached_property
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +16,24 @@ from rallyline.llm import arrays
 
 # The first bytes, in UTF-8, of the characters that are white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# A worker remembers the ids of this many words of up to this many characters.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_CHARS = 40
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# A worker remembers the ids of this many words of up to this many bytes: about 200 MB.
+_REMEMBERED_WORDS = 1_300_000
+_REMEMBERED_BYTES = 40
+_WORDS_PER_CALL = 64
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, adding no special tokens.
 
     A special token's spelling within a text is ordinary text. A plain byte-level tokenizer always
-    starts a pre-token at the space before a word, so for those each distinct word is encoded only
-    once. Any other tokenizer is given the whole texts.
+    starts a pre-token at the space before a word and at a mark after a letter, so for those each
+    distinct word is encoded only once. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         settings = json.loads(definition)
         splitter = settings.get("pre_tokenizer") or {}
         self.splits_at_spaces = (
@@ -52,25 +56,51 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self.splits_at_spaces:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+            # Bytes below "0" are white space, control characters and marks.
+            marks = np.flatnonzero(data[1:-1] < ord("0")) + 1
+            leads_word = (data[marks] == ord(" ")) & ~_MAY_START_SPACE[data[marks + 1]]
+            is_cut[marks[leads_word | _IS_LETTER[data[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(arrays.binaries(data, cuts))
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        known = self._known.get
-        packed = pa.array([known(word) or self._learn(word) for word in distinct], pa.large_binary())
-        ids, id_offsets = arrays.byte_view(packed.take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        unknown = np.flatnonzero(~packed.astype(bool))
+        packed[unknown] = self._learn(words.dictionary.take(unknown))
+        ids, id_offsets = arrays.byte_view(pa.array(packed, pa.large_binary()).take(words.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _learn(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, np.uint32).tobytes()
-        if len(word) <= _REMEMBERED_CHARS:
-            if len(self._known) >= _REMEMBERED_WORDS:
-                self._known.clear()
-            self._known[word] = packed
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode and remember words. Those that start with their space can share a call."""
+        data, offsets = arrays.byte_view(words)
+        sizes, spellings = np.diff(offsets), words.to_numpy(zero_copy_only=False)
+        can_join = (sizes > 1) & self.splits_at_spaces
+        starts = offsets[:-1][can_join]
+        can_join[can_join.copy()] = (data[starts] == ord(" ")) & ~_MAY_START_SPACE[data[starts + 1]]
+
+        runs = (b"".join(run) for run in batched(spellings[can_join], _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.uint32)
+        token_offsets = arrays.offsets_of(self._token_sizes[ids])
+        borders = np.searchsorted(token_offsets, arrays.offsets_of(sizes[can_join]))
+        packed = np.empty(len(words), object)
+        packed[can_join] = arrays.binaries(ids, borders).to_numpy(zero_copy_only=False)
+        for place in np.flatnonzero(~can_join):
+            packed[place] = np.array(self._ids(spellings[place]), np.uint32).tobytes()
+
+        if len(self._known) + len(words) > _REMEMBERED_WORDS:
+            self._known.clear()
+        is_short = sizes <= _REMEMBERED_BYTES
+        self._known.update(zip(spellings[is_short], packed[is_short], strict=True))
         return packed
 
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """The bytes that each id stands for, as a byte-level token has a character for each."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
