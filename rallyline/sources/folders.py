@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 
@@ -10,6 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rallyline.session import is_single_machine
 
+# The setting under which a local session remembers the temporary folder that it was given.
+_TEMPORARY_FOLDER = "rallyline.temporaryFolder"
+
 
 def _resolve(spark: SparkSession, path: str):
     # Named in full, since every dot would be another call into the JVM.
@@ -84,12 +86,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_machine(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _temporary_folder()
-
-
-@functools.cache
-def _temporary_folder() -> str:
-    return tempfile.mkdtemp(prefix="rallyline-")
+    if spark.conf.get(_TEMPORARY_FOLDER, None) is None:
+        spark.conf.set(_TEMPORARY_FOLDER, tempfile.mkdtemp(prefix="rallyline-"))
+    return spark.conf.get(_TEMPORARY_FOLDER)
 
 
 class Workspace:
