@@ -22,7 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyline.llm import arrays
-from rallyline.llm.frames import arrow_function, spare_name, text_function, text_or_empty
+from rallyline.llm.frames import (
+    arrow_function,
+    broadcast_model,
+    spare_name,
+    text_function,
+    text_or_empty,
+)
 from rallyline.session import task_count
 
 # The GPT-2 pre-tokeniser: contractions, words, numbers, other marks and white space.
@@ -119,7 +125,7 @@ def encode(
     if not _UNSURE_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"The overlap must be above {_UNSURE_CHARS} and at most a chunk.")
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(spark, vocabulary)
     encoded = text_function(spark, lambda pieces: shared.value.encode_pieces(pieces), "array<int>")
 
     def overlap_boundaries(chunks: pa.Array) -> pa.StructArray:
@@ -155,7 +161,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
     The result is binary because a stretch of ids may end inside a character.
     """
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(spark, vocabulary)
     decoded = arrow_function(spark, lambda lists: shared.value.decode_ids(lists), "binary")
     return rows.withColumn("decoded", decoded(ids))
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def broadcast_model[T](spark: SparkSession, model: T) -> Broadcast[T]:
+    """Send a bounded model to each worker once, with its code, so they need no installed copy."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Hand Python workers 4 MB at a time, unless the session's owner has chosen a size."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:

@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyline.llm import arrays
-from rallyline.llm.frames import limit_arrow_batches, text_function, text_or_empty, with_fields
+from rallyline.llm.frames import (
+    broadcast_model,
+    limit_arrow_batches,
+    text_function,
+    text_or_empty,
+    with_fields,
+)
 from rallyline.sources.folders import Workspace
 
 UNDETERMINED = "und"
@@ -164,7 +170,7 @@ class LanguageModel:
         model without languages get "und" with score 0 and 0 bits.
         """
         spark = documents.sparkSession
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast_model(spark, self)
         predict = text_function(
             spark,
             lambda texts: shared.value._predict(texts),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallyline.llm import arrays
-from rallyline.llm.frames import limit_arrow_batches, text_or_empty
+from rallyline.llm.frames import broadcast_model, limit_arrow_batches, text_or_empty
 from rallyline.llm.token_ids import Encoder
 from rallyline.session import task_count
 
@@ -71,7 +71,7 @@ class TokenFiles:
         CRC-32 of their texts, and repeated rows are all written. The folder must be new.
         """
         limit_arrow_batches(self.spark)
-        shared = self.spark.sparkContext.broadcast(encoder)
+        shared = broadcast_model(self.spark, encoder)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packer = _Packer(chunk_ids, bit_planes)

@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyline.llm import arrays
-from rallyline.llm.frames import limit_arrow_batches, text_function, text_or_empty, with_fields
+from rallyline.llm.frames import (
+    broadcast_model,
+    limit_arrow_batches,
+    text_function,
+    text_or_empty,
+    with_fields,
+)
 from rallyline.sources.folders import Workspace
 
 # Words and word pairs hash into ranges of their own, so the many pairs cannot pass for a word.
@@ -131,7 +137,7 @@ class ToxicityModel:
         Null and empty texts get the score of the intercept alone.
         """
         spark = documents.sparkSession
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast_model(spark, self)
 
         def verdicts(texts: pa.Array) -> pa.StructArray:
             scores = shared.value.score(texts)

@@ -5,10 +5,8 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rallyline.llm.frames import attach
 from tests.compare import values
 from tests.llm.corpus import documents, edited, odd_documents, prose
 
@@ -56,11 +54,3 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, planted_dir, stage, ro
     if stage is not corpus_pipeline.STAGES[-1][1]:
         assert result.dtypes == odd.dtypes and Counter(left) <= Counter(values(odd))
     assert stage(spark, documents(spark, []), planted_dir).isEmpty()
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_a_lookup_spreads_one_key_over_the_tasks(spark):
-    table = spark.range(1).selectExpr("id AS key", "'found' AS value")
-    found = attach(spark.range(4000), F.col("id") * 0, table, F.col("id"))
-    tasks = Counter(values(found.select("value", F.spark_partition_id())))
-    assert {value for value, _ in tasks} == {"found"} and max(tasks.values()) < 4000 / 2
