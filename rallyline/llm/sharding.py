@@ -91,6 +91,14 @@ def assign_shards(
     )
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of ``assign_shards`` as a folder per shard, with no further exchange.
+
+    A folder's files, taken by name, hold its rows in slot order.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def find_splitters(sized: DataFrame, ranges: int, tolerance: float) -> list[Splitter]:
     """The ``ranges - 1`` boundaries that cut rows of (key, size) into near-equal bytes."""
     total, largest = sized.agg(F.sum("size"), F.max("size")).first()

@@ -5,10 +5,11 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from rallyline.llm import queries
-from rallyline.llm.sharding import assign_shards, find_splitters
+from rallyline.llm.sharding import assign_shards, find_splitters, write_shards
 from tests.compare import plan_of, records, values
 from tests.llm.corpus import documents, odd_documents, odd_results, prose, stored
 
@@ -52,6 +53,14 @@ def test_odd_rows_each_get_a_slot(spark, shards):
     assert assign_shards(documents(spark, []), shards).isEmpty()
 
 
+def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path):
+    corpus = documents(spark, [(n, prose(n)) for n in range(200)])
+    write_shards(assign_shards(corpus, 2), f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(len(slots)))
+
+
 def test_the_shards_of_the_corpus_are_even_after_one_exchange(spark, medium_dir):
     sharded = queries.balanced_shards(spark, medium_dir)
     assert plan_of(sharded).count("Exchange") == 1
