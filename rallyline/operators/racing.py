@@ -68,6 +68,8 @@ def race_summary(laps: DataFrame) -> DataFrame:
         "tyre_temp_celsius",
         "battery_pct",
     )
+    # The totals and both passes of the median read these rows.
+    recorded = materialise(recorded, "recorded-laps")
     battery_read = F.when(is_finite("battery_pct"), F.struct(*LAP_ORDER))
     totals = recorded.groupBy(*DRIVER_IN_RACE).agg(
         F.count("*").alias("laps"),
