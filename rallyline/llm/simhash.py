@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import batched, combinations, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Features added per projection. More would make the expression trees, which repeat their shared
-# parts, slow to analyse.
+# Features are added this many at a time.
 _STEP = 8
 
 
@@ -30,19 +29,23 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
     carried = [*(f"`{column}`" for column in rows.columns), "start"]
     rows = rows.selectExpr("*", f"explode({starts}) AS start")
     slices: list[str] = []
-    done: list[int] = []
+    majorities: list[str] = []
     for first, end in pairwise(sorted({0, *sizes, *range(_STEP - 1, sizes[-1], _STEP)})):
-        features = [f"coalesce(get(hashes, start + {at}), 0L)" for at in range(first, end)]
-        sums = _add(slices, features)[: end.bit_length()]
-        slices = [f"slice_{power}" for power in range(len(sums))]
-        named = (f"{total} AS {name}" for total, name in zip(sums, slices, strict=True))
-        rows = rows.selectExpr(*carried, *(f"majority_{size}" for size in done), *named)
+        addends = [f"coalesce(get(hashes, start + {at}), 0L)" for at in range(first, end)]
+        for power in range(end.bit_length()):
+            total, addends = _add(slices[power : power + 1] + addends)
+            slices[power : power + 1] = [total]
+            # An expression repeats its shared parts, so values that are used again get a name.
+            if len(addends) > 1 or power == end.bit_length() - 1:
+                named = [*_named(slices, "slice"), *_named(addends, "carry")]
+                rows = rows.selectExpr(*carried, *majorities, *named)
+                slices, addends = _names(slices, "slice"), _names(addends, "carry")
         if end in sizes:
-            rows = rows.selectExpr("*", f"{_at_least(slices, end // 2 + 1)} AS majority_{end}")
-            done.append(end)
-    majorities = ", ".join(f"majority_{size}" for size in sizes)
+            majorities.append(f"majority_{end}")
+            rows = rows.selectExpr("*", f"{_at_least(slices, end // 2 + 1)} AS {majorities[-1]}")
+    fingerprints = f"posexplode(array({', '.join(majorities)})) AS (rank, fingerprint)"
     return (
-        rows.selectExpr(*carried, f"posexplode(array({majorities})) AS (rank, fingerprint)")
+        rows.selectExpr(*carried, fingerprints)
         .withColumn("size", F.coalesce(F.get(F.lit(sizes), "rank"), F.lit(0)))
         .where("start + size <= size(hashes)")
         .drop("rank")
@@ -101,21 +104,23 @@ class HammingIndex:
         return rows.withColumn("block", blocks).withColumn("slot", slot).drop("block")
 
 
-def _add(slices: list[str], addends: list[str]) -> list[str]:
-    """SQL for the slices of a counter after adding one-bit values to it."""
-    sums: list[str] = []
-    while addends or len(sums) < len(slices):
-        total, *rest = slices[len(sums) : len(sums) + 1] + addends
-        addends = []
-        while len(rest) >= 2:
-            a, b, *rest = rest
-            addends.append(f"(({a} & {b}) | (({a} ^ {b}) & {total}))")
-            total = f"(({a} ^ {b}) ^ {total})"
-        for a in rest:
-            addends.append(f"({a} & {total})")
-            total = f"({a} ^ {total})"
-        sums.append(total)
-    return sums
+def _add(addends: list[str]) -> tuple[str, list[str]]:
+    """SQL for the lowest bit of a sum of one-bit values, and for the carries to the next."""
+    total, carries = addends[0], []
+    for pair in batched(addends[1:], 2):
+        odd = f"({' ^ '.join(pair)})"
+        carry = f"({odd} & {total})"
+        carries.append(f"(({' & '.join(pair)}) | {carry})" if len(pair) == 2 else carry)
+        total = f"({odd} ^ {total})"
+    return total, carries
+
+
+def _names(values: list[str], stem: str) -> list[str]:
+    return [f"{stem}_{number}" for number in range(len(values))]
+
+
+def _named(values: list[str], stem: str) -> list[str]:
+    return [f"{value} AS {name}" for value, name in zip(values, _names(values, stem), strict=True)]
 
 
 def _at_least(slices: list[str], least: int) -> str:

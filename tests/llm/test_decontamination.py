@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from rallyline.llm import queries
-from rallyline.llm.decontamination import Decontaminator
+from rallyline.llm.decontamination import WINDOW_SIZES, Decontaminator
 from rallyline.llm.simhash import HammingIndex, window_fingerprints
-from tests.compare import assert_same_rows, values
+from tests.compare import assert_same_rows, plan_of, values
 from tests.llm.corpus import documents, edited, odd_documents, odd_results, prose, stored
 
 
@@ -36,18 +36,21 @@ def brute_force(rows, items):
                     yield key, item, share
 
 
-def test_a_fingerprint_is_the_majority_of_each_bit(spark):
-    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 40)
+@pytest.mark.parametrize("sizes", [WINDOW_SIZES, (23,)], ids=["all", "one"])
+def test_a_fingerprint_is_the_majority_of_each_bit(spark, sizes):
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 60)
     rows = spark.createDataFrame([(hashes.tolist(),), ([],)], "hashes array<long>")
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
     expected = [
         (start, size, np.packbits(2 * bits[start : start + size].sum(0) > size).view(np.int64)[0])
-        for start in range(0, 40, 3)
-        for size in (1, 5, 23)
-        if start + size <= 40
+        for start in range(0, 60, 3)
+        for size in sizes
+        if start + size <= 60
     ]
-    found = window_fingerprints(rows, [23, 1, 5], stride=3)
+    found = window_fingerprints(rows, sizes, stride=3)
     assert values(found, "start", "size", "fingerprint") == expected
+    # The JVM does not compile a method of 8,000 bytes or more.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(found, "codegen")))) < 6000
 
 
 @pytest.mark.parametrize("index", [HammingIndex(7, 4), HammingIndex(3, 2)], ids=str)
