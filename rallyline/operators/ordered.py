@@ -106,7 +106,8 @@ def in_slices(
     place = f"struct({', '.join(f'`{name}`' for name in order)})"
     cuts = (
         sliced.select(*slice_key, F.expr(place).alias("_place"))
-        .orderBy(F.xxhash64(*slice_key, "_place"), *slice_key, "_place")
+        .withColumn("_draw", F.xxhash64("*"))
+        .orderBy("_draw", *slice_key, "_place")
         .limit((1 << steps) - 1)
         .groupBy(*slice_key)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))

@@ -64,14 +64,17 @@ def task_count(spark: SparkSession) -> int:
     return partitions
 
 
-def state_settings(spark: SparkSession) -> dict[str, str]:
+def state_settings(spark: SparkSession, keeps_growing: bool = False) -> dict[str, str]:
     """How a streaming job keeps its state, unless the session says otherwise.
 
-    RocksDB holds it on disk and finds a key at the same cost however many there are. Every
-    partition of state costs file operations in every batch, so there is one per task.
+    Every partition of state costs file operations in every batch, so there is one per task.
+    Spark's default store holds all state on the heap, which will do only for bounded state on one
+    machine. Everything else goes to RocksDB.
     """
-    return {
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    settings = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if is_single_machine(spark) and not keeps_growing:
+        return settings
+    return settings | {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

@@ -46,6 +46,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    state_keeps_growing = False
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ class StreamJob(ABC):
                 # Batches would be numbered from 0 again, and be taken for ones already written.
                 raise ValueError(f"{table.path} was written under another checkpoint.")
         writer = results.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        with default_settings(spark, state_settings(spark)):
+        with default_settings(spark, state_settings(spark, self.state_keeps_growing)):
             return start_query(writer, self.name, checkpoint, interval)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:

@@ -22,6 +22,7 @@ class OnceJob(StreamJob):
     """
 
     output_mode = "update"
+    state_keeps_growing = True
     identity: tuple[str, ...]
     arrival_order: tuple[str, ...] = ()
 
@@ -43,7 +44,7 @@ class OnceJob(StreamJob):
         """Each ``row``, and each identity's sightings so far, those of a ``known`` stream too."""
         identity = self.sighting().alias("identity")
         rows = self.decode(counted(stream, "input_rows"))
-        sightings = self.decode(stream).select(identity).dropna()
+        sightings = rows.select(identity).dropna()
         if known is not None:
             sightings = sightings.union(known)
         return rows.select(identity, F.struct("*").alias("row")).unionByName(

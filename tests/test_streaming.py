@@ -15,7 +15,7 @@ from rallyline.operators.commentary import Commentator
 from rallyline.operators.dashboard import consumer_totals
 from rallyline.plans import feeds_sql, live, live_sql, monitoring_sql, shared_sql
 from rallyline.schemas import LAP_FEED, LAP_MESSAGES, TENNIS_FEED, TENNIS_MESSAGES
-from rallyline.session import default_settings, task_count
+from rallyline.session import default_settings, state_settings, task_count
 from rallyline.sources.tables import read_table, stream_parquet
 from rallyline.sources.topics import FolderTopic
 from rallyline.streaming.archive import ArchiveJob
@@ -265,12 +265,24 @@ def test_nothing_in_a_backlog_is_late_and_every_drop_after_it_is_counted(
     assert report == [*((batch, 4, 0) for batch in range(4)), (4, 40, 40)]
 
 
-def test_window_state_survives_a_restart(spark, feed, target, checkpoint):
+@pytest.mark.parametrize("on_rocksdb", [False, True])
+def test_window_state_survives_a_restart(spark, feed, target, checkpoint, on_rocksdb):
     stream = feed(TENNIS_MESSAGES, *([message(n, fast_ace(n, n))] for n in range(3)))
     job = LiveStatsJob(spark, target)
-    assert drain_with_restart(job, stream, checkpoint)
-    assert values(job.read(), "ace_count") == [(3,)] * 4
-    assert job.outbox.read().count() == 3
+    with default_settings(spark, state_settings(spark, keeps_growing=on_rocksdb)):
+        assert drain_with_restart(job, stream, checkpoint)
+        assert values(job.read(), "ace_count") == [(3,)] * 4
+        assert job.outbox.read().count() == 3
+        query = job.drain(feed(TENNIS_MESSAGES, [message(3, fast_ace(3, 3))]), checkpoint)
+    assert values(job.read(), "ace_count") == [(4,)] * 4
+    assert ("rocksdb" in query.lastProgress.json) == on_rocksdb
+
+
+def test_a_job_that_reads_its_source_twice_reports_its_intake_once(spark, feed, target, checkpoint):
+    progress = ProgressLog(spark, f"{target}/progress")
+    stream = feed(schemas.API_REQUESTS, odd_data.REQUESTS)
+    progress.follow(RequestCountsJob(spark, target), stream, checkpoint, interval=None)
+    assert values(progress.read(), "input_rows") == [(len(odd_data.REQUESTS),)]
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
