@@ -28,6 +28,7 @@ from rallyline.llm.frames import (
     spare_name,
     text_function,
     text_or_empty,
+    with_fields,
 )
 from rallyline.session import task_count
 
@@ -116,11 +117,13 @@ def encode(
     key: str = "doc_id",
     chunk_chars: int = 32_768,
     overlap_chars: int = 256,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text, with no special tokens.
 
     Null and empty texts have no ids. ``key`` only spreads equal texts over the tasks, so it may be
     null or repeated; every row comes back once. The chunk sizes never change the result.
+    ``and_decode`` also does what ``decode`` would, without a second Python worker for each task.
     """
     if not _UNSURE_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"The overlap must be above {_UNSURE_CHARS} and at most a chunk.")
@@ -128,6 +131,10 @@ def encode(
     shared = broadcast_model(spark, vocabulary)
     encoded = text_function(spark, lambda pieces: shared.value.encode_pieces(pieces), "array<int>")
 
+    def round_trip(pieces: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode_pieces(pieces)
+        return arrays.records(token_ids=ids, decoded=shared.value.decode_ids(ids))
+
     def overlap_boundaries(chunks: pa.Array) -> pa.StructArray:
         found = [np.array(shared.value.boundaries(chunk), np.int32) for chunk in chunks.to_pylist()]
         return arrays.records(
@@ -148,11 +155,12 @@ def encode(
         .groupBy(F.col("document").alias(name))
         .agg(F.flatten(in_order).alias("token_ids"))
     )
-    return (
-        documents.where(~has_seams)
-        .withColumn("token_ids", encoded(content))
-        .unionByName(long.drop("token_ids").join(assembled.hint("merge"), name).drop(name))
-    )
+    long = long.drop("token_ids").join(assembled.hint("merge"), name).drop(name)
+    short = documents.where(~has_seams)
+    if not and_decode:
+        return short.withColumn("token_ids", encoded(content)).unionByName(long)
+    both = text_function(spark, round_trip, "token_ids array<int>, decoded binary")
+    return with_fields(short, both(content)).unionByName(decode(long, vocabulary))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:

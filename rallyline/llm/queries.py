@@ -47,9 +47,9 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, and_decode=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -44,7 +44,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each doc_id its ``token_ids`` and ``n_tokens``, and say if they decode to its text."""
     vocabulary = queries.multilingual_vocabulary()
     texts = docs.select("doc_id", "text", F.sha2(text_or_empty("text"), 256).alias("digest"))
-    return bpe.decode(bpe.encode(texts, vocabulary), vocabulary).select(
+    return bpe.encode(texts, vocabulary, and_decode=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -42,8 +42,10 @@ def test_chunks_give_the_ids_of_the_whole_text(
     assert values(encoded, "doc_id", "token_ids") == list(enumerate(expected))
 
 
-def test_odd_rows_come_back_from_their_ids(spark, vocabulary):
-    decoded = bpe.decode(bpe.encode(odd_documents(spark), vocabulary), vocabulary)
+@pytest.mark.parametrize("and_decode", [False, True])
+def test_odd_rows_come_back_from_their_ids(spark, vocabulary, and_decode):
+    encoded = bpe.encode(odd_documents(spark), vocabulary, and_decode=and_decode)
+    decoded = encoded if and_decode else bpe.decode(encoded, vocabulary)
     encode = whole_text_encoder(vocabulary)
     for row in odd_results(decoded, "token_ids"):
         assert row["token_ids"] == encode(row["text"] or "")
