@@ -92,7 +92,8 @@ class Linker:
             .agg(F.min("group").alias("group"))
             .selectExpr("group", "blocks", "least_size", f"explode({salts}) AS salt")
         )
-        return salted.join(totals, ["group", "salt"]).drop("salt")
+        # Were the members broadcast instead, a whole group would come out of one task.
+        return salted.join(totals.hint("merge"), ["group", "salt"]).drop("salt")
 
     def _hopeful(self, crowded: DataFrame) -> DataFrame:
         """The members whose shared features could reach the threshold, with that ``bound``."""
