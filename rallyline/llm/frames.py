@@ -68,7 +68,10 @@ def arrow_function(
     limit_arrow_batches(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
-        return kernel(*columns)
+        result = kernel(*columns)
+        # Workers outlive their job, and Arrow would keep for them all that the kernel has freed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(run, returns).asNondeterministic()
 

@@ -59,7 +59,7 @@ class Ftrl:
                 gradient = values * (error * self.positive_weight if label else error)
                 new_norms = norms[active] = np.sqrt(old_norms**2 + gradient**2)
                 z[active] = old_z + gradient - (new_norms - old_norms) / self.alpha * weights
-        chosen = np.flatnonzero(np.abs(z) > self.l1)
+        chosen = np.union1d(np.flatnonzero(z > self.l1), np.flatnonzero(z < -self.l1))
         return chosen, self._weights(z[chosen], norms[chosen]).astype(float)
 
     def _weights(self, z: np.ndarray, norms: np.ndarray) -> np.ndarray:
