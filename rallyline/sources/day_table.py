@@ -57,7 +57,9 @@ class DayTable:
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
         names = folders.child_names(self.spark, self.path)
-        return [date.fromisoformat(name[4:]) for name in names if name.startswith("day=")]
+        # A window around the first instant of the year 1 starts on a day that Python lacks.
+        dated = (name for name in names if name.startswith("day=") and name >= f"day={date.min}")
+        return [date.fromisoformat(name[4:]) for name in dated]
 
     def days_with_batches(self) -> list[date]:
         """The days to which ``append_batch`` has added files since they were last written whole."""

@@ -204,7 +204,7 @@ def test_a_topic_that_starts_small_later_uses_every_task(spark, tmp_path, checkp
     assert len(tasks) == task_count(spark)
 
 
-def test_absurd_dates_do_not_stop_the_archive(spark, feed, target, checkpoint):
+def test_absurd_dates_stop_no_job(spark, feed, target, checkpoint):
     stamps = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00Z", "9999-12-31T00:00:00Z"]
     sent = [
         message(n, json.dumps(wire_fields(event(n)) | {"timestamp": stamp}))
@@ -214,6 +214,9 @@ def test_absurd_dates_do_not_stop_the_archive(spark, feed, target, checkpoint):
     job.drain(feed(TENNIS_MESSAGES, sent, sent), checkpoint)
     assert values(job.read(), "event_id") == [(event_id(1),), (event_id(2),)]
     assert values(job.quarantine.read(), "field_name") == [("timestamp",)] * 2
+    stats = WindowStatsJob(spark, target)
+    stats.drain(feed(TENNIS_MESSAGES), checkpoint)
+    assert values(stats.read(), "total_serves") == [(2,)] * 8
 
 
 def test_a_late_event_counts_only_in_its_open_windows(spark, feed, target, checkpoint):
