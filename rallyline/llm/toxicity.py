@@ -1,9 +1,10 @@
 """A toxicity classifier: logistic regression over hashed n-grams, fitted by FTRL-proximal.
 
-A text's features are the words, word bigrams and skip-bigrams that occur in it. Each coordinate has
-its own learning rate, so rare slurs are learned in few steps, and the L1 term holds all but a few
-hundred weights at exactly zero. Training rows are dealt into shards of bounded size, every task
-fits one shard, and the sparse results are averaged.
+A text's features are the words, word bigrams and skip-bigrams that occur in it, each valued by how
+much it leans to the toxic examples (after Wang and Manning, 2012). Each coordinate has its own
+learning rate, so rare slurs are learned in few steps, and the L1 term holds all but a few hundred
+weights at exactly zero. No feature weighs against toxicity, so padding cannot hide it. Training
+rows are dealt into shards of bounded size, every task fits one, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -31,44 +32,57 @@ from rallyline.sources.folders import Workspace
 _RANGE = 1 << 22
 _INTERCEPT = 2 * _RANGE
 _PAIRS = ((0, 1), (0, 2))
-# The value of a word, of a pair and of the intercept. Most pairs occur once and would be learned by
-# heart, so they need more evidence than a word to overcome the L1 term.
+# The full value of a word, of a pair and of the intercept. Most pairs occur once and would be
+# learned by heart, so they need more evidence than a word to overcome the L1 term.
 _VALUES = np.array([1.0, 0.25, 3.0], np.float32)
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """FTRL-proximal (McMahan et al., 2013). A coordinate's rate is alpha / (beta + |gradients|)."""
+    """FTRL-proximal (McMahan et al., 2013). A coordinate's rate is alpha / (beta + |gradients|).
+
+    With ``monotone``, only the intercept can be negative.
+    """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 10.0
-    l2: float = 0.1
+    l1: float = 1.0
+    l2: float = 0.01
     epochs: int = 4
     positive_weight: float = 2.5
+    monotone: bool = True
+
+    def fit(
+        self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the examples in order. Each lists its features, which have the given ``values``.
 
-    def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features with a non-zero weight after learning the examples in order, and those."""
-        z, norms = np.zeros((2, _INTERCEPT + 1), np.float32)
+        Returns the features with a non-zero weight, and what each adds to the log odds.
+        """
+        z, norms = np.zeros((2, len(values)), np.float32)
+        examples = [active[values[active] != 0].astype(np.intp) for active in examples]
         for _ in range(self.epochs):
             for active, label in zip(examples, labels.tolist(), strict=True):
-                active = active.astype(np.intp)
-                values, old_z, old_norms = _VALUES[active // _RANGE], z[active], norms[active]
-                weights = self._weights(old_z, old_norms)
-                error = float(_sigmoid((weights * values).sum())) - label
-                gradient = values * (error * self.positive_weight if label else error)
+                old_z, old_norms = z[active], norms[active]
+                weights = self._weights(active, old_z, old_norms)
+                error = float(_sigmoid((weights * values[active]).sum())) - label
+                gradient = values[active] * (error * self.positive_weight if label else error)
                 new_norms = norms[active] = np.sqrt(old_norms**2 + gradient**2)
                 z[active] = old_z + gradient - (new_norms - old_norms) / self.alpha * weights
-        chosen = np.union1d(np.flatnonzero(z > self.l1), np.flatnonzero(z < -self.l1))
-        return chosen, self._weights(z[chosen], norms[chosen]).astype(float)
+        seen = np.flatnonzero(z)
+        effects = self._weights(seen, z[seen], norms[seen]) * values[seen]
+        return seen[effects != 0], effects[effects != 0].astype(float)
 
-    def _weights(self, z: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        return (z.clip(-self.l1, self.l1) - z) / ((self.beta + norms) / self.alpha + self.l2)
+    def _weights(self, features: np.ndarray, z: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        weights = (z.clip(-self.l1, self.l1) - z) / ((self.beta + norms) / self.alpha + self.l2)
+        if self.monotone:
+            weights[(weights < 0) & (features != _INTERCEPT)] = 0
+        return weights
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero weights by feature. Hashing bounds them at 2^23 + 1."""
+    """What each feature adds to the log odds, if not 0. Hashing bounds them at 2^23 + 1."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -101,8 +115,8 @@ class ToxicityModel:
                 for row in _feature_rows(texts)
             ]
             order = pc.sort_indices(shard["place"]).to_numpy()
-            labels = shard["label"].to_numpy()[order]
-            chosen, weights = learner.fit([rows[place] for place in order], labels)
+            rows, labels = [rows[place] for place in order], shard["label"].to_numpy()[order]
+            chosen, weights = learner.fit(rows, labels, feature_values(rows, labels))
             return pa.table({"feature": chosen, "weight": weights * len(rows)})
 
         with Workspace(spark, "toxicity") as workspace:
@@ -128,8 +142,7 @@ class ToxicityModel:
         owners, features = text_features(texts)
         places = pc.index_in(features, pa.array(self.features)).fill_null(-1).to_numpy()
         present = np.unique(owners[places >= 0] << 32 | places[places >= 0])
-        effects = self.weights * _VALUES[self.features // _RANGE]
-        return _sigmoid(np.bincount(present >> 32, effects[present & 0xFFFFFFFF], len(texts)))
+        return _sigmoid(np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts)))
 
     def classify(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
@@ -172,6 +185,24 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(features)
 
 
+def feature_values(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Each feature's value, by the smoothed share of toxic examples among those that have it.
+
+    It is 0 up to the share that the average feature has, and nears its full value towards 1.
+    """
+    holders, toxic = np.zeros((2, _INTERCEPT + 1), np.int32)
+    for active, label in zip(examples, labels.tolist(), strict=True):
+        holders[active] += 1
+        if label:
+            toxic[active] += 1
+    usual, seen = toxic.sum() / (holders.sum() + 1), np.flatnonzero(toxic)
+    leaning = ((toxic[seen] - 0.5) / (holders[seen] + 1) - usual) / (1 - usual)
+    values = np.zeros(_INTERCEPT + 1, np.float32)
+    values[seen] = leaning.clip(min=0) * _VALUES[seen // _RANGE]
+    values[_INTERCEPT] = _VALUES[-1]
+    return values
+
+
 def _feature_rows(texts: pa.Array) -> list[np.ndarray]:
     """Each text's distinct features."""
     owners, features = text_features(texts)

@@ -20,14 +20,16 @@ def labelled(spark, insert):
     return documents(spark, rows, toxic=[int(n % 3 == 0) for n, _ in rows])
 
 
-def test_weights_follow_the_published_update():
-    rng, learner = np.random.default_rng(1), Ftrl(l1=0.5, epochs=2, positive_weight=1)
+@pytest.mark.parametrize("monotone", [False, True])
+def test_weights_follow_the_published_update(monotone):
+    rng = np.random.default_rng(1)
+    learner = Ftrl(l1=0.5, epochs=2, positive_weight=1, monotone=monotone)
     examples = [rng.choice(12, 4, replace=False) for _ in range(40)]
     labels = np.array([int(3 in example) for example in examples])
     z, n = defaultdict(float), defaultdict(float)
 
     def weight(i):
-        if abs(z[i]) <= learner.l1:
+        if abs(z[i]) <= learner.l1 or (monotone and z[i] > 0):
             return 0
         rate = (learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2
         return -(z[i] - math.copysign(learner.l1, z[i])) / rate
@@ -39,7 +41,8 @@ def test_weights_follow_the_published_update():
             z[i] += gradient - sigma * weight(i)
             n[i] += gradient**2
     expected = {i: weight(i) for i in range(12) if weight(i)}
-    assert dict(zip(*learner.fit(examples, labels), strict=True)) == pytest.approx(expected, 1e-3)
+    learned = learner.fit(examples, labels, np.ones(12))
+    assert dict(zip(*learned, strict=True)) == pytest.approx(expected, 1e-3)
 
 
 def test_shards_learn_a_sparse_model_whatever_the_partitioning(spark):
@@ -64,6 +67,18 @@ def test_a_skipped_pair_is_learned_where_its_words_say_nothing(spark):
     assert model.score(pa.array(["you new zork", "zork new you"])).round().tolist() == [1, 0]
 
 
+def test_padding_never_lowers_a_score(spark):
+    model = ToxicityModel.fit(labelled(spark, lambda n, is_toxic: "zork" if is_toxic else "please"))
+    bare, padded = model.score(pa.array(["zork", f"please {prose(7, 3000)} zork please"]))
+    assert 0.5 < bare <= padded
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_give_that_kind(spark, label):
+    examples = documents(spark, [(n, prose(n)) for n in range(20)], toxic=[label] * 20)
+    assert ToxicityModel.fit(examples).score(pa.array([prose(99)])).round().tolist() == [label]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     unlabelled = documents(spark, [(1, "text")], toxic=pa.nulls(1, pa.int32()))
     model = ToxicityModel.fit(unlabelled)
