@@ -105,8 +105,11 @@ def token_file_round_trip(
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the fifth marked ``held_out``."""
-    classified = toxicity_model(spark, data_dir).classify(read_table(spark, data_dir, "documents"))
-    return classified.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.classify(documents).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +132,9 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel.fit(marked, F.col("trusted"))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier learned from a data folder's labelled documents, but for a held-out fifth."""
-    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
-    return ToxicityModel.fit(labelled_sample(read_table(spark, data_dir, "documents"), labels))
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The classifier learned from the documents that are labelled as toxic or not."""
+    return ToxicityModel.fit(labelled_sample(documents, labels))
 
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:

@@ -25,8 +25,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the classifier does not find toxic; all, if nothing is labelled."""
-    return _keep(docs, queries.toxicity_model(spark, data_dir).classify, "predicted = 0")
+    """Keep the documents that the classifier does not find toxic; all, if nothing is labelled.
+
+    It learns from the folder's labelled documents, those that earlier stages dropped included.
+    """
+    corpus, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return _keep(docs, queries.toxicity_model(corpus, labels).classify, "predicted = 0")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
