@@ -6,13 +6,15 @@
    Hamming radius of an item's. An intact stretch of either size always has one at distance 0.
 3. The item-sized passage around such a window is compared with the item by exact shingles.
 
-The corpus is read once and is not shuffled; only candidate passages are.
+The corpus is read once, or up to three times if some items are under 12 words, and is not shuffled;
+only candidate passages are.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -28,11 +30,24 @@ WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 39, 47)
 
 # Shorter parts of an item would match too much by chance.
 _LEAST_PART_WINDOW = 11
-_MAX_STRIDE = 4
 _WORD_HASHES = "transform(words, word -> xxhash64(word))"
 _PAIR_HASHES = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """How documents are searched for the items of ``least_words`` or more."""
+
+    least_words: int
+    hashes: str
+    stride: int
+
+
+# An item takes the last scan that it is long enough for, so a short one never changes how others
+# are found. Single words are features only where there is no pair: common ones make windows alike.
+_SCANS = (_Scan(1, _WORD_HASHES, 1), _Scan(2, _PAIR_HASHES, 1), _Scan(12, _PAIR_HASHES, 4))
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Compares documents with a benchmark, a table of item keys and texts.
@@ -94,30 +109,35 @@ class Decontaminator:
 
     def _passages(self, corpus: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
         """The candidates, as a document, an item text's ``key`` and the passage's ``words``."""
-        shortest = texts.agg(F.min(F.size("words"))).first()[0]
-        if shortest is None:
+        number = sum((F.size("words") >= scan.least_words).cast("int") for scan in _SCANS[1:])
+        found = []
+        for (used,) in texts.select(number).distinct().collect():
+            scan = _SCANS[used]
+            items = texts.where(number == used).withColumn("hashes", F.expr(scan.hashes))
+            indexed = workspace.materialise(_item_windows(items, scan.stride), f"windows-{used}")
+            found += self._near_windows(corpus, indexed, scan)
+        if not found:
             return corpus.withColumn("key", F.lit(0).cast("long")).limit(0)
-        stride = min(max(shortest // 3, 1), _MAX_STRIDE)
-        # Single words would do only for one-word items, as common ones make all windows alike.
-        hashes = _PAIR_HASHES if shortest > 1 else _WORD_HASHES
-        corpus, texts = (rows.withColumn("hashes", F.expr(hashes)) for rows in (corpus, texts))
-        indexed = workspace.materialise(_item_windows(texts, stride), "windows")
+        return functools.reduce(DataFrame.union, found).distinct()
+
+    def _near_windows(
+        self, corpus: DataFrame, indexed: DataFrame, scan: _Scan
+    ) -> Iterator[DataFrame]:
+        """For each block of the index, the passages with a window near one of the items'."""
         counts = dict(indexed.groupBy("size").count().collect())
         entries = sum(counts.values()) * self.index.blocks * len(self.index.variants)
         blocks = math.ceil(entries / self.max_entries)
 
-        windows = window_fingerprints(corpus, list(counts), stride)
+        corpus = corpus.withColumn("hashes", F.expr(scan.hashes))
+        windows = window_fingerprints(corpus, list(counts), scan.stride)
         block_of = F.pmod(F.xxhash64(*indexed.columns), F.lit(blocks))
         # The passage is the item's place by this window, widened by a quarter for inserted words.
         slack = F.expr("length DIV 4")
         first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
         words = F.slice("words", first + 1, F.col("length") + 2 * slack).alias("words")
-
-        def search(block: int) -> DataFrame:
+        for block in range(blocks):
             part = F.broadcast(self.index.entries(indexed.where(block_of == block)))
-            return self.index.search(windows, part).select("document", "key", words)
-
-        return functools.reduce(DataFrame.union, map(search, range(blocks))).distinct()
+            yield self.index.search(windows, part).select("document", "key", words)
 
     def _verified(self, passages: DataFrame, texts: DataFrame) -> DataFrame:
         """The best ``similarity`` per document and item, where it reaches the threshold."""

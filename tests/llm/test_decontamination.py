@@ -84,6 +84,17 @@ def test_planted_items_are_found_as_by_brute_force_in_a_benchmark_of_several_blo
     assert_same_rows(values(found), expected)
 
 
+def test_items_of_every_length_are_found_at_every_offset_in_one_benchmark(spark):
+    items = [(size, " ".join(f"w{size}x{n}" for n in range(size))) for size in [*range(1, 15), 40]]
+    rows = [
+        (10 * size + offset, f"{prose(size, offset)} {text} {prose(-size, offset % 2)}")
+        for size, text in items
+        for offset in range(5)
+    ]
+    found = Decontaminator(benchmark(spark, items)).matches(documents(spark, rows))
+    assert values(found) == [(key, key // 10, 1.0) for key, _ in rows]
+
+
 def test_odd_rows_and_odd_items_have_their_own_verdicts(spark):
     items = [(1, None), (2, "..."), (None, "One"), *((n, prose(3, 4)) for n in (5, 4, 4))]
     flagged = Decontaminator(benchmark(spark, items)).flag(odd_documents(spark))
