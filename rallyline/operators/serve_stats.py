@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rallyline.functions.numbers import finite, percentage
@@ -36,6 +37,11 @@ class Windows:
     slide: timedelta = timedelta(seconds=30)
     lateness: timedelta = timedelta(seconds=30)
 
+    @property
+    def pane(self) -> timedelta:
+        """The longest stretch of time that no window starts or ends within."""
+        return timedelta(microseconds=math.gcd(micros(self.length), micros(self.slide)))
+
     def of(self, time: str) -> Column:
         """A ``window`` struct that repeats each row once for every window that holds it."""
         return F.window(time, interval_text(self.length), interval_text(self.slide))
@@ -78,7 +84,17 @@ def rolling_serve_stats(events: DataFrame, windows: Windows = SERVE_WINDOWS) ->
 def recounted_serve_stats(events: DataFrame, windows: Windows = SERVE_WINDOWS) -> DataFrame:
     """Like ``rolling_serve_stats`` over the event log, with repeated rows counted once."""
     distinct = once(events, "event_time", "player", "match_id", *SERVE_INPUTS)
-    return _per_window(distinct, windows, *serve_measures())
+    speed = finite("speed_kmh")
+    panes = _by_pane(distinct, windows).agg(
+        F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"), *serve_measures()
+    )
+    counts = ("ace_count", "total_serves", "first_serves")
+    return _per_window(
+        panes,
+        windows,
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_serve_speed"),
+        *(F.sum(name).alias(name) for name in counts),
+    ).withColumn("first_serve_pct", percentage(F.col("first_serves"), F.col("total_serves")))
 
 
 def match_totals(events: DataFrame) -> DataFrame:
@@ -91,20 +107,27 @@ def momentum(worth: Column, half_life: timedelta = MOMENTUM_HALF_LIFE) -> Column
 
     An event's weight halves with every ``half_life`` that it lies back from the window's end.
     """
-    weight = F.pow(0.5, micros_between("event_time", "window.end") / micros(half_life))
-    score = F.sum(worth * weight) / F.sum(weight)
-    return F.when(F.abs(score) < _MOMENTUM_NOISE, 0.0).otherwise(score).alias("momentum_score")
+    weight = _decay("event_time", "window.end", half_life)
+    return _momentum_score(F.sum(worth * weight), F.sum(weight))
 
 
 def momentum_scores(
     events: DataFrame, windows: Windows = SERVE_WINDOWS, half_life: timedelta = MOMENTUM_HALF_LIFE
 ) -> DataFrame:
     """Each player's ``momentum`` in each window of the event log."""
+    distinct = once(events, "event_time", "player", "match_id", momentum_worth().alias("worth"))
+    in_pane = _decay("event_time", "pane_last", half_life)
+    panes = _by_pane(distinct, windows).agg(
+        F.count("*").alias("events"),
+        F.sum(F.col("worth") * in_pane).alias("worth"),
+        F.sum(in_pane).alias("weight"),
+    )
+    since_pane = _decay("pane_last", "window.end", half_life)
     return _per_window(
-        once(events, "event_time", "player", "match_id", momentum_worth().alias("worth")),
+        panes,
         windows,
-        F.count("*").alias("event_count"),
-        momentum(F.col("worth"), half_life),
+        F.sum("events").alias("event_count"),
+        _momentum_score(F.sum(F.col("worth") * since_pane), F.sum(F.col("weight") * since_pane)),
     )
 
 
@@ -147,21 +170,38 @@ def whole_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _per_window(events: DataFrame, windows: Windows, *aggregates: Column) -> DataFrame:
-    """Aggregate events that an earlier shuffle has scattered per window, player and match.
+def _decay(start: str, end: str, half_life: timedelta) -> Column:
+    return F.pow(0.5, micros_between(start, end) / micros(half_life))
+
+
+def _momentum_score(worth: Column, weight: Column) -> Column:
+    score = worth / weight
+    return F.when(F.abs(score) < _MOMENTUM_NOISE, 0.0).otherwise(score).alias("momentum_score")
+
 
-    Scattered events do not combine before a shuffle, so expanding them into their windows first
-    would send each four times. Instead an event goes to the time slices in which its windows
-    start, usually one, and is expanded there.
+def _by_pane(events: DataFrame, windows: Windows) -> GroupedData:
+    """Group events by player, match and pane, which is known by its last instant, ``pane_last``.
+
+    However many events a burst or a stuck clock puts into a pane, each task sends one row for it.
     """
-    earliest_start = F.timestamp_micros(F.unix_micros("event_time") - micros(windows.length) + 1)
-    slices = F.sequence(
-        time_step(earliest_start, SLICE_WIDTH), time_step("event_time", SLICE_WIDTH)
-    )
+    pane_end = (time_step("event_time", windows.pane) + 1) * micros(windows.pane)
+    placed = events.withColumn("pane_last", F.timestamp_micros(pane_end - 1))
+    return placed.groupBy("player", "match_id", "pane_last")
+
+
+def _per_window(panes: DataFrame, windows: Windows, *aggregates: Column) -> DataFrame:
+    """Aggregate the summaries of panes per window, player and match.
+
+    Scattered panes do not combine before a shuffle, so expanding them into their windows first
+    would send each four times. Instead a pane goes to the time slices in which its windows start,
+    usually one, and is expanded there.
+    """
+    earliest_start = F.timestamp_micros(F.unix_micros("pane_last") - micros(windows.length) + 1)
+    slices = F.sequence(time_step(earliest_start, SLICE_WIDTH), time_step("pane_last", SLICE_WIDTH))
     return flatten_window(
-        events.withColumn("slice", F.explode(slices))
+        panes.withColumn("slice", F.explode(slices))
         .repartition("player", "match_id", "slice")
-        .withColumn("window", windows.of("event_time"))
+        .withColumn("window", windows.of("pane_last"))
         .where(time_step("window.start", SLICE_WIDTH) == F.col("slice"))
         .groupBy("window", "player", "match_id", "slice")
         .agg(*aggregates)

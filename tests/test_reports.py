@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
@@ -25,7 +27,7 @@ from rallyline.schemas import (
     TENNIS_EVENTS,
     TENNIS_MESSAGES,
 )
-from tests.compare import connect, records, values
+from tests.compare import assert_same_rows, connect, records, values
 from tests.samples import at, event, event_id, frame, lap, message, revision
 
 
@@ -53,6 +55,28 @@ def test_an_event_weighs_half_as_much_thirty_seconds_on(spark):
     assert (scores[at(-90)], scores[at(0)], scores[at(30)]) == pytest.approx((-1, 1 / 3, 1))
 
 
+@pytest.mark.parametrize(("length", "slide"), [(120, 30), (100, 40)])
+def test_windows_summed_from_panes_equal_those_of_the_events(spark, length, slide):
+    windows = serve_stats.Windows(timedelta(seconds=length), timedelta(seconds=slide))
+    stuck_clock = [600] * 300
+    played = [(t, n % 3 == 0) for n, t in enumerate([*range(540, 760, 7), 599.5, *stuck_clock])]
+    rows = [
+        event(n, t, outcome="ace" if is_ace else "fault", speed_kmh=150.0 + n if n % 4 else None)
+        for n, (t, is_ace) in enumerate(played)
+    ]
+    events = frame(spark, TENNIS_EVENTS, rows)
+    recounted = serve_stats.recounted_serve_stats(events.union(events), windows)
+    assert_same_rows(values(recounted), values(serve_stats.rolling_serve_stats(events, windows)))
+
+    weights = defaultdict(list)
+    for t, is_ace in played:
+        for start in range(0, 800, slide):
+            if start <= t < start + length:
+                weights[at(start)].append((1 if is_ace else -1) * 2 ** ((t - start) / 30))
+    scores = values(serve_stats.momentum_scores(events, windows), "window_start", "momentum_score")
+    assert_same_rows(scores, [(start, sum(w) / sum(map(abs, w))) for start, w in weights.items()])
+
+
 def test_a_streak_runs_on_over_any_pause_but_not_over_a_lost_point(spark):
     winners = {
         0: "A",
