@@ -27,7 +27,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents, and return the last one's tokens.
 
     Every stage is written as Parquet to the shared folder and read from there by the next, so a
-    lost executor never repeats an earlier stage. Only the last table is left behind.
+    lost executor never repeats an earlier stage. Of those tables only the last is left behind.
     """
     *filters, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
