@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -59,19 +60,19 @@ class Ftrl:
 
         Returns the features with a non-zero weight, and what each adds to the log odds.
         """
-        z, norms = np.zeros((2, len(values)), np.float32)
-        examples = [active[values[active] != 0].astype(np.intp) for active in examples]
+        features = np.flatnonzero(values)
+        examples = [np.searchsorted(features, active[values[active] != 0]) for active in examples]
+        values, (z, norms) = values[features], np.zeros((2, len(features)), np.float32)
         for _ in range(self.epochs):
             for active, label in zip(examples, labels.tolist(), strict=True):
                 old_z, old_norms = z[active], norms[active]
-                weights = self._weights(active, old_z, old_norms)
+                weights = self._weights(features[active], old_z, old_norms)
                 error = float(_sigmoid((weights * values[active]).sum())) - label
                 gradient = values[active] * (error * self.positive_weight if label else error)
                 new_norms = norms[active] = np.sqrt(old_norms**2 + gradient**2)
                 z[active] = old_z + gradient - (new_norms - old_norms) / self.alpha * weights
-        seen = np.flatnonzero(z)
-        effects = self._weights(seen, z[seen], norms[seen]) * values[seen]
-        return seen[effects != 0], effects[effects != 0].astype(float)
+        effects = self._weights(features, z, norms) * values
+        return features[effects != 0], effects[effects != 0].astype(float)
 
     def _weights(self, features: np.ndarray, z: np.ndarray, norms: np.ndarray) -> np.ndarray:
         weights = (z.clip(-self.l1, self.l1) - z) / ((self.beta + norms) / self.alpha + self.l2)
@@ -190,13 +191,16 @@ def feature_values(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray
 
     It is 0 up to the share that the average feature has, and nears its full value towards 1.
     """
-    holders, toxic = np.zeros((2, _INTERCEPT + 1), np.int32)
-    for active, label in zip(examples, labels.tolist(), strict=True):
-        holders[active] += 1
-        if label:
-            toxic[active] += 1
-    usual, seen = toxic.sum() / (holders.sum() + 1), np.flatnonzero(toxic)
-    leaning = ((toxic[seen] - 0.5) / (holders[seen] + 1) - usual) / (1 - usual)
+    counts = np.zeros(_INTERCEPT + 1, np.int32)
+    for active in compress(examples, labels != 0):
+        counts[active] += 1
+    seen = np.flatnonzero(counts)
+    toxic = counts[seen]
+    for active in compress(examples, labels == 0):
+        counts[active] += 1
+    usual = toxic.sum() / (counts.sum() + 1)
+    leaning = ((toxic - 0.5) / (counts[seen] + 1) - usual) / (1 - usual)
+    del counts
     values = np.zeros(_INTERCEPT + 1, np.float32)
     values[seen] = leaning.clip(min=0) * _VALUES[seen // _RANGE]
     values[_INTERCEPT] = _VALUES[-1]
