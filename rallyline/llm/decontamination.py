@@ -1,13 +1,13 @@
 """Finding benchmark items inside documents, with Spark expressions alone.
 
-1. Each item's word pairs are fingerprinted by SimHash in windows of two sizes: about its own length
-   and, for copies that were cut short or edited, about a third of that.
+1. An item's anchors are so many of its heaviest shingles that no match can lack them all, however
+   it was cut or edited. Their word pairs are fingerprinted by SimHash, in windows that fit in one.
 2. Documents are fingerprinted at the same sizes, and a multi-index finds every window within the
-   Hamming radius of an item's. An intact stretch of either size always has one at distance 0.
-3. The item-sized passage around such a window is compared with the item by exact shingles.
+   Hamming radius of an anchor's. An anchor in a document always has one at distance 0.
+3. A document with such a window is compared with the item by exact shingles.
 
-The corpus is read once, or up to three times if some items are under 12 words, and is not shuffled;
-only candidate passages are.
+The corpus is searched once, or up to three times if some items are under 5 words. It is then read
+again for the candidates' texts, and is shuffled only if their keys are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -17,42 +17,40 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyline.llm.frames import attach, text_or_empty
 from rallyline.llm.simhash import HammingIndex, window_fingerprints
-from rallyline.operators.rows import evaluated_once
 from rallyline.sources.folders import Workspace, materialise
 
-# The window sizes, in features. Longer items are covered by all their windows of the last size.
+# The window sizes, in features. Longer anchors are covered by all their windows of the last size.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 39, 47)
 
-# Shorter parts of an item would match too much by chance.
-_LEAST_PART_WINDOW = 11
+_SIMILARITY_DIGITS = 9
 _WORD_HASHES = "transform(words, word -> xxhash64(word))"
 _PAIR_HASHES = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
 
 
 @dataclass(frozen=True)
 class _Scan:
-    """How documents are searched for the items of ``least_words`` or more."""
+    """How documents are searched for the anchors of ``least_words`` or more."""
 
     least_words: int
     hashes: str
     stride: int
 
 
-# An item takes the last scan that it is long enough for, so a short one never changes how others
+# An anchor takes the last scan that it is long enough for, so a short one never changes how others
 # are found. Single words are features only where there is no pair: common ones make windows alike.
-_SCANS = (_Scan(1, _WORD_HASHES, 1), _Scan(2, _PAIR_HASHES, 1), _Scan(12, _PAIR_HASHES, 4))
+_SCANS = (_Scan(1, _WORD_HASHES, 1), _Scan(2, _PAIR_HASHES, 1), _Scan(5, _PAIR_HASHES, 2))
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Compares documents with a benchmark, a table of item keys and texts.
 
-    Words are runs of letters and digits in lower case. A passage's similarity to an item is the
+    Words are runs of letters and digits in lower case. A document's similarity to an item is the
     share, by weight, of the item's distinct shingles that it holds. A shingle weighs 1 / the number
     of different item texts that have it, so a shared question template counts for little. An item
     shorter than a shingle is one shingle; one without words matches nothing.
@@ -94,7 +92,7 @@ class Decontaminator:
         )
 
     def _matches(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        corpus = documents.select(_identity(key, text).alias("document"), _words(text))
+        corpus = documents.select(_identity(key, text).alias("document"), F.col(text).alias("text"))
         texts = (
             self.benchmark.select(F.col(self.item_key).alias("item"), _words(self.item_text))
             .where("size(words) > 0")
@@ -104,69 +102,92 @@ class Decontaminator:
         )
         with Workspace(documents.sparkSession, "benchmark") as workspace:
             texts = workspace.materialise(texts, "texts")
-            passages = workspace.materialise(self._passages(corpus, texts, workspace), "passages")
-            return materialise(self._verified(passages, texts), "benchmark-matches")
+            shingles = workspace.materialise(self._weighted_shingles(texts), "shingles")
+            anchors = workspace.materialise(self._anchors(shingles), "anchors")
+            pairs = workspace.materialise(self._candidates(corpus, anchors, workspace), "pairs")
+            verified = workspace.materialise(self._verified(corpus, pairs, shingles), "verified")
+            found = attach(verified, F.col("key"), texts.select("key", "items"), F.col("document"))
+            found = found.select("document", F.inline("items"), "similarity")
+            return materialise(found, "benchmark-matches")
+
+    def _weighted_shingles(self, texts: DataFrame) -> DataFrame:
+        """Each item text's distinct shingles, with their ``width`` and ``share`` of its weight."""
+        width = F.least(F.size("words"), F.lit(self.shingle_words))
+        shingles = texts.withColumn("width", width).select(
+            "key", "width", F.explode(F.array_distinct(_shingles())).alias("shingle")
+        )
+        weights = shingles.groupBy(F.col("shingle").alias("key")).agg(
+            (1 / F.count("*")).alias("weight")
+        )
+        share = F.col("weight") / F.sum("weight").over(Window.partitionBy("key"))
+        weighted = attach(shingles, F.col("shingle"), weights, F.col("key"))
+        return weighted.select(*shingles.columns, share.alias("share"))
+
+    def _anchors(self, shingles: DataFrame) -> DataFrame:
+        """The ``words`` of each shingle but an item's lightest that together miss the threshold."""
+        # Of equally heavy shingles the longer are kept, as they are met less often by chance.
+        lightest_first = Window.partitionBy("key").orderBy("share", F.length("shingle"), "shingle")
+        return (
+            shingles.withColumn("reached", F.sum("share").over(lightest_first))
+            .where(F.col("reached") >= self.threshold - 10**-_SIMILARITY_DIGITS)
+            .select("key", F.split("shingle", " ").alias("words"))
+        )
 
-    def _passages(self, corpus: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
-        """The candidates, as a document, an item text's ``key`` and the passage's ``words``."""
+    def _candidates(self, corpus: DataFrame, anchors: DataFrame, workspace: Workspace) -> DataFrame:
+        """Each document with the ``key`` of each item text of which it may hold an anchor."""
+        corpus = corpus.select("document", _words("text"))
         number = sum((F.size("words") >= scan.least_words).cast("int") for scan in _SCANS[1:])
         found = []
-        for (used,) in texts.select(number).distinct().collect():
+        for (used,) in anchors.select(number).distinct().collect():
             scan = _SCANS[used]
-            items = texts.where(number == used).withColumn("hashes", F.expr(scan.hashes))
-            indexed = workspace.materialise(_item_windows(items, scan.stride), f"windows-{used}")
+            hashed = anchors.where(number == used).withColumn("hashes", F.expr(scan.hashes))
+            indexed = workspace.materialise(_anchor_windows(hashed, scan.stride), f"windows-{used}")
             found += self._near_windows(corpus, indexed, scan)
         if not found:
-            return corpus.withColumn("key", F.lit(0).cast("long")).limit(0)
+            return corpus.select("document", F.lit(0).cast("long").alias("key")).limit(0)
         return functools.reduce(DataFrame.union, found).distinct()
 
     def _near_windows(
         self, corpus: DataFrame, indexed: DataFrame, scan: _Scan
     ) -> Iterator[DataFrame]:
-        """For each block of the index, the passages with a window near one of the items'."""
+        """For each block of the index, the documents with a window near one of the anchors'."""
         counts = dict(indexed.groupBy("size").count().collect())
         entries = sum(counts.values()) * self.index.blocks * len(self.index.variants)
         blocks = math.ceil(entries / self.max_entries)
 
-        corpus = corpus.withColumn("hashes", F.expr(scan.hashes))
+        corpus = corpus.select("document", F.expr(scan.hashes).alias("hashes"))
         windows = window_fingerprints(corpus, list(counts), scan.stride)
         block_of = F.pmod(F.xxhash64(*indexed.columns), F.lit(blocks))
-        # The passage is the item's place by this window, widened by a quarter for inserted words.
-        slack = F.expr("length DIV 4")
-        first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
-        words = F.slice("words", first + 1, F.col("length") + 2 * slack).alias("words")
         for block in range(blocks):
             part = F.broadcast(self.index.entries(indexed.where(block_of == block)))
-            yield self.index.search(windows, part).select("document", "key", words)
+            yield self.index.search(windows, part).select("document", "key")
 
-    def _verified(self, passages: DataFrame, texts: DataFrame) -> DataFrame:
-        """The best ``similarity`` per document and item, where it reaches the threshold."""
-        width = F.least(F.size("words"), F.lit(self.shingle_words))
-        shingles = texts.withColumn("width", width).select(
-            "key", "width", F.explode(F.array_distinct(_shingles())).alias("shingle")
+    def _verified(self, corpus: DataFrame, pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+        """The ``similarity`` of each candidate pair, where it reaches the threshold."""
+        by_item = shingles.groupBy("key", "width").agg(
+            F.collect_list(F.struct("shingle", "share")).alias("wanted")
         )
-        weights = shingles.groupBy(F.col("shingle").alias("key")).agg(
-            (1 / F.count("*")).alias("weight")
+        document = F.col("document")
+        wanted = attach(pairs, F.col("key"), by_item, document).select(
+            "document", "key", "width", F.inline("wanted")
         )
-        weighted = (
-            attach(shingles, F.col("shingle"), weights, F.col("key"))
-            .groupBy("key", "width")
-            .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("wanted"))
-            .join(texts.select("key", "items"), "key")
+        # A text is cut into shingles once for all its items, however many those are.
+        sought = wanted.groupBy("document", "width").agg(F.collect_set("shingle").alias("sought"))
+        suspects = pairs.selectExpr("document AS key", "true AS is_suspect").distinct()
+        held = (
+            attach(corpus, document, suspects, document, pairs.count())
+            .where("is_suspect")
+            .join(sought, "document")
+            .select("document", "width", "sought", _words("text"))
+            .select("document", F.explode(F.array_intersect(_shingles(), "sought")))
+            .toDF("document", "shingle")
         )
-
-        def weight_of(entries: Column) -> Column:
-            return F.aggregate(entries["weight"], F.lit(0.0), lambda a, b: a + b)
-
-        held = F.filter("wanted", lambda entry: F.array_contains("present", entry["shingle"]))
-        similarity = F.round(weight_of(held) / weight_of(F.col("wanted")), 9)
+        # Adding in a fixed order gives the same sum in every run.
+        total = F.aggregate(F.sort_array(F.collect_list("share")), F.lit(0.0), lambda a, b: a + b)
         return (
-            attach(passages, F.col("key"), weighted, F.col("document"))
-            .transform(evaluated_once, _shingles(), "present")
-            .withColumn("similarity", similarity)
-            .select("document", "similarity", F.inline("items"))
-            .groupBy("document", "item")
-            .agg(F.max("similarity").alias("similarity"))
+            wanted.join(held, ["document", "shingle"], "left_semi")
+            .groupBy("document", "key")
+            .agg(F.round(total, _SIMILARITY_DIGITS).alias("similarity"))
             .where(F.col("similarity") >= self.threshold)
         )
 
@@ -186,23 +207,17 @@ def _shingles() -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice("words", start, "width"), " "))
 
 
-def _item_windows(texts: DataFrame, stride: int) -> DataFrame:
-    """Each item text's windows at its two sizes, with their ``offset`` and the item's ``length``.
+def _anchor_windows(anchors: DataFrame, stride: int) -> DataFrame:
+    """The distinct windows of each item text's anchors.
 
-    A size is such that documents, at their stride, have a window inside any copy of that stretch.
+    Their size is such that documents, at their stride, have a window inside any copy of the anchor.
     """
-
-    def fitting(stretch: Column) -> Column:
-        return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + stride - 1 <= stretch))
-
-    whole = fitting(F.size("hashes"))
-    part = F.least(F.greatest(fitting(F.size("hashes") / 3), F.lit(_LEAST_PART_WINDOW)), whole)
-    sized = texts.select(
-        "key", "hashes", F.size("words").alias("length"), F.array(whole, part).alias("sizes")
-    )
-    sizes = [size for (size,) in sized.select(F.explode("sizes")).distinct().collect()]
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + stride - 1 <= F.size("hashes"))
+    sized = anchors.select("key", "hashes", F.array_max(fitting).alias("own_size"))
+    sizes = [size for (size,) in sized.select("own_size").distinct().collect()]
     return (
         window_fingerprints(sized, sizes, 1)
-        .where("array_contains(sizes, size)")
-        .select("key", "length", F.col("start").alias("offset"), "size", "fingerprint")
+        .where("size = own_size")
+        .select("key", "size", "fingerprint")
+        .distinct()
     )

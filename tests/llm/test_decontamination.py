@@ -23,8 +23,8 @@ def shingles(text, width=5):
     return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
-def brute_force(rows, items):
-    """Each pair in which the whole document holds four fifths of the item's shingle weight."""
+def brute_force(rows, items, threshold=0.8):
+    """Each pair in which the whole document holds that share of the item's shingle weight."""
     wanted = {text: shingles(text) for _, text in items}
     holders = Counter(shingle for own in wanted.values() for shingle in own)
     for key, text in rows:
@@ -32,7 +32,7 @@ def brute_force(rows, items):
         for item, item_text in items:
             if held := sum(1 / holders[shingle] for shingle in wanted[item_text] & present):
                 share = round(held / sum(1 / holders[shingle] for shingle in wanted[item_text]), 9)
-                if share >= 0.8:
+                if share >= threshold:
                     yield key, item, share
 
 
@@ -95,6 +95,28 @@ def test_items_of_every_length_are_found_at_every_offset_in_one_benchmark(spark)
     assert values(found) == [(key, key // 10, 1.0) for key, _ in rows]
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_cut_and_edited_copies_are_found_as_by_brute_force_at_every_offset(spark, threshold):
+    # The items and their damaged copies are made up for the test.
+    items = [(size, prose(200 + size, size)) for size in [9, 12, 15, 16, 19, 24, 27, 44]]
+    items += [(100 + n, f"{prose(99, 40)} ask{n} about{n}") for n in range(200)]
+    passages = [" ".join(text.split()[-6:]) for _, text in items[-3:]]
+    for size, text in items[:8]:
+        words = text.split()
+        copies = [part for cut in (1, 2, 4) for part in (words[cut:], words[:-cut])]
+        for at in (size // 3, size // 2):
+            copies += [[*words[:at], "extra", *words[at + lost :]] for lost in (0, 1)]
+            copies += [words[: at + doubled] + words[at:] for doubled in (1, 4)]
+            copies += [[*words[:at], prose(at, 100), *words[at:]]]
+        passages += map(" ".join, copies)
+    rows = list(enumerate("a " * offset + text for text in passages for offset in range(4)))
+    decontaminator = Decontaminator(benchmark(spark, items), threshold=threshold)
+    found = values(decontaminator.matches(documents(spark, rows)))
+    expected = list(brute_force(rows, items, threshold))
+    assert len(found) == len(expected) > len(rows) / 2
+    assert_same_rows(found, expected)
+
+
 def test_odd_rows_and_odd_items_have_their_own_verdicts(spark):
     items = [(1, None), (2, "..."), (None, "One"), *((n, prose(3, 4)) for n in (5, 4, 4))]
     flagged = Decontaminator(benchmark(spark, items)).flag(odd_documents(spark))
