@@ -63,6 +63,7 @@ class Element:
     """An element of a page. ``node`` is the same for its counterpart on a page of the same layout.
 
     ``in_flow`` marks an article and the unstyled elements that it reaches through no styled one.
+    ``branch`` tells apart the page's branches of one role, such as its several articles.
     """
 
     tag: str
@@ -70,6 +71,7 @@ class Element:
     parent: Element | None = None
     role: int = PLAIN
     in_flow: bool = False
+    branch: int = 0
     children: dict[str, int] = field(default_factory=dict)
 
 
@@ -170,7 +172,8 @@ class _Scan:
             # Whole pages are sometimes wrapped in a form.
             role = max(role, MAIN)
         in_flow = role == ARTICLE and (tag == "article" or (parent.in_flow and not names))
-        self.current = Element(tag, node, parent, role, in_flow)
+        branch = parent.branch if role == parent.role else len(self.blocks)
+        self.current = Element(tag, node, parent, role, in_flow, branch)
         self.open_tags[tag] += 1
 
     def _pop(self) -> str:

@@ -12,6 +12,7 @@ adverts and menus that rotate are as diverse as articles. Branches of low import
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,9 @@ from rallyline.sources.folders import Workspace, materialise
 _HAS_TEXT, _TEXT, _LAYOUT = range(3)
 _SIGHTINGS = "host string, node long, kind long, feature long, chars long"
 
+# Text in an unmeasured node may be template, so it counts only this much against the markup.
+_UNMEASURED_WEIGHT = 0.25
+
 
 @dataclass(frozen=True)
 class StyleTree:
@@ -132,19 +136,41 @@ class StyleTree:
 
     def _main_text(self, page: str, tree: list[dict]) -> str:
         measured = {entry["node"]: entry["importance"] for entry in tree}
-        blocks = html_blocks.page_blocks(page)
-        main_role = max((block.element.role for block in blocks), default=html_blocks.PLAIN)
-
-        def importance(block: Block) -> float:
-            element = block.element
-            if element.role < max(main_role, html_blocks.PLAIN):
-                return 0
-            if element.in_flow:
-                # An article's own paragraphs stay, however often the site has reprinted them.
-                return 1
-            return measured.get(element.node, 1) * (1 - block.link_share)
-
-        return " ".join(block.text for block in blocks if importance(block) >= self.threshold)
+        scaled = _scaled_by_markup(html_blocks.page_blocks(page), measured)
+        return " ".join(block.text for block, importance in scaled if importance >= self.threshold)
+
+
+def _scaled_by_markup(
+    blocks: list[Block], measured: dict[int, float]
+) -> Iterator[tuple[Block, float]]:
+    """The blocks that are not declared clutter, each with its importance on this page.
+
+    Text weighs its length times its importance. A role whose text weighs less than one branch of
+    a more specific role is scaled down in that ratio: a line beside an article, but not a story
+    beside teasers. An article's own paragraphs stay, however often the site has reprinted them,
+    unless the text outside weighs nearly as much as they are long.
+    """
+    scored = [
+        (block, measured.get(block.element.node, 1) * (1 - block.link_share))
+        for block in blocks
+        if block.element.role != html_blocks.CLUTTER
+    ]
+    roles, branches, flow_chars = defaultdict(float), defaultdict(float), 0
+    for block, importance in scored:
+        element, weight = block.element, len(block.text) * importance
+        roles[element.role] += weight if element.node in measured else weight * _UNMEASURED_WEIGHT
+        branches[element.role, element.branch] += weight
+        flow_chars += element.in_flow and len(block.text)
+
+    factors = {}
+    for role, weight in roles.items():
+        rival = max((held for (other, _), held in branches.items() if other > role), default=0)
+        factors[role] = weight / rival if weight < rival else 1
+    outside = sum(weight for role, weight in roles.items() if role < html_blocks.ARTICLE)
+    least_in_flow = 1 - outside / max(flow_chars, 1)
+    for block, importance in scored:
+        least = least_in_flow if block.element.in_flow else 0
+        yield block, max(importance * factors[block.element.role], least)
 
 
 def _host(url: str) -> Column:

@@ -73,6 +73,34 @@ def test_what_a_site_repeats_is_removed_there_and_only_there(spark, monkeypatch,
     assert found == [(n, text) for n, (_, _, text) in enumerate(site + others)]
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_a_story_beside_article_teasers_is_kept(spark, tag):
+    rows = []
+    for n in range(1, 9):
+        story, teasers = prose(n, 60), [prose(100 * n + k, 15) for k in range(20)]
+        body, fixed = f"<{tag}><p>{story}</p></{tag}>", prose(0, 15)
+        listed = "".join(f"<li><article><p>{teaser}</p></article>" for teaser in teasers)
+        rows += [
+            (f"http://fixed.example/{n}", f"{body}<article><p>{fixed}", story),
+            (f"http://varied.example/{n}", f"{body}<ul>{listed}", " ".join([story, *teasers])),
+            (None, f"{body}<article><p>{fixed}", f"{story} {fixed}"),
+        ]
+    found = values(StyleTree().extract(pages(spark, rows)), "page_id", "text")
+    assert found == [(n, text) for n, (_, _, text) in enumerate(rows)]
+
+
+def test_a_short_rotating_line_does_not_displace_an_article(spark):
+    rows = []
+    for n in range(1, 9):
+        line, own, reprint = prose(-n, 8), prose(n), prose(0)
+        rows += [
+            (f"http://own.example/{n}", f"<div>{line}</div><article><p>{own}", own),
+            (f"http://re.example/{n}", f"<p>{line}<article><p>{reprint}", f"{line} {reprint}"),
+        ]
+    found = values(StyleTree().extract(pages(spark, rows)), "page_id", "text")
+    assert found == [(n, text) for n, (_, _, text) in enumerate(rows)]
+
+
 def test_importance_is_made_of_the_two_entropies(spark):
     markup = [f"<div>same</div><div>{'ab'[n % 2]}</div>{'<p></p>' * (n < 2)}" for n in range(4)]
     nodes = StyleTree().importance(pages(spark, [("http://s.example/", page) for page in markup]))
